@@ -1,0 +1,73 @@
+"""Headings and paragraphs as a paginated PDF, in the standard fonts that every viewer has.
+
+Those fonts cover Western European text. Other characters are drawn as `?`, and every line also
+carries its exact text, so searching, copying and screen readers lose nothing.
+"""
+
+from __future__ import annotations
+
+import textwrap
+import zlib
+from collections.abc import Iterable
+
+# An A4 page, in points.
+_WIDTH, _HEIGHT, _MARGIN = 595, 842, 56
+
+# The font and its size for each kind of block. A Courier glyph is 0.6 of the size wide.
+_STYLES = {
+    "h1": ("Bold", 16),
+    "h2": ("Bold", 13),
+    "h3": ("Bold", 10),
+    "p": ("Plain", 10),
+    "footer": ("Plain", 8),
+}
+_FONTS = {"Plain": "Courier", "Bold": "Courier-Bold"}
+_GLYPH_WIDTH = 0.6
+
+
+def _pages(blocks: Iterable[tuple[str, str]]) -> list[str]:
+    """The drawing commands of each page."""
+    pages, height = [[]], _HEIGHT - _MARGIN
+    for tag, text in blocks:
+        font, size = _STYLES[tag]
+        columns = int((_WIDTH - 2 * _MARGIN) / (size * _GLYPH_WIDTH))
+        for line in (line for part in text.splitlines() for line in textwrap.wrap(part, columns)):
+            if height - size < _MARGIN:
+                pages.append([])
+                height = _HEIGHT - _MARGIN
+            height -= size * 1.3
+            exact, drawn = line.encode("utf-16-be").hex(), line.encode("cp1252", "replace").hex()
+            pages[-1].append(
+                f"/Span <</ActualText <feff{exact}>>> BDC "
+                f"BT /{font} {size} Tf {_MARGIN} {height:.1f} Td <{drawn}> Tj ET EMC"
+            )
+        height -= size * 0.7
+    return ["\n".join(commands) for commands in pages]
+
+
+def pdf_document(blocks: Iterable[tuple[str, str]]) -> bytes:
+    """The PDF file for `blocks` of tag and text. The same blocks always give the same bytes."""
+    pages = _pages(blocks)
+    fonts = " ".join(
+        f"/{name} <</Type /Font /Subtype /Type1 /BaseFont /{base} /Encoding /WinAnsiEncoding>>"
+        for name, base in _FONTS.items()
+    )
+    kids = " ".join(f"{3 + 2 * index} 0 R" for index in range(len(pages)))
+    objects = [
+        b"<</Type /Catalog /Pages 2 0 R>>",
+        f"<</Type /Pages /Count {len(pages)} /Kids [{kids}] /MediaBox [0 0 {_WIDTH} {_HEIGHT}] "
+        f"/Resources <</Font <<{fonts}>>>>>>".encode(),
+    ]
+    for commands in pages:
+        content = zlib.compress(commands.encode())
+        objects.append(b"<</Type /Page /Parent 2 0 R /Contents %d 0 R>>" % (len(objects) + 2))
+        objects.append(
+            b"<</Filter /FlateDecode /Length %d>>\nstream\n%b\nendstream" % (len(content), content)
+        )
+
+    document, index = bytearray(b"%PDF-1.5\n"), [b"0000000000 65535 f \n"]
+    for number, body in enumerate(objects, start=1):
+        index.append(b"%010d 00000 n \n" % len(document))
+        document += b"%d 0 obj\n%b\nendobj\n" % (number, body)
+    trailer = b"trailer\n<</Size %d /Root 1 0 R>>\nstartxref\n%d\n" % (len(index), len(document))
+    return bytes(document) + b"xref\n0 %d\n" % len(index) + b"".join(index) + trailer + b"%%EOF\n"

@@ -1,0 +1,104 @@
+"""First rows, last rows and row numbers per key, without giving any one task a whole key.
+
+An order is a list of SQL expressions, all ascending with nulls first, that breaks every tie.
+
+A window partitioned by match or competition would sort the busiest one in a single task. Instead,
+a key's rows are cut into consecutive blocks of its order. Windows run within blocks, and only one
+summary row per block is carried across the key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from pitchside.sources.scratch import checkpointed
+
+BLOCK = "_block"
+IDS_PER_BLOCK = 1 << 20
+
+
+def nulls_last(*columns: str) -> list[str]:
+    """Order by `columns` with each one's nulls after its other values."""
+    return [term for column in columns for term in (f"{column} IS NULL", column)]
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Each key's first row, beside any `aggregates` over all its rows."""
+    return _pick("min_by", rows, keys, order, aggregates)
+
+
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Each key's last row, beside any `aggregates` over all its rows."""
+    return _pick("max_by", rows, keys, order, aggregates)
+
+
+def _pick(
+    function: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
+    values = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
+    row = F.expr(f"{function}(struct({values}), struct({', '.join(order)})) AS _row")
+    picked = rows.groupBy(*keys).agg(row, *aggregates)
+    return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
+
+
+def in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the column `BLOCK`, which names a consecutive stretch of one key's rows.
+
+    `cut` is a coarser form of `order` that is known to keep blocks small. Without one, blocks are
+    Spark's range partitions, which are balanced for any data. Their bounds come from a sample, so
+    they are checkpointed to make every later reader, and every retry, see the same blocks.
+    """
+    key = f"struct({', '.join(keys) or 'true'}) AS key"
+    if cut:
+        return rows.selectExpr("*", f"struct({key}, struct({', '.join(cut)}) AS place) AS {BLOCK}")
+    ranged = rows.repartitionByRange(*keys, *map(F.expr, order))
+    return checkpointed(
+        ranged.selectExpr("*", f"struct({key}, spark_partition_id() AS place) AS {BLOCK}")
+    )
+
+
+def within_block(order: Sequence[str]) -> WindowSpec:
+    """The rows of one block, in `order`."""
+    return Window.partitionBy(BLOCK).orderBy(*map(F.expr, order))
+
+
+def across_blocks() -> WindowSpec:
+    """The blocks of one key in order, for a frame with one summary row per block."""
+    return Window.partitionBy(f"{BLOCK}.key").orderBy(f"{BLOCK}.place")
+
+
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    *,
+    total: str | None = None,
+    cut: Sequence[str] | None = None,
+) -> DataFrame:
+    """Number each key's rows from 1 in the column `name`, and count them in the column `total`."""
+    blocked = in_blocks(rows, keys, order, cut)
+    so_far = across_blocks().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = [(F.sum("count").over(so_far) - F.col("count")).alias("_before")]
+    if total:
+        whole = across_blocks().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carried.append(F.sum("count").over(whole).alias(total))
+    offsets = blocked.groupBy(BLOCK).count().select(BLOCK, *carried)
+    return (
+        blocked.join(offsets, BLOCK)
+        .withColumn(name, F.col("_before") + F.row_number().over(within_block(order)))
+        .drop(BLOCK, "_before")
+    )

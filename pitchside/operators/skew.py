@@ -1,0 +1,19 @@
+"""Joins that stay balanced when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, which may have hot keys, to a `summary` that was aggregated by `keys`.
+
+    Adaptive execution broadcasts the summary if it proves small, and otherwise splits the hot
+    partitions of `rows`. It splits only when both sides come straight from a shuffle, which an
+    aggregate on the join keys does not. Rebalancing the summary gives it that shuffle.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)

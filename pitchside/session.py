@@ -1,0 +1,45 @@
+"""Building a Spark session, and running independent actions on it side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# These settings help speed and housekeeping. No result depends on them.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Polls restate each other and compress about sixty-fold, so a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Streams checkpoint a few frames in every batch; Spark removes those no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression dominates planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with `SETTINGS`, overridden by `settings`. Omit `master` under spark-submit."""
+    builder = SparkSession.builder.appName("pitchside").config(map={**SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once and return their results in order.
+
+    Every action has ended when this returns or raises, so no write outlives a failed job.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

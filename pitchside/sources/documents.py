@@ -1,0 +1,34 @@
+"""A sink for documents that must each be a file of their own."""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from pitchside.sources import folders
+from pitchside.sources.scratch import checkpointed
+
+
+def write_files(documents: DataFrame, folder: str) -> DataFrame:
+    """Write each row's binary `content` to its `path` in `folder`; return the rows without content.
+
+    The executors write the files. A retried task writes the same bytes to the same paths.
+    """
+    target = folders.qualified(documents.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(target)
+        for batch in batches:
+            paths = [posixpath.join(root, path) for path in batch["path"].to_pylist()]
+            for parent in set(map(posixpath.dirname, paths)):
+                file_system.create_dir(parent)
+            for path, content in zip(paths, batch["content"]):
+                with file_system.open_output_stream(path) as file:
+                    file.write(content.as_buffer())
+            yield batch.drop_columns("content")
+
+    return checkpointed(documents.mapInArrow(write, documents.drop("content").schema))

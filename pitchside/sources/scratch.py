@@ -1,0 +1,60 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from pitchside.sources import folders
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="pitchside-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/pitchside-{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint `rows` and evaluate SQL `aggregates` over them in the same pass."""
+    observation = Observation()
+    metrics = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+    return checkpointed(rows.observe(observation, *metrics)), observation.get
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as a Parquet table in a new folder, which lasts as long as the `with` block.
+
+    Unlike a checkpoint, this lets each of several readers fetch just its own columns.
+    """
+    folder = new_folder(spark, "stage")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, own_folder = folders.locate(spark, folder)
+        file_system.delete(own_folder, True)
