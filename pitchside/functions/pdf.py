@@ -10,6 +10,10 @@ import textwrap
 import zlib
 from collections.abc import Iterable
 
+from pitchside.session import send_with_tasks
+
+send_with_tasks(__name__)
+
 # An A4 page, in points.
 _WIDTH, _HEIGHT, _MARGIN = 595, 842, 56
 

@@ -3,6 +3,8 @@
 `from_json` stops after the first value and keeps what it could read from a broken one. A cut-off
 or doubled answer must not pass as a shorter good one, so the text is parsed inside a wrapper whose
 last field is reached only if the text is exactly one value. That still takes a single pass.
+
+In these functions, `text` is a column name or a SQL expression.
 """
 
 from __future__ import annotations
@@ -10,35 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt')"""
 
 
-def _wrapped(text: Column | str, data_type: str) -> Column:
-    """A list holding the one parsed value, or null if `text` is not wholly of `data_type`."""
-    wrapper = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{data_type}>, complete boolean, corrupt string",
-        _STRICT,
-    )
-    sound = F.filter(
-        F.array(wrapper),
-        lambda it: it["corrupt"].isNull() & it["complete"] & (F.size(it["values"]) == 1),
-    )
-    return F.get(sound, 0)["values"]
+def _wrapped(text: str, data_type: str) -> str:
+    """SQL for a list of the one parsed value, or null if `text` is not wholly of `data_type`."""
+    wrapper = f"""from_json(
+        concat('{{"items":[', {text}, '],"complete":true}}'),
+        'items array<{data_type}>, complete boolean, corrupt string',
+        {_STRICT})"""
+    sound = "it -> it.corrupt IS NULL AND it.complete AND size(it.items) = 1"
+    return f"get(filter(array({wrapper}), {sound}), 0).items"
 
 
-def parse_whole(text: Column | str, data_type: str) -> Column:
+def parse_whole(text: str, data_type: str) -> Column:
     """`text` parsed as `data_type`; null unless it is one valid JSON value that fits the type."""
-    return F.get(_wrapped(text, data_type), 0)
+    return F.expr(f"get({_wrapped(text, data_type)}, 0)")
 
 
-def is_whole_json(text: Column | str) -> Column:
+def is_whole_json(text: str) -> Column:
     """Whether `text` is exactly one valid JSON value of any kind."""
-    return _wrapped(text, "string").isNotNull()
+    return F.expr(f"{_wrapped(text, 'string')} IS NOT NULL")
 
 
 def evaluated_once(value: Column) -> Column:

@@ -11,7 +11,6 @@ from pitchside.operators.catalog import match_teams, only_catalogued
 from pitchside.operators.events import event_feed
 from pitchside.operators.momentum import MOMENTUM_STATISTICS, with_momentum
 from pitchside.operators.timeline import MINUTE_KEY, match_timeline
-from pitchside.schemas import EVENT_TYPES, STATISTICS
 from pitchside.session import concurrently
 from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import Store
@@ -75,21 +74,3 @@ class Dashboard:
             partial(write, self.comparison, metrics.minute_comparison(timeline)),
             lambda: write(self.feed, only_catalogued(event_feed(store), store)),
         )
-
-
-class Timelines:
-    """The full timeline of every started match, kept current match by match."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        figures = ("half", *STATISTICS, "possession_away")
-        counts = (*EVENT_TYPES.values(), "event_count", "home_score", "away_score")
-        columns = [_MINUTE, *(f"{name} int" for name in figures), *(f"{name} bigint" for name in counts)]
-        self.table = KeyedTable(spark, f"{folder}/match_timeline", ", ".join(columns), "match_id")
-
-    def build(self, store: Store) -> None:
-        """Write the timelines of all matches."""
-        self.table.rewrite(match_timeline(store))
-
-    def refresh(self, store: Store, touched: DataFrame) -> None:
-        """Rebuild the timelines of the matches in `touched`, and keep all others."""
-        self.table.replace(match_timeline(store.only_matches(touched)))

@@ -16,8 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.session import send_with_tasks
 from pitchside.sources.scratch import measured
 
+send_with_tasks(__name__)
+
 _SAMPLES_PER_CELL = 16
 _MAX_DEPTH = 16
 _DISTANCES_AT_ONCE = 1 << 21
@@ -127,12 +130,11 @@ def _fit_cells(profiles: DataFrame, matches: int, cell_size: int) -> _Cells:
 def nearest_matches(profiles: DataFrame, count: int = 5, cell_size: int = 1024) -> DataFrame:
     """For each match, the `count` others at the least Euclidean `distance`, numbered by `place`."""
     profiles, seen = measured(profiles, matches="count(*)")
-    fitted = _fit_cells(profiles, seen.get("matches", 0), cell_size)
-    cells = profiles.sparkSession.sparkContext.broadcast(fitted)
+    cells = _fit_cells(profiles, seen.get("matches", 0), cell_size)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(home=cells.value.home(*_arrays(batch)))
+            yield batch.assign(home=cells.home(*_arrays(batch)))
 
     def measure_reach(residents: pd.DataFrame) -> pd.DataFrame:
         if len(residents) <= count:
@@ -145,7 +147,7 @@ def nearest_matches(profiles: DataFrame, count: int = 5, cell_size: int = 1024)
             yield batch.assign(cell=batch["home"])
             for start in range(0, len(batch), _ROUTED_AT_ONCE):
                 part = batch.iloc[start : start + _ROUTED_AT_ONCE]
-                row, cell = cells.value.within(_arrays(part)[0], part["reach"].to_numpy())
+                row, cell = cells.within(_arrays(part)[0], part["reach"].to_numpy())
                 visits = part.iloc[row].assign(cell=cell)
                 yield visits[visits["cell"] != visits["home"]]
 

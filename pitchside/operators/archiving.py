@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.strict_json import evaluated_once, parse_whole
+from pitchside.functions.strict_json import parse_whole
 from pitchside.functions.times import epoch_seconds, utc_date
 from pitchside.operators.ordering import number_rows
 from pitchside.sources.scratch import checkpointed
@@ -14,43 +14,46 @@ from pitchside.sources.scratch import checkpointed
 _STRIPPED_KEYS = ("subscription", "timezone")
 
 
-def _stamped(value: str) -> str:
-    """SQL for a variant object with `request_timestamp` set; null if `value` is not an object."""
-    return f"""to_variant_object(map_concat(
-        map_filter(try_cast({value} AS map<string, variant>), (k, v) -> k <> 'request_timestamp'),
-        map('request_timestamp', CAST(stamp AS variant))))"""
+def _stamped(text: str) -> str:
+    """SQL for a compact JSON `text` that ends in `request_timestamp` if it is an object."""
+    field = """'"request_timestamp":', stamp, '}'"""
+    return f"""
+        CASE WHEN {text} = '{{}}' THEN concat('{{', {field})
+             WHEN startswith({text}, '{{') THEN concat(left({text}, length({text}) - 1), ',', {field})
+             ELSE {text} END"""
 
 
 def archive_records(polls: DataFrame) -> DataFrame:
-    """Replace each poll's answer by its `kind` and the `document` to keep.
+    """Replace each poll's answer by its `kind` and the JSON `document` to keep.
 
-    A payload loses the account's keys and each of its snapshots gains the time of the request.
-    It is edited as a variant, so fields that no schema declares survive. A failed poll becomes an
-    error record, and any other body is kept as text.
+    A payload loses the account's keys, and each of its snapshots gains the time of the request.
+    No schema is applied, so unknown fields survive. A failed poll becomes an error record, and any
+    other body is kept as a JSON string.
     """
-    body = F.when(F.col("status") == 200, parse_whole("body", "map<string, variant>"))
-    data = f"""coalesce(
-        {_stamped("parts['data']")},
-        to_variant_object(transform(
-            try_cast(parts['data'] AS array<variant>), item -> coalesce({_stamped("item")}, item))))"""
-    document = f"""
-        CASE WHEN status <> 200
-             THEN to_variant_object(struct(true AS error, status, reason, stamp AS timestamp))
-             WHEN data IS NULL THEN CAST(body AS variant)
-             ELSE to_variant_object(map_concat(
-                 map('data', data),
-                 map_filter(parts, (k, v) -> k NOT IN {("data", *_STRIPPED_KEYS)}))) END"""
+    parts = F.when(F.col("status") == 200, parse_whole("body", "map<string, variant>"))
+    # Printing a variant is slow, so the usual single object is cut out of the body instead.
+    single = """CASE WHEN try_cast(parts['data'] AS struct<id variant>) IS NOT NULL
+                     THEN get_json_object(body, '$.data') END"""
+    items = "transform(try_cast(parts['data'] AS array<variant>), item -> to_json(item))"
+    listed = f"concat('[', array_join(transform({items}, t -> {_stamped('t')}), ','), ']')"
+    others = f"to_json(map_filter(parts, (key, _) -> key NOT IN {('data', *_STRIPPED_KEYS)}))"
+    kind = """CASE WHEN status <> 200 THEN 'error'
+                   WHEN data IS NULL THEN 'unusable'
+                   ELSE 'payload' END"""
+    document = """
+        CASE kind
+        WHEN 'error' THEN to_json(
+            struct(true AS error, status, reason, stamp AS timestamp),
+            map('ignoreNullFields', 'false'))
+        WHEN 'payload' THEN concat('{"data":', data, if(others = '{}', '', ','), substr(others, 2))
+        ELSE coalesce(to_json(CAST(body AS variant)), 'null') END"""
+    kept = [name for name in polls.columns if name not in ("status", "reason", "body")]
     return (
-        polls.withColumn("stamp", epoch_seconds("fetched_at"))
-        .withColumn("parts", evaluated_once(body))
-        .withColumn("data", F.expr(data))
-        .selectExpr(
-            *(name for name in polls.columns if name not in ("status", "reason", "body")),
-            """CASE WHEN status <> 200 THEN 'error'
-                    WHEN data IS NULL THEN 'unusable'
-                    ELSE 'payload' END AS kind""",
-            f"{document} AS document",
-        )
+        polls.select("*", epoch_seconds("fetched_at").alias("stamp"), parts.alias("parts"))
+        .selectExpr("*", f"{single} AS single", f"{others} AS others")
+        .selectExpr("*", f"coalesce({_stamped('single')}, {listed}) AS data")
+        .selectExpr("*", f"{kind} AS kind")
+        .selectExpr(*kept, "kind", f"{document} AS document")
     )
 
 

@@ -145,7 +145,7 @@ def rescheduled(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
             "response_id",
             "stored_date",
             "listed_date",
-            "(listed_date - stored_date) DIV INTERVAL 1 MINUTE AS shift_minutes",
+            "(unix_micros(listed_date) - unix_micros(stored_date)) DIV 60000000 AS shift_minutes",
         )
     )
 

@@ -10,6 +10,7 @@ summary row per block is carried across the key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -102,3 +103,18 @@ def number_rows(
         .withColumn(name, F.col("_before") + F.row_number().over(within_block(order)))
         .drop(BLOCK, "_before")
     )
+
+
+def number_all(
+    rows: DataFrame, order: Sequence[str], name: str, start: int, partitions: int
+) -> DataFrame:
+    """Number all `rows` from `start`, and leave them sorted in that many `partitions`."""
+    in_order = [F.expr(term) for term in order]
+    ranged = rows.repartitionByRange(partitions, *in_order).sortWithinPartitions(*in_order)
+    # Spark puts a row's partition into the upper bits of this id, and its index into the lower 33.
+    indexed = checkpointed(ranged.withColumn(name, F.monotonically_increasing_id()))
+    part, index = f"int(shiftright({name}, 33))", f"{name} % {1 << 33}"
+    sizes = dict(indexed.groupBy(F.expr(part)).count().collect()) if partitions > 1 else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(partitions - 1)), initial=start)
+    first = f"array({', '.join(f'{number}L' for number in starts)})[{part}]"
+    return indexed.withColumn(name, F.expr(f"{first} + {index}"))

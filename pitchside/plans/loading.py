@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.jobs import archive, compact, ingest, match_day
 from pitchside.jobs.create_store import copy_store, describe_store
-from pitchside.jobs.dashboard import Timelines
 from pitchside.jobs.route import route_polls
+from pitchside.jobs.timelines import Timelines
 from pitchside.operators import statements
 from pitchside.operators.archiving import archive_index
 from pitchside.operators.polls import live_snapshots, only_live
@@ -82,15 +82,14 @@ def refresh_timelines(spark: SparkSession, folder: str) -> DataFrame:
     loaded, _ = concurrently(
         spark,
         partial(ingest.ingest_polls, data.polls(), data.type_sheet(), store),
-        partial(timelines.build, data.store()),
+        partial(timelines.refresh, data.store()),
     )
     before = timelines.table.read().selectExpr(*MINUTE_KEY, "false AS is_new")
-    touched = loaded.where("stats_added > 0")
-    timelines.refresh(store, touched)
+    timelines.refresh(store)
     shown = ["half", "possession_home", "shots_home", "shots_away", "home_score", "away_score"]
     return (
         timelines.table.read()
-        .join(touched, "match_id", "left_semi")
+        .join(loaded.where("stats_added > 0"), "match_id", "left_semi")
         .select(*MINUTE_KEY, *shown)
         .join(before, MINUTE_KEY, "left")
         .fillna(True)

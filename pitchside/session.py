@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These settings help speed and housekeeping. No result depends on them.
@@ -20,6 +21,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Streams checkpoint a few frames in every batch; Spark removes those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load compiles several hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,6 +39,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def send_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not import it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -41,10 +41,13 @@ class PollArchive:
 
     def append(self, records: DataFrame, compression: str) -> None:
         """Add records that are already sorted by `fetch_date`, keeping their order."""
-        writer = records.write.format("json").partitionBy("fetch_date")
-        self._writes.save(
-            writer.options(compression=compression, timestampFormat=_TIME_FORMAT, timeZone="UTC")
+        header = F.to_json(
+            F.struct("poll_id", "match_id", "fetched_at", "kind"),
+            {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"},
         )
+        line = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"document":'), "document", F.lit("}"))
+        writer = records.select("fetch_date", line.alias("line")).write.format("text")
+        self._writes.save(writer.partitionBy("fetch_date").option("compression", compression))
 
 
 def parse_response_files(spark: SparkSession, folder: str, *lists: str) -> DataFrame:
@@ -55,8 +58,7 @@ def parse_response_files(spark: SparkSession, folder: str, *lists: str) -> DataF
     loading the same files twice adds nothing.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    text = F.col("value")
-    as_list = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    as_list = r"if(value RLIKE r'\A\s*\[', value, concat('[', value, ']'))"
     responses = parse_whole(as_list, "array<struct<data string>>")
     # Given one object where the schema has a list, `from_json` makes a list of it.
     data = F.from_json(

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.operators.ordering import number_rows
+from pitchside.operators.ordering import number_all
 from pitchside.schemas import EVENT_TYPES, STORE_TABLES
-from pitchside.sources.tables import Table
+from pitchside.sources.tables import Batch, Table
 
 
 def event_types(spark: SparkSession) -> DataFrame:
@@ -20,6 +20,11 @@ def event_types(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS event_type(event_type_id, type_name)")
 
 
+def _highest(rows: DataFrame, column: str) -> int | None:
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None
+
+
 class Store(ABC):
     """Read access to the store's tables: `store["team"]` is a DataFrame."""
 
@@ -42,9 +47,13 @@ class Store(ABC):
         return _Selection(self, lambda rows: rows.where(F.col("match_id") == match_id))
 
     def only_matches(self, matches: DataFrame) -> Store:
-        """A view of the matches whose `match_id` is in `matches`."""
-        ids = matches.select("match_id")
-        return _Selection(self, lambda rows: rows.join(ids, "match_id", "left_semi"))
+        """A view of the matches whose `match_id` is in `matches`, scanning only their id range."""
+        ids = Batch.of(matches.select("match_id").distinct(), "match_id")
+        return _Selection(self, lambda rows: ids.near(rows).join(ids.rows, "match_id", "left_semi"))
+
+    def highest_id(self, name: str) -> int | None:
+        """The id last given out in a table whose ids rise in load order; None if it is empty."""
+        return _highest(self[name], STORE_TABLES[name].key)
 
     def sql(
         self, query: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
@@ -104,6 +113,9 @@ class MatchStore(Store):
     def with_lineage(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def highest_id(self, name: str) -> int | None:
+        return _highest(self.table(name).read_latest(), STORE_TABLES[name].key)
+
     def compared_with_base(self, name: str) -> DataFrame:
         """A table with `is_new`, which is false for the rows that the base store holds."""
         rows, key = self[name], STORE_TABLES[name].key
@@ -123,10 +135,8 @@ class MatchStore(Store):
         always get the same ids, and a row that is offered again keeps the id that it has.
         """
         table, id_column = self.table(name), STORE_TABLES[name].key
-        new_rows = table.absent(rows, keys)
-        if new_rows is None:
-            return rows.limit(0)
-        highest = table.read_latest().agg(F.max(id_column)).first()[0] or 0
-        numbered = number_rows(new_rows, [], order, id_column)
-        table.append(numbered.withColumn(id_column, F.col(id_column) + highest))
-        return new_rows
+        new = table.absent(rows, keys)
+        if new:
+            start = (self.highest_id(name) or 0) + 1
+            table.append(number_all(new.rows, order, id_column, start, new.files))
+        return new.rows

@@ -7,6 +7,7 @@ under a reader. A table must have one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,8 @@ from pitchside.operators.skew import join_summary
 from pitchside.sources import folders
 from pitchside.sources.scratch import measured
 
+ROWS_PER_FILE = 100_000
+
 _WHOLE = "whole"
 _ADDED = "added"
 
@@ -50,16 +53,22 @@ class Batch:
 
     rows: DataFrame
     key: str
-    low: int | None
-    high: int | None
+    size: int = 0
+    low: int | None = None
+    high: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Batch:
-        rows, bounds = measured(rows, low=f"min({key})", high=f"max({key})")
-        return cls(rows, key, bounds.get("low"), bounds.get("high"))
+        rows, seen = measured(rows, size="count(*)", low=f"min({key})", high=f"max({key})")
+        return cls(rows, key, **seen)
 
     def __bool__(self) -> bool:
-        return self.low is not None
+        return self.size > 0
+
+    @property
+    def files(self) -> int:
+        """How many files the rows are worth, so that a small batch does not leave many tiny ones."""
+        return math.ceil(self.size / ROWS_PER_FILE)
 
     def near(self, stored: DataFrame) -> DataFrame:
         """The `stored` rows within the batch's range."""
@@ -137,21 +146,19 @@ class Table:
         """Make `rows` the table's whole content. Earlier folders are no longer read."""
         self.writes.save(conform(rows, self.schema).write.format("parquet"), whole=True)
 
-    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-        """The `rows` whose non-null `keys` the table lacks, or None if there are no such rows."""
+    def absent(self, rows: DataFrame, keys: Sequence[str]) -> Batch:
+        """The `rows` whose non-null `keys` the table lacks."""
         batch = Batch.of(rows, keys[0])
-        if batch and (self._base is not None or self.writes.current()):
-            stored = batch.near(self.read())
-            batch = Batch.of(batch.rows.join(stored, list(keys), "left_anti"), keys[0])
-        return batch.rows if batch else None
+        if not batch or (self._base is None and not self.writes.current()):
+            return batch
+        return Batch.of(batch.rows.join(batch.near(self.read()), list(keys), "left_anti"), keys[0])
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the `rows`, one per key, whose key is new, and return those. The first write wins."""
-        new_rows = self.absent(rows, keys)
-        if new_rows is None:
-            return rows.limit(0)
-        self.append(new_rows)
-        return new_rows
+        new = self.absent(rows, keys)
+        if new:
+            self.append(new.rows.coalesce(new.files))
+        return new.rows
 
     def compact(self, order: Sequence[str]) -> None:
         """Fold many small writes into one whose files are sorted by `order`."""

@@ -29,18 +29,19 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
-    """`frame` has the columns and rows of `sql`, in any order."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
+    """`frame` has the columns and rows of `sql`, in any order. Returns the number of rows."""
     names, expected = run_sql(sql, folder)
     actual = rows(frame)
     assert frame.columns == names, f"columns {frame.columns}, expected {names}"
     for got, wanted in zip(actual, _sorted(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    return len(actual)
 
 
-def assert_matches_definition(frame: DataFrame, name: str, folder: str | Path) -> None:
-    assert_matches_sql(frame, definition(name), folder)
+def assert_matches_definition(frame: DataFrame, name: str, folder: str | Path) -> int:
+    return assert_matches_sql(frame, definition(name), folder)
 
 
 def _sorted(unordered: Any) -> list[tuple]:
