@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchside.operators.store_quality import fold_copies, repoint_events
+from pitchside.operators.store_quality import fold_copies, repoint_events, staying_rows
 from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import MatchStore
 
@@ -17,9 +17,10 @@ def compact_minute_stats(store: MatchStore) -> DataFrame:
     stats = store.with_lineage("match_minute_stats")
     folded = checkpointed(fold_copies(stats))
     store.table("match_event").rewrite(repoint_events(store["match_event"], stats, folded))
-    store.table("match_minute_stats").rewrite(folded.sortWithinPartitions("match_id", "match_minute"))
+    # In load order, files keep the narrow ranges of ids that let later jobs skip them.
+    store.table("match_minute_stats").rewrite(staying_rows(folded.orderBy("match_minute_stats_id")))
     events = store["match_event"].groupBy("match_minute_stats_id").count()
-    return folded.join(events, "match_minute_stats_id", "left").selectExpr(
+    return staying_rows(folded).join(events, "match_minute_stats_id", "left").selectExpr(
         "match_minute_stats_id",
         "match_id",
         "int(half)",

@@ -35,7 +35,8 @@ def create_store(store: MatchStore, content: dict[str, DataFrame] | None = None)
     if broken:
         rules = sorted(f"{table} {rule} ({count} rows)" for table, rule, count in broken)
         raise ConstraintError("The store was not created: " + "; ".join(rules))
-    concurrently(spark, *(partial(store.table(name).rewrite, rows) for name, rows in tables.items()))
+    writes = (partial(store.table(name).rewrite, rows) for name, rows in tables.items())
+    concurrently(spark, *writes)
 
 
 def copy_store(source: Store, store: MatchStore) -> None:

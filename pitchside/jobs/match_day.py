@@ -22,7 +22,7 @@ from pitchside.sources.store import MatchStore
 def run_match_day(
     responses: DataFrame, polls: DataFrame, type_sheet: DataFrame, store: MatchStore, folder: str
 ) -> DataFrame:
-    """Run every stage on one store, with other output under `folder`; return a row per polled match.
+    """Run every stage on one store, with other output in `folder`; return a row per polled match.
 
     Each stage adds only what is missing, so a stopped run is resumed by starting it again. Goals
     are alerted before the load, since the load makes them known.
@@ -31,16 +31,14 @@ def run_match_day(
     stored_before = store["football_match"]
     outbox, desk = signals.goal_outbox(spark, folder), ReportDesk(spark, folder)
 
-    concurrently(
-        spark,
-        partial(Scheduler(spark, folder).run, responses),
-        partial(seed_master_data, responses, store),
-    )
     with staged(spark, ingest.prepare_polls(polls, type_sheet)) as prepared:
-        states, _ = concurrently(
+        live, stored_events = only_live(prepared), store["match_event"]
+        states, *_ = concurrently(
             spark,
             partial(checkpointed, match_states(prepared.where("match_id IS NOT NULL"))),
-            partial(signals.alert_goals, only_live(prepared), type_sheet, store["match_event"], outbox),
+            partial(Scheduler(spark, folder).run, responses),
+            partial(seed_master_data, responses, store),
+            partial(signals.alert_goals, live, type_sheet, stored_events, outbox),
         )
         ingest.ingest_prepared(prepared, type_sheet, store)
     concurrently(

@@ -27,14 +27,16 @@ class Scheduler:
         self.set_aside = Table(
             spark,
             f"{folder}/unscheduled_fixture",
-            "response_id bigint, position int, match_id bigint, fetched_at timestamp, reason string",
+            "response_id bigint, position int, match_id bigint, fetched_at timestamp, "
+            "reason string",
         )
 
     def run(self, responses: DataFrame, run_date: dt.date | None = None) -> None:
         """Schedule the fixtures fetched on `run_date`, or on any day. Existing schedules stay."""
         if run_date:
             responses = fixtures.fetched_on(responses, run_date)
-        judged = checkpointed(fixtures.judge_for_scheduling(fixtures.parse_fixture_pages(responses)))
+        pages = fixtures.parse_fixture_pages(responses)
+        judged = checkpointed(fixtures.judge_for_scheduling(pages))
         schedules = fixtures.polling_schedules(judged, self.prefix)
         unusable = judged.where("reason IS NOT NULL")
         concurrently(

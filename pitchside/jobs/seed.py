@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from pitchside.operators import master_data
 from pitchside.operators.fixtures import FIXTURE_KEY, parse_fixtures
+from pitchside.operators.master_data import ASSIGNMENT_KEY
 from pitchside.schemas import FIXTURE_ORDER
 from pitchside.session import concurrently
 from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import MatchStore, Store
-from pitchside.sources.tables import Table
+from pitchside.sources.tables import Batch, Table
 
 
 def rejected_fixtures(store: MatchStore) -> Table:
@@ -31,41 +32,43 @@ def judge_fixtures(responses: DataFrame, store: Store) -> DataFrame:
     return checkpointed(master_data.judge_for_seeding(fixtures, checkpointed(names)))
 
 
-def add_teams(judged: DataFrame, store: MatchStore) -> DataFrame:
-    """Add the absent teams of seeded fixtures, and return them."""
-    return store.insert("team", master_data.seeded_teams(_seeded(judged)))
+def absent_teams(judged: DataFrame, store: MatchStore) -> Batch:
+    """The teams of seeded fixtures that the store lacks."""
+    return store.absent("team", master_data.seeded_teams(_seeded(judged)))
 
 
 def seed_master_data(responses: DataFrame, store: MatchStore) -> DataFrame:
-    """Seed the store, and return each fixture's outcome and whether it added a match or assignment.
+    """Seed the store; return each fixture's outcome and whether it added a match or assignment.
 
     Parents are written before the rows that point to them, so a stop leaves a consistent store.
     """
     judged = judge_fixtures(responses, store)
-    seeded = _seeded(judged)
+    seeded, rejected = _seeded(judged), judged.where("outcome <> 'seeded'")
 
-    def add_names(table: str) -> None:
-        store.insert(table, seeded.select(f"{table}_id", f"{table}_name").distinct())
+    def absent_names(table: str) -> Batch:
+        return store.absent(table, seeded.select(f"{table}_id", f"{table}_name").distinct())
 
-    concurrently(
+    def absent_assignments() -> Batch:
+        listed = master_data.seeded_assignments(seeded)
+        return store.absent_numbered("match_assignment", listed, ASSIGNMENT_KEY, FIXTURE_ORDER)
+
+    teams, competitions, seasons, matches, assignments, _ = concurrently(
         store.spark,
-        partial(add_teams, judged, store),
-        partial(add_names, "competition"),
-        partial(add_names, "season"),
-        partial(rejected_fixtures(store).insert_absent, judged.where("outcome <> 'seeded'"), FIXTURE_KEY),
-    )
-    matches = store.insert("football_match", master_data.seeded_matches(seeded))
-    assignments = store.insert_numbered(
-        "match_assignment",
-        master_data.seeded_assignments(seeded),
-        master_data.ASSIGNMENT_KEY,
-        FIXTURE_ORDER,
+        partial(absent_teams, judged, store),
+        partial(absent_names, "competition"),
+        partial(absent_names, "season"),
+        partial(store.absent, "football_match", master_data.seeded_matches(seeded)),
+        absent_assignments,
+        partial(rejected_fixtures(store).insert_absent, rejected, FIXTURE_KEY),
     )
+    store.add(team=teams, competition=competitions, season=seasons)
+    store.add(football_match=matches)
+    store.add(match_assignment=assignments)
     key = list(FIXTURE_KEY)
     return (
         judged.select(*key, "match_id", "outcome")
-        .join(matches.selectExpr(*key, "true AS match_added"), key, "left")
-        .join(assignments.selectExpr(*key, "true AS assignment_added"), key, "left")
+        .join(matches.rows.selectExpr(*key, "true AS match_added"), key, "left")
+        .join(assignments.rows.selectExpr(*key, "true AS assignment_added"), key, "left")
         .fillna(False)
     )
 

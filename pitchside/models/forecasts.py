@@ -24,16 +24,16 @@ _LARGEST_RISE = 6
 def _match_minutes(store: Store) -> DataFrame:
     """Per match and minute: each side's goals and score, and the rise of its attack counters."""
     counters = both_sides(["attacks", "danger_attacks"])
-    rises = (
-        f"""least(greatest(int({name}) - coalesce(lag({name}) IGNORE NULLS OVER ({BY_MINUTE}), 0), 0),
-                  {_LARGEST_RISE}) AS {name}"""
-        for name in counters
-    )
+
+    def rise(name: str) -> str:
+        last_known = f"coalesce(lag({name}) IGNORE NULLS OVER ({BY_MINUTE}), 0)"
+        return f"least(greatest({name} - {last_known}, 0), {_LARGEST_RISE}) AS {name}"
+
+    rises = map(rise, counters)
     return (
         first_row_per_minute(store["match_minute_stats"], counters)
         .join(goals_by_minute(store), MINUTE_KEY, "left")
         .selectExpr(*MINUTE_KEY, "home_goals", "away_goals", *running_totals(), *rises)
-        .withColumn("match_minute", F.expr("int(match_minute)"))
     )
 
 
@@ -43,7 +43,7 @@ def _split(rows: DataFrame, cut_off: dt.datetime) -> tuple[DataFrame, DataFrame]
 
 
 def _binned(sql: str, low: int, high: int) -> str:
-    return f"int(least(greatest(round({sql}), {low}), {high}))"
+    return f"int(least(greatest(rint({sql}), {low}), {high}))"
 
 
 def win_probabilities(store: Store, cut_off: dt.datetime) -> DataFrame:
@@ -51,7 +51,8 @@ def win_probabilities(store: Store, cut_off: dt.datetime) -> DataFrame:
 
     A lead counts for more, and an edge in dangerous attacks for less, as time runs out.
     """
-    edge = f"sum(danger_attacks_home - danger_attacks_away) OVER ({BY_MINUTE}) / (match_minute + 20)"
+    surplus = f"sum(danger_attacks_home - danger_attacks_away) OVER ({BY_MINUTE})"
+    edge = f"12 * {surplus} / (match_minute + 20)"
     outcomes = results(store).selectExpr(
         "match_id", "match_date", "int(1 - sign(home_goals - away_goals)) AS label"
     )
@@ -61,7 +62,7 @@ def win_probabilities(store: Store, cut_off: dt.datetime) -> DataFrame:
         .selectExpr(
             *MINUTE_KEY,
             f"{_binned('home_score - away_score', -4, 4)} AS margin",
-            f"{_binned(f'12 * {edge}', -8, 8)} AS edge",
+            f"{_binned(edge, -8, 8)} AS edge",
         )
         .join(outcomes, "match_id")
     )
@@ -113,4 +114,5 @@ def goal_threat(store: Store, cut_off: dt.datetime, horizon: int = 10) -> DataFr
     pressure = ["danger", "danger_against", "attacks", "danger_rate"]
     terms = ["1", "int(side = 'home')", "int(early)", "log1p(danger)", *pressure]
     model = Softmax.fit(past, ["side", "early", *pressure], terms, classes=2)
-    return model.predict(upcoming, ["p_none", "probability"]).select(*MINUTE_KEY, "side", "probability")
+    predicted = model.predict(upcoming, ["p_none", "probability"])
+    return predicted.select(*MINUTE_KEY, "side", "probability")

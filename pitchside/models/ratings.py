@@ -47,18 +47,21 @@ def team_ratings(
             overlap="sum(residual * effect / weight)",
             effect_size="sum(effect * effect / weight)",
         )
-        if (sums.get("worst") or 0) <= tolerance * prior_draws:
+        if (sums["worst"] or 0) <= tolerance * prior_draws:
             return teams.selectExpr(
-                "team_id", f"weight - {prior_draws} AS match_count", f"strength + {average}D AS rating"
+                "team_id",
+                f"weight - {prior_draws} AS match_count",
+                f"strength + {average}D AS rating",
             )
         step = sums["size"] / sums["curvature"]
         next_size = sums["size"] - 2 * step * sums["overlap"] + step**2 * sums["effect_size"]
+        carry = next_size / sums["size"]
         residual = F.col("residual") - step * F.col("effect")
         teams = teams.withColumns(
             {
                 "strength": F.col("strength") + step * F.col("direction"),
                 "residual": residual,
-                "direction": residual / F.col("weight") + next_size / sums["size"] * F.col("direction"),
+                "direction": residual / F.col("weight") + carry * F.col("direction"),
             }
         )
     raise RuntimeError(f"The ratings did not settle within {max_steps} steps.")
@@ -67,7 +70,8 @@ def team_ratings(
 def _with_effect(teams: DataFrame, pairs: DataFrame) -> DataFrame:
     """Set `effect` to the system's matrix times `direction`."""
     opponents = teams.selectExpr("team_id AS opponent_id", "direction")
-    pulls = pairs.join(opponents, "opponent_id").selectExpr("team_id", "-meetings * direction AS effect")
+    met = pairs.join(opponents, "opponent_id")
+    pulls = met.selectExpr("team_id", "-meetings * direction AS effect")
     own = teams.withColumn("effect", F.expr("weight * direction"))
     return (
         own.unionByName(pulls, allowMissingColumns=True)

@@ -130,7 +130,7 @@ def _fit_cells(profiles: DataFrame, matches: int, cell_size: int) -> _Cells:
 def nearest_matches(profiles: DataFrame, count: int = 5, cell_size: int = 1024) -> DataFrame:
     """For each match, the `count` others at the least Euclidean `distance`, numbered by `place`."""
     profiles, seen = measured(profiles, matches="count(*)")
-    cells = _fit_cells(profiles, seen.get("matches", 0), cell_size)
+    cells = _fit_cells(profiles, seen["matches"], cell_size)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -28,10 +28,11 @@ class Softmax:
         cls, rows: DataFrame, inputs: Sequence[str], terms: Sequence[str], classes: int
     ) -> Softmax:
         """Fit to `rows`, whose `label` counts from 0 and whose `inputs` determine the `terms`."""
+        values = (f"double({term}) AS term_{number}" for number, term in enumerate(terms))
         tallies = (
             rows.groupBy(*inputs, "label")
             .count()
-            .selectExpr("count", "label", *(f"double({t}) AS term_{i}" for i, t in enumerate(terms)))
+            .selectExpr("count", "label", *values)
             .limit(MAX_COMBINATIONS + 1)
             .toArrow()
         )
@@ -72,10 +73,8 @@ def _newton(terms: np.ndarray, observed: np.ndarray, counts: np.ndarray) -> np.n
     for _ in range(100):
         shares = np.exp(log_shares(weights))
         gradient = terms.T @ (counts[:, None] * (shares - observed)) + weights
-        blocks = [
-            [(terms.T * counts * shares[:, a] * ((a == b) - shares[:, b])) @ terms for b in range(classes)]
-            for a in range(classes)
-        ]
+        spread = counts[:, None, None] * shares[:, :, None] * (np.eye(classes) - shares[:, None, :])
+        blocks = [[(terms.T * pair) @ terms for pair in row] for row in spread.T]
         hessian = np.block(blocks) + np.eye(width * classes)
         step = np.linalg.solve(hessian, gradient.T.ravel()).reshape(classes, width).T
         before = loss(weights)

@@ -24,12 +24,14 @@ _SEEDS = range(1, 6)
 def team_rates(store: Store, counters: Sequence[str] = STYLE_COUNTERS) -> DataFrame:
     """Each team's mean `<counter>_per90`, from each match's last full row at minute 45 or later."""
     columns, order = both_sides(counters), ["match_minute", "match_minute_stats_id"]
-    rows = store["match_minute_stats"].where("match_minute >= 45").select("match_id", *order, *columns)
+    late = store["match_minute_stats"].where("match_minute >= 45")
+    rows = late.select("match_id", *order, *columns)
     sides = (", ".join([f"{side}_team_id", *(f"{c}_{side}" for c in counters)]) for side in SIDES)
+    per_team = f"stack(2, {', '.join(sides)}) AS (team_id, {', '.join(counters)})"
     return (
         last_per_key(rows.dropna(), ["match_id"], order)
         .join(store["football_match"].where("home_team_id <> away_team_id"), "match_id")
-        .selectExpr("match_minute", f"stack(2, {', '.join(sides)}) AS (team_id, {', '.join(counters)})")
+        .selectExpr("match_minute", per_team)
         .groupBy("team_id")
         .agg(
             F.expr("count(*) AS match_count"),
@@ -45,8 +47,9 @@ def style_clusters(rates: DataFrame, styles: int = 4) -> DataFrame:
     team, and rounded, first. A run that leaves a cluster empty is repeated with another seed.
     """
     names = [name for name in rates.columns if name.endswith("_per90")]
-    rates, seen = measured(rates, teams="count(*)", **{name: f"stddev_pop({name})" for name in names})
-    if not seen.get("teams"):
+    deviations = {name: f"stddev_pop({name})" for name in names}
+    rates, seen = measured(rates, teams="count(*)", **deviations)
+    if not seen["teams"]:
         return rates.withColumn("cluster", F.lit(0))
     scaled = (F.round(F.col(name) / (round(seen[name], 9) or 1.0), 9) for name in names)
     teams = rates.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -63,7 +63,7 @@ def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
 
 
 def _compose(renamings: list[DataFrame]) -> DataFrame:
-    """Each node of the first renaming under its last label. The small late ones are joined first."""
+    """Each node of the first renaming under its last label, joining the small late ones first."""
     labels = renamings[-1]
     for earlier in reversed(renamings[:-1]):
         labels = earlier.join(labels.toDF("label", "later"), "label", "left").selectExpr(

@@ -19,7 +19,8 @@ def _stamped(text: str) -> str:
     field = """'"request_timestamp":', stamp, '}'"""
     return f"""
         CASE WHEN {text} = '{{}}' THEN concat('{{', {field})
-             WHEN startswith({text}, '{{') THEN concat(left({text}, length({text}) - 1), ',', {field})
+             WHEN startswith({text}, '{{')
+             THEN concat(left({text}, length({text}) - 1), ',', {field})
              ELSE {text} END"""
 
 
@@ -73,11 +74,8 @@ def restored_polls(records: DataFrame) -> DataFrame:
 def archive_index(records: DataFrame) -> DataFrame:
     """What an archive holds: each poll's day, number within its match, kind and top-level keys."""
     keys = "array_join(sort_array(json_object_keys(document)), ',')"
-    entries = checkpointed(
-        records.selectExpr(
-            "poll_id", "match_id", "fetched_at", "kind", f"if(kind = 'unusable', NULL, {keys}) AS top_keys"
-        )
-    )
+    described = ["kind", f"if(kind = 'unusable', NULL, {keys}) AS top_keys"]
+    entries = checkpointed(records.selectExpr("poll_id", "match_id", "fetched_at", *described))
     return number_rows(entries, ["match_id"], ["fetched_at", "poll_id"], "poll_number").select(
         "poll_id",
         "match_id",

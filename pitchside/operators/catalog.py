@@ -79,7 +79,7 @@ def match_catalog(store: Store) -> DataFrame:
 
 
 def facets(catalog: DataFrame) -> DataFrame:
-    """A selector's nested choices by name: seasons, newest first, then competitions and matchups."""
+    """A selector's nested choices by name: seasons, descending, then competitions and matchups."""
     league = ["season_name", "competition_name"]
     counted = catalog.groupBy(*league, fill("{home_team} - {away_team}").alias("matchup")).agg(
         F.count_distinct("match_id").alias("match_count")

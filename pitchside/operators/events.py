@@ -1,4 +1,4 @@
-"""Stored events. An event has no clock of its own: its match, half and minute are its stats row's."""
+"""Stored events. An event takes its match, half and minute from its stats row."""
 
 from __future__ import annotations
 

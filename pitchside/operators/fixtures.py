@@ -56,7 +56,8 @@ def parse_fixture_pages(responses: DataFrame) -> DataFrame:
     `team_1` and `team_2` are the first two participants. `missing_key` is the first required key
     that the fixture lacks; a key that holds null is present.
     """
-    listed = F.when(F.col("status") == 200, parse_whole("body", "struct<data array<string>>")["data"])
+    page = parse_whole("body", "struct<data array<string>>")
+    listed = F.when(F.col("status") == 200, page["data"])
     pages = distinct_responses(responses, "fixtures").select(
         "response_id", "fetched_at", "status", evaluated_once(listed).alias("listed")
     )
@@ -67,7 +68,9 @@ def parse_fixture_pages(responses: DataFrame) -> DataFrame:
                 WHEN listed IS NULL THEN 'unusable_body' END AS page_error""",
         "posexplode_outer(listed) AS (index, text)",
     )
-    parsed = F.expr(f"struct(from_json(text, '{FIXTURE}') AS value, json_object_keys(text) AS keys)")
+    parsed = F.struct(
+        F.from_json("text", FIXTURE).alias("value"), F.json_object_keys("text").alias("keys")
+    )
     missing = " ".join(
         f"WHEN NOT array_contains(fixture.keys, '{key}') THEN '{name}'"
         for name, key in _REQUIRED_KEYS.items()
@@ -124,7 +127,7 @@ def validate(fixtures: DataFrame) -> DataFrame:
                   OR home.team_id IS NULL OR away.team_id IS NULL THEN 'null_id' END"""
     return (
         fixtures.withColumns(resolved)
-        .withColumn("error", F.expr(error))
+        .withColumn("error", evaluated_once(F.expr(error)))
         .withColumns({name: F.expr(f"if(error IS NULL, {name}, NULL)") for name in resolved})
     )
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pitchside.functions.strict_json import parse_whole
 from pitchside.operators.fixtures import distinct_responses, validate
 from pitchside.operators.ordering import first_per_key, last_per_key
-from pitchside.schemas import FIXTURE_ORDER, MAX_CODE_LENGTH, MAX_NAME_LENGTH, RESPONSE_ORDER
+from pitchside.schemas import (
+    FIXTURE_ORDER,
+    MAX_CODE_LENGTH,
+    MAX_NAME_LENGTH,
+    RESPONSE_ORDER,
+    STORE_TABLES,
+)
 from pitchside.sources.store import Store
 
 ASSIGNMENT_KEY = ("match_id", "competition_id", "season_id")
@@ -31,7 +37,8 @@ def provider_names(responses: DataFrame) -> DataFrame:
         *RESPONSE_ORDER,
     )
     usable_last = ["entity_name IS NOT NULL", *RESPONSE_ORDER]
-    return last_per_key(lookups, _ENTITY_KEY, usable_last, F.count("*").alias("lookups")).selectExpr(
+    latest = last_per_key(lookups, _ENTITY_KEY, usable_last, F.count("*").alias("lookups"))
+    return latest.selectExpr(
         *_ENTITY_KEY,
         "lookups",
         "entity_name",
@@ -120,7 +127,7 @@ def seeded_teams(seeded: DataFrame) -> DataFrame:
 
 def seeded_matches(seeded: DataFrame) -> DataFrame:
     """Each match as its first seeded fixture lists it."""
-    listings = seeded.select("match_id", "home_team_id", "away_team_id", "match_date", *FIXTURE_ORDER)
+    listings = seeded.select(*STORE_TABLES["football_match"].columns, *FIXTURE_ORDER)
     return first_per_key(listings, ["match_id"], FIXTURE_ORDER)
 
 

@@ -27,12 +27,12 @@ def per_statistic(names: Sequence[str], **templates: str) -> str:
 
     In a template, `{}` stands for the statistic's column of that side.
     """
-    fields = {f"{side}_{key}": (sql, side) for key, sql in templates.items() for side in SIDES}
-    rows = (
-        ", ".join([f"'{name}'", *(sql.replace("{}", f"{name}_{side}") for sql, side in fields.values())])
-        for name in names
-    )
-    return f"stack({len(names)}, {', '.join(rows)}) AS (statistic, {', '.join(fields)})"
+    fields = [f"{side}_{key}" for key in templates for side in SIDES]
+    values = []
+    for name in names:
+        values.append(f"'{name}'")
+        values += [sql.replace("{}", c) for sql in templates.values() for c in both_sides([name])]
+    return f"stack({len(names)}, {', '.join(values)}) AS (statistic, {', '.join(fields)})"
 
 
 def stat_series(timeline: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def stat_series(timeline: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def stat_deltas(timeline: DataFrame, columns: Sequence[str] = STATISTICS) -> DataFrame:
     """Each column's change since the previous row: 0 on the first, and negative where it fell."""
-    changes = (f"coalesce({name} - lag({name}) OVER ({BY_MINUTE}), 0) AS {name}_change" for name in columns)
+    changes = (f"coalesce({c} - lag({c}) OVER ({BY_MINUTE}), 0) AS {c}_change" for c in columns)
     return timeline.selectExpr(*MINUTE_KEY, *changes)
 
 
@@ -62,8 +62,10 @@ def radar_shares(
                   OVER ({BY_MINUTE} ROWS {longest_span} PRECEDING)"""
     baseline = """CASE WHEN span BETWEEN 1 AND size(history)
                        THEN try_element_at(history, -least(span + 1, size(history))) END"""
+    divisor = "greatest(1, home_form + away_form)"
     return (
-        timeline.selectExpr("*", f"least({longest_span}, match_minute) AS span", f"{history} AS history")
+        timeline.selectExpr("*", f"{history} AS history")
+        .selectExpr("*", f"least({longest_span}, match_minute) AS span")
         .selectExpr("*", f"{baseline} AS baseline")
         .selectExpr(*MINUTE_KEY, per_statistic(names, form="try_divide({} - baseline.{}, span)"))
         .selectExpr(
@@ -72,13 +74,13 @@ def radar_shares(
             f"CASE statistic {radar} END AS radar",
             "home_form",
             "away_form",
-            *(f"100 * {side}_form / greatest(1, home_form + away_form) AS {side}_share" for side in SIDES),
+            *(f"100 * {side}_form / {divisor} AS {side}_share" for side in SIDES),
         )
     )
 
 
 def minute_comparison(timeline: DataFrame, names: Sequence[str] = COMPARED_STATISTICS) -> DataFrame:
-    """Values side by side, with their change since exactly a minute earlier, proportion and text."""
+    """Both sides' values, changes since exactly a minute earlier, proportions and texts."""
     names = known_statistics(names)
     previous = f"lag(struct(match_minute, {', '.join(both_sides(names))})) OVER ({BY_MINUTE})"
     change = "if(previous.match_minute = match_minute - 1, {} - previous.{}, NULL)"

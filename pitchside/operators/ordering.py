@@ -112,9 +112,12 @@ def number_all(
     in_order = [F.expr(term) for term in order]
     ranged = rows.repartitionByRange(partitions, *in_order).sortWithinPartitions(*in_order)
     # Spark puts a row's partition into the upper bits of this id, and its index into the lower 33.
-    indexed = checkpointed(ranged.withColumn(name, F.monotonically_increasing_id()))
+    indexed = ranged.withColumn(name, F.monotonically_increasing_id())
     part, index = f"int(shiftright({name}, 33))", f"{name} % {1 << 33}"
-    sizes = dict(indexed.groupBy(F.expr(part)).count().collect()) if partitions > 1 else {}
+    sizes = {}
+    if partitions > 1:
+        indexed = checkpointed(indexed)
+        sizes = dict(indexed.groupBy(F.expr(part)).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(partitions - 1)), initial=start)
     first = f"array({', '.join(f'{number}L' for number in starts)})[{part}]"
     return indexed.withColumn(name, F.expr(f"{first} + {index}"))

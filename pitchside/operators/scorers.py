@@ -29,7 +29,8 @@ _QUARTER_OF_AN_HOUR = """
 
 def top_scorers(store: Store, places: int = 10) -> DataFrame:
     """The leading scorers of each competition and season, after corrections; ties go by id."""
-    scored = join_summary(corrected_events(store, "goal"), assignments(store, *_LEAGUE), ["match_id"])
+    leagues = assignments(store, *_LEAGUE)
+    scored = join_summary(corrected_events(store, "goal"), leagues, ["match_id"])
     # Spark applies the limit on this rank within each task before it shuffles.
     best_first = Window.partitionBy(_LEAGUE).orderBy(F.desc("goals"), "player_id")
     return (

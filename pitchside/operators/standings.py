@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitchside.functions.packing import packed
 from pitchside.operators.catalog import assignments
-from pitchside.operators.ordering import BLOCK, across_blocks, in_blocks, within_block
+from pitchside.operators.ordering import BLOCK, across_blocks, in_blocks, last_per_key, within_block
 from pitchside.operators.scores import results
-from pitchside.schemas import COUNTERS
+from pitchside.schemas import COUNTERS, both_sides
 from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import Store
 
@@ -25,7 +26,7 @@ def team_results(match_results: DataFrame) -> DataFrame:
            AS (team_id, opponent_id, scored, conceded)""",
     ).selectExpr(
         "*",
-        "CASE WHEN scored > conceded THEN 'W' WHEN scored = conceded THEN 'D' ELSE 'L' END AS result",
+        "CASE sign(scored - conceded) WHEN 1 THEN 'W' WHEN 0 THEN 'D' ELSE 'L' END AS result",
     )
 
 
@@ -125,29 +126,40 @@ def head_to_head(store: Store) -> DataFrame:
     )
 
 
-def team_season_stats(store: Store) -> DataFrame:
-    """Each team's mean closing value of every counter per season, for and against.
+def closing_values(stats: DataFrame) -> DataFrame:
+    """Per match and counter, `home` and `away` from the last placed row that gives both.
 
-    A counter closes on the match's last placed row that gives it for both sides.
+    Rows are first reduced to the last one for each pattern of given counters, of which a match has
+    few, so only those are multiplied by the number of counters.
     """
-    closing = (
-        F.expr(
-            f"""max(CASE WHEN {name}_home IS NOT NULL AND {name}_away IS NOT NULL
-                    THEN struct(half, match_minute, match_minute_stats_id,
-                                {name}_home AS home, {name}_away AS away) END) AS {name}"""
+    order = ["half", "match_minute", "match_minute_stats_id"]
+    pattern = " + ".join(
+        f"if({name}_home IS NULL OR {name}_away IS NULL, 0, {1 << bit})"
+        for bit, name in enumerate(COUNTERS)
+    )
+    rows = stats.dropna(subset=order).selectExpr(
+        "match_id", f"{pattern} AS pattern", *order, packed(both_sides(COUNTERS))
+    )
+    values = (
+        last_per_key(rows, ["match_id", "pattern"], order)
+        .selectExpr("*", f"posexplode(array{COUNTERS}) AS (slot, counter)")
+        .selectExpr(
+            "match_id",
+            "counter",
+            *order,
+            "figures[2 * slot] AS home",
+            "figures[2 * slot + 1] AS away",
         )
-        for name in COUNTERS
     )
-    counters = ", ".join(f"'{name}', {name}.home, {name}.away" for name in COUNTERS)
+    return last_per_key(values.dropna(), ["match_id", "counter"], order)
+
+
+def team_season_stats(store: Store) -> DataFrame:
+    """Each team's mean closing value of every counter per season, for and against."""
+    opposed = store["football_match"].where("home_team_id <> away_team_id")
     return (
-        store["match_minute_stats"]
-        .dropna(subset=["half", "match_minute"])
-        .groupBy("match_id")
-        .agg(*closing)
-        .join(store["football_match"].where("home_team_id <> away_team_id"), "match_id")
-        .join(assignments(store, "season_id"), "match_id")
-        .selectExpr("*", f"stack({len(COUNTERS)}, {counters}) AS (counter, home, away)")
-        .where("home IS NOT NULL")
+        closing_values(store["match_minute_stats"])
+        .join(opposed.join(assignments(store, "season_id"), "match_id"), "match_id")
         .selectExpr(
             "season_id",
             "counter",

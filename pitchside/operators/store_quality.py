@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.functions.packing import packed, unpacked
 from pitchside.operators.ordering import last_per_key
 from pitchside.schemas import COUNTERS, STATISTICS, STORE_TABLES, both_sides
 
 _ID = "match_minute_stats_id"
 _CLOCK = ["match_id", "half", "match_minute"]
-_CONTENT = [*_CLOCK, *STATISTICS]
+_SMALL_COLUMNS = ["half", "match_minute", *STATISTICS]
 
 
 def counter_regressions(stats: DataFrame) -> DataFrame:
     """Every fall of a running total below its previous known value, by each minute's last row."""
     counters = both_sides(COUNTERS)
-    placed = stats.dropna(subset=_CLOCK).select(_ID, *_CLOCK, *counters)
-    in_play_order = "PARTITION BY match_id ORDER BY half, match_minute"
+    placed = stats.dropna(subset=_CLOCK).selectExpr(_ID, *_CLOCK, packed(counters))
+    in_play_order = "IGNORE NULLS OVER (PARTITION BY match_id ORDER BY half, match_minute)"
     pairs = ", ".join(f"'{name}', int({name}_before), int({name})" for name in counters)
     return (
         last_per_key(placed, _CLOCK, [_ID])
-        .selectExpr(
-            "*",
-            *(f"lag({name}) IGNORE NULLS OVER ({in_play_order}) AS {name}_before" for name in counters),
-        )
+        .repartition("match_id")
+        .selectExpr(*_CLOCK, *unpacked(counters))
+        .selectExpr("*", *(f"lag({name}) {in_play_order} AS {name}_before" for name in counters))
         .where(" OR ".join(f"{name} < {name}_before" for name in counters))
         .selectExpr(
             "match_id",
@@ -37,7 +37,7 @@ def counter_regressions(stats: DataFrame) -> DataFrame:
 
 
 def timeline_coverage(stats: DataFrame) -> DataFrame:
-    """Per started match, how many of its rows are unplaced or repeated, and which minutes lack one."""
+    """Per started match, its unplaced and repeated rows and the minutes that lack a row."""
     minute = F.expr("int(if(half IS NOT NULL AND match_minute >= 0, match_minute, NULL)) AS minute")
     previous = F.lag("minute").over(Window.partitionBy("match_id").orderBy("minute"))
     return (
@@ -58,21 +58,27 @@ def timeline_coverage(stats: DataFrame) -> DataFrame:
 
 
 def fold_copies(stats: DataFrame) -> DataFrame:
-    """The lowest-id row of each group of rows that differ in id alone, with the group's `copies`."""
-    lineage = [name for name in STORE_TABLES["match_minute_stats"].lineage if name in stats.columns]
-    return stats.groupBy(_CONTENT).agg(
+    """The first of each group of rows that differ in id alone, packed, with its `copies`."""
+    lineage = STORE_TABLES["match_minute_stats"].lineage
+    return stats.groupBy("match_id", F.expr(packed(_SMALL_COLUMNS))).agg(
         F.min(_ID).alias(_ID),
         F.count("*").alias("copies"),
         *(F.min_by(name, _ID).alias(name) for name in lineage),
     )
 
 
+def staying_rows(folded: DataFrame) -> DataFrame:
+    """The result of `fold_copies` with the stats table's columns."""
+    return folded.selectExpr("*", *unpacked(_SMALL_COLUMNS)).drop("figures")
+
+
 def repoint_events(events: DataFrame, stats: DataFrame, folded: DataFrame) -> DataFrame:
     """`events` tied to the `folded` row that stands for their row in `stats`."""
-    content = f"struct({', '.join(_CONTENT)}) AS content"
-    return (
-        events.join(stats.selectExpr(_ID, content), _ID)
-        .drop(_ID)
-        .join(folded.selectExpr(_ID, content), "content")
-        .select(events.columns)
+    doubled = folded.where("copies > 1").selectExpr("match_id", "figures", f"{_ID} AS staying_id")
+    moves = (
+        stats.selectExpr(_ID, "match_id", packed(_SMALL_COLUMNS))
+        .join(doubled, ["match_id", "figures"])
+        .where(f"{_ID} <> staying_id")
     )
+    moved = events.join(moves, _ID, "left").withColumn(_ID, F.coalesce("staying_id", _ID))
+    return moved.select(events.columns)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.functions.packing import packed, unpacked
 from pitchside.operators.events import credited_events
 from pitchside.operators.ordering import first_per_key, nulls_last
 from pitchside.operators.scores import goals_per_side, running_totals
@@ -35,20 +36,19 @@ def first_row_per_minute(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Stoppage minutes recur at the start of the next half, so a minute can have rows in two halves.
     """
-    rows = stats.where("match_minute IS NOT NULL").select(
-        *MINUTE_KEY, "half", "match_minute_stats_id", *columns
+    rows = stats.where("match_minute IS NOT NULL").selectExpr(
+        "match_id", "int(match_minute)", "half", "match_minute_stats_id", packed(columns)
     )
-    return first_per_key(rows, MINUTE_KEY, [*nulls_last("half"), "match_minute_stats_id"])
+    first = first_per_key(rows, MINUTE_KEY, [*nulls_last("half"), "match_minute_stats_id"])
+    return first.selectExpr(*MINUTE_KEY, "half", *unpacked(columns))
 
 
 def timeline_rows(stats: DataFrame, names: Sequence[str] = ALL_STATISTICS) -> DataFrame:
-    """One row per match and minute with `half` and both sides of the named statistics, nulls as 0."""
+    """Per match and minute, `half` and both sides of the named statistics, with nulls as 0."""
     names = known_statistics(names)
     columns = [column for column in both_sides(names) if column in STATISTICS]
     rows = first_row_per_minute(stats, columns).selectExpr(
-        "match_id",
-        "int(match_minute)",
-        *(f"coalesce({column}, 0) AS {column}" for column in ("half", *columns)),
+        *MINUTE_KEY, *(f"coalesce({column}, 0) AS {column}" for column in ("half", *columns))
     )
     if "possession" in names:
         return rows.selectExpr("*", "100 - possession_home AS possession_away")
@@ -56,7 +56,7 @@ def timeline_rows(stats: DataFrame, names: Sequence[str] = ALL_STATISTICS) -> Da
 
 
 def minute_events(store: Store) -> DataFrame:
-    """Per match and minute with a credited event: counts by type and in all, and each side's goals."""
+    """Per match and minute with credited events: their counts by type, and each side's goals."""
     by_type = [f"count_if(event_type_id = {code}) AS {name}" for code, name in EVENT_TYPES.items()]
     counts = [*EVENT_TYPES.values(), "event_count"]
     return (

@@ -67,7 +67,7 @@ def merge_teams(spark: SparkSession, folder: str) -> DataFrame:
     """The team table after the teams of seeded fixtures were merged into it."""
     data = DataFolder(spark, folder)
     store = data.store_copy()
-    seed.add_teams(seed.judge_fixtures(data.responses(), store), store)
+    store.add(team=seed.absent_teams(seed.judge_fixtures(data.responses(), store), store))
     return store.compared_with_base("team")
 
 

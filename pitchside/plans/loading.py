@@ -59,15 +59,17 @@ def merge_players(spark: SparkSession, folder: str) -> DataFrame:
     """The player table after the players of all live events were merged into it."""
     data = DataFolder(spark, folder)
     store = data.store_copy()
-    store.insert("player", statements.mentioned_players(_live_statements(data)))
+    store.add(player=ingest.absent_players(_live_statements(data), store))
     return store.compared_with_base("player")
 
 
 def merge_event_players(spark: SparkSession, folder: str) -> DataFrame:
     """Link all live events to their players, and return the links that were new."""
     data = DataFolder(spark, folder)
-    added = ingest.add_links(_live_statements(data), data.store_copy())
-    return added.select(*statements.LINK_KEY, "related_player_id", "poll_id")
+    store = data.store_copy()
+    links = ingest.absent_links(_live_statements(data), store)
+    store.add(player_match_event=links)
+    return links.rows.select(*statements.LINK_KEY, "related_player_id", "poll_id")
 
 
 def compact_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +78,7 @@ def compact_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_timelines(spark: SparkSession, folder: str) -> DataFrame:
-    """Build all timelines, load the polls, and return the refreshed timelines of touched matches."""
+    """Build all timelines, load the polls, and return those of the matches that gained rows."""
     data = DataFolder(spark, folder)
     store, timelines = data.store_copy(), Timelines(spark, new_folder(spark, "timelines"))
     loaded, _ = concurrently(

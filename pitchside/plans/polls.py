@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.operators import feed_quality, statements, statistics
-from pitchside.operators.polls import SNAPSHOT_KEY, all_snapshots, distinct_snapshots, live_snapshots
+from pitchside.operators.polls import (
+    SNAPSHOT_KEY,
+    all_snapshots,
+    distinct_snapshots,
+    live_snapshots,
+)
 from pitchside.operators.revisions import event_versions
 from pitchside.operators.type_map import describe_types
 from pitchside.plans.data_folder import DataFolder
@@ -22,9 +27,10 @@ def snapshot_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Every statistic of every live snapshot, named, whether or not the store has a column for it."""
+    """Every statistic of every live snapshot by name, whether or not the store keeps it."""
     data = DataFolder(spark, folder)
-    return statistics.named_statistics(live_snapshots(data.polls(), "statistics"), data.type_sheet())
+    live = live_snapshots(data.polls(), "statistics")
+    return statistics.named_statistics(live, data.type_sheet())
 
 
 def snapshot_minute_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: timeline_values
 WITH compared AS (
-    SELECT *, CASE WHEN home_value + away_value > 0 THEN home_value + away_value ELSE 1 END AS total,
+    SELECT *,
+           CASE WHEN home_value + away_value > 0 THEN home_value + away_value ELSE 1 END AS total,
            CASE WHEN statistic = 'possession' THEN '%' ELSE '' END AS unit
     FROM timeline_values
     WHERE statistic IN ('possession', 'shots', 'attacks', 'corners', 'fouls')

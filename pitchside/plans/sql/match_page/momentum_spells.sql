@@ -1,7 +1,8 @@
 -- uses: goals, match_momentum
 WITH runs AS (
     SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY match_minute)
-              - row_number() OVER (PARTITION BY match_id, sign(momentum) ORDER BY match_minute) AS run
+              - row_number() OVER (PARTITION BY match_id, sign(momentum) ORDER BY match_minute)
+              AS run
     FROM match_momentum
 ), spells AS (
     SELECT match_id, min(match_minute) AS start_minute, max(match_minute) AS end_minute,

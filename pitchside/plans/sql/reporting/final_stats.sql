@@ -4,7 +4,8 @@ WITH closing AS (
     FROM match_minute_stats
     QUALIFY row_number() OVER (
         PARTITION BY match_id
-        ORDER BY match_minute DESC NULLS FIRST, half DESC NULLS FIRST, match_minute_stats_id DESC) = 1
+        ORDER BY match_minute DESC NULLS FIRST, half DESC NULLS FIRST,
+                 match_minute_stats_id DESC) = 1
 )
 SELECT *, 100 - possession_home AS possession_away FROM closing
 UNION ALL

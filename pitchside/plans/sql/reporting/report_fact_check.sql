@@ -12,7 +12,8 @@ WITH unsupported AS (
     WHERE outcome = 'ok'
 )
 SELECT response_id, match_id,
-       try_cast(score.home AS BIGINT) AS claimed_home, try_cast(score.away AS BIGINT) AS claimed_away,
+       try_cast(score.home AS BIGINT) AS claimed_home,
+       try_cast(score.away AS BIGINT) AS claimed_away,
        home_goals, away_goals,
        claimed_home = home_goals AND claimed_away = away_goals AS score_agrees,
        len(key_events)::INT AS claimed_events,

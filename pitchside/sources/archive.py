@@ -60,15 +60,15 @@ def parse_response_files(spark: SparkSession, folder: str, *lists: str) -> DataF
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     as_list = r"if(value RLIKE r'\A\s*\[', value, concat('[', value, ']'))"
     responses = parse_whole(as_list, "array<struct<data string>>")
+    fields = f"{snapshot_fields(*lists)}, request_timestamp decimal(19,6)"
     # Given one object where the schema has a list, `from_json` makes a list of it.
-    data = F.from_json(
-        "response.data", f"array<struct<{snapshot_fields(*lists)}, request_timestamp decimal(19,6)>>"
-    )
+    data = F.from_json("response.data", f"array<struct<{fields}>>")
     parsed = (
         files.select(
             F.col("_metadata.file_path").alias("path"), evaluated_once(responses).alias("responses")
         )
-        .selectExpr("path", "responses IS NULL AS broken", "posexplode_outer(responses) AS (place, response)")
+        .selectExpr("*", "responses IS NULL AS broken")
+        .selectExpr("path", "broken", "posexplode_outer(responses) AS (place, response)")
         .select("path", "broken", "place", evaluated_once(data).alias("data"))
         .selectExpr(
             "path",

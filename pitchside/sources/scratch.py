@@ -42,7 +42,9 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
     """Checkpoint `rows` and evaluate SQL `aggregates` over them in the same pass."""
     observation = Observation()
     metrics = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    return checkpointed(rows.observe(observation, *metrics)), observation.get
+    rows = checkpointed(rows.observe(observation, *metrics))
+    # Spark observes nothing if it could tell without running the plan that it is empty.
+    return rows, observation.get or rows.agg(*metrics).first().asDict()
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.ordering import number_all
 from pitchside.schemas import EVENT_TYPES, STORE_TABLES
+from pitchside.session import concurrently
 from pitchside.sources.tables import Batch, Table
 
 
@@ -49,7 +51,7 @@ class Store(ABC):
     def only_matches(self, matches: DataFrame) -> Store:
         """A view of the matches whose `match_id` is in `matches`, scanning only their id range."""
         ids = Batch.of(matches.select("match_id").distinct(), "match_id")
-        return _Selection(self, lambda rows: ids.near(rows).join(ids.rows, "match_id", "left_semi"))
+        return _Selection(self, ids.touched)
 
     def highest_id(self, name: str) -> int | None:
         """The id last given out in a table whose ids rise in load order; None if it is empty."""
@@ -122,21 +124,26 @@ class MatchStore(Store):
         earlier = self._base[name] if self._base else rows.limit(0)
         return rows.join(earlier.selectExpr(key, "false AS is_new"), key, "left").fillna(True)
 
-    def insert(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the `rows`, one per primary key, that the table lacks, and return those."""
-        return self.table(name).insert_absent(rows, [STORE_TABLES[name].key])
+    def absent(self, name: str, rows: DataFrame) -> Batch:
+        """The `rows`, one per primary key, that the table lacks."""
+        return self.table(name).absent(rows, [STORE_TABLES[name].key])
 
-    def insert_numbered(
+    def absent_numbered(
         self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-    ) -> DataFrame:
-        """Add the `rows` whose natural `keys` are new under fresh ids, and return those.
+    ) -> Batch:
+        """The `rows` whose natural `keys` the table lacks, under the ids that they are to get.
 
         Ids go on from the highest stored one in `order`. The same rows added to the same store
         always get the same ids, and a row that is offered again keeps the id that it has.
         """
-        table, id_column = self.table(name), STORE_TABLES[name].key
-        new = table.absent(rows, keys)
-        if new:
-            start = (self.highest_id(name) or 0) + 1
-            table.append(number_all(new.rows, order, id_column, start, new.files))
-        return new.rows
+        new = self.table(name).absent(rows, keys)
+        if not new:
+            return new
+        start = (self.highest_id(name) or 0) + 1
+        numbered = number_all(new.rows, order, STORE_TABLES[name].key, start, new.files)
+        return new.with_rows(numbered)
+
+    def add(self, **batches: Batch) -> None:
+        """Add absent rows to the named tables at once. No table may point to another of them."""
+        writes = (partial(self.table(name).add, batch) for name, batch in batches.items())
+        concurrently(self.spark, *writes)

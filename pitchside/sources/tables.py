@@ -7,9 +7,8 @@ under a reader. A table must have one writer at a time.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,7 +19,8 @@ from pitchside.operators.skew import join_summary
 from pitchside.sources import folders
 from pitchside.sources.scratch import measured
 
-ROWS_PER_FILE = 100_000
+MIN_ROWS_PER_FILE = 4_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 _WHOLE = "whole"
 _ADDED = "added"
@@ -48,35 +48,41 @@ class Batch:
     """Checkpointed rows that are about to be merged into a table, with the range of an id column.
 
     Ids rise with time, so a batch of recent rows spans a narrow range. Filtering a table on that
-    range lets Parquet statistics skip nearly all of a long history. An empty batch is falsy.
+    range lets Parquet statistics skip nearly all of a long history. `files` is how many files the
+    rows are worth, so that a small batch leaves no crowd of tiny ones. An empty batch is falsy.
     """
 
     rows: DataFrame
     key: str
-    size: int = 0
-    low: int | None = None
-    high: int | None = None
+    size: int
+    low: int | None
+    high: int | None
+    files: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Batch:
         rows, seen = measured(rows, size="count(*)", low=f"min({key})", high=f"max({key})")
-        return cls(rows, key, **seen)
+        worth = seen["size"] // MIN_ROWS_PER_FILE
+        files = min(worth, rows.rdd.getNumPartitions()) if worth > 1 else 1
+        return cls(rows, key, files=files, **seen)
 
     def __bool__(self) -> bool:
         return self.size > 0
 
-    @property
-    def files(self) -> int:
-        """How many files the rows are worth, so that a small batch does not leave many tiny ones."""
-        return math.ceil(self.size / ROWS_PER_FILE)
+    def with_rows(self, rows: DataFrame) -> Batch:
+        """A batch of `rows` that derive from these and lie within the same size and range."""
+        return replace(self, rows=rows)
 
     def near(self, stored: DataFrame) -> DataFrame:
         """The `stored` rows within the batch's range."""
         return stored.where(F.col(self.key).between(self.low, self.high))
 
     def touched(self, stored: DataFrame) -> DataFrame:
-        """The `stored` rows that share their key with a row of the batch."""
-        return join_summary(self.near(stored), self.rows.select(self.key).distinct(), [self.key])
+        """The `stored` rows that share their key with the batch; unshuffled if that is small."""
+        near, keys = self.near(stored), self.rows.select(self.key)
+        if self.size <= MAX_BROADCAST_KEYS:
+            return near.join(F.broadcast(keys), self.key, "left_semi").select(stored.columns)
+        return join_summary(near, keys.distinct(), [self.key]).select(stored.columns)
 
 
 class Writes:
@@ -146,18 +152,23 @@ class Table:
         """Make `rows` the table's whole content. Earlier folders are no longer read."""
         self.writes.save(conform(rows, self.schema).write.format("parquet"), whole=True)
 
-    def absent(self, rows: DataFrame, keys: Sequence[str]) -> Batch:
+    def absent(self, rows: DataFrame | Batch, keys: Sequence[str]) -> Batch:
         """The `rows` whose non-null `keys` the table lacks."""
-        batch = Batch.of(rows, keys[0])
+        batch = rows if isinstance(rows, Batch) else Batch.of(rows, keys[0])
         if not batch or (self._base is None and not self.writes.current()):
             return batch
-        return Batch.of(batch.rows.join(batch.near(self.read()), list(keys), "left_anti"), keys[0])
+        stored = batch.touched(self.read().select(*keys))
+        return Batch.of(batch.rows.join(stored, list(keys), "left_anti"), batch.key)
 
-    def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def add(self, batch: Batch) -> None:
+        """Append a batch, unless it is empty."""
+        if batch:
+            self.append(batch.rows.coalesce(batch.files))
+
+    def insert_absent(self, rows: DataFrame | Batch, keys: Sequence[str]) -> DataFrame:
         """Add the `rows`, one per key, whose key is new, and return those. The first write wins."""
         new = self.absent(rows, keys)
-        if new:
-            self.append(new.rows.coalesce(new.files))
+        self.add(new)
         return new.rows
 
     def compact(self, order: Sequence[str]) -> None:

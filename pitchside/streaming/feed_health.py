@@ -47,7 +47,7 @@ class FeedHealth(StreamJob):
         arrived = Batch.of(polls, "window_number")
         if not arrived:
             return
-        self.ledger.insert_absent(arrived.rows, ["window_number", "poll_id"])
+        self.ledger.insert_absent(arrived, ["window_number", "poll_id"])
         self.windows.replace(
             arrived.touched(self.ledger.read())
             .groupBy("window_number")

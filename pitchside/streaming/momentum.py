@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.functions.packing import unpacked
 from pitchside.operators.momentum import MOMENTUM_STATISTICS, with_momentum
 from pitchside.operators.ordering import first_per_key
 from pitchside.operators.polls import live_snapshots
-from pitchside.operators.statistics import condense_statistics, statistic_columns
+from pitchside.operators.statistics import condense_statistics
 from pitchside.operators.timeline import MINUTE_KEY
 from pitchside.schemas import POLL_ORDER, VALID_HALF, both_sides
 from pitchside.sources.landing import spread
@@ -35,7 +36,8 @@ class LiveMomentum(StreamJob):
             spark,
             f"{folder}/momentum",
             "match_id bigint, match_minute int, half int, fetched_at timestamp, poll_id bigint, "
-            f"position int, {counters}, home_activity bigint, away_activity bigint, momentum bigint",
+            f"position int, {counters}, "
+            "home_activity bigint, away_activity bigint, momentum bigint",
             "match_id",
         )
 
@@ -43,7 +45,7 @@ class LiveMomentum(StreamJob):
         live = live_snapshots(spread(batch), "statistics").where(VALID_HALF)
         rows = (
             condense_statistics(live, self.type_sheet, _COUNTERS)
-            .selectExpr(*MINUTE_KEY, *_PRECEDENCE, *statistic_columns(_COUNTERS))
+            .selectExpr(*MINUTE_KEY, *_PRECEDENCE, *unpacked(_COUNTERS))
             .fillna(0, _COUNTERS)
         )
         arrived = Batch.of(first_per_key(rows, MINUTE_KEY, _PRECEDENCE), "match_id")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pitchside.functions.packing import unpacked
 from pitchside.operators.catalog import match_teams
 from pitchside.operators.ordering import last_per_key
 from pitchside.operators.polls import live_snapshots
 from pitchside.operators.scores import with_goals
 from pitchside.operators.statements import goal_statements, typed_statements
-from pitchside.operators.statistics import condense_statistics, statistic_columns
+from pitchside.operators.statistics import condense_statistics
 from pitchside.schemas import POLL_ORDER
 from pitchside.sources.landing import spread
 from pitchside.sources.store import Store
@@ -56,7 +57,7 @@ class LiveScoreboard(StreamJob):
         self.goals.insert_absent(credited, _GOAL_KEY)
 
         clocks = live.rows.selectExpr(
-            "match_id", *POLL_ORDER, "half", "match_minute", *statistic_columns(_SHOWN)
+            "match_id", *POLL_ORDER, "half", "match_minute", *unpacked(_SHOWN)
         )
         shown = live.touched(self.board.read()).select(clocks.columns)
         latest = last_per_key(clocks.union(shown), ["match_id"], POLL_ORDER)

@@ -123,8 +123,8 @@ def response(response_id: int, resource: str, key: Any, document: Any, **columns
 
 
 def participant(team_id: int | None, location: str | None, **fields: Any) -> dict:
-    named = {"name": f"Listed {team_id}", "short_code": f"T{team_id}", "image_path": f"{team_id}.png"}
-    return {"id": team_id, **named, "meta": {"location": location}, **fields}
+    named = {"id": team_id, "name": f"Listed {team_id}", "short_code": f"T{team_id}"}
+    return {**named, "image_path": f"{team_id}.png", "meta": {"location": location}, **fields}
 
 
 def fixture(match_id: int | None = MATCH, without: str = "", **fields: Any) -> dict:
@@ -145,7 +145,9 @@ def fixture_page(response_id: int, *fixtures: dict, **columns: Any) -> dict:
     return response(response_id, "fixtures", "2025-06-07", {"data": fixtures}, **columns)
 
 
-def lookup(response_id: int, resource: str, entity_id: int, name: str | None, **columns: Any) -> dict:
+def lookup(
+    response_id: int, resource: str, entity_id: int, name: str | None, **columns: Any
+) -> dict:
     return response(response_id, resource, entity_id, {"data": {"name": name}}, **columns)
 
 

@@ -19,7 +19,11 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": (
+                "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+                "-XX:ReservedCodeCacheSize=1g"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so tests run in an awkward one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -71,6 +75,5 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture
 def many_partitions(settings: Callable[[dict[str, str]], None]) -> None:
     """Keeps even a few rows spread over partitions, as they would be on a cluster."""
-    settings(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"}
-    )
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "5"})

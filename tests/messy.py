@@ -20,6 +20,7 @@ _NEW_MATCHES = [7, 8, 9]
 _POLLED_MATCHES = [*_STORED_MATCHES[:1] * 4, *_STORED_MATCHES[1:5], _STORED_MATCHES[-1], 7, 8, 99]
 _PLAYERS = range(1, 15)
 _NAMES = ["Ünal", "ünal", "", " Pad ", "A - B", "<b>&'", "\U0001f3c6" * 50, "～"]
+_REQUIRED_KEYS = ["id", "league_id", "season_id", "starting_at", "participants"]
 _TIMES = [
     *["2025-06-07 19:00:00", "2025-06-07 23:59:59"] * 6,
     "2025-06-08 00:00:00",
@@ -186,7 +187,8 @@ class _Maker(random.Random):
 
     def fixture_page(self, response_id: int) -> dict:
         def teams() -> list[dict]:
-            places = self.mostly(["home", "away"], ["away", "home"], ["home"], ["home", None, "away"])
+            odd = (["away", "home"], ["home"], ["home", None, "away"])
+            places = self.mostly(["home", "away"], *odd)
             return [
                 b.participant(
                     self.mostly(self.choice([*_TEAMS, 6, 6]), 6, None, 77),
@@ -199,7 +201,7 @@ class _Maker(random.Random):
         fixtures = [
             b.fixture(
                 self.mostly(self.choice(_NEW_MATCHES + _STORED_MATCHES[:6]), None),
-                without=self.mostly("", "id", "league_id", "season_id", "starting_at", "participants"),
+                without=self.mostly("", *_REQUIRED_KEYS),
                 league_id=self.mostly(self.randint(10, 13), None, 14),
                 season_id=self.mostly(self.randint(20, 23), 24),
                 name=self.mostly("A vs B", None),

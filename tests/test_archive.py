@@ -18,9 +18,10 @@ def test_documents_are_stripped_stamped_and_kept_in_poll_order(spark, make_data,
     account = {"subscription": {"plan": "Basic"}, "timezone": "UTC"}
     unknown = {"note": "12", "rate_limit": {"calls_left": 5}, "gone": None}
     match = {"id": MATCH, "timezone": "kept", "name": 'Café "}" \U0001f3c6', "odds": [1.5, None]}
+    indented = json.dumps({**account, "data": match, **unknown}, indent=2)
     # Made-up answers; the third is cut off on purpose.
     landed = [
-        poll(1, body=json.dumps({**account, "data": match, **unknown}, indent=2), fetched_at=at(9.01)),
+        poll(1, body=indented, fetched_at=at(9.01)),
         poll(2, [match, {}]),
         poll(3, body='{"data": {"id"'),
         poll(4, status=503, reason=None),

@@ -9,10 +9,11 @@ from tests.compare import rows
 def test_from_an_export_to_a_dashboard(spark, make_data, tmp_path, capsys):
     data = make_data(poll_response=[poll(1, snapshot(12, events=[event(1)]))]).path
     store, out = ["--store", str(tmp_path / "store")], str(tmp_path / "out")
-    feed = ["--polls", f"{data}/poll_response.parquet", "--type-sheet", f"{data}/type_sheet.parquet"]
+    polls = ["--polls", f"{data}/poll_response.parquet"]
+    types = ["--type-sheet", f"{data}/type_sheet.parquet"]
 
     main(["create", *store, "--export", data])
-    main(["live-ingest", *store, *feed])
+    main(["live-ingest", *store, *polls, *types])
     main(["dashboard", *store, "--out", out, "--match-id", str(MATCH)])
     capsys.readouterr()
     main(["sql", *store, "--text", "SELECT * FROM player WHERE player_id = :id", "--bind", "id=7"])

@@ -22,7 +22,8 @@ def test_a_fixture_reports_its_first_error(spark, make_data):
         (fixture(league_id=None), "null_id"),
     ]
     page = fixture_page(1, *(listed for listed, _ in cases), fixture(participants=[away, home]))
-    *failed, valid = rows(fixtures.validate_fixtures(spark, make_data(service_response=[page]).path))
+    folder = make_data(service_response=[page]).path
+    *failed, valid = rows(fixtures.validate_fixtures(spark, folder))
     assert [row[3:] for row in failed] == [(error, None, None, None) for _, error in cases]
     assert valid[2:] == (MATCH, None, at(0), HOME, AWAY)
 
@@ -74,7 +75,9 @@ def test_seeding_adds_only_what_accepted_fixtures_need(make_data):
     page = fixture_page(
         1,
         fixture(201, league_id=11, participants=against(3)),
-        fixture(201, league_id=11, starting_at="2025-06-09", participants=against(3, short_code="X")),
+        fixture(
+            201, league_id=11, starting_at="2025-06-09", participants=against(3, short_code="X")
+        ),
         fixture(202, season_id=404, participants=against(4)),
         fixture(203, participants=against(5)),
         fixture(MATCH, league_id=11),

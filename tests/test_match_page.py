@@ -67,18 +67,26 @@ def test_the_timeline_pools_halves_and_scores_only_credited_goals(spark, make_da
             stats_row(4, 46, half=2, shots_home=6),
             stats_row(5, 47, half=2),
         ],
-        match_event=[(1, 2, 14, HOME), (2, 3, 16, HOME), (3, 4, 14, AWAY), (4, 5, 15, AWAY), (5, 5, 14, HOME)],
-        player_match_event=[(1, 7, None, 1), (2, 8, None, 1), *((n + 1, 7, None, n) for n in (2, 3, 4))],
+        match_event=[
+            (1, 2, 14, HOME),
+            (2, 3, 16, HOME),
+            (3, 4, 14, AWAY),
+            (4, 5, 15, AWAY),
+            (5, 5, 14, HOME),
+        ],
+        player_match_event=[*((n, 7, None, n) for n in (1, 2, 3, 4)), (5, 8, None, 1)],
     )
     shown = ["match_minute", "half", "shots_home", "goal", "penalty", "owngoal"]
-    assert rows(match_page.match_timeline(spark, data.path), *shown, "home_score", "away_score") == [
+    timeline = match_page.match_timeline(spark, data.path)
+    assert rows(timeline, *shown, "home_score", "away_score") == [
         (44, 1, 3, 0, 0, 0, 0, 0),
         (45, 1, 4, 1, 0, 0, 1, 0),
         (46, 1, 5, 1, 1, 0, 1, 1),
         (47, 2, 0, 0, 0, 1, 1, 1),
     ]
     for minute, label in ((45, [("1 - 0",)]), (48, [])):
-        assert rows(match_page.scoreboard_at_minute(spark, data.path, minute), "score_label") == label
+        board = match_page.scoreboard_at_minute(spark, data.path, minute)
+        assert rows(board, "score_label") == label
 
 
 def test_an_unknown_statistic_is_an_error(spark, messy):

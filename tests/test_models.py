@@ -34,12 +34,14 @@ def test_ratings_solve_their_equations_also_for_constant_rivals(spark):
     played = [(home, away, pick.randint(0, 5), pick.randint(0, 3)) for home, away in pairs]
     system, target = 5.0 * np.eye(14), np.full(14, 500.0)
     for home, away, scored, conceded in played:
-        for team, opponent, margin in ((home, away, scored - conceded), (away, home, conceded - scored)):
+        lead = scored - conceded
+        for team, opponent, margin in ((home, away, lead), (away, home, -lead)):
             system[team, team] += 1
             system[team, opponent] -= 1
             target[team] += margin
 
-    results = spark.createDataFrame(played, ["home_team_id", "away_team_id", "home_goals", "away_goals"])
+    columns = ["home_team_id", "away_team_id", "home_goals", "away_goals"]
+    results = spark.createDataFrame(played, columns)
     _, matches, ratings = zip(*rows(team_ratings(results)))
     assert list(matches) == list(np.diag(system) - 5)
     assert ratings == pytest.approx(np.linalg.solve(system, target), abs=0.001)
@@ -73,7 +75,7 @@ def test_nearest_matches_are_exact_among_copies_and_outliers(spark, size, cell_s
     points = np.random.default_rng(0).normal(0, 8, (size, 9)).round()
     points[: size // 3] = points[0]
     points[::17, 3] += 30_000
-    profiles = spark.createDataFrame(enumerate(points.tolist()), "match_id long, profile array<double>")
+    profiles = spark.createDataFrame(enumerate(points.tolist()), ["match_id", "profile"])
     assert_truly_nearest(nearest_matches(profiles, cell_size=cell_size), pd.DataFrame(points))
 
 
@@ -109,7 +111,8 @@ def test_win_probabilities_beat_the_base_rates_on_later_matches(spark, large):
         large,
     )
     base = outcomes[outcomes.past].drop_duplicates("match_id").label.value_counts(normalize=True)
-    later = outcomes[~outcomes.past].merge(seasons.win_probability(spark, large).toPandas(), "outer")
+    predicted = seasons.win_probability(spark, large).toPandas()
+    later = outcomes[~outcomes.past].merge(predicted, "outer")
     shares = later[["p_home", "p_draw", "p_away"]].to_numpy()
 
     assert later.notna().all(axis=None) and np.allclose(shares.sum(axis=1), 1)

@@ -19,7 +19,8 @@ READ_ONLY = {
 
 @pytest.fixture
 def plan(capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "500"})
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    settings({"spark.sql.debug.maxToStringFields": "500"})
 
     def explain(frame):
         capsys.readouterr()
@@ -63,7 +64,8 @@ def test_a_batch_reads_only_its_id_range_of_a_keyed_table(spark, tmp_path, plan)
 
 
 def test_top_scorers_are_limited_before_their_shuffle(spark, messy, plan):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan(seasons.top_scorers(spark, messy.path)))
+    physical = plan(seasons.top_scorers(spark, messy.path))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", physical)
 
 
 def test_a_hot_key_is_split_when_joined_to_a_summary(spark, settings, plan):
@@ -74,7 +76,8 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(spark, settings, plan):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    skewed = spark.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
+    numbers = spark.range(100_000, numPartitions=8)
+    skewed = numbers.selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
     joined = join_summary(skewed, skewed.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan(joined)

@@ -102,7 +102,9 @@ def test_only_goals_that_are_not_stored_as_goals_are_new(spark, make_data):
 
 def test_a_player_keeps_the_first_storable_name_and_main_players_come_first(spark, make_data):
     first = [
-        event(1, player_id=1, player_name="x" * 51, related_player_id=2, related_player_name="Assist"),
+        event(
+            1, player_id=1, player_name="x" * 51, related_player_id=2, related_player_name="Assist"
+        ),
         event(2, player_id=2, player_name="Main", related_player_id=3, related_player_name="Third"),
         event(3, player_id=None),
     ]

@@ -41,7 +41,8 @@ def feed(spark, tmp_path):
     def run(job, combine=lambda polls, responses: polls):
         def catch_up():
             polls = stream_polls(spark, str(tmp_path / "poll_response"), files_per_batch=1)
-            job.catch_up(combine(polls, stream_responses(spark, str(tmp_path / "service_response"))))
+            responses = stream_responses(spark, str(tmp_path / "service_response"))
+            job.catch_up(combine(polls, responses))
 
         land(0)
         assert run_with_stops(catch_up) > 0
@@ -132,11 +133,17 @@ def test_a_running_stream_picks_up_polls_as_they_land(spark, out, tmp_path):
     landing.mkdir()
     job = MatchState(spark, out)
     running = job.start(stream_polls(spark, str(landing)), every="100 milliseconds")
-    steps = [({"periods": []}, "not_started"), ({}, "live"), ({"result_info": "Draw"}, "finished"), ({}, "finished")]
+    steps = [
+        ({"periods": []}, "not_started"),
+        ({}, "live"),
+        ({"result_info": "Draw"}, "finished"),
+        ({}, "finished"),
+    ]
     try:
         for number, (fields, state) in enumerate(steps):
-            write_table(tmp_path / "next.parquet", "poll_response", [poll(number, snapshot(**fields))])
-            (tmp_path / "next.parquet").rename(landing / f"{number}.parquet")
+            arriving = tmp_path / "arriving.parquet"
+            write_table(arriving, "poll_response", [poll(number, snapshot(**fields))])
+            arriving.rename(landing / f"{number}.parquet")
             running.processAllAvailable()
             assert rows(job.states.read(), "state") == [(state,)]
     finally:
