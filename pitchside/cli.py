@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.session import build_session
 from pitchside.jobs import archive as archiving
 from pitchside.jobs.compact import compact_minute_stats
 from pitchside.jobs.create_store import copy_store, create_store, describe_store
@@ -21,9 +22,10 @@ from pitchside.jobs.schedule import Scheduler
 from pitchside.jobs.seed import seed_master_data
 from pitchside.jobs.timelines import Timelines
 from pitchside.operators.archiving import restored_polls
-from pitchside.operators.fixtures import SCHEDULE_PREFIX
+from pitchside.operators.constraints import store_violations
+from pitchside.operators.schedules import SCHEDULE_PREFIX
 from pitchside.plans.registry import named_queries
-from pitchside.session import build_session
+from pitchside.schemas import STORE_TABLES
 from pitchside.sources.archive import PollArchive
 from pitchside.sources.landing import (
     read_polls,
@@ -147,8 +149,18 @@ def replay(spark: SparkSession, files: str, type_sheet: str, store: str) -> Data
 
 @_command
 def compact(spark: SparkSession, store: str) -> None:
-    """Remove doubled stats rows from the store."""
-    compact_minute_stats(MatchStore(spark, store))
+    """Remove doubled stats rows and fold the store's small files. No load may run meanwhile."""
+    target = MatchStore(spark, store)
+    compact_minute_stats(target)
+    for name in STORE_TABLES:
+        target.table(name).compact()
+
+
+@_command
+def check(spark: SparkSession, store: str) -> DataFrame:
+    """Count the stored rows that break a constraint."""
+    target = MatchStore(spark, store)
+    return store_violations({name: target[name] for name in STORE_TABLES})
 
 
 @_command

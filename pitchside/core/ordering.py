@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchside.sources.scratch import checkpointed
+from pitchside.core.scratch import checkpointed
 
 BLOCK = "_block"
 IDS_PER_BLOCK = 1 << 20

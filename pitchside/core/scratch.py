@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.sources import folders
+from pitchside.core import folders
 
 
 def shared_folder(spark: SparkSession) -> str:

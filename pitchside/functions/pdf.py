@@ -10,7 +10,7 @@ import textwrap
 import zlib
 from collections.abc import Iterable
 
-from pitchside.session import send_with_tasks
+from pitchside.core.session import send_with_tasks
 
 send_with_tasks(__name__)
 

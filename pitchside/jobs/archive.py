@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.core.scratch import checkpointed
 from pitchside.functions.times import utc_date
 from pitchside.jobs.ingest import load_snapshots
-from pitchside.operators.archiving import archive_records
+from pitchside.operators.archiving import archive_records, parse_response_files
 from pitchside.operators.polls import only_live
 from pitchside.operators.statistics import condense_statistics
 from pitchside.schemas import SNAPSHOT_LISTS
-from pitchside.sources.archive import PollArchive, parse_response_files
-from pitchside.sources.scratch import checkpointed
+from pitchside.sources.archive import PollArchive, read_response_files
 from pitchside.sources.store import MatchStore
 from pitchside.sources.tables import Table
 
@@ -42,7 +42,7 @@ def unreadable_files(spark: SparkSession, folder: str) -> Table:
 
 def replay_snapshots(spark: SparkSession, files: str, folder: str) -> DataFrame:
     """The snapshots in a folder of response `files`. Unreadable files are noted under `folder`."""
-    parsed = checkpointed(parse_response_files(spark, files, *SNAPSHOT_LISTS))
+    parsed = checkpointed(parse_response_files(read_response_files(spark, files), *SNAPSHOT_LISTS))
     problems = parsed.where("problem IS NOT NULL").groupBy("path")
     unreadable = problems.agg(F.min("problem").alias("reason"))
     unreadable_files(spark, folder).insert_absent(unreadable, ["path"])

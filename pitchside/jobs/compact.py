@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchside.operators.store_quality import fold_copies, repoint_events, staying_rows
-from pitchside.sources.scratch import checkpointed
+from pitchside.core.scratch import checkpointed
+from pitchside.operators.store_quality import (
+    fold_copies,
+    removed_rows,
+    repoint_events,
+    staying_rows,
+)
 from pitchside.sources.store import MatchStore
 
 
@@ -16,7 +21,9 @@ def compact_minute_stats(store: MatchStore) -> DataFrame:
     """
     stats = store.with_lineage("match_minute_stats")
     folded = checkpointed(fold_copies(stats))
-    store.table("match_event").rewrite(repoint_events(store["match_event"], stats, folded))
+    store.removed_stats.insert_absent(removed_rows(stats, folded), ["removed_id"])
+    repointed = repoint_events(store["match_event"], store.removed_stats.read())
+    store.table("match_event").rewrite(repointed)
     # In load order, files keep the narrow ranges of ids that let later jobs skip them.
     store.table("match_minute_stats").rewrite(staying_rows(folded.orderBy("match_minute_stats_id")))
     events = store["match_event"].groupBy("match_minute_stats_id").count()

@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from pitchside.core.session import concurrently
 from pitchside.operators.constraints import store_violations
 from pitchside.schemas import STORE_TABLES
-from pitchside.session import concurrently
 from pitchside.sources.store import MatchStore, Store, event_types
 from pitchside.sources.tables import conform
 

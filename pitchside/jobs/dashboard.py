@@ -6,13 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.scratch import checkpointed
+from pitchside.core.session import concurrently
 from pitchside.operators import metrics
 from pitchside.operators.catalog import match_teams, only_catalogued
 from pitchside.operators.events import event_feed
 from pitchside.operators.momentum import MOMENTUM_STATISTICS, with_momentum
 from pitchside.operators.timeline import MINUTE_KEY, match_timeline
-from pitchside.session import concurrently
-from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import Store
 from pitchside.sources.tables import KeyedTable
 

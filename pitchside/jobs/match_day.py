@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.scratch import checkpointed, staged
+from pitchside.core.session import concurrently
 from pitchside.jobs import ingest, signals
 from pitchside.jobs.publish import ReportDesk
 from pitchside.jobs.schedule import Scheduler
@@ -14,8 +16,6 @@ from pitchside.jobs.seed import seed_master_data
 from pitchside.operators.match_state import match_states
 from pitchside.operators.polls import only_live
 from pitchside.operators.scores import match_goals
-from pitchside.session import concurrently
-from pitchside.sources.scratch import checkpointed, staged
 from pitchside.sources.store import MatchStore
 
 

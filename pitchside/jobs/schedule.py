@@ -6,23 +6,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchside.operators import fixtures
-from pitchside.session import concurrently
-from pitchside.sources.scratch import checkpointed
+from pitchside.core.scratch import checkpointed
+from pitchside.core.session import concurrently
+from pitchside.operators.fixtures import FIXTURE_KEY, fetched_on, parse_fixture_pages
+from pitchside.operators.schedules import (
+    SCHEDULE_KEY,
+    SCHEDULE_PREFIX,
+    judge_for_scheduling,
+    polling_schedules,
+)
 from pitchside.sources.tables import Table
 
 
 class Scheduler:
     """Keeps the table of `schedules` that a poller works from, and the fixtures `set_aside`."""
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = fixtures.SCHEDULE_PREFIX):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = SCHEDULE_PREFIX):
         self.spark = spark
         self.prefix = prefix
         self.schedules = Table(
             spark,
             f"{folder}/schedule",
             "match_id bigint, match_day date, schedule_name string, group_name string, "
-            "window_start timestamp, window_end timestamp, description string, seed_record string",
+            "window_start timestamp, window_end timestamp, description string, "
+            "seed_record string, fetched_at timestamp, response_id bigint, position int",
         )
         self.set_aside = Table(
             spark,
@@ -34,13 +41,13 @@ class Scheduler:
     def run(self, responses: DataFrame, run_date: dt.date | None = None) -> None:
         """Schedule the fixtures fetched on `run_date`, or on any day. Existing schedules stay."""
         if run_date:
-            responses = fixtures.fetched_on(responses, run_date)
-        pages = fixtures.parse_fixture_pages(responses)
-        judged = checkpointed(fixtures.judge_for_scheduling(pages))
-        schedules = fixtures.polling_schedules(judged, self.prefix)
+            responses = fetched_on(responses, run_date)
+        pages = parse_fixture_pages(responses)
+        judged = checkpointed(judge_for_scheduling(pages))
+        schedules = polling_schedules(judged, self.prefix)
         unusable = judged.where("reason IS NOT NULL")
         concurrently(
             self.spark,
-            lambda: self.schedules.insert_absent(schedules, fixtures.SCHEDULE_KEY),
-            lambda: self.set_aside.insert_absent(unusable, fixtures.FIXTURE_KEY),
+            lambda: self.schedules.insert_absent(schedules, SCHEDULE_KEY),
+            lambda: self.set_aside.insert_absent(unusable, FIXTURE_KEY),
         )

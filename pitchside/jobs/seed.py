@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pitchside.core.scratch import checkpointed
+from pitchside.core.session import concurrently
 from pitchside.operators import master_data
 from pitchside.operators.fixtures import FIXTURE_KEY, parse_fixtures
 from pitchside.operators.master_data import ASSIGNMENT_KEY
+from pitchside.operators.schedules import parse_seed_records
 from pitchside.schemas import FIXTURE_ORDER
-from pitchside.session import concurrently
-from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import MatchStore, Store
 from pitchside.sources.tables import Batch, Table
 
@@ -25,9 +26,9 @@ def rejected_fixtures(store: MatchStore) -> Table:
     )
 
 
-def judge_fixtures(responses: DataFrame, store: Store) -> DataFrame:
-    """Every fixture with its `outcome` against the store as it is now."""
-    fixtures = checkpointed(parse_fixtures(responses))
+def judge_fixtures(fixtures: DataFrame, responses: DataFrame, store: Store) -> DataFrame:
+    """Every fixture with its `outcome`, given the name lookups in `responses` and the store."""
+    fixtures = checkpointed(fixtures)
     names = master_data.resolve_names(fixtures, master_data.provider_names(responses), store)
     return checkpointed(master_data.judge_for_seeding(fixtures, checkpointed(names)))
 
@@ -38,11 +39,21 @@ def absent_teams(judged: DataFrame, store: MatchStore) -> Batch:
 
 
 def seed_master_data(responses: DataFrame, store: MatchStore) -> DataFrame:
+    """`seed_fixtures` for all the fixtures that `responses` list."""
+    return seed_fixtures(parse_fixtures(responses), responses, store)
+
+
+def seed_scheduled(schedules: DataFrame, responses: DataFrame, store: MatchStore) -> DataFrame:
+    """`seed_fixtures` for the seed records of `schedules`: only matches that will be polled."""
+    return seed_fixtures(parse_seed_records(schedules), responses, store)
+
+
+def seed_fixtures(fixtures: DataFrame, responses: DataFrame, store: MatchStore) -> DataFrame:
     """Seed the store; return each fixture's outcome and whether it added a match or assignment.
 
     Parents are written before the rows that point to them, so a stop leaves a consistent store.
     """
-    judged = judge_fixtures(responses, store)
+    judged = judge_fixtures(fixtures, responses, store)
     seeded, rejected = _seeded(judged), judged.where("outcome <> 'seeded'")
 
     def absent_names(table: str) -> Batch:

@@ -10,11 +10,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.scratch import checkpointed
 from pitchside.models.softmax import Softmax
 from pitchside.operators.scores import BY_MINUTE, goals_by_minute, results, running_totals
 from pitchside.operators.timeline import MINUTE_KEY, first_row_per_minute
 from pitchside.schemas import both_sides
-from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import Store
 
 # A counter that rises by more than this from one row to the next has jumped by mistake.

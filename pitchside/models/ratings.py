@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.scratch import checkpointed, measured
 from pitchside.operators.standings import team_results
-from pitchside.sources.scratch import checkpointed, measured
 
 
 def team_ratings(

@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.session import send_with_tasks
-from pitchside.sources.scratch import measured
+from pitchside.core.scratch import measured
+from pitchside.core.session import send_with_tasks
 
 send_with_tasks(__name__)
 

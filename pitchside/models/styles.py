@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.ordering import last_per_key
+from pitchside.core.ordering import last_per_key
+from pitchside.core.scratch import measured
 from pitchside.schemas import SIDES, both_sides
-from pitchside.sources.scratch import measured
 from pitchside.sources.store import Store
 
 STYLE_COUNTERS = ("passes", "total_crosses", "fouls", "tackles", "dribbled_attempts")

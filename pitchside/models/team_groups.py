@@ -7,8 +7,8 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.skew import join_summary
-from pitchside.sources.scratch import checkpointed, staged
+from pitchside.core.scratch import checkpointed, staged
+from pitchside.core.skew import join_summary
 
 
 def team_groups(teams: DataFrame, matches: DataFrame) -> DataFrame:

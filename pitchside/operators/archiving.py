@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.strict_json import parse_whole
+from pitchside.core.ordering import number_rows
+from pitchside.core.scratch import checkpointed
+from pitchside.functions.strict_json import evaluated_once, parse_whole
 from pitchside.functions.times import epoch_seconds, utc_date
-from pitchside.operators.ordering import number_rows
-from pitchside.sources.scratch import checkpointed
+from pitchside.operators.polls import snapshot_fields, unnest_data
 
 # Top-level keys that describe the account rather than the match.
 _STRIPPED_KEYS = ("subscription", "timezone")
@@ -87,6 +88,34 @@ def archive_index(records: DataFrame) -> DataFrame:
     )
 
 
+def parse_response_files(files: DataFrame, *lists: str) -> DataFrame:
+    """Parse files that each hold one stamped response, or a list of them, in any indentation.
+
+    There is a row per object of `data`, and a row with a `problem` for each file or response that
+    has none. A response's `poll_id` is derived from its file's path and its place in the file, so
+    loading the same files twice adds nothing.
+    """
+    as_list = r"if(text RLIKE r'\A\s*\[', text, concat('[', text, ']'))"
+    responses = parse_whole(as_list, "array<struct<data string>>")
+    fields = f"{snapshot_fields(*lists)}, request_timestamp decimal(19,6)"
+    # Given one object where the schema has a list, `from_json` makes a list of it.
+    data = F.from_json("response.data", f"array<struct<{fields}>>")
+    parsed = (
+        files.select("path", evaluated_once(responses).alias("responses"))
+        .selectExpr("*", "responses IS NULL AS broken")
+        .selectExpr("path", "broken", "posexplode_outer(responses) AS (place, response)")
+        .select("path", "broken", "place", evaluated_once(data).alias("data"))
+        .selectExpr(
+            "path",
+            "CASE WHEN broken THEN 'bad_json' WHEN data IS NULL THEN 'no_data' END AS problem",
+            "xxhash64(path, place) AS poll_id",
+            "timestamp_seconds(array_min(data.request_timestamp)) AS fetched_at",
+            "data",
+        )
+    )
+    return unnest_data(parsed, *lists)
+
+
 def replay_summary(snapshots: DataFrame) -> DataFrame:
     """Per match, how much its `snapshots` hold and the seconds that they span."""
     live = "state = 'live'"

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import nulls_last, number_rows
 from pitchside.functions.text import fill
-from pitchside.operators.ordering import nulls_last, number_rows
 from pitchside.schemas import SIDES
 from pitchside.sources.store import Store
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import last_per_key, nulls_last, number_rows
 from pitchside.functions.text import capitalize, event_type_name
 from pitchside.operators.catalog import match_teams
-from pitchside.operators.ordering import last_per_key, nulls_last, number_rows
 from pitchside.schemas import EVENT_CODES, GOAL
 from pitchside.sources.store import Store
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import first_per_key
+from pitchside.core.scratch import checkpointed
+from pitchside.core.skew import join_summary
 from pitchside.functions.times import window_end
-from pitchside.operators.ordering import first_per_key
 from pitchside.operators.polls import distinct_snapshots, parse_polls, poll_outcomes
-from pitchside.operators.skew import join_summary
 from pitchside.operators.statements import first_statements, typed_statements
 from pitchside.operators.type_map import STORED_STATISTICS, type_map
 from pitchside.schemas import EVENT_TYPES, STATEMENT_ORDER
-from pitchside.sources.scratch import checkpointed
 
 
 def window_coverage(snapshots: DataFrame, matches: DataFrame) -> DataFrame:

@@ -1,24 +1,22 @@
-"""Fixture pages: flattening, validation, and the polling schedules that they call for."""
+"""Fixture pages: parsing, flattening and validation."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import last_per_key
 from pitchside.functions.strict_json import evaluated_once, parse_whole
-from pitchside.functions.text import fill, schedule_name
-from pitchside.functions.times import parse_iso_time, parse_plain_time, utc_date, window_end
-from pitchside.operators.ordering import first_per_key, last_per_key
+from pitchside.functions.times import parse_iso_time
 from pitchside.schemas import FIXTURE, FIXTURE_ORDER
 
 FIXTURE_KEY = ("response_id", "position")
-SCHEDULE_KEY = ("match_id", "match_day")
-SCHEDULE_PREFIX = "football"
 
 # The keys that a fixture must have, each under its name in a seed record, in checking order.
-_REQUIRED_KEYS = {
+REQUIRED_KEYS = {
     "match_id": "id",
     "league_id": "league_id",
     "season_id": "season_id",
@@ -27,15 +25,15 @@ _REQUIRED_KEYS = {
 }
 
 # A seed record's team fields and where a participant keeps them.
-_TEAM_FIELDS = {
+TEAM_FIELDS = {
     "team_id": "id",
     "name": "name",
     "code": "short_code",
     "image": "image_path",
     "location": "meta.location",
 }
-_TEAMS = ("team_1", "team_2")
-_MATCH_FIELDS = ("match_id", "league_id", "season_id", "fixture_name", "start_time")
+TEAMS = ("team_1", "team_2")
+MATCH_FIELDS = ("match_id", "league_id", "season_id", "fixture_name", "start_time")
 
 
 def distinct_responses(responses: DataFrame, *resources: str) -> DataFrame:
@@ -50,6 +48,14 @@ def fetched_on(responses: DataFrame, day: dt.date) -> DataFrame:
     return responses.where((fetched_at >= start) & (fetched_at < start + dt.timedelta(days=1)))
 
 
+def first_missing(keys: str, required: Mapping[str, str]) -> str:
+    """SQL for `missing_key`: the first name in `required` whose key is not in the list `keys`."""
+    cases = (
+        f"WHEN NOT array_contains({keys}, '{key}') THEN '{name}'" for name, key in required.items()
+    )
+    return f"CASE {' '.join(cases)} END AS missing_key"
+
+
 def parse_fixture_pages(responses: DataFrame) -> DataFrame:
     """One row per fixture, and one row at position 0, with a `page_error`, per unusable page.
 
@@ -71,11 +77,7 @@ def parse_fixture_pages(responses: DataFrame) -> DataFrame:
     parsed = F.struct(
         F.from_json("text", FIXTURE).alias("value"), F.json_object_keys("text").alias("keys")
     )
-    missing = " ".join(
-        f"WHEN NOT array_contains(fixture.keys, '{key}') THEN '{name}'"
-        for name, key in _REQUIRED_KEYS.items()
-    )
-    team = ", ".join(f"p.{source} AS {name}" for name, source in _TEAM_FIELDS.items())
+    team = ", ".join(f"p.{source} AS {name}" for name, source in TEAM_FIELDS.items())
     teams = f"transform(fixture.value.participants, p -> struct({team}))"
     return entries.select("*", evaluated_once(parsed).alias("fixture")).selectExpr(
         "response_id",
@@ -87,8 +89,8 @@ def parse_fixture_pages(responses: DataFrame) -> DataFrame:
         "fixture.value.season_id",
         "fixture.value.name AS fixture_name",
         "fixture.value.starting_at AS start_time",
-        *(f"get({teams}, {index}) AS {name}" for index, name in enumerate(_TEAMS)),
-        f"CASE {missing} END AS missing_key",
+        *(f"get({teams}, {index}) AS {name}" for index, name in enumerate(TEAMS)),
+        first_missing("fixture.keys", REQUIRED_KEYS),
     )
 
 
@@ -99,8 +101,8 @@ def parse_fixtures(responses: DataFrame) -> DataFrame:
 
 def flatten(fixtures: DataFrame) -> DataFrame:
     """Fixtures as flat seed records, with `team_1_*` and `team_2_*` columns."""
-    teams = [f"{team}.{name} AS {team}_{name}" for team in _TEAMS for name in _TEAM_FIELDS]
-    return fixtures.selectExpr(*FIXTURE_KEY, *_MATCH_FIELDS, *teams)
+    teams = [f"{team}.{name} AS {team}_{name}" for team in TEAMS for name in TEAM_FIELDS]
+    return fixtures.selectExpr(*FIXTURE_KEY, *MATCH_FIELDS, *teams)
 
 
 def validate(fixtures: DataFrame) -> DataFrame:
@@ -151,40 +153,3 @@ def rescheduled(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
             "(unix_micros(listed_date) - unix_micros(stored_date)) DIV 60000000 AS shift_minutes",
         )
     )
-
-
-def judge_for_scheduling(pages: DataFrame) -> DataFrame:
-    """Add `window_start`, and the `reason` if a row is not a usable fixture of the next day."""
-    reason = (
-        F.when(F.expr("page_error IS NOT NULL"), F.col("page_error"))
-        .when(F.expr("match_id IS NULL"), "null_id")
-        .when(F.expr("team_2 IS NULL"), "not_two_teams")
-        .when(F.expr("window_start IS NULL"), "bad_start_time")
-        .when(F.datediff(utc_date("window_start"), utc_date("fetched_at")) != 1, "not_next_day")
-    )
-    timed = pages.withColumn("window_start", parse_plain_time(F.col("start_time")))
-    return timed.withColumn("reason", reason)
-
-
-def polling_schedules(judged: DataFrame, prefix: str = SCHEDULE_PREFIX) -> DataFrame:
-    """One schedule per match and day, from its first listing, with its `seed_record` as JSON."""
-    usable = judged.where("reason IS NULL").withColumn("match_day", utc_date("window_start"))
-    return first_per_key(usable, SCHEDULE_KEY, FIXTURE_ORDER).select(
-        *SCHEDULE_KEY,
-        schedule_name(prefix).alias("schedule_name"),
-        fill("{prefix}-{match_day}-fixtures", prefix=F.lit(prefix)).alias("group_name"),
-        "window_start",
-        window_end(F.col("window_start")).alias("window_end"),
-        fill("Schedule for fixture: {fixture_name}").alias("description"),
-        _seed_record().alias("seed_record"),
-    )
-
-
-def _seed_record() -> Column:
-    def team_object(team: str) -> str:
-        fields = ", ".join(f"{team}.{name} AS {team}_{name}" for name in _TEAM_FIELDS)
-        return f"to_variant_object(struct({fields}))"
-
-    team_data = f"array({', '.join(map(team_object, _TEAMS))})"
-    record = F.expr(f"struct({', '.join(_MATCH_FIELDS)}, {team_data} AS team_data)")
-    return F.to_json(record, {"ignoreNullFields": "false"})

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import first_per_key, last_per_key
 from pitchside.functions.strict_json import parse_whole
 from pitchside.operators.fixtures import distinct_responses, validate
-from pitchside.operators.ordering import first_per_key, last_per_key
 from pitchside.schemas import (
     FIXTURE_ORDER,
     MAX_CODE_LENGTH,

@@ -25,10 +25,10 @@ def with_momentum(
 
     def recent(column: str) -> str:
         before = (f"lag({column}, {rows}) OVER ({BY_MINUTE})" for rows in (span, span - 1))
-        return f"(bigint({column}) - coalesce({', '.join(before)}))"
+        return f"({column} - coalesce({', '.join(before)}))"
 
     activity = (
-        f"""{recent(f"attacks_{side}")} + {danger_weight} * {recent(f"danger_attacks_{side}")}
+        f"""{recent(f"attacks_{side}")} + {danger_weight}L * {recent(f"danger_attacks_{side}")}
             + {shot_weight} * coalesce(shots_{side} - lag(shots_{side}) OVER ({BY_MINUTE}), 0)
             AS {side}_activity"""
         for side in SIDES

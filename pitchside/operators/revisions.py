@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.operators.ordering import BLOCK, across_blocks, in_blocks, last_per_key, within_block
+from pitchside.core.ordering import BLOCK, across_blocks, in_blocks, last_per_key, within_block
+from pitchside.core.scratch import checkpointed
 from pitchside.schemas import POLL_ORDER
-from pitchside.sources.scratch import checkpointed
 
 # Each id's first entry in a snapshot, reduced to the facts whose change makes a new version.
 _STATED = """

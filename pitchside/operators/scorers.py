@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.core.skew import join_summary
 from pitchside.operators.catalog import assignments
 from pitchside.operators.events import corrected_events, goals, located_events
-from pitchside.operators.skew import join_summary
 from pitchside.schemas import EVENT_CODES, GOAL
 from pitchside.sources.store import Store
 

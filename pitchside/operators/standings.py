@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import BLOCK, across_blocks, in_blocks, last_per_key, within_block
+from pitchside.core.scratch import checkpointed
 from pitchside.functions.packing import packed
 from pitchside.operators.catalog import assignments
-from pitchside.operators.ordering import BLOCK, across_blocks, in_blocks, last_per_key, within_block
 from pitchside.operators.scores import results
 from pitchside.schemas import COUNTERS, both_sides
-from pitchside.sources.scratch import checkpointed
 from pitchside.sources.store import Store
 
 POINTS_PER_WIN = 3

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import first_per_key
 from pitchside.functions.text import goal_message
-from pitchside.operators.ordering import first_per_key
 from pitchside.operators.polls import SNAPSHOT_COLUMNS, distinct_snapshots
 from pitchside.operators.type_map import type_map
 from pitchside.schemas import GOAL, MAX_NAME_LENGTH, POLL_ORDER, STATEMENT_ORDER

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import last_per_key
 from pitchside.functions.packing import packed, unpacked
-from pitchside.operators.ordering import last_per_key
 from pitchside.schemas import COUNTERS, STATISTICS, STORE_TABLES, both_sides
 
 _ID = "match_minute_stats_id"
 _CLOCK = ["match_id", "half", "match_minute"]
+_LINEAGE = STORE_TABLES["match_minute_stats"].lineage
 _SMALL_COLUMNS = ["half", "match_minute", *STATISTICS]
 
 
@@ -59,11 +60,10 @@ def timeline_coverage(stats: DataFrame) -> DataFrame:
 
 def fold_copies(stats: DataFrame) -> DataFrame:
     """The first of each group of rows that differ in id alone, packed, with its `copies`."""
-    lineage = STORE_TABLES["match_minute_stats"].lineage
     return stats.groupBy("match_id", F.expr(packed(_SMALL_COLUMNS))).agg(
         F.min(_ID).alias(_ID),
         F.count("*").alias("copies"),
-        *(F.min_by(name, _ID).alias(name) for name in lineage),
+        *(F.min_by(name, _ID).alias(name) for name in _LINEAGE),
     )
 
 
@@ -72,13 +72,19 @@ def staying_rows(folded: DataFrame) -> DataFrame:
     return folded.selectExpr("*", *unpacked(_SMALL_COLUMNS)).drop("figures")
 
 
-def repoint_events(events: DataFrame, stats: DataFrame, folded: DataFrame) -> DataFrame:
-    """`events` tied to the `folded` row that stands for their row in `stats`."""
-    doubled = folded.where("copies > 1").selectExpr("match_id", "figures", f"{_ID} AS staying_id")
-    moves = (
-        stats.selectExpr(_ID, "match_id", packed(_SMALL_COLUMNS))
+def removed_rows(stats: DataFrame, folded: DataFrame) -> DataFrame:
+    """The `removed_id` and lineage of each row that folding drops, with the id that stays."""
+    doubled = folded.where("copies > 1").select("match_id", "figures", _ID)
+    return (
+        stats.selectExpr(f"{_ID} AS removed_id", "match_id", *_LINEAGE, packed(_SMALL_COLUMNS))
         .join(doubled, ["match_id", "figures"])
-        .where(f"{_ID} <> staying_id")
+        .where(f"removed_id <> {_ID}")
+        .drop("figures")
     )
+
+
+def repoint_events(events: DataFrame, removed: DataFrame) -> DataFrame:
+    """`events`, with those of a `removed` row tied to the row that stays."""
+    moves = removed.selectExpr(f"removed_id AS {_ID}", f"{_ID} AS staying_id")
     moved = events.join(moves, _ID, "left").withColumn(_ID, F.coalesce("staying_id", _ID))
     return moved.select(events.columns)

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import first_per_key, nulls_last
 from pitchside.functions.packing import packed, unpacked
 from pitchside.operators.events import credited_events
-from pitchside.operators.ordering import first_per_key, nulls_last
 from pitchside.operators.scores import goals_per_side, running_totals
 from pitchside.schemas import COUNTERS, EVENT_TYPES, STATISTICS, both_sides
 from pitchside.sources.store import Store

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.scratch import new_folder
 from pitchside.sources import landing
-from pitchside.sources.scratch import new_folder
 from pitchside.sources.store import ExportedStore, MatchStore
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.scratch import new_folder
 from pitchside.jobs import seed
 from pitchside.jobs.schedule import Scheduler
-from pitchside.operators import catalog, fixtures, master_data
+from pitchside.operators import catalog, fixtures, master_data, schedules
+from pitchside.operators.match_state import match_states
+from pitchside.operators.polls import all_snapshots
 from pitchside.plans.data_folder import DataFolder
-from pitchside.sources.scratch import new_folder
+from pitchside.schemas import FIXTURE_ORDER
 
 
 def flatten_fixtures(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +43,17 @@ def rescheduled_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def schedule_next_day_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Run the scheduling job over all fetch days, and return the polling schedules."""
-    scheduler = Scheduler(spark, new_folder(spark, "schedules"))
-    scheduler.run(DataFolder(spark, folder).responses())
-    return scheduler.schedules.read().drop("seed_record")
+    return _scheduled(DataFolder(spark, folder)).drop("seed_record", *FIXTURE_ORDER)
+
+
+def schedule_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Which schedules are pending, active, stopped or expired at the time of the latest poll."""
+    data = DataFolder(spark, folder)
+    polls = data.polls()
+    latest = polls.selectExpr("coalesce(unix_micros(max(fetched_at)), 0)").first()[0]
+    now = dt.datetime.fromtimestamp(0, dt.UTC) + dt.timedelta(microseconds=latest)
+    stops = match_states(all_snapshots(polls)).where("state = 'finished'")
+    return schedules.schedule_status(_scheduled(data), stops, now)
 
 
 def provider_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +76,18 @@ def seed_master_data(spark: SparkSession, folder: str) -> DataFrame:
     return seed.seed_master_data(data.responses(), data.store_copy())
 
 
+def seed_scheduled_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed the store from the scheduling job's seed records, and return what became of each."""
+    data = DataFolder(spark, folder)
+    return seed.seed_scheduled(_scheduled(data), data.responses(), data.store_copy())
+
+
 def merge_teams(spark: SparkSession, folder: str) -> DataFrame:
     """The team table after the teams of seeded fixtures were merged into it."""
     data = DataFolder(spark, folder)
-    store = data.store_copy()
-    store.add(team=seed.absent_teams(seed.judge_fixtures(data.responses(), store), store))
+    store, responses = data.store_copy(), data.responses()
+    judged = seed.judge_fixtures(fixtures.parse_fixtures(responses), responses, store)
+    store.add(team=seed.absent_teams(judged, store))
     return store.compared_with_base("team")
 
 
@@ -81,3 +101,9 @@ def merge_matches(spark: SparkSession, folder: str) -> DataFrame:
     return matches.join(assigned, "match_id", "left").selectExpr(
         *matches.columns, "coalesce(count, 0) AS assignments"
     )
+
+
+def _scheduled(data: DataFolder) -> DataFrame:
+    scheduler = Scheduler(data.spark, new_folder(data.spark, "schedules"))
+    scheduler.run(data.responses())
+    return scheduler.schedules.read()

@@ -6,6 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.scratch import new_folder, staged
+from pitchside.core.session import concurrently
 from pitchside.jobs import archive, compact, ingest, match_day
 from pitchside.jobs.create_store import copy_store, describe_store
 from pitchside.jobs.route import route_polls
@@ -15,9 +17,7 @@ from pitchside.operators.archiving import archive_index
 from pitchside.operators.polls import live_snapshots, only_live
 from pitchside.operators.timeline import MINUTE_KEY
 from pitchside.plans.data_folder import DataFolder
-from pitchside.session import concurrently
 from pitchside.sources.archive import PollArchive
-from pitchside.sources.scratch import new_folder, staged
 from pitchside.sources.store import MatchStore
 
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.scratch import new_folder
 from pitchside.jobs.dashboard import Dashboard
 from pitchside.operators import events, metrics, momentum, scores, timeline
-from pitchside.sources.scratch import new_folder
 from pitchside.sources.store import ExportedStore
 
 CHARTED_STATISTICS = ("Shots", "Attacks", "Possession", "Corners", "Fouls", "Saves")

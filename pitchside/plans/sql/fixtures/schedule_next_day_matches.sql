@@ -1,16 +1,8 @@
--- uses: listed_fixtures
-WITH timed AS (
-    SELECT *, try_strptime(f.starting_at, '%Y-%m-%d %H:%M:%S') AS kick_off
-    FROM listed_fixtures
-    WHERE f.id IS NOT NULL AND len(f.participants) >= 2
-      AND regexp_full_match(f.starting_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
-)
+-- uses: scheduled_fixtures
 SELECT f.id AS match_id, kick_off::DATE AS match_day,
        'football-' || f.id AS schedule_name,
        'football-' || match_day || '-fixtures' AS group_name,
        timezone('UTC', kick_off) AS window_start,
        timezone('UTC', kick_off + INTERVAL 3 HOUR) AS window_end,
        'Schedule for fixture: ' || f.name AS description
-FROM timed
-WHERE kick_off::DATE = timezone('UTC', fetched_at)::DATE + 1
-QUALIFY row_number() OVER (PARTITION BY f.id, kick_off::DATE ORDER BY turn) = 1
+FROM scheduled_fixtures

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.scratch import new_folder
 from pitchside.operators.match_stats import widened
 from pitchside.plans.data_folder import DataFolder
 from pitchside.schemas import both_sides
-from pitchside.sources.scratch import new_folder
 from pitchside.streaming.feed_health import FeedHealth
 from pitchside.streaming.full_time import FullTimeReports, both_feeds
 from pitchside.streaming.goal_alerts import GoalAlerts

@@ -232,6 +232,12 @@ FIXTURE = (
     "meta struct<location string>>>"
 )
 
+# A flattened fixture. Each team's keys start with `team_1_` or `team_2_`.
+SEED_RECORD = (
+    "match_id bigint, league_id bigint, season_id bigint, fixture_name string, start_time string, "
+    "team_data array<map<string, string>>"
+)
+
 # What "first" and "last" mean among snapshots, their events, and fixtures.
 POLL_ORDER = ("fetched_at", "poll_id", "position")
 STATEMENT_ORDER = (*POLL_ORDER, "entry")

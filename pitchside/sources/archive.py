@@ -7,9 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.functions.strict_json import evaluated_once, parse_whole
-from pitchside.operators.polls import snapshot_fields, unnest_data
-from pitchside.sources import folders
+from pitchside.core import folders
 from pitchside.sources.tables import Writes
 
 _DAY_FOLDER = "fetch_date="
@@ -50,32 +48,7 @@ class PollArchive:
         self._writes.save(writer.partitionBy("fetch_date").option("compression", compression))
 
 
-def parse_response_files(spark: SparkSession, folder: str, *lists: str) -> DataFrame:
-    """Parse files that each hold one stamped response, or a list of them, in any indentation.
-
-    There is a row per object of `data`, and a row with a `problem` for each file or response that
-    has none. A response's `poll_id` is derived from its file's path and its place in the file, so
-    loading the same files twice adds nothing.
-    """
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and whole `text` of every file in or below `folder`."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    as_list = r"if(value RLIKE r'\A\s*\[', value, concat('[', value, ']'))"
-    responses = parse_whole(as_list, "array<struct<data string>>")
-    fields = f"{snapshot_fields(*lists)}, request_timestamp decimal(19,6)"
-    # Given one object where the schema has a list, `from_json` makes a list of it.
-    data = F.from_json("response.data", f"array<struct<{fields}>>")
-    parsed = (
-        files.select(
-            F.col("_metadata.file_path").alias("path"), evaluated_once(responses).alias("responses")
-        )
-        .selectExpr("*", "responses IS NULL AS broken")
-        .selectExpr("path", "broken", "posexplode_outer(responses) AS (place, response)")
-        .select("path", "broken", "place", evaluated_once(data).alias("data"))
-        .selectExpr(
-            "path",
-            "CASE WHEN broken THEN 'bad_json' WHEN data IS NULL THEN 'no_data' END AS problem",
-            "xxhash64(path, place) AS poll_id",
-            "timestamp_seconds(array_min(data.request_timestamp)) AS fetched_at",
-            "data",
-        )
-    )
-    return unnest_data(parsed, *lists)
+    return files.selectExpr("_metadata.file_path AS path", "value AS text")

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from pitchside.sources import folders
-from pitchside.sources.scratch import checkpointed
+from pitchside.core import folders
+from pitchside.core.scratch import checkpointed
 
 
 def write_files(documents: DataFrame, folder: str) -> DataFrame:

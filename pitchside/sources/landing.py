@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core import folders
 from pitchside.schemas import POLL_RESPONSE, SERVICE_RESPONSE
-from pitchside.sources import folders
 
 
 def spread(scan: DataFrame) -> DataFrame:

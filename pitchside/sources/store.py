@@ -10,9 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.operators.ordering import number_all
+from pitchside.core.ordering import number_all
+from pitchside.core.session import concurrently
 from pitchside.schemas import EVENT_TYPES, STORE_TABLES
-from pitchside.session import concurrently
 from pitchside.sources.tables import Batch, Table
 
 
@@ -22,8 +22,8 @@ def event_types(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS event_type(event_type_id, type_name)")
 
 
-def _highest(rows: DataFrame, column: str) -> int | None:
-    top = rows.select(column).orderBy(F.desc(column)).first()
+def _highest(ids: DataFrame) -> int | None:
+    top = ids.orderBy(ids[0].desc()).first()
     return top[0] if top else None
 
 
@@ -55,7 +55,7 @@ class Store(ABC):
 
     def highest_id(self, name: str) -> int | None:
         """The id last given out in a table whose ids rise in load order; None if it is empty."""
-        return _highest(self[name], STORE_TABLES[name].key)
+        return _highest(self[name].select(STORE_TABLES[name].key))
 
     def sql(
         self, query: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
@@ -107,6 +107,14 @@ class MatchStore(Store):
         super().__init__(spark)
         self.root = root
         self._base = base
+        # Stats rows that compaction removed, each under the id of the row that stands for it.
+        # Their polls still count as loaded, and their own ids are never given out again.
+        self.removed_stats = Table(
+            spark,
+            f"{root}/removed_stats",
+            "removed_id bigint, match_minute_stats_id bigint, match_id bigint, poll_id bigint, "
+            "position int",
+        )
 
     def table(self, name: str) -> Table:
         base = self._base.with_lineage(name) if self._base else None
@@ -116,7 +124,10 @@ class MatchStore(Store):
         return self.table(name).read()
 
     def highest_id(self, name: str) -> int | None:
-        return _highest(self.table(name).read_latest(), STORE_TABLES[name].key)
+        ids = self.table(name).read_latest().select(STORE_TABLES[name].key)
+        if name == "match_minute_stats":
+            ids = ids.union(self.removed_stats.read().select("removed_id"))
+        return _highest(ids)
 
     def compared_with_base(self, name: str) -> DataFrame:
         """A table with `is_new`, which is false for the rows that the base store holds."""
@@ -129,7 +140,7 @@ class MatchStore(Store):
         return self.table(name).absent(rows, [STORE_TABLES[name].key])
 
     def absent_numbered(
-        self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+        self, name: str, rows: DataFrame | Batch, keys: Sequence[str], order: Sequence[str]
     ) -> Batch:
         """The `rows` whose natural `keys` the table lacks, under the ids that they are to get.
 

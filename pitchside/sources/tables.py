@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
-from pitchside.operators.skew import join_summary
-from pitchside.sources import folders
-from pitchside.sources.scratch import measured
+from pitchside.core import folders
+from pitchside.core.scratch import measured
+from pitchside.core.skew import join_summary
 
 MIN_ROWS_PER_FILE = 4_000
 MAX_BROADCAST_KEYS = 1_000_000
@@ -171,9 +171,10 @@ class Table:
         self.add(new)
         return new.rows
 
-    def compact(self, order: Sequence[str]) -> None:
-        """Fold many small writes into one whose files are sorted by `order`."""
-        self.rewrite(self.read().orderBy(*order))
+    def compact(self) -> None:
+        """Fold several writes into one whose files are sorted by the first column."""
+        if len(self.writes.current()) > 1:
+            self.rewrite(self.read().orderBy(self.schema.names[0]))
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self._ddl).parquet(*paths)
@@ -213,5 +214,6 @@ class KeyedTable:
         self._log.rewrite(rows.withColumn("_revision", F.lit(0)))
 
     def compact(self) -> None:
-        """Fold all writes into one that is sorted by key and holds no replaced rows."""
-        self.rewrite(self.read().orderBy(self.key))
+        """Fold several writes into one that is sorted by key and holds no replaced rows."""
+        if len(self._log.writes.current()) > 1:
+            self.rewrite(self.read().orderBy(self.key))

@@ -12,16 +12,26 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchside.sources.tables import KeyedTable, Table
+
 
 class StreamJob(ABC):
-    """A streaming query that keeps tables under `folder` up to date, batch by batch."""
+    """A streaming query that keeps tables under `folder` up to date, batch by batch.
+
+    Every batch adds files, so after each `compact_every` batches the job folds its own tables.
+    """
 
     name: str
+    compact_every = 500
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def tables(self) -> list[Table | KeyedTable]:
+        """The tables that this job alone writes."""
+        return [value for value in vars(self).values() if isinstance(value, Table | KeyedTable)]
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs within the streaming query, before `update`."""
         return stream
@@ -36,7 +46,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.update(batch))
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/_progress/{self.name}")
             .trigger(**trigger)
             .start()
@@ -45,3 +55,9 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has landed since the last run, and return."""
         self.start(stream, every=None).awaitTermination()
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        self.update(batch)
+        if (number + 1) % self.compact_every == 0:
+            for table in self.tables():
+                table.compact()

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.core.scratch import checkpointed
+from pitchside.core.session import concurrently
 from pitchside.operators.polls import all_snapshots
-from pitchside.session import concurrently
 from pitchside.sources.landing import spread
-from pitchside.sources.scratch import checkpointed
 from pitchside.sources.tables import Batch, KeyedTable, Table
 from pitchside.streaming.base import StreamJob
 

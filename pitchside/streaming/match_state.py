@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchside.core.scratch import staged
+from pitchside.core.session import concurrently
 from pitchside.jobs.signals import signal_stops, stop_signals
-from pitchside.operators.fixtures import SCHEDULE_PREFIX
 from pitchside.operators.match_state import match_states
 from pitchside.operators.polls import all_snapshots
-from pitchside.session import concurrently
-from pitchside.sources.scratch import staged
+from pitchside.operators.schedules import SCHEDULE_PREFIX
 from pitchside.sources.tables import KeyedTable
 from pitchside.streaming.base import StreamJob
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchside.core.ordering import first_per_key
 from pitchside.functions.packing import unpacked
 from pitchside.operators.momentum import MOMENTUM_STATISTICS, with_momentum
-from pitchside.operators.ordering import first_per_key
 from pitchside.operators.polls import live_snapshots
 from pitchside.operators.statistics import condense_statistics
 from pitchside.operators.timeline import MINUTE_KEY
@@ -52,4 +53,11 @@ class LiveMomentum(StreamJob):
         if arrived:
             kept = arrived.touched(self.curves.read()).select(rows.columns)
             minutes = first_per_key(arrived.rows.unionByName(kept), MINUTE_KEY, _PRECEDENCE)
-            self.curves.replace(with_momentum(minutes))
+            self.curves.replace(_curve(minutes))
+
+
+def _curve(minutes: DataFrame) -> DataFrame:
+    """Momentum of unchecked counters. An absurd one makes it null rather than stop the stream."""
+    wide = minutes.withColumns({name: F.col(name).cast("decimal(20)") for name in _COUNTERS})
+    results = ("home_activity", "away_activity", "momentum")
+    return with_momentum(wide).withColumns({c: F.col(c).try_cast("bigint") for c in results})

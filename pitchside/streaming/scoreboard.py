@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pitchside.core.ordering import last_per_key
 from pitchside.functions.packing import unpacked
 from pitchside.operators.catalog import match_teams
-from pitchside.operators.ordering import last_per_key
 from pitchside.operators.polls import live_snapshots
 from pitchside.operators.scores import with_goals
 from pitchside.operators.statements import goal_statements, typed_statements

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchside.core.session import build_session
 from pitchside.plans.data_folder import DataFolder
-from pitchside.session import build_session
 from tests.builders import one_match, write_tables
 from tests.messy import messy_tables
 

@@ -3,6 +3,8 @@ import json
 
 from pitchside.jobs import seed
 from pitchside.jobs.schedule import Scheduler
+from pitchside.operators.fixtures import validate
+from pitchside.operators.schedules import parse_seed_records, schedule_status
 from pitchside.plans import fixtures
 from tests.builders import AWAY, HOME, MATCH, at, fixture, fixture_page, lookup, participant
 from tests.compare import rows
@@ -41,7 +43,8 @@ def test_scheduling_one_day_writes_schedules_seed_records_and_reasons(spark, mak
     moved = fixture_page(5, fixture(starting_at="2025-06-07 20:00:00"))
     scheduler.run(make_data(service_response=[*pages[1:3], moved]).responses())
 
-    ((*schedule, seed_record),) = rows(scheduler.schedules.read())
+    ((*schedule, seed_record, _, response_id, position),) = rows(scheduler.schedules.read())
+    assert (response_id, position) == (1, 1)
     assert schedule == [
         MATCH,
         dt.date(2025, 6, 7),
@@ -68,6 +71,42 @@ def test_scheduling_one_day_writes_schedules_seed_records_and_reasons(spark, mak
     ]
 
 
+def test_seed_records_are_validated_like_fixtures(spark):
+    home = {"team_2_team_id": "1", "team_2_location": "home", "team_2_code": None}
+    away = {"team_1_team_id": 2, "team_1_location": "away", "team_1_code": "UPL"}
+    record = {"match_id": 9, "league_id": 10, "season_id": 20, "start_time": "2025-06-07T19:00Z"}
+    cases = [
+        (record | {"team_data": [home, away]}, (None, 1, "UPL")),
+        ({"match_id": 9}, ("missing_league_id", None, None)),
+        ([], ("missing_match_id", None, None)),
+        (record | {"team_data": [home, away, away]}, ("not_two_teams", None, None)),
+        (record | {"team_data": None, "start_time": "soon"}, ("bad_start_time", None, None)),
+    ]
+    records = spark.createDataFrame(
+        [(at(0), 1, place, json.dumps(case)) for place, (case, _) in enumerate(cases)],
+        ["fetched_at", "response_id", "position", "seed_record"],
+    )
+    judged = validate(parse_seed_records(records))
+    found = rows(judged, "position", "error", "home.team_id", "away.code")
+    assert [row[1:] for row in found] == [expected for _, expected in cases]
+
+
+def test_a_schedule_stays_active_past_midnight_until_it_is_stopped(spark, make_data, tmp_path):
+    late = fixture_page(1, fixture(starting_at="2025-06-07 23:00:00"))
+    scheduler = Scheduler(spark, str(tmp_path))
+    scheduler.run(make_data(service_response=[late]).responses())
+    stops = spark.createDataFrame([(MATCH, at(360))], ["match_id", "as_of"])
+
+    def status(minutes, signals=stops):
+        found = schedule_status(scheduler.schedules.read(), signals, at(minutes))
+        return rows(found, "status", "minutes_saved", "retired")[0]
+
+    assert status(239) == ("pending", 0, False)
+    assert status(330) == ("active", 0, False)
+    assert status(360) == ("stopped", 60, True)
+    assert status(421, stops.limit(0)) == ("expired", 0, True)
+
+
 def test_seeding_adds_only_what_accepted_fixtures_need(make_data):
     def against(team_id, **fields):
         return [participant(HOME, "home"), participant(team_id, "away", **fields)]

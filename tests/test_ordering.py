@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from pitchside.operators import ordering
+from pitchside.core import ordering
 from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")

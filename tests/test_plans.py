@@ -4,8 +4,8 @@ import re
 
 import pytest
 
+from pitchside.core.skew import join_summary
 from pitchside.operators import timeline
-from pitchside.operators.skew import join_summary
 from pitchside.plans import match_page, matches, polls, seasons
 from pitchside.plans.registry import named_queries
 from pitchside.sources.tables import Batch, KeyedTable

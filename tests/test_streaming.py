@@ -18,7 +18,7 @@ from pitchside.streaming.ingest import LiveIngest
 from pitchside.streaming.match_state import MatchState
 from pitchside.streaming.momentum import LiveMomentum
 from pitchside.streaming.scoreboard import LiveScoreboard
-from tests.builders import event, poll, snapshot, write_table
+from tests.builders import DANGER, event, poll, snapshot, statistic, write_table
 from tests.compare import assert_matches_sql, rows
 from tests.messy import messy_tables
 from tests.stops import run_with_stops
@@ -44,6 +44,7 @@ def feed(spark, tmp_path):
             responses = stream_responses(spark, str(tmp_path / "service_response"))
             job.catch_up(combine(polls, responses))
 
+        job.compact_every = 2
         land(0)
         assert run_with_stops(catch_up) > 0
         land(1)
@@ -117,6 +118,15 @@ def test_live_momentum(spark, messy, out, feed, assert_as_defined):
     assert_as_defined(shown, "stream_live_momentum")
 
 
+def test_an_absurd_counter_does_not_stop_the_live_momentum(spark, make_data, out):
+    dangers = [0, 0, 0, 0, 2, 1e300]
+    stated = [snapshot(n, statistics=[statistic(DANGER, "home", v)]) for n, v in enumerate(dangers)]
+    data = make_data(poll_response=[poll(number, each) for number, each in enumerate(stated)])
+    job = LiveMomentum(spark, out, data.type_sheet())
+    job.catch_up(data.poll_stream())
+    assert rows(job.curves.read(), "match_minute", "momentum")[4:] == [(4, 6), (5, None)]
+
+
 def test_feed_health(spark, out, feed, assert_as_defined):
     windows = feed(FeedHealth(spark, out)).windows.read()
     assert_as_defined(windows.drop("window_number"), "stream_feed_health")

@@ -4,7 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from pitchside.sources import scratch
+from pitchside.core import scratch
+from pitchside.sources import tables
+from pitchside.sources.store import MatchStore
 from pitchside.sources.tables import KeyedTable, Table
 from tests.compare import rows
 
@@ -37,6 +39,18 @@ def test_the_first_write_of_a_key_wins(spark, tmp_path, frame):
     assert len(table.writes.current()) == 2
 
 
+def test_a_batch_too_large_to_broadcast_is_merged_all_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(tables, "MIN_ROWS_PER_FILE", 10)
+    store = MatchStore(spark, str(tmp_path))
+    for first, last in ((0, 60), (30, 100)):
+        offered = spark.range(first, last).toDF("match_id")
+        new = store.absent_numbered("match_assignment", offered, ["match_id"], ["match_id"])
+        store.add(match_assignment=new)
+    numbered = rows(store["match_assignment"], "match_assignment_id", "match_id")
+    assert numbered == list(enumerate(range(100), start=1))
+
+
 def test_an_unfinished_write_is_never_read(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(frame((1, "kept")))
