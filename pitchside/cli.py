@@ -101,7 +101,7 @@ def schedule(
 @_command
 def seed(spark: SparkSession, responses: str, store: str) -> DataFrame:
     """Add the teams, competitions, seasons and matches of valid fixtures to the store."""
-    outcomes = seed_master_data(read_responses(spark, responses), MatchStore(spark, store))
+    outcomes = seed_master_data(read_responses(spark, responses), MatchStore.existing(spark, store))
     return outcomes.groupBy("outcome").count()
 
 
@@ -116,8 +116,8 @@ def ingest(
     spark: SparkSession, polls: str, type_sheet: str, store: str, include_final: bool = False
 ) -> DataFrame:
     """Load polls into the store."""
-    types = read_type_sheet(spark, type_sheet)
-    return ingest_polls(read_polls(spark, polls), types, MatchStore(spark, store), include_final)
+    types, target = read_type_sheet(spark, type_sheet), MatchStore.existing(spark, store)
+    return ingest_polls(read_polls(spark, polls), types, target, include_final)
 
 
 @_command
@@ -137,20 +137,21 @@ def reload(
 ) -> DataFrame:
     """Load archived polls into the store."""
     polls = restored_polls(PollArchive(spark, archive).read(first_day, last_day))
-    return ingest_polls(polls, read_type_sheet(spark, type_sheet), MatchStore(spark, store))
+    types = read_type_sheet(spark, type_sheet)
+    return ingest_polls(polls, types, MatchStore.existing(spark, store))
 
 
 @_command
 def replay(spark: SparkSession, files: str, type_sheet: str, store: str) -> DataFrame:
     """Load a folder of recorded response files into the store."""
     types = read_type_sheet(spark, type_sheet)
-    return archiving.replay_into_store(files, types, MatchStore(spark, store))
+    return archiving.replay_into_store(files, types, MatchStore.existing(spark, store))
 
 
 @_command
 def compact(spark: SparkSession, store: str) -> None:
     """Remove doubled stats rows and fold the store's small files. No load may run meanwhile."""
-    target = MatchStore(spark, store)
+    target = MatchStore.existing(spark, store)
     compact_minute_stats(target)
     for name in STORE_TABLES:
         target.table(name).compact()
@@ -159,20 +160,20 @@ def compact(spark: SparkSession, store: str) -> None:
 @_command
 def check(spark: SparkSession, store: str) -> DataFrame:
     """Count the stored rows that break a constraint."""
-    target = MatchStore(spark, store)
+    target = MatchStore.existing(spark, store)
     return store_violations({name: target[name] for name in STORE_TABLES})
 
 
 @_command
 def timelines(spark: SparkSession, store: str, out: str) -> None:
     """Build the timeline table, or rebuild the matches that were loaded since the last run."""
-    Timelines(spark, out).refresh(MatchStore(spark, store))
+    Timelines(spark, out).refresh(MatchStore.existing(spark, store))
 
 
 @_command
 def dashboard(spark: SparkSession, store: str, out: str, match_id: int | None = None) -> None:
     """Write the tables behind the match page."""
-    Dashboard(spark, out).build(MatchStore(spark, store), match_id)
+    Dashboard(spark, out).build(MatchStore.existing(spark, store), match_id)
 
 
 @_command
@@ -181,7 +182,7 @@ def publish(
 ) -> DataFrame:
     """Write briefs, and publish each match's last valid report as HTML."""
     answers = read_responses(spark, responses)
-    outcomes = ReportDesk(spark, out).publish(MatchStore(spark, store), answers, match_id)
+    outcomes = ReportDesk(spark, out).publish(MatchStore.existing(spark, store), answers, match_id)
     return outcomes.groupBy("outcome").count()
 
 
@@ -189,7 +190,7 @@ def publish(
 def export_pdfs(spark: SparkSession, responses: str, store: str, out: str) -> DataFrame:
     """Write each match's last valid report as a PDF file."""
     answers = read_responses(spark, responses)
-    return ReportDesk(spark, out).export_pdfs(MatchStore(spark, store), answers)
+    return ReportDesk(spark, out).export_pdfs(MatchStore.existing(spark, store), answers)
 
 
 @_command
@@ -201,7 +202,7 @@ def match_day(
         read_responses(spark, responses),
         read_polls(spark, polls),
         read_type_sheet(spark, type_sheet),
-        MatchStore(spark, store),
+        MatchStore.existing(spark, store),
         out,
     )
 
@@ -211,7 +212,7 @@ def live_ingest(
     spark: SparkSession, polls: str, type_sheet: str, store: str, every: str | None = None
 ) -> None:
     """Stream polls into the store."""
-    job = LiveIngest(MatchStore(spark, store), read_type_sheet(spark, type_sheet))
+    job = LiveIngest(MatchStore.existing(spark, store), read_type_sheet(spark, type_sheet))
     _follow(job, stream_polls(spark, polls), every)
 
 
@@ -220,7 +221,7 @@ def live_alerts(
     spark: SparkSession, polls: str, type_sheet: str, store: str, out: str, every: str | None = None
 ) -> None:
     """Stream one alert per new goal into an outbox."""
-    events = MatchStore(spark, store)["match_event"]
+    events = MatchStore.existing(spark, store)["match_event"]
     job = GoalAlerts(spark, out, read_type_sheet(spark, type_sheet), events)
     _follow(job, stream_polls(spark, polls), every)
 
@@ -242,7 +243,7 @@ def live_scoreboard(
     spark: SparkSession, polls: str, type_sheet: str, store: str, out: str, every: str | None = None
 ) -> None:
     """Stream a current scoreboard per match."""
-    job = LiveScoreboard(MatchStore(spark, store), out, read_type_sheet(spark, type_sheet))
+    job = LiveScoreboard(MatchStore.existing(spark, store), out, read_type_sheet(spark, type_sheet))
     _follow(job, stream_polls(spark, polls), every)
 
 
@@ -273,7 +274,7 @@ def live_reports(
 @_command
 def sql(spark: SparkSession, store: str, text: str, bind: Sequence[str] = ()) -> DataFrame:
     """Run parameterised SQL over the store."""
-    return MatchStore(spark, store).sql(text, dict(pair.split("=", 1) for pair in bind))
+    return MatchStore.existing(spark, store).sql(text, dict(pair.split("=", 1) for pair in bind))
 
 
 @_command

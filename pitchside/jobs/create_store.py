@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pitchside.schemas import STORE_TABLES
 from pitchside.sources.store import MatchStore, Store, event_types
 from pitchside.sources.tables import conform
 
+# No job depends on the length of a team's code, so a longer one is copied with a warning.
+_ADVISORY_RULES = {"length:team_code"}
+
 
 class ConstraintError(ValueError):
     """The rows offered to the store break its constraints."""
@@ -22,27 +26,32 @@ def create_store(store: MatchStore, content: dict[str, DataFrame] | None = None)
     """Replace all tables of `store` by `content`, whose columns are matched by name.
 
     A table that `content` omits starts empty, except that `event_type` gets the eight types.
-    Nothing is written if any constraint is broken.
+    Nothing is written if a key, required column, name length, half or foreign key is wrong.
     """
     spark = store.spark
     given = {"event_type": event_types(spark), **(content or {})}
-    no_rows = spark.range(0).select()
+    nothing = spark.range(0).select()
     tables = {
-        name: conform(given.get(name, no_rows), StructType.fromDDL(spec.schema))
+        name: conform(given.get(name, nothing), StructType.fromDDL(spec.schema))
         for name, spec in STORE_TABLES.items()
     }
     broken = store_violations(tables).collect()
+    found = "; ".join(sorted(f"{table} {rule} ({count} rows)" for table, rule, count in broken))
+    if any(violation.rule not in _ADVISORY_RULES for violation in broken):
+        raise ConstraintError(f"The store was not created: {found}")
     if broken:
-        rules = sorted(f"{table} {rule} ({count} rows)" for table, rule, count in broken)
-        raise ConstraintError("The store was not created: " + "; ".join(rules))
+        warnings.warn(f"The store is created despite: {found}", stacklevel=2)
     writes = (partial(store.table(name).rewrite, rows) for name, rows in tables.items())
     concurrently(spark, *writes)
+    if "removed_stats" in given or store.removed_stats.writes.current():
+        store.removed_stats.rewrite(given.get("removed_stats", nothing))
 
 
 def copy_store(source: Store, store: MatchStore) -> None:
     """Create `store` with every row of `source`."""
-    names = [name for name in STORE_TABLES if name != "event_type"]
-    create_store(store, {name: source.with_lineage(name) for name in names})
+    content = {name: source.with_lineage(name) for name in STORE_TABLES}
+    removed = source.removed_rows()
+    create_store(store, content if removed is None else {**content, "removed_stats": removed})
 
 
 def describe_store(store: Store) -> DataFrame:

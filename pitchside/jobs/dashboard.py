@@ -20,7 +20,7 @@ _MINUTE = "match_id bigint, match_minute int"
 
 
 class Dashboard:
-    """The match page's four tables. Files are sorted by match, so a lookup reads little."""
+    """The match page's four tables. Each file is a range of matches, so a lookup reads little."""
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, schema: str) -> KeyedTable:
@@ -59,18 +59,23 @@ class Dashboard:
                 matches.select("match_id", "home_team", "away_team"), "match_id"
             )
         )
+        # The windows of the charts reuse this partitioning.
+        ranged = timeline.repartitionByRange("match_id").sortWithinPartitions(MINUTE_KEY)
 
         def write(table: KeyedTable, rows: DataFrame) -> None:
-            rows = rows.sortWithinPartitions(MINUTE_KEY)
             if match_id is None:
                 table.rewrite(rows)
             else:
                 table.replace(rows, keys=store["football_match"])
 
+        def write_feed() -> None:
+            feed = only_catalogued(event_feed(store), store)
+            write(self.feed, feed.orderBy("match_id", "position"))
+
         concurrently(
             store.spark,
-            partial(write, self.timeline, timeline),
-            partial(write, self.radar, metrics.radar_shares(timeline)),
-            partial(write, self.comparison, metrics.minute_comparison(timeline)),
-            lambda: write(self.feed, only_catalogued(event_feed(store), store)),
+            partial(write, self.timeline, ranged),
+            partial(write, self.radar, metrics.radar_shares(ranged)),
+            partial(write, self.comparison, metrics.minute_comparison(ranged)),
+            write_feed,
         )

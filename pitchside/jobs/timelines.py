@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.operators.events import located_events
 from pitchside.operators.timeline import match_timeline
 from pitchside.schemas import EVENT_TYPES, STATISTICS
 from pitchside.sources.store import Store
-from pitchside.sources.tables import KeyedTable, Table
+from pitchside.sources.tables import Batch, KeyedTable, Table
 
 _FIGURES = ("match_minute", "half", *STATISTICS, "possession_away")
 _COUNTS = (*EVENT_TYPES.values(), "event_count", "home_score", "away_score")
@@ -35,7 +34,8 @@ class Timelines:
         stats_id, link_id = map(store.highest_id, ("match_minute_stats", "player_match_event"))
         if seen == (stats_id, link_id):
             return
-        if seen is None:
+        # Ids fall only when the store was created anew, and then nothing built before holds.
+        if seen is None or (stats_id or 0) < (seen.stats_id or 0):
             self.table.rewrite(match_timeline(store))
         else:
             self.table.replace(match_timeline(store.only_matches(_loaded_since(store, seen))))
@@ -47,7 +47,7 @@ def _loaded_since(store: Store, seen: Row) -> DataFrame:
     def newer(rows: DataFrame, highest: int | None) -> DataFrame:
         return rows if highest is None else rows.where(F.col(rows.columns[0]) > highest)
 
-    stats = newer(store["match_minute_stats"], seen.stats_id)
-    links = newer(store["player_match_event"], seen.link_id)
-    linked = located_events(store).join(links, "match_event_id", "left_semi")
-    return stats.select("match_id").union(linked.select("match_id"))
+    stats = store["match_minute_stats"].select("match_minute_stats_id", "match_id")
+    links = Batch.of(newer(store["player_match_event"], seen.link_id), "match_event_id")
+    linked = Batch.of(links.touched(store["match_event"]), "match_minute_stats_id")
+    return newer(stats, seen.stats_id).union(linked.touched(stats))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core import folders
-from pitchside.sources.tables import Writes
+from pitchside.sources.tables import Writes, no_rows
 
 _DAY_FOLDER = "fetch_date="
 
@@ -35,7 +35,7 @@ class PollArchive:
             for name in folders.children(self.spark, write)
             if f"{_DAY_FOLDER}{first_day}" <= name <= f"{_DAY_FOLDER}{last_day}"
         ]
-        return self.spark.read.schema(_RECORD).json(days)
+        return self.spark.read.schema(_RECORD).json(days) if days else no_rows(self.spark, _RECORD)
 
     def append(self, records: DataFrame, compression: str) -> None:
         """Add records that are already sorted by `fetch_date`, keeping their order."""
@@ -43,7 +43,7 @@ class PollArchive:
             F.struct("poll_id", "match_id", "fetched_at", "kind"),
             {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"},
         )
-        line = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"document":'), "document", F.lit("}"))
+        line = F.concat(F.regexp_replace(header, r"\}$", ',"document":'), "document", F.lit("}"))
         writer = records.select("fetch_date", line.alias("line")).write.format("text")
         self._writes.save(writer.partitionBy("fetch_date").option("compression", compression))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,10 @@ class Store(ABC):
         rows = self.with_lineage(name)
         return rows.drop(*lineage) if lineage else rows
 
+    def removed_rows(self) -> DataFrame | None:
+        """The record of the stats rows that compaction removed, if this store keeps one."""
+        return None
+
     def only_match(self, match_id: int | None) -> Store:
         """A view of one match, which is filtered at the scan. None keeps all matches."""
         if match_id is None:
@@ -70,7 +74,7 @@ class Store(ABC):
 
 
 class _Selection(Store):
-    """Some matches of a store. Events need no filter, as they are reached through stats rows."""
+    """Some matches of a store with their own events and links, and all teams and players."""
 
     def __init__(self, store: Store, select: Callable[[DataFrame], DataFrame]):
         super().__init__(store.spark)
@@ -78,9 +82,20 @@ class _Selection(Store):
         self._select = select
 
     def with_lineage(self, name: str) -> DataFrame:
+        if name == "match_event":
+            return self._events.rows
         rows = self._store.with_lineage(name)
+        if name == "player_match_event":
+            return self._events.touched(rows)
         return self._select(rows) if "match_id" in STORE_TABLES[name].columns else rows
 
+    @cached_property
+    def _events(self) -> Batch:
+        """Found through their stats rows, so that no later join shuffles the store's events."""
+        key = "match_minute_stats_id"
+        stats = Batch.of(self["match_minute_stats"].select(key), key)
+        return Batch.of(stats.touched(self._store["match_event"]), "match_event_id")
+
 
 class ExportedStore(Store):
     """A read-only store given as `<folder>/<table>.parquet`, such as a database export."""
@@ -114,8 +129,20 @@ class MatchStore(Store):
             f"{root}/removed_stats",
             "removed_id bigint, match_minute_stats_id bigint, match_id bigint, poll_id bigint, "
             "position int",
+            base.removed_rows() if base else None,
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> MatchStore:
+        """The store that was created at `root`. A mistyped path must not pass as an empty store."""
+        store = cls(spark, root)
+        if not store.table("event_type").writes.current():
+            raise FileNotFoundError(f"There is no match store at {root}; create it first.")
+        return store
+
+    def removed_rows(self) -> DataFrame:
+        return self.removed_stats.read()
+
     def table(self, name: str) -> Table:
         base = self._base.with_lineage(name) if self._base else None
         return Table(self.spark, f"{self.root}/{name}", STORE_TABLES[name].schema, base)

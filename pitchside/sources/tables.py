@@ -26,6 +26,11 @@ _WHOLE = "whole"
 _ADDED = "added"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame with the given columns that Catalyst knows to be empty, and so plans nothing for."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange `rows` by column name as `schema`. Omitted columns become null and others go.
 
@@ -130,7 +135,7 @@ class Table:
 
     @cached_property
     def schema(self) -> StructType:
-        return self._scan([]).schema
+        return StructType.fromDDL(self._ddl)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not show in the returned frame."""
@@ -177,8 +182,9 @@ class Table:
             self.rewrite(self.read().orderBy(self.schema.names[0]))
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(self._ddl).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return no_rows(self.spark, self._ddl)
+        return self.spark.read.schema(self._ddl).parquet(*paths)
 
 
 class KeyedTable:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pitchside.core.scratch import staged
 from pitchside.core.session import concurrently
@@ -15,18 +16,29 @@ from pitchside.operators.schedules import SCHEDULE_PREFIX
 from pitchside.sources.tables import KeyedTable
 from pitchside.streaming.base import StreamJob
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class MatchState(StreamJob):
     """Follows each match from not started to finished, and signals once that polling can end.
 
     Spark's state store holds one row per match, and each batch delivers the rows that it touched.
+    Every batch writes a file per state partition, so `state_partitions` should be far fewer than a
+    cluster's shuffle partitions. Spark fixes their number when the job first starts.
     """
 
     name = "match_state"
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = SCHEDULE_PREFIX):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        prefix: str = SCHEDULE_PREFIX,
+        state_partitions: int | None = None,
+    ):
         super().__init__(spark, folder)
         self.prefix = prefix
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.signals = stop_signals(spark, folder)
         self.states = KeyedTable(
             spark,
@@ -35,6 +47,15 @@ class MatchState(StreamJob):
             "match_id",
         )
 
+    def start(self, stream: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
+        # A query takes a copy of the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self.state_partitions)
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return match_states(all_snapshots(stream))
 

@@ -28,6 +28,11 @@ def test_a_named_query_is_written_as_parquet(spark, make_data, tmp_path):
     assert rows(spark.read.parquet(out)) == [(MATCH, 0, 0, False)]
 
 
+def test_a_mistyped_store_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no match store"):
+        main(["check", "--store", str(tmp_path / "stroe")])
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["ingest", "--polls", "somewhere"])

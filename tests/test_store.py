@@ -48,6 +48,14 @@ def test_broken_constraints_are_named_and_nothing_is_written(spark, make_data, t
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_long_team_code_is_copied_with_a_warning(spark, tmp_path):
+    teams = spark.createDataFrame([(1, "Harbour", "x" * 11)], ["team_id", "team_name", "team_code"])
+    store = MatchStore(spark, str(tmp_path))
+    with pytest.warns(UserWarning, match="length:team_code"):
+        create_store(store, {"team": teams})
+    assert rows(store["team"]) == [(1, "Harbour", "x" * 11, None)]
+
+
 def test_a_sql_parameter_is_never_read_as_sql(make_data):
     store = make_data().store()
     query = "SELECT team_id FROM team WHERE team_name = :name"
