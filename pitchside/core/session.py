@@ -18,8 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Polls restate each other and compress about sixty-fold, so a small file is worth splitting.
+    # Polls and running totals repeat themselves and compress so well that few bytes are much work.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams checkpoint a few frames in every batch; Spark removes those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load compiles several hundred classes, and a stream needs the same ones in every batch.

@@ -23,8 +23,9 @@ send_with_tasks(__name__)
 
 _SAMPLES_PER_CELL = 16
 _MAX_DEPTH = 16
-_DISTANCES_AT_ONCE = 1 << 21
+_DISTANCES_AT_ONCE = 1 << 17
 _ROUTED_AT_ONCE = 256
+_ROUNDING = 1e-9
 
 
 def momentum_profiles(momentum: DataFrame, bands: int = 9, band_minutes: int = 10) -> DataFrame:
@@ -93,31 +94,35 @@ class _Cells:
 
 
 def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return np.stack(rows["profile"].to_numpy()), rows["match_id"].to_numpy()
+    points = np.concatenate(rows["profile"].to_numpy()).reshape(len(rows), -1)
+    return points, rows["match_id"].to_numpy()
 
 
 def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each seeker's `count` nearest residents other than itself, or all if there are fewer."""
+    """Each seeker's up to `count` nearest other residents within its `reach`."""
     (points, ids), (targets, target_ids) = _arrays(seekers), _arrays(residents)
+    reach = seekers["reach"].to_numpy() * (1 + _ROUNDING)
     centre = np.median(targets, axis=0)
-    centred = targets - centre
-    norms = (centred**2).sum(axis=1)
+    sought, offered = points - centre, targets - centre
+    # A rank is a squared distance less the seeker's squared length, which a matrix product gives.
+    norms, doubled = (offered**2).sum(axis=1), -2 * offered.T
+    worst_rank = reach**2 - (sought**2).sum(axis=1) * (1 - _ROUNDING)
+    own_place = pd.Index(target_ids).get_indexer(ids)
     count = min(count, len(targets))
     chunks = math.ceil(len(points) * len(targets) / _DISTANCES_AT_ONCE)
-    chosen = []
+    found = []
     for rows in np.array_split(np.arange(len(points)), chunks):
-        rank = norms - 2 * (points[rows] - centre) @ centred.T
-        rank[ids[rows, None] == target_ids] = np.inf
-        chosen.append(np.argpartition(rank, count - 1, axis=1)[:, :count].ravel())
-    seeker, target = np.repeat(np.arange(len(points)), count), np.concatenate(chosen)
-    pairs = pd.DataFrame(
-        {
-            "match_id": ids[seeker],
-            "other_match_id": target_ids[target],
-            "distance": np.linalg.norm(points[seeker] - targets[target], axis=1),
-        }
-    )
-    return pairs[pairs["match_id"] != pairs["other_match_id"]]
+        rank = sought[rows] @ doubled
+        rank += norms
+        at_home = own_place[rows] >= 0
+        rank[at_home, own_place[rows][at_home]] = np.inf
+        hopeful = rank.min(axis=1) <= worst_rank[rows]
+        best = np.argpartition(rank[hopeful], count - 1, axis=1)[:, :count]
+        found.append((np.repeat(rows[hopeful], count), best.ravel()))
+    seeker, target = np.concatenate(found, axis=1)
+    distance = np.linalg.norm(points[seeker] - targets[target], axis=1)
+    pairs = {"match_id": ids[seeker], "other_match_id": target_ids[target], "distance": distance}
+    return pd.DataFrame(pairs)[(distance <= reach[seeker]) & (target != own_place[seeker])]
 
 
 def _fit_cells(profiles: DataFrame, matches: int, cell_size: int) -> _Cells:
@@ -137,8 +142,9 @@ def nearest_matches(profiles: DataFrame, count: int = 5, cell_size: int = 1024)
             yield batch.assign(home=cells.home(*_arrays(batch)))
 
     def measure_reach(residents: pd.DataFrame) -> pd.DataFrame:
+        residents = residents.assign(reach=np.inf)
         if len(residents) <= count:
-            return residents.assign(reach=np.inf)
+            return residents
         farthest = _nearest(residents, residents, count).groupby("match_id")["distance"].max()
         return residents.assign(reach=residents["match_id"].map(farthest))
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.core.ordering import first_per_key
+from pitchside.core.ordering import first_per_key, last_per_key
 from pitchside.core.scratch import checkpointed
 from pitchside.core.skew import join_summary
 from pitchside.functions.times import window_end
-from pitchside.operators.polls import distinct_snapshots, parse_polls, poll_outcomes
+from pitchside.operators.polls import distinct_snapshots, only_live, parse_polls, poll_outcomes
 from pitchside.operators.statements import first_statements, typed_statements
 from pitchside.operators.type_map import STORED_STATISTICS, type_map
-from pitchside.schemas import EVENT_TYPES, STATEMENT_ORDER
+from pitchside.schemas import EVENT_TYPES, POLL_ORDER, STATEMENT_ORDER
 
 
 def window_coverage(snapshots: DataFrame, matches: DataFrame) -> DataFrame:
@@ -95,6 +95,41 @@ def events_never_live(
     )
 
 
+def reconcile_scores(snapshots: DataFrame, type_sheet: DataFrame) -> DataFrame:
+    """Per finished match, how the goals stated live differ from its last finished snapshot.
+
+    The store counts what was stated live. Its score is off if goals were withdrawn later, were
+    stated only outside live play, or are penalties or own goals, which it does not count.
+    """
+    snapshots = checkpointed(snapshots.where("state IN ('live', 'finished')"))
+    last_words = checkpointed(
+        last_per_key(snapshots.where("state = 'finished'"), ["match_id"], POLL_ORDER)
+    )
+    scoring = (
+        typed_statements(only_live(snapshots).unionByName(last_words), type_sheet)
+        .where("type_name IN ('goal', 'penalty', 'owngoal') AND match_event_id IS NOT NULL")
+        .groupBy("match_id", "match_event_id")
+        .agg(
+            F.expr("bool_or(type_name = 'goal' AND NOT game_over) AS announced"),
+            F.expr("bool_or(type_name = 'goal' AND game_over) AS confirmed"),
+            F.expr("bool_or(type_name <> 'goal' AND game_over) AS uncounted"),
+        )
+    )
+    counts = scoring.groupBy("match_id").agg(
+        F.expr("count_if(announced) AS live_goals"),
+        F.expr("count_if(confirmed) AS final_goals"),
+        F.expr("count_if(announced AND NOT confirmed) AS withdrawn_goals"),
+        F.expr("count_if(confirmed AND NOT announced) AS missed_goals"),
+        F.expr("count_if(uncounted) AS uncounted_goals"),
+    )
+    return (
+        last_words.select("match_id")
+        .join(counts, "match_id", "left")
+        .fillna(0)
+        .selectExpr("*", "withdrawn_goals + missed_goals + uncounted_goals = 0 AS agrees")
+    )
+
+
 def reporting_delays(live: DataFrame, type_sheet: DataFrame, late_after: int = 2) -> DataFrame:
     """Per event type, by how many minutes the first live statement trails the event."""
     statements = typed_statements(live, type_sheet).selectExpr(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.operators.events import goals
+from pitchside.functions.text import event_type_name
+from pitchside.operators.events import credited_events, goals
 from pitchside.operators.scores import BY_MINUTE
 from pitchside.operators.timeline import MINUTE_KEY, match_timeline, timeline_rows
 from pitchside.schemas import SIDES
@@ -60,16 +61,14 @@ def momentum_before_goals(store: Store) -> DataFrame:
         f"lag(momentum) OVER ({BY_MINUTE}) AS prior_momentum",
     )
     return (
-        goals(store)
-        .join(prior.join(store["football_match"], "match_id"), MINUTE_KEY)
-        .where("home_team_id <> away_team_id AND team_id IN (home_team_id, away_team_id)")
+        _on_curve(goals(store), prior, store)
         .selectExpr(
             "match_event_id",
             "match_id",
             "team_id",
             "match_minute",
             "prior_minute",
-            "if(team_id = home_team_id, prior_momentum, -prior_momentum) AS scorer_momentum",
+            "own * prior_momentum AS scorer_momentum",
         )
         .selectExpr("*", "scorer_momentum < 0 AS against_play")
     )
@@ -95,3 +94,38 @@ def momentum_spells(store: Store, shortest: int = 5) -> DataFrame:
         .where(F.col("row_count") >= shortest)
         .select("match_id", "start_minute", "end_minute", "side", "row_count", "peak", "goals")
     )
+
+
+def event_impact(store: Store, minutes: int = 10) -> DataFrame:
+    """Per event type, how a side's mean momentum compares in the `minutes` before and after it.
+
+    The results are shares of events rather than means, which one faulty counter would swamp.
+    """
+
+    def mean(frame: str) -> str:
+        return f"avg(momentum) OVER ({BY_MINUTE} RANGE BETWEEN {frame})"
+
+    around = match_momentum(store["match_minute_stats"]).selectExpr(
+        *MINUTE_KEY,
+        mean(f"{minutes} PRECEDING AND 1 PRECEDING") + " AS earlier",
+        mean(f"1 FOLLOWING AND {minutes} FOLLOWING") + " AS later",
+    )
+    return (
+        _on_curve(credited_events(store), around.dropna(), store)
+        .groupBy(event_type_name().alias("type_name"))
+        .agg(
+            F.expr("count(*) AS event_count"),
+            F.expr("avg(int(own * earlier > 0)) AS on_top_before"),
+            F.expr("avg(int(own * later > 0)) AS on_top_after"),
+            F.expr("avg(int(own * later > own * earlier)) AS improved"),
+        )
+    )
+
+
+def _on_curve(events: DataFrame, curve: DataFrame, store: Store) -> DataFrame:
+    """Either side's `events` with their minute's row of `curve`; `own` is 1 at home, else -1."""
+    return (
+        events.join(curve.join(store["football_match"], "match_id"), MINUTE_KEY)
+        .where("home_team_id <> away_team_id AND team_id IN (home_team_id, away_team_id)")
+        .selectExpr("*", "if(team_id = home_team_id, 1, -1) AS own")
+    )

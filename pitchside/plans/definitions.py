@@ -1,7 +1,8 @@
 """The DuckDB definitions of the named queries, written for clarity and not for size.
 
 They read views named after the tables. A line `-- uses: a, b` makes those other definitions
-available to a file under their names.
+available to a file under their names. `sql/shared` holds building blocks, and the fixed parts of
+queries whose wording, model or estimate SQL cannot state.
 """
 
 from __future__ import annotations

@@ -78,5 +78,10 @@ def momentum_spells(spark: SparkSession, folder: str) -> DataFrame:
     return momentum.momentum_spells(ExportedStore(spark, folder))
 
 
+def event_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether goals, cards and substitutions tend to turn the run of play."""
+    return momentum.event_impact(ExportedStore(spark, folder))
+
+
 def _timeline_rows(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     return timeline.timeline_rows(ExportedStore(spark, folder)["match_minute_stats"], names)

@@ -93,6 +93,12 @@ def event_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return event_versions(all_snapshots(DataFolder(spark, folder).polls(), "events"))
 
 
+def score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which finished matches get a wrong score from the live load, and why."""
+    data = DataFolder(spark, folder)
+    return feed_quality.reconcile_scores(all_snapshots(data.polls(), "events"), data.type_sheet())
+
+
 def event_reporting_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Per event type, how far the stored minute lags the minute of the event."""
     data = DataFolder(spark, folder)

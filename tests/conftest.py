@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pitchside.core.session import build_session
 from pitchside.plans.data_folder import DataFolder
 from tests.builders import one_match, write_tables
 from tests.messy import messy_tables
+from tests.settings import MANY_PARTITIONS, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -60,20 +62,10 @@ def make_data(
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def many_partitions(settings: Callable[[dict[str, str]], None]) -> None:
-    """Keeps even a few rows spread over partitions, as they would be on a cluster."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    settings({"spark.sql.shuffle.partitions": "5"})
+    settings(MANY_PARTITIONS)

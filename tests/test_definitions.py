@@ -1,4 +1,10 @@
-"""Every query that has a SQL definition returns exactly what that definition does."""
+"""Every query that has a SQL definition returns exactly what that definition does.
+
+Small queries spend their time on planning, so those of one data folder run side by side, and each
+test then reports on its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,14 +12,39 @@ from pitchside.plans.definitions import defined_queries
 from pitchside.plans.registry import named_queries
 from tests.builders import write_tables
 from tests.compare import assert_matches_definition
+from tests.settings import MANY_PARTITIONS, changed_settings
 
 QUERIES = named_queries()
 DEFINED = defined_queries()
 
 
+def side_by_side(request, check):
+    """The finished future of `check(name)` for each selected test that uses the fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def comparison(spark, folder):
+    return lambda name: assert_matches_definition(QUERIES[name](spark, folder), name, folder)
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, data_root):
+    return side_by_side(request, comparison(spark, str(data_root / "sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def on_messy_data(request, spark, messy):
+    with changed_settings(spark, MANY_PARTITIONS):
+        return side_by_side(request, comparison(spark, messy.path))
+
+
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(request, lambda name: QUERIES[name](spark, folder).collect())
 
 
 def test_each_definition_lies_in_the_folder_of_its_query():
@@ -21,18 +52,16 @@ def test_each_definition_lies_in_the_folder_of_its_query():
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    assert_matches_definition(QUERIES[name](spark, folder), name, folder)
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
-@pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_data(spark, messy, name):
-    compared = assert_matches_definition(QUERIES[name](spark, messy.path), name, messy.path)
-    assert compared > 0
+def test_on_messy_data(on_messy_data, name):
+    rows_compared = on_messy_data[name].result()
+    assert rows_compared > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"create_match_store"}))
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []

@@ -12,9 +12,9 @@ from pitchside.models.softmax import Softmax
 from pitchside.models.styles import style_clusters
 from pitchside.models.team_groups import team_groups
 from pitchside.plans import seasons
-from pitchside.plans.definitions import compose
+from pitchside.plans.definitions import definition
 from tests.builders import at
-from tests.compare import assert_matches_sql, rows, run_sql
+from tests.compare import assert_matches_definition, rows, run_sql
 from tests.messy import messy_tables
 
 
@@ -23,8 +23,8 @@ def large(data_root):
     return str(data_root / "sf0.1")
 
 
-def expected(sql, folder):
-    names, records = run_sql(compose(sql), folder)
+def expected(name, folder):
+    names, records = run_sql(definition(name), folder)
     return pd.DataFrame(records, columns=names)
 
 
@@ -81,12 +81,7 @@ def test_nearest_matches_are_exact_among_copies_and_outliers(spark, size, cell_s
 
 def test_similar_matches_compare_mean_momentum_in_nine_bands(spark, data_root):
     folder = str(data_root / "sf0.01")
-    means = expected(
-        """-- uses: match_momentum
-        SELECT match_id, ceil(match_minute / 10) AS band, avg(momentum) AS mean
-        FROM match_momentum WHERE match_minute BETWEEN 1 AND 90 GROUP BY ALL""",
-        folder,
-    )
+    means = expected("momentum_bands", folder)
     profiles = means.pivot(index="match_id", columns="band", values="mean").dropna()
     assert_truly_nearest(seasons.similar_matches(spark, folder), profiles)
 
@@ -101,15 +96,7 @@ def test_softmax_recovers_the_shares_that_it_was_shown(spark):
 
 
 def test_win_probabilities_beat_the_base_rates_on_later_matches(spark, large):
-    outcomes = expected(
-        """-- uses: final_score, timeline_rows
-        SELECT match_id, match_minute, 1 - sign(home_goals - away_goals) AS label,
-               match_date < TIMESTAMPTZ '2025-01-01 00:00:00+00' AS past
-        FROM football_match NATURAL JOIN final_score NATURAL JOIN timeline_rows
-        WHERE home_team_id <> away_team_id AND match_date IS NOT NULL
-          AND match_minute BETWEEN 1 AND 90""",
-        large,
-    )
+    outcomes = expected("minute_outcomes", large)
     base = outcomes[outcomes.past].drop_duplicates("match_id").label.value_counts(normalize=True)
     predicted = seasons.win_probability(spark, large).toPandas()
     later = outcomes[~outcomes.past].merge(predicted, "outer")
@@ -121,17 +108,7 @@ def test_win_probabilities_beat_the_base_rates_on_later_matches(spark, large):
 
 
 def test_goal_threat_ranks_and_is_calibrated_on_later_matches(spark, large):
-    truth = expected(
-        """-- uses: timeline_rows, goals
-        SELECT match_id, match_minute, side, EXISTS (
-            SELECT 1 FROM goals g
-            WHERE g.match_id = t.match_id AND g.match_minute - t.match_minute BETWEEN 1 AND 10
-              AND team_id = if(side = 'home', home_team_id, away_team_id)) AS scores
-        FROM timeline_rows t NATURAL JOIN football_match m, unnest(['home', 'away']) AS sides(side)
-        WHERE m.home_team_id <> m.away_team_id AND match_minute BETWEEN 1 AND 80
-          AND match_date >= TIMESTAMPTZ '2025-01-01 00:00:00+00'""",
-        large,
-    )
+    truth = expected("imminent_goals", large)
     later = truth.merge(seasons.goal_threat(spark, large).toPandas(), "outer")
     assert later.notna().all(axis=None)
 
@@ -170,30 +147,10 @@ def test_teams_lie_nearest_to_the_mean_of_their_own_style(spark, large):
 def test_four_different_teams_have_four_styles(spark, messy):
     clustered = seasons.team_style_clusters(spark, messy.path)
     assert rows(clustered, "cluster") == [(0,), (1,), (2,), (3,)]
-    rates = """
-        SELECT team_id, count(*) AS match_count, avg(fouls * 90.0 / match_minute) AS fouls_per90
-        FROM (
-            SELECT match_minute, unnest([home_team_id, away_team_id]) AS team_id,
-                   unnest([fouls_home, fouls_away])::INT AS fouls
-            FROM match_minute_stats JOIN football_match USING (match_id)
-            WHERE match_minute >= 45 AND home_team_id <> away_team_id AND
-                COLUMNS('^(passes|total_crosses|fouls|tackles|dribbled_attempts)_') IS NOT NULL
-            QUALIFY row_number() OVER (
-                PARTITION BY match_id ORDER BY match_minute DESC, match_minute_stats_id DESC) = 1)
-        GROUP BY team_id"""
-    assert_matches_sql(clustered.select("team_id", "match_count", "fouls_per90"), rates, messy.path)
+    assert_matches_definition(clustered.drop("cluster"), "team_rates", messy.path)
 
 
 def test_distinct_players_are_estimated_closely(spark, large):
-    exact = expected(
-        """SELECT coalesce(competition_id, -1) AS competition_id,
-                  coalesce(season_id, -1) AS season_id, count(DISTINCT person) AS truth
-        FROM (
-            SELECT competition_id, season_id, unnest([player_id, related_player_id]) AS person
-            FROM player_match_event NATURAL JOIN match_event NATURAL JOIN match_minute_stats
-            NATURAL JOIN match_assignment)
-        GROUP BY ROLLUP (competition_id, season_id)""",
-        large,
-    )
+    exact = expected("distinct_players", large)
     both = exact.merge(seasons.distinct_players_estimate(spark, large).toPandas(), "outer")
     assert ((both.players - both.truth).abs() <= np.maximum(2, 0.05 * both.truth)).all()
