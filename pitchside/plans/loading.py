@@ -14,6 +14,7 @@ from pitchside.jobs.route import route_polls
 from pitchside.jobs.timelines import Timelines
 from pitchside.operators import statements
 from pitchside.operators.archiving import archive_index
+from pitchside.operators.constraints import load_violations
 from pitchside.operators.polls import live_snapshots, only_live
 from pitchside.operators.timeline import MINUTE_KEY
 from pitchside.plans.data_folder import DataFolder
@@ -45,7 +46,7 @@ def check_load_constraints(spark: SparkSession, folder: str) -> DataFrame:
     data = DataFolder(spark, folder)
     store, type_sheet = data.store_copy(), data.type_sheet()
     with staged(spark, only_live(ingest.prepare_polls(data.polls(), type_sheet))) as snapshots:
-        ingest.quarantine_violations(snapshots, type_sheet, store)
+        ingest.quarantine_violations(load_violations(snapshots, type_sheet, store), store)
     return ingest.quarantine(store).read()
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import first_per_key
 from pitchside.core.scratch import checkpointed
 from pitchside.core.session import concurrently
 from pitchside.operators.polls import all_snapshots
@@ -71,16 +72,15 @@ class FullTimeReports(StreamJob):
 
     def _pair(self, finishes: DataFrame, answers: DataFrame) -> DataFrame:
         deadline = f"finished_at + INTERVAL {self.wait_minutes} MINUTES"
-        timely = f"fetched_at BETWEEN finished_at AND {deadline}"
-        return (
-            finishes.join(answers, "match_id", "left")
-            .groupBy("match_id", "finished_at")
-            .agg(
-                F.expr(f"count_if({timely}) AS answers"),
-                F.expr(f"min(if({timely}, struct(fetched_at, response_id), NULL)) AS first"),
-            )
-            .selectExpr("*", "first.response_id", "first.fetched_at AS answered_at")
+        timely = (
+            answers.join(finishes, "match_id")
+            .where(f"fetched_at BETWEEN finished_at AND {deadline}")
+            .selectExpr("match_id", "response_id", "fetched_at AS answered_at")
         )
+        first = first_per_key(
+            timely, ["match_id"], ["answered_at", "response_id"], F.count("*").alias("answers")
+        )
+        return finishes.join(first, "match_id", "left").fillna(0, ["answers"])
 
 
 def _earliest(finishes: DataFrame) -> DataFrame:

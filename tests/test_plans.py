@@ -6,9 +6,11 @@ import pytest
 
 from pitchside.core.skew import join_summary
 from pitchside.operators import timeline
+from pitchside.operators.bundles import match_bundles
 from pitchside.plans import match_page, matches, polls, seasons
 from pitchside.plans.registry import named_queries
 from pitchside.sources.tables import Batch, KeyedTable
+from tests.builders import stats_row
 
 READ_ONLY = {
     name: query
@@ -16,6 +18,13 @@ READ_ONLY = {
     if query.__module__ in (polls.__name__, matches.__name__, match_page.__name__)
 }
 
+# Makes a few thousand rows behave like a large, skewed join.
+EAGER_TO_SPLIT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture
 def plan(capsys, settings):
@@ -69,15 +78,17 @@ def test_top_scorers_are_limited_before_their_shuffle(spark, messy, plan):
 
 
 def test_a_hot_key_is_split_when_joined_to_a_summary(spark, settings, plan):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(EAGER_TO_SPLIT)
     numbers = spark.range(100_000, numPartitions=8)
     skewed = numbers.selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
     joined = join_summary(skewed, skewed.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan(joined)
+
+
+def test_the_pages_of_a_hot_match_stay_in_several_tasks(make_data, settings, many_partitions):
+    settings(EAGER_TO_SPLIT)
+    stats = [stats_row(number, number % 90, shots_home=number) for number in range(6000)]
+    pages = match_bundles(make_data(match_minute_stats=stats).store(), page_size=100)
+    tasks = pages.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist()
+    assert len(tasks) == 60 and max(map(tasks.count, tasks)) <= 30
