@@ -2,71 +2,23 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.core.scratch import checkpointed, staged
+from pitchside.core.graphs import components
+from pitchside.core.scratch import staged
 from pitchside.core.skew import join_summary
 
 
 def team_groups(teams: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each team's `group_id`, the lowest team id that it is linked to, and the `group_size`.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node is
-    renamed after the member of its neighbourhood with the lowest hash. That shrinks any graph,
-    even one long chain, by a constant factor, so the number of steps grows logarithmically.
-    """
-    with ExitStack() as stages:
-
-        def stage(rows: DataFrame) -> DataFrame:
-            return stages.enter_context(staged(teams.sparkSession, rows))
-
-        links = stage(_distinct_links(matches, "home_team_id", "away_team_id"))
-        renamings = []
-        while not links.isEmpty():
-            renamings.append(stage(_representatives(links, seed=len(renamings))))
-            links = stage(_contract(links, renamings[-1]))
-        labels = checkpointed(
-            _compose([teams.selectExpr("team_id AS node", "team_id AS label"), *renamings])
-        )
-    groups = labels.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return join_summary(labels, groups, ["label"]).selectExpr(
-        "node AS team_id", "group_id", "group_size"
-    )
-
-
-def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return (
-        rows.where(f"{one} <> {other}")
-        .selectExpr(f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high")
-        .distinct()
+    """Each team's `group_id`, the lowest team id that it is linked to, and the `group_size`."""
+    meetings = matches.select("home_team_id", "away_team_id").distinct()
+    with staged(teams.sparkSession, meetings) as links:
+        linked = components(links).toDF("team_id", "label")
+    labels = teams.join(linked, "team_id", "left").selectExpr(
+        "team_id", "coalesce(label, team_id) AS label"
     )
-
-
-def _representatives(links: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64(low, {seed}) <= xxhash64(high, {seed}), low, high)"
-    return (
-        links.selectExpr("explode(array(low, high)) AS node", f"{lower} AS candidate")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS label"))
+    groups = labels.groupBy("label").agg(
+        F.min("team_id").alias("group_id"), F.count("*").alias("group_size")
     )
-
-
-def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        links = links.join(renaming.toDF(end, f"{end}_label"), end)
-    return _distinct_links(links, "low_label", "high_label")
-
-
-def _compose(renamings: list[DataFrame]) -> DataFrame:
-    """Each node of the first renaming under its last label, joining the small late ones first."""
-    labels = renamings[-1]
-    for earlier in reversed(renamings[:-1]):
-        labels = earlier.join(labels.toDF("label", "later"), "label", "left").selectExpr(
-            "node", "coalesce(later, label) AS label"
-        )
-    return labels
+    return join_summary(labels, groups, ["label"]).drop("label")
