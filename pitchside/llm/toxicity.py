@@ -18,7 +18,7 @@ from pitchside.llm.steps import broadcast_if_few, scratch, texts_of
 
 _STEM_LENGTHS = (4, 12)
 _LENGTH_POWERS = (0.25, 0.5, 0.75, 1.0)
-_LEAST_PRECISION = 0.6
+_LEAST_PRECISION = 0.5
 _PRIOR_EXAMPLES = 2
 _BLAME_STEPS = 10
 
@@ -163,25 +163,17 @@ def _fitted(prior: Lexicon, priors: dict[str, float], matches: pa.Table) -> Lexi
     toxic, sizes = (matches[name].to_numpy() for name in ("toxic", "n_words"))
     found, counts = (matches[name].combine_chunks() for name in ("entries", "counts"))
     examples, entries = owners_of(found.value_lengths().to_numpy()), found.flatten().to_numpy()
-    believed = np.array(list(priors.values()))
-
-    def per_entry(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(entries, values, len(priors))
-
-    def per_example(values: np.ndarray) -> np.ndarray:
-        return np.bincount(examples, values, len(toxic))
-
-    in_toxic, in_any = per_entry(toxic[examples]), per_entry(None)
-    weights = (in_toxic + _PRIOR_EXAMPLES * believed) / (in_any + _PRIOR_EXAMPLES)
-    precise = in_toxic >= _LEAST_PRECISION * in_any
-    blame = in_toxic * precise
-    for _ in range(_BLAME_STEPS):
-        claims = blame[entries] * toxic[examples]
-        blame = per_entry(claims / np.maximum(per_example(claims)[examples], np.finfo(float).tiny))
-    weights *= precise & ((blame >= 1) | (believed > 0))
+    believed, stems = np.array(list(priors.values())), _nearest_stems(list(priors))
+    # The words of an entry that goes are matched by its stem instead, which is then judged again.
+    while True:
+        weights = _weights(examples, entries, toxic, believed)
+        inherited = np.where(weights[entries] > 0, entries, stems[entries])
+        if (inherited == entries).all():
+            break
+        entries = inherited
 
     learnt = {entry: round(float(w), 6) for entry, w in zip(priors, weights) if w}
-    evidence = per_example(weights[entries] * counts.flatten().to_numpy())
+    evidence = np.bincount(examples, weights[entries] * counts.flatten().to_numpy(), len(toxic))
     matched = evidence > 0
     if not matched.any():
         return replace(prior, weights=learnt)
@@ -193,6 +185,36 @@ def _fitted(prior: Lexicon, priors: dict[str, float], matches: pa.Table) -> Lexi
     return Lexicon(learnt, prior.exceptions, power, options[power][1])
 
 
+def _nearest_stems(entries: list[str]) -> np.ndarray:
+    """For each entry, the number of the longest other one that is its stem, or else its own."""
+    numbers = {entry: number for number, entry in enumerate(entries)}
+
+    def nearest(entry: str) -> str:
+        stems = (entry[:size] + "*" for size in range(len(entry), 0, -1))
+        return next((stem for stem in stems if stem != entry and stem in numbers), entry)
+
+    return np.array([numbers[nearest(entry)] for entry in entries], np.int64)
+
+
+def _weights(
+    examples: np.ndarray, entries: np.ndarray, toxic: np.ndarray, believed: np.ndarray
+) -> np.ndarray:
+    """The weight of each entry, or 0 if it goes, given which `examples` hold which `entries`."""
+
+    def per_entry(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(entries, values, len(believed))
+
+    in_toxic, in_any = per_entry(toxic[examples]), per_entry(None)
+    precise = in_toxic >= _LEAST_PRECISION * in_any
+    blame = in_toxic * precise
+    for _ in range(_BLAME_STEPS):
+        claims = blame[entries] * toxic[examples]
+        totals = np.maximum(np.bincount(examples, claims), np.finfo(float).tiny)
+        blame = per_entry(claims / totals[examples])
+    weights = (in_toxic + _PRIOR_EXAMPLES * believed) / (in_any + _PRIOR_EXAMPLES)
+    return weights * (precise & ((blame >= 1) | (believed > 0)))
+
+
 def _best_threshold(densities: np.ndarray, toxic: np.ndarray) -> tuple[int, float]:
     """The fewest errors, and a threshold midway between two densities that makes no more."""
     levels, places = np.unique(densities, return_inverse=True)
