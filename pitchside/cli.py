@@ -186,13 +186,6 @@ def publish(
     return outcomes.groupBy("outcome").count()
 
 
-@_command
-def export_pdfs(spark: SparkSession, responses: str, store: str, out: str) -> DataFrame:
-    """Write each match's last valid report as a PDF file."""
-    answers = read_responses(spark, responses)
-    return ReportDesk(spark, out).export_pdfs(MatchStore.existing(spark, store), answers)
-
-
 @_command
 def match_day(
     spark: SparkSession, responses: str, polls: str, type_sheet: str, store: str, out: str

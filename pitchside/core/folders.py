@@ -23,12 +23,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as a full URI, which means the same on every machine."""
-    file_system, hadoop_path = locate(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
-
-
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     file_system, hadoop_path = locate(spark, path)

@@ -1,12 +1,9 @@
 import datetime as dt
 import html
-import re
-import zlib
 
 from pyspark.sql import functions as F
 
 from pitchside.functions import strict_json, text, times
-from pitchside.functions.pdf import pdf_document
 from tests.builders import at
 
 
@@ -78,20 +75,3 @@ def test_escaped_text_reads_back_unchanged(spark):
     for original, markup in escaped.items():
         assert html.unescape(markup) == original
         assert not set(markup) & set("<>\"'\r")
-
-
-def test_pdf_keeps_all_text_over_many_pages_and_indexes_every_object():
-    words = [f"word{number}" for number in range(3000)]
-    document = pdf_document([("h1", "Café (Αθήνα)"), ("p", " ".join(words))])
-
-    streams = re.findall(rb"stream\n(.*?)\nendstream", document, re.DOTALL)
-    lines = re.findall(rb"/ActualText <(\w+)>", b"".join(map(zlib.decompress, streams)))
-    shown = " ".join(bytes.fromhex(line.decode()).decode("utf-16") for line in lines)
-    assert shown.split() == ["Café", "(Αθήνα)", *words]
-    assert len(streams) > 1 and b"/Count %d " % len(streams) in document
-
-    index = document[int(document.split()[-2]) :]
-    offsets = re.findall(rb"(\d{10}) 00000 n", index)
-    assert index.startswith(b"xref") and len(offsets) == 2 + 2 * len(streams)
-    for number, offset in enumerate(offsets, start=1):
-        assert document[int(offset) :].startswith(b"%d 0 obj" % number)
