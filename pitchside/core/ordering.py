@@ -93,11 +93,6 @@ def number_rows(
     """Number each key's rows from 1 in the column `name`, and count them in the column `total`."""
     blocked = in_blocks(rows, keys, order, cut)
     number = F.row_number().over(within_block(order)).cast("bigint")
-    if not cut and blocked.rdd.getNumPartitions() == 1:
-        # Everything fits one partition, so each key is a single block and nothing is carried.
-        counted = {total: F.count("*").over(Window.partitionBy(BLOCK))} if total else {}
-        return blocked.withColumns({**counted, name: number}).drop(BLOCK)
-
     so_far = across_blocks().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = [(F.sum("count").over(so_far) - F.col("count")).alias("_before")]
     if total:

@@ -1,6 +1,7 @@
 """In-play forecasts, learnt from the matches before a cut-off and applied to those after it.
 
-Every input looks only backwards from its minute, and is a small whole number.
+Every input looks only backwards from its minute, and is a small whole number. Values beyond
+an input's range share its outermost bin: a lead of five counts like one of four. No row is left out.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pitchside.operators.timeline import MINUTE_KEY, first_row_per_minute
 from pitchside.schemas import both_sides
 from pitchside.sources.store import Store
 
-# A counter that rises by more than this from one row to the next has jumped by mistake.
-_LARGEST_RISE = 6
+# No side attacks more often than this in a minute; a counter that says so has jumped by mistake.
+_MOST_PER_MINUTE = 6
 
 
 def _match_minutes(store: Store) -> DataFrame:
@@ -26,8 +27,12 @@ def _match_minutes(store: Store) -> DataFrame:
     counters = both_sides(["attacks", "danger_attacks"])
 
     def rise(name: str) -> str:
-        last_known = f"coalesce(lag({name}) IGNORE NULLS OVER ({BY_MINUTE}), 0)"
-        return f"least(greatest({name} - {last_known}, 0), {_LARGEST_RISE}) AS {name}"
+        value, minute = (
+            f"coalesce(lag({known}) IGNORE NULLS OVER ({BY_MINUTE}), 0)"
+            for known in (name, f"nvl2({name}, match_minute, NULL)")
+        )
+        possible = f"{_MOST_PER_MINUTE} * greatest(match_minute - {minute}, 1)"
+        return f"least(greatest({name} - {value}, 0), {possible}) AS {name}"
 
     rises = map(rise, counters)
     return (

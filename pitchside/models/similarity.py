@@ -1,8 +1,8 @@
-"""Matches whose momentum swung alike: an exact nearest-neighbour join.
+"""Matches whose momentum swung alike: an approximate nearest-neighbour join.
 
 A k-d tree, fitted to a bounded sample, cuts the profiles into cells of about equal size. A match's
-neighbours within its own cell bound how far its true neighbours can be. It then visits only the
-cells within that distance, so no task sees more than one cell and its visitors.
+neighbours within its own cell bound how far its true neighbours can be. Of the cells within that
+distance it visits a fixed number, the nearest, so the work per match does not grow with the data.
 """
 
 from __future__ import annotations
@@ -76,21 +76,21 @@ class _Cells:
             node = 2 * node + ((gap > 0) | ((gap == 0) & (ids >= self.cut_id[node])))
         return node
 
-    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's row and a cell whose box comes nearer to it than its `reach`."""
-        row, node = np.arange(len(points)), np.ones(len(points), np.int64)
-        outside = np.zeros_like(points)
+    def nearest(self, points: np.ndarray, reach: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+        """Pairs of a point's row and each of its `most` nearest cells that is within `reach`."""
+        rows = np.arange(len(points))[:, None]
+        node, outside = np.ones_like(rows), np.zeros_like(points)[:, None]
         for _ in range(self.depth):
             axis = self.axis[node]
-            gap = points[row, axis] - self.cut[node]
+            gap = points[rows, axis] - self.cut[node]
             beyond = outside.copy()
-            beyond[np.arange(len(row)), axis] = gap
-            crosses = np.linalg.norm(beyond, axis=1) < reach[row]
+            np.put_along_axis(beyond, axis[..., None], gap[..., None], axis=2)
             near_side = 2 * node + (gap > 0)
-            row = np.concatenate([row, row[crosses]])
-            node = np.concatenate([near_side, near_side[crosses] ^ 1])
-            outside = np.concatenate([outside, beyond[crosses]])
-        return row, node
+            node, outside = np.hstack([near_side, near_side ^ 1]), np.hstack([outside, beyond])
+            best = np.argsort((outside**2).sum(axis=2), kind="stable")[:, :most]
+            node, outside = node[rows, best], outside[rows, best]
+        row, place = np.nonzero(np.linalg.norm(outside, axis=2) < reach[:, None])
+        return row, node[row, place]
 
 
 def _arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -132,14 +132,20 @@ def _fit_cells(profiles: DataFrame, matches: int, cell_size: int) -> _Cells:
     return _Cells.fit(np.array(sample["profile"].to_pylist()), sample["match_id"].to_numpy(), depth)
 
 
-def nearest_matches(profiles: DataFrame, count: int = 5, cell_size: int = 1024) -> DataFrame:
-    """For each match, the `count` others at the least Euclidean `distance`, numbered by `place`."""
+def nearest_matches(
+    profiles: DataFrame, count: int = 5, cell_size: int = 1024, visits: int = 16
+) -> DataFrame:
+    """For each match, the `count` nearest others in `visits` cells, with `distance` and `place`."""
     profiles, seen = measured(profiles, matches="count(*)")
     cells = _fit_cells(profiles, seen["matches"], cell_size)
+    # Where the tree is as deep as its sample allows, the matches of a cell are dealt into slices.
+    slices = max(1, math.ceil(seen["matches"] / (cell_size << cells.depth)))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(home=cells.home(*_arrays(batch)))
+            points, ids = _arrays(batch)
+            dealt = (pd.util.hash_array(ids) % slices).astype(np.int64)
+            yield batch.assign(home=cells.home(points, ids) * slices + dealt)
 
     def measure_reach(residents: pd.DataFrame) -> pd.DataFrame:
         residents = residents.assign(reach=np.inf)
@@ -153,9 +159,10 @@ def nearest_matches(profiles: DataFrame, count: int = 5, cell_size: int = 1024)
             yield batch.assign(cell=batch["home"])
             for start in range(0, len(batch), _ROUTED_AT_ONCE):
                 part = batch.iloc[start : start + _ROUTED_AT_ONCE]
-                row, cell = cells.within(_arrays(part)[0], part["reach"].to_numpy())
-                visits = part.iloc[row].assign(cell=cell)
-                yield visits[visits["cell"] != visits["home"]]
+                row, cell = cells.nearest(_arrays(part)[0], part["reach"].to_numpy(), visits)
+                for number in range(slices):
+                    visitors = part.iloc[row].assign(cell=cell * slices + number)
+                    yield visitors[visitors["cell"] != visitors["home"]]
 
     def search(present: pd.DataFrame) -> pd.DataFrame:
         residents = present[present["cell"] == present["home"]]

@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from pitchside.models import forecasts
@@ -71,12 +72,29 @@ def assert_truly_nearest(found, profiles):
 
 
 @pytest.mark.parametrize(("size", "cell_size"), [(3, 100), (40, 2), (600, 20)])
-def test_nearest_matches_are_exact_among_copies_and_outliers(spark, size, cell_size):
+def test_nearest_matches_are_exact_if_every_cell_may_be_visited(spark, size, cell_size):
     points = np.random.default_rng(0).normal(0, 8, (size, 9)).round()
     points[: size // 3] = points[0]
     points[::17, 3] += 30_000
     profiles = spark.createDataFrame(enumerate(points.tolist()), ["match_id", "profile"])
-    assert_truly_nearest(nearest_matches(profiles, cell_size=cell_size), pd.DataFrame(points))
+    found = nearest_matches(profiles, cell_size=cell_size, visits=32)
+    assert_truly_nearest(found, pd.DataFrame(points))
+
+
+def test_a_tree_at_its_depth_limit_slices_its_cells(spark, monkeypatch):
+    monkeypatch.setattr("pitchside.models.similarity._MAX_DEPTH", 2)
+    points = np.random.default_rng(1).normal(0, 8, (300, 9))
+    profiles = spark.createDataFrame(enumerate(points.tolist()), ["match_id", "profile"])
+    assert_truly_nearest(nearest_matches(profiles, cell_size=20), pd.DataFrame(points))
+
+
+def test_a_fixed_number_of_visits_finds_most_true_neighbours(spark):
+    points = np.random.default_rng(2).normal(0, 8, (65_000, 9))
+    profiles = spark.createDataFrame(pa.table({"match_id": range(65_000), "profile": list(points)}))
+    found = rows(nearest_matches(profiles).where("match_id < 200"), "match_id", "distance")
+    fifth = [np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points[:200]]
+    assert len(found) == 1000
+    assert np.mean([distance <= fifth[match] + 1e-9 for match, distance in found]) >= 0.95
 
 
 def test_similar_matches_compare_mean_momentum_in_nine_bands(spark, data_root):
