@@ -1,17 +1,21 @@
 """JSON parsing that accepts a text only if all of it is valid.
 
 `from_json` stops after the first value and keeps what it could read from a broken one. A cut-off
-or doubled answer must not pass as a shorter good one, so the text is parsed inside a wrapper whose
-last field is reached only if the text is exactly one value. That still takes a single pass.
+or doubled answer must not pass as a shorter good one, so the text is parsed as the first of two
+entries of a map. The map and its last entry have a random name. A text that closes the wrapper's
+brackets itself therefore either adds an entry or loses the last. That still takes a single pass.
 
 In these functions, `text` is a column name or a SQL expression.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -21,11 +25,12 @@ _STRICT = """map(
 def _wrapped(text: str, data_type: str) -> str:
     """SQL for a list of the one parsed value, or null if `text` is not wholly of `data_type`."""
     wrapper = f"""from_json(
-        concat('{{"items":[', {text}, '],"complete":true}}'),
-        'items array<{data_type}>, complete boolean, corrupt string',
+        concat('{{"{_SEAL}":{{"text":[', {text}, '],"{_SEAL}":[]}}}}'),
+        '{_SEAL} map<string, array<{data_type}>>, corrupt string',
         {_STRICT})"""
-    sound = "it -> it.corrupt IS NULL AND it.complete AND size(it.items) = 1"
-    return f"get(filter(array({wrapper}), {sound}), 0).items"
+    sound = f"""it -> it.corrupt IS NULL AND size(it.{_SEAL}) = 2
+        AND size(it.{_SEAL}['text']) = 1 AND it.{_SEAL}['{_SEAL}'] IS NOT NULL"""
+    return f"get(filter(array({wrapper}), {sound}), 0).{_SEAL}['text']"
 
 
 def parse_whole(text: str, data_type: str) -> Column:

@@ -18,6 +18,8 @@ def test_only_one_whole_json_value_is_valid(spark):
     # Made-up texts, each broken on purpose.
     broken = [None, "", " ", '{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},{}", "{},", "1 2"]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": tru, "b": 1}', '{"a": "\t"}', "{}]}"]
+    broken += ['{}],"x":[1', '{}],"complete":true} junk', '{}],"text":[1', '{}]},"x":{"y":[1']
+    broken += ['{}],"x":[]}} junk', '{}],"x":[]},"y":{"z":[1']
     judged = evaluate(spark, strict_json.is_whole_json("value"), valid + broken)
     assert judged == dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
 
