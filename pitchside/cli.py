@@ -20,10 +20,14 @@ from pitchside.jobs.publish import ReportDesk
 from pitchside.jobs.route import route_polls
 from pitchside.jobs.schedule import Scheduler
 from pitchside.jobs.seed import seed_master_data
+from pitchside.jobs.settle import settle_matches
+from pitchside.jobs.signals import report_requests
 from pitchside.jobs.timelines import Timelines
-from pitchside.operators.archiving import restored_polls
 from pitchside.operators.constraints import store_violations
+from pitchside.operators.metrics import COMPARED_STATISTICS
+from pitchside.operators.questions import ask_about
 from pitchside.operators.schedules import SCHEDULE_PREFIX
+from pitchside.operators.timeline import ALL_STATISTICS
 from pitchside.plans.registry import named_queries
 from pitchside.schemas import STORE_TABLES
 from pitchside.sources.archive import PollArchive
@@ -59,6 +63,13 @@ _OPTIONS = {
     "last_day": {"help": "last UTC fetch day", "type": dt.date.fromisoformat},
     "prefix": {"help": "first part of schedule names"},
     "match_id": {"help": "only this match", "type": int},
+    "season": {"help": "only matches of the season of this name"},
+    "competition": {"help": "only matches of the competition of this name"},
+    "home": {"help": "only matches of the home team of this name"},
+    "away": {"help": "only matches of the away team of this name"},
+    "minute": {"help": "the minute of play", "type": int},
+    "statistics": {"help": "possession and names of counters", "nargs": "+", "metavar": "NAME"},
+    "requests": {"help": "output folder of live-reports"},
     "include_final": {"help": "also load snapshots after the end", "action": "store_true"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else only catch up"},
     "text": {"help": "SQL over the store's tables, with :name markers"},
@@ -135,10 +146,10 @@ def reload(
     first_day: dt.date = dt.date.min,
     last_day: dt.date = dt.date.max,
 ) -> DataFrame:
-    """Load archived polls into the store."""
-    polls = restored_polls(PollArchive(spark, archive).read(first_day, last_day))
+    """Restore the store from the archive, adding only what it lacks."""
+    records = PollArchive(spark, archive).read(first_day, last_day)
     types = read_type_sheet(spark, type_sheet)
-    return ingest_polls(polls, types, MatchStore.existing(spark, store))
+    return archiving.restore_store(records, types, MatchStore.existing(spark, store))
 
 
 @_command
@@ -186,6 +197,28 @@ def publish(
     return outcomes.groupBy("outcome").count()
 
 
+@_command
+def serve(
+    spark: SparkSession,
+    requests: str,
+    responses: str,
+    store: str,
+    out: str,
+    statistics: Sequence[str] = ALL_STATISTICS,
+) -> DataFrame:
+    """Write a brief for each report request, and publish the reports that have been answered."""
+    asked, answers = report_requests(spark, requests).read(), read_responses(spark, responses)
+    desk, source = ReportDesk(spark, out), MatchStore.existing(spark, store)
+    return desk.serve(source, asked, answers, statistics).groupBy("outcome").count()
+
+
+@_command
+def settle(spark: SparkSession, polls: str, type_sheet: str, store: str, out: str) -> DataFrame:
+    """Write events, links and players as the final lists of finished matches have them."""
+    source, types = MatchStore.existing(spark, store), read_type_sheet(spark, type_sheet)
+    return settle_matches(source, read_polls(spark, polls), types, out).groupBy("action").count()
+
+
 @_command
 def match_day(
     spark: SparkSession, responses: str, polls: str, type_sheet: str, store: str, out: str
@@ -271,9 +304,35 @@ def sql(spark: SparkSession, store: str, text: str, bind: Sequence[str] = ()) ->
 
 
 @_command
-def query(spark: SparkSession, name: str, data: str, out: str | None = None) -> DataFrame | None:
+def ask(
+    spark: SparkSession,
+    store: str,
+    minute: int,
+    statistics: Sequence[str] = COMPARED_STATISTICS,
+    match_id: int | None = None,
+    season: str | None = None,
+    competition: str | None = None,
+    home: str | None = None,
+    away: str | None = None,
+    out: str | None = None,
+) -> None:
+    """Show a match's events, and its score, momentum and statistics at one minute."""
+    names = dict(season_name=season, competition_name=competition, home_team=home, away_team=away)
+    answer = ask_about(MatchStore.existing(spark, store), minute, statistics, match_id, **names)
+    if out:
+        answer.write.parquet(out)
+    else:
+        answer.orderBy("match_id", "statistic").show(truncate=False, vertical=True)
+
+
+@_command
+def query(
+    spark: SparkSession, name: str, data: str, match_id: int | None = None, out: str | None = None
+) -> DataFrame | None:
     """Run a named query, and show its first rows or write them all as Parquet."""
     result = named_queries()[name](spark, data)
+    if match_id is not None:
+        result = result.where(result["match_id"] == match_id)
     return result.write.parquet(out) if out else result
 
 

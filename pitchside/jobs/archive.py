@@ -1,20 +1,22 @@
-"""Recording polls for replay, and replaying recorded response files."""
+"""Recording polls, restoring the store from them, and replaying recorded response files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.core.scratch import checkpointed
+from pitchside.core.scratch import checkpointed, staged
+from pitchside.functions.packing import packed
 from pitchside.functions.times import utc_date
-from pitchside.jobs.ingest import load_snapshots
-from pitchside.operators.archiving import archive_records, parse_response_files
-from pitchside.operators.polls import only_live
+from pitchside.jobs.ingest import ingest_polls, load_snapshots
+from pitchside.operators.archiving import archive_records, parse_recorded_responses, restored_polls
+from pitchside.operators.polls import distinct_snapshots, only_live
 from pitchside.operators.statistics import condense_statistics
-from pitchside.schemas import SNAPSHOT_LISTS
+from pitchside.schemas import POLL_ORDER, SNAPSHOT_LISTS, STATISTICS
 from pitchside.sources.archive import PollArchive, read_response_files
+from pitchside.sources.landing import spread
 from pitchside.sources.store import MatchStore
-from pitchside.sources.tables import Table
+from pitchside.sources.tables import Batch, Table
 
 _ARCHIVE_ORDER = ("fetch_date", "match_id", "fetched_at", "poll_id")
 
@@ -35,6 +37,42 @@ def archive_polls(polls: DataFrame, archive: PollArchive, compression: str = "gz
     archive.append(archive_records(ordered).sortWithinPartitions(*_ARCHIVE_ORDER), compression)
 
 
+def restore_store(records: DataFrame, type_sheet: DataFrame, store: MatchStore) -> DataFrame:
+    """Load what `store` lacks of the archive's `records`; count per match what it gained and has.
+
+    Records keep the ids of their polls, so it does not matter where their files lie or what was
+    loaded before. Error records and unusable documents become dead letters, and damaged lines are
+    kept in `damaged_records`.
+    """
+    with staged(store.spark, records) as records:
+        intact = F.expr("damaged IS NULL AND poll_id IS NOT NULL AND fetched_at IS NOT NULL")
+        lost = records.where(~intact).selectExpr(
+            "path", "coalesce(damaged, document, '') AS text", "'bad_record' AS reason"
+        )
+        damaged_records(store).insert_absent(lost.distinct(), ["path", "text"])
+        added = ingest_polls(spread(restored_polls(records.where(intact))), type_sheet, store)
+    polled = store.only_matches(added)
+    events = polled.located_events()
+    held = {
+        "stats_rows": polled["match_minute_stats"],
+        "event_rows": events,
+        "link_rows": events.join(polled["player_match_event"], "match_event_id"),
+    }
+    summary = added.join(polled["football_match"], "match_id", "left_semi").selectExpr(
+        "match_id", *(f"{name}_added AS {name}_restored" for name in ("stats", "events", "links"))
+    )
+    for name, rows in held.items():
+        counts = rows.groupBy("match_id").agg(F.count("*").alias(name))
+        summary = summary.join(counts, "match_id", "left")
+    return summary.fillna(0)
+
+
+def damaged_records(store: MatchStore) -> Table:
+    """The lines of the archive that could not be restored."""
+    schema = "path string, text string, reason string"
+    return Table(store.spark, f"{store.root}/damaged_record", schema)
+
+
 def unreadable_files(spark: SparkSession, folder: str) -> Table:
     """The response files that could not be replayed in full."""
     return Table(spark, f"{folder}/unreadable_file", "path string, reason string")
@@ -42,7 +80,8 @@ def unreadable_files(spark: SparkSession, folder: str) -> Table:
 
 def replay_snapshots(spark: SparkSession, files: str, folder: str) -> DataFrame:
     """The snapshots in a folder of response `files`. Unreadable files are noted under `folder`."""
-    parsed = checkpointed(parse_response_files(read_response_files(spark, files), *SNAPSHOT_LISTS))
+    responses = read_response_files(spark, files)
+    parsed = checkpointed(parse_recorded_responses(responses, *SNAPSHOT_LISTS))
     problems = parsed.where("problem IS NOT NULL").groupBy("path")
     unreadable = problems.agg(F.min("problem").alias("reason"))
     unreadable_files(spark, folder).insert_absent(unreadable, ["path"])
@@ -50,6 +89,29 @@ def replay_snapshots(spark: SparkSession, files: str, folder: str) -> DataFrame:
 
 
 def replay_into_store(files: str, type_sheet: DataFrame, store: MatchStore) -> DataFrame:
-    """Load the live snapshots in a folder of response `files`, and return what was added."""
+    """Load the live snapshots in a folder of response `files`, and return what was added.
+
+    Nothing is added twice, whether the files were moved, copied or regrouped, or their polls were
+    loaded as they landed.
+    """
     live = only_live(replay_snapshots(store.spark, files, store.root))
-    return load_snapshots(condense_statistics(live, type_sheet), type_sheet, store)
+    snapshots = Batch.of(condense_statistics(live, type_sheet), "match_id")
+    with staged(store.spark, distinct_snapshots(_as_loaded(snapshots, store))) as identified:
+        return load_snapshots(identified, type_sheet, store)
+
+
+def _as_loaded(snapshots: Batch, store: MatchStore) -> DataFrame:
+    """Replace a derived `poll_id` by that of a loaded snapshot with the same time and values."""
+    identity = ["match_id", "fetched_at", "position", "half", "match_minute", "figures"]
+    stats = snapshots.touched(store.with_lineage("match_minute_stats"))
+    removed = snapshots.touched(store.removed_rows())
+    folded = removed.join(stats.drop("match_id", *POLL_ORDER), "match_minute_stats_id")
+    loaded = (
+        stats.union(folded.select(stats.columns))
+        .selectExpr("*", packed(STATISTICS))
+        .groupBy(identity)
+        .agg(F.min("poll_id").alias("loaded_id"))
+    )
+    poll_id = F.expr("if(poll_id < 0, coalesce(loaded_id, poll_id), poll_id)")
+    matched = snapshots.rows.join(loaded, identity, "left")
+    return matched.withColumn("poll_id", poll_id).drop("loaded_id")

@@ -22,7 +22,7 @@ def compact_minute_stats(store: MatchStore) -> DataFrame:
     stats = store.with_lineage("match_minute_stats")
     folded = checkpointed(fold_copies(stats))
     store.removed_stats.insert_absent(removed_rows(stats, folded), ["removed_id"])
-    repointed = repoint_events(store["match_event"], store.removed_stats.read())
+    repointed = repoint_events(store.located_events(), store.removed_stats.read())
     store.table("match_event").rewrite(repointed)
     # In load order, files keep the narrow ranges of ids that let later jobs skip them.
     store.table("match_minute_stats").rewrite(staying_rows(folded.orderBy("match_minute_stats_id")))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pitchside.core.session import concurrently
 from pitchside.operators.constraints import store_violations
 from pitchside.schemas import STORE_TABLES
-from pitchside.sources.store import MatchStore, Store, event_types
+from pitchside.sources.store import MatchStore, Store, event_types, locate_events
 from pitchside.sources.tables import conform
 
 # No job depends on the length of a team's code, so a longer one is copied with a warning.
@@ -41,6 +41,7 @@ def create_store(store: MatchStore, content: dict[str, DataFrame] | None = None)
         raise ConstraintError(f"The store was not created: {found}")
     if broken:
         warnings.warn(f"The store is created despite: {found}", stacklevel=2)
+    tables["match_event"] = locate_events(tables["match_event"], tables["match_minute_stats"])
     writes = (partial(store.table(name).rewrite, rows) for name, rows in tables.items())
     concurrently(spark, *writes)
     if "removed_stats" in given or store.removed_stats.writes.current():

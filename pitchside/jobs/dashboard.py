@@ -51,7 +51,7 @@ class Dashboard:
 
     def build(self, store: Store, match_id: int | None = None) -> None:
         """Rebuild every catalogued match, or just one while the others stay."""
-        store = store.only_match(match_id)
+        store = store.only_match(match_id).with_events_located()
         matches = only_catalogued(match_teams(store), store)
         shown = (*MOMENTUM_STATISTICS, *metrics.RADAR_STATISTICS, *metrics.COMPARED_STATISTICS)
         timeline = checkpointed(

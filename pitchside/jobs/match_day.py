@@ -17,6 +17,7 @@ from pitchside.operators.match_state import match_states
 from pitchside.operators.polls import only_live
 from pitchside.operators.scores import match_goals
 from pitchside.sources.store import MatchStore
+from pitchside.sources.tables import Table
 
 
 def run_match_day(
@@ -25,20 +26,22 @@ def run_match_day(
     """Run every stage on one store, with other output in `folder`; return a row per polled match.
 
     Each stage adds only what is missing, so a stopped run is resumed by starting it again. Goals
-    are alerted before the load, since the load makes them known.
+    are alerted before the load, since the load makes them known. They also stay on record until
+    the run has ended, so that a resumed run counts the same `alerts` as an unbroken one.
     """
     spark = store.spark
     stored_before = store["football_match"]
     outbox, desk = signals.goal_outbox(spark, folder), ReportDesk(spark, folder)
+    uncounted = Table(spark, f"{folder}/uncounted_alert", "match_event_id bigint")
 
     with staged(spark, ingest.prepare_polls(polls, type_sheet)) as prepared:
         live, stored_events = only_live(prepared), store["match_event"]
-        states, *_ = concurrently(
+        states, goals, *_ = concurrently(
             spark,
             partial(checkpointed, match_states(prepared.where("match_id IS NOT NULL"))),
+            partial(signals.alert_goals, live, type_sheet, stored_events, outbox, uncounted),
             partial(Scheduler(spark, folder).run, responses),
             partial(seed_master_data, responses, store),
-            partial(signals.alert_goals, live, type_sheet, stored_events, outbox),
         )
         ingest.ingest_prepared(prepared, type_sheet, store)
     concurrently(
@@ -47,13 +50,15 @@ def run_match_day(
         partial(desk.write_briefs, store, states.where("state = 'finished'")),
     )
 
-    polled = store.only_matches(states)
+    polled, recorded = store.only_matches(states), uncounted.read()
+    alerts = goals.join(recorded, "match_event_id", "left_semi")
+    uncounted.rewrite(recorded.join(goals, "match_event_id", "left_anti"))
     return (
         states.join(match_goals(polled), "match_id", "left")
         .join(_rows_per_match(stored_before, "stored"), "match_id", "left")
-        .join(_rows_per_match(outbox.read(), "alerts"), "match_id", "left")
+        .join(_rows_per_match(alerts, "alerts"), "match_id", "left")
         .join(_rows_per_match(polled["match_minute_stats"], "stats_rows"), "match_id", "left")
-        .join(_rows_per_match(desk.briefs.read(), "pages"), "match_id", "left")
+        .join(_rows_per_match(polled["match_assignment"], "assignments"), "match_id", "left")
         .selectExpr(
             "match_id",
             """CASE WHEN stored IS NOT NULL THEN 'stored'
@@ -64,7 +69,7 @@ def run_match_day(
             "coalesce(stats_rows, 0) AS stats_rows",
             "home_goals",
             "away_goals",
-            "pages IS NOT NULL AS has_brief",
+            "state = 'finished' AND assignments IS NOT NULL AS has_brief",
         )
     )
 

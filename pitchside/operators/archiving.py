@@ -2,59 +2,69 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.core.ordering import number_rows
 from pitchside.core.scratch import checkpointed
-from pitchside.functions.strict_json import evaluated_once, parse_whole
+from pitchside.core.session import send_with_tasks
+from pitchside.functions.json_text import elements, members, object_of, on_one_line
+from pitchside.functions.strict_json import evaluated_once
 from pitchside.functions.times import epoch_seconds, utc_date
-from pitchside.operators.polls import snapshot_fields, unnest_data
+from pitchside.operators.polls import parse_envelope, snapshot_fields, unnest_data
+
+send_with_tasks(__name__)
 
 # Top-level keys that describe the account rather than the match.
 _STRIPPED_KEYS = ("subscription", "timezone")
+_STAMP = "request_timestamp"
+_IDS_PER_MILLISECOND = 1 << 20
+
+
+def _payload(body: str, stamp: str) -> str:
+    def stamped(value: str) -> str:
+        if not value.startswith("{"):
+            return value
+        return object_of([*(pair for pair in members(value) if pair[0] != _STAMP), (_STAMP, stamp)])
 
+    def data(value: str) -> str:
+        return f"[{','.join(map(stamped, elements(value)))}]" if value[0] == "[" else stamped(value)
 
-def _stamped(text: str) -> str:
-    """SQL for a compact JSON `text` that ends in `request_timestamp` if it is an object."""
-    field = """'"request_timestamp":', stamp, '}'"""
-    return f"""
-        CASE WHEN {text} = '{{}}' THEN concat('{{', {field})
-             WHEN startswith({text}, '{{')
-             THEN concat(left({text}, length({text}) - 1), ',', {field})
-             ELSE {text} END"""
+    kept = [pair for pair in members(on_one_line(body)) if pair[0] not in _STRIPPED_KEYS]
+    return object_of([(key, data(value) if key == "data" else value) for key, value in kept])
 
 
 def archive_records(polls: DataFrame) -> DataFrame:
     """Replace each poll's answer by its `kind` and the JSON `document` to keep.
 
-    A payload loses the account's keys, and each of its snapshots gains the time of the request.
-    No schema is applied, so unknown fields survive. A failed poll becomes an error record, and any
-    other body is kept as a JSON string.
+    A payload is a body that routing accepts. It loses the account's keys, and each of its snapshots
+    gets the time of the request. Spark's JSON functions would round long numbers, so it is edited
+    as text. A failed poll becomes an error record, and any other body is kept as a JSON string.
     """
-    parts = F.when(F.col("status") == 200, parse_whole("body", "map<string, variant>"))
-    # Printing a variant is slow, so the usual single object is cut out of the body instead.
-    single = """CASE WHEN try_cast(parts['data'] AS struct<id variant>) IS NOT NULL
-                     THEN get_json_object(body, '$.data') END"""
-    items = "transform(try_cast(parts['data'] AS array<variant>), item -> to_json(item))"
-    listed = f"concat('[', array_join(transform({items}, t -> {_stamped('t')}), ','), ']')"
-    others = f"to_json(map_filter(parts, (key, _) -> key NOT IN {('data', *_STRIPPED_KEYS)}))"
-    kind = """CASE WHEN status <> 200 THEN 'error'
-                   WHEN data IS NULL THEN 'unusable'
-                   ELSE 'payload' END"""
+
+    @F.arrow_udf("string")
+    def payloads(bodies, stamps):
+        pairs = zip(bodies.to_pylist(), stamps.to_pylist())
+        return pa.array([body and _payload(body, stamp) for body, stamp in pairs], pa.string())
+
+    kind = (
+        F.when(F.col("status") != 200, "error")
+        .when(parse_envelope()["data"].isNotNull(), "payload")
+        .otherwise("unusable")
+    )
+    payload = payloads(F.expr("if(kind = 'payload', body, NULL)"), F.expr("string(stamp)"))
     document = """
         CASE kind
         WHEN 'error' THEN to_json(
             struct(true AS error, status, reason, stamp AS timestamp),
             map('ignoreNullFields', 'false'))
-        WHEN 'payload' THEN concat('{"data":', data, if(others = '{}', '', ','), substr(others, 2))
+        WHEN 'payload' THEN payload
         ELSE coalesce(to_json(CAST(body AS variant)), 'null') END"""
     kept = [name for name in polls.columns if name not in ("status", "reason", "body")]
     return (
-        polls.select("*", epoch_seconds("fetched_at").alias("stamp"), parts.alias("parts"))
-        .selectExpr("*", f"{single} AS single", f"{others} AS others")
-        .selectExpr("*", f"coalesce({_stamped('single')}, {listed}) AS data")
-        .selectExpr("*", f"{kind} AS kind")
+        polls.select("*", epoch_seconds("fetched_at").alias("stamp"), evaluated_once(kind).alias("kind"))
+        .withColumn("payload", payload)
         .selectExpr(*kept, "kind", f"{document} AS document")
     )
 
@@ -88,28 +98,25 @@ def archive_index(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_response_files(files: DataFrame, *lists: str) -> DataFrame:
-    """Parse files that each hold one stamped response, or a list of them, in any indentation.
+def parse_recorded_responses(responses: DataFrame, *lists: str) -> DataFrame:
+    """A row per object of each response's `data`, or one with the `problem` if it has none.
 
-    There is a row per object of `data`, and a row with a `problem` for each file or response that
-    has none. A response's `poll_id` is derived from its file's path and its place in the file, so
-    loading the same files twice adds nothing.
+    A response that does not carry its `poll_id` gets a negative one from its stamp and content. It
+    is the same wherever the response is filed, and responses of one period have a narrow range.
     """
-    as_list = r"if(text RLIKE r'\A\s*\[', text, concat('[', text, ']'))"
-    responses = parse_whole(as_list, "array<struct<data string>>")
     fields = f"{snapshot_fields(*lists)}, request_timestamp decimal(19,6)"
     # Given one object where the schema has a list, `from_json` makes a list of it.
-    data = F.from_json("response.data", f"array<struct<{fields}>>")
+    data = F.from_json("data", f"array<struct<{fields}>>")
+    moment = f"try_multiply(unix_millis(fetched_at), {_IDS_PER_MILLISECOND})"
+    derived = f"-1 - coalesce({moment}, 0) - pmod(xxhash64(to_json(data)), {_IDS_PER_MILLISECOND})"
     parsed = (
-        files.select("path", evaluated_once(responses).alias("responses"))
-        .selectExpr("*", "responses IS NULL AS broken")
-        .selectExpr("path", "broken", "posexplode_outer(responses) AS (place, response)")
-        .select("path", "broken", "place", evaluated_once(data).alias("data"))
+        responses.withColumn("data", evaluated_once(F.when(~F.col("broken"), data)))
+        .withColumn("fetched_at", F.expr("timestamp_seconds(array_min(data.request_timestamp))"))
         .selectExpr(
             "path",
             "CASE WHEN broken THEN 'bad_json' WHEN data IS NULL THEN 'no_data' END AS problem",
-            "xxhash64(path, place) AS poll_id",
-            "timestamp_seconds(array_min(data.request_timestamp)) AS fetched_at",
+            f"coalesce(poll_id, {derived}) AS poll_id",
+            "fetched_at",
             "data",
         )
     )

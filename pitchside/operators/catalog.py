@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.core.ordering import nulls_last, number_rows
+from pitchside.core.ordering import first_per_key, nulls_last, number_rows
 from pitchside.functions.text import fill
 from pitchside.schemas import SIDES
 from pitchside.sources.store import Store
@@ -78,6 +78,12 @@ def match_catalog(store: Store) -> DataFrame:
     return with_names(assignments(store, "competition_id", "season_id"), store)
 
 
+def match_headers(store: Store) -> DataFrame:
+    """One named row per catalogued match, under its earliest assignment."""
+    first = first_per_key(store["match_assignment"], ["match_id"], ["match_assignment_id"])
+    return with_names(first, store).drop("competition_id", "season_id")
+
+
 def facets(catalog: DataFrame) -> DataFrame:
     """A selector's nested choices by name: seasons, descending, then competitions and matchups."""
     league = ["season_name", "competition_name"]
@@ -104,14 +110,14 @@ def facets(catalog: DataFrame) -> DataFrame:
     )
 
 
-def find_matches(
+def with_choice(
     catalog: DataFrame,
     season_name: str | None = None,
     competition_name: str | None = None,
     home_team: str | None = None,
     away_team: str | None = None,
 ) -> DataFrame:
-    """The matches with exactly the given names, with repeat meetings numbered by date."""
+    """The rows of the catalogue that have exactly those names that are given."""
     choice = {
         "season_name": season_name,
         "competition_name": competition_name,
@@ -121,8 +127,15 @@ def find_matches(
     for column, name in choice.items():
         if name is not None:
             catalog = catalog.where(F.col(column) == name)
-    matches = catalog.select(*choice, "match_id", "match_date").distinct()
-    return number_rows(matches, list(choice), _BY_DATE, "meeting_number", total="meetings")
+    return catalog
+
+
+def find_matches(catalog: DataFrame, *names: str | None, **named: str | None) -> DataFrame:
+    """The matches `with_choice` of names, with repeat meetings numbered by date."""
+    choice = ["season_name", "competition_name", "home_team", "away_team"]
+    chosen = with_choice(catalog, *names, **named)
+    matches = chosen.select(*choice, "match_id", "match_date").distinct()
+    return number_rows(matches, choice, _BY_DATE, "meeting_number", total="meetings")
 
 
 def upcoming_board(store: Store) -> DataFrame:

@@ -17,17 +17,9 @@ SIGNIFICANT_TYPES = ("goal", "redcard", "yellowcard", "substitution")
 _LINK_KEY = ["match_event_id", "player_id"]
 
 
-def located_events(store: Store) -> DataFrame:
-    """All events with their match, half and minute."""
-    clock = store["match_minute_stats"].selectExpr(
-        "match_minute_stats_id", "match_id", "int(match_minute)", "int(half)"
-    )
-    return store["match_event"].join(clock, "match_minute_stats_id")
-
-
 def credited_events(store: Store) -> DataFrame:
     """The located events that have a type and a player, once each however many links they have."""
-    typed = located_events(store).where("event_type_id IS NOT NULL")
+    typed = store.located_events().where("event_type_id IS NOT NULL")
     return typed.join(store["player_match_event"], "match_event_id", "left_semi")
 
 
@@ -43,14 +35,14 @@ def goals(store: Store) -> DataFrame:
 def corrected_events(store: Store, *type_names: str) -> DataFrame:
     """Credited events of the named types, with the players of their latest link."""
     wanted = F.col("event_type_id").isin([EVENT_CODES[name] for name in type_names])
-    links = located_events(store).where(wanted).join(store["player_match_event"], "match_event_id")
+    links = store.located_events().where(wanted).join(store["player_match_event"], "match_event_id")
     return last_per_key(links, ["match_event_id"], ["player_match_event_id"])
 
 
 def player_events(store: Store) -> DataFrame:
     """One row per typed event and linked player, with `type_name` and `player_name`."""
     return (
-        located_events(store)
+        store.located_events()
         .where("event_type_id IS NOT NULL")
         .join(store["player_match_event"], "match_event_id")
         .join(store["player"], "player_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.core.skew import join_summary
 from pitchside.operators.catalog import assignments
-from pitchside.operators.events import corrected_events, goals, located_events
+from pitchside.operators.events import corrected_events, goals
 from pitchside.schemas import EVENT_CODES, GOAL
 from pitchside.sources.store import Store
 
@@ -94,7 +94,7 @@ def distinct_players(store: Store, precision_bits: int = 14) -> DataFrame:
     The default precision has a standard error below one percent.
     """
     appearances = (
-        located_events(store)
+        store.located_events()
         .join(store["player_match_event"], "match_event_id")
         .selectExpr("match_id", "explode(array(player_id, related_player_id)) AS player_id")
         .where("player_id IS NOT NULL")

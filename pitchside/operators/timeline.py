@@ -31,6 +31,11 @@ def known_statistics(names: Sequence[str]) -> list[str]:
     return lowered
 
 
+def stored_columns(names: Sequence[str]) -> list[str]:
+    """The columns of the stats table that hold the named statistics."""
+    return [column for column in both_sides(known_statistics(names)) if column in STATISTICS]
+
+
 def first_row_per_minute(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per match and known minute, the given columns of the row of the earliest half, first loaded.
 
@@ -45,12 +50,11 @@ def first_row_per_minute(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def timeline_rows(stats: DataFrame, names: Sequence[str] = ALL_STATISTICS) -> DataFrame:
     """Per match and minute, `half` and both sides of the named statistics, with nulls as 0."""
-    names = known_statistics(names)
-    columns = [column for column in both_sides(names) if column in STATISTICS]
+    columns = stored_columns(names)
     rows = first_row_per_minute(stats, columns).selectExpr(
         *MINUTE_KEY, *(f"coalesce({column}, 0) AS {column}" for column in ("half", *columns))
     )
-    if "possession" in names:
+    if "possession_home" in columns:
         return rows.selectExpr("*", "100 - possession_home AS possession_away")
     return rows
 

@@ -11,6 +11,7 @@ from pitchside.core.session import concurrently
 from pitchside.jobs import archive, compact, ingest, match_day
 from pitchside.jobs.create_store import copy_store, describe_store
 from pitchside.jobs.route import route_polls
+from pitchside.jobs.settle import settle_matches
 from pitchside.jobs.timelines import Timelines
 from pitchside.operators import statements
 from pitchside.operators.archiving import archive_index
@@ -99,6 +100,14 @@ def refresh_timelines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def settle_finished_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the polls, settle the finished matches, and return what became of their events."""
+    data = DataFolder(spark, folder)
+    store, polls, type_sheet = data.store_copy(), data.polls(), data.type_sheet()
+    ingest.ingest_polls(polls, type_sheet, store)
+    return settle_matches(store, polls, type_sheet, new_folder(spark, "settled"))
+
+
 def run_match_day(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain from fixtures to briefs, and return where each polled match stands."""
     data = DataFolder(spark, folder)

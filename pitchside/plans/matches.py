@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchside.operators import catalog, events, match_stats, store_quality
+from pitchside.operators import catalog, events, match_stats, questions, store_quality
 from pitchside.sources.store import ExportedStore
 
 
@@ -43,6 +44,23 @@ def sql_selected_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     return match_stats.widened(rows)
 
 
+def ask_about_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Two questions: about the latest started match, and about the most recently seeded league."""
+    store, statistics = ExportedStore(spark, folder), ["Passes", "Possession", "Saves"]
+    named = store["match_assignment"].join(store["season"], "season_id")
+    newest = named.join(store["competition"], "competition_id").selectExpr(
+        "max_by((season_name, competition_name), match_assignment_id)"
+    )
+    match_id, league = catalog.latest_started_match(store), newest.first()[0]
+    by_id = questions.ask_about(store, 30, statistics, match_id)
+    by_name = questions.ask_about(store, 75, statistics, **(league.asDict() if league else {}))
+    return (
+        by_id.where(F.lit(match_id is not None))
+        .selectExpr("'by_id' AS request", "*")
+        .union(by_name.where(F.lit(league is not None)).selectExpr("'by_name'", "*"))
+    )
+
+
 def ordered_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Every stats row with its place in its match's report order."""
     return match_stats.ordered_stats(ExportedStore(spark, folder)["match_minute_stats"])

@@ -39,7 +39,7 @@ def stream_match_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each match's current state, and how many signals to stop its polling were given."""
     job = MatchState(spark, new_folder(spark, "state"))
     job.catch_up(DataFolder(spark, folder).poll_stream())
-    states, signals = job.states.read(), job.signals.read().groupBy("match_id").count()
+    states, signals = job.current(), job.signals.read().groupBy("match_id").count()
     return states.join(signals, "match_id", "left").selectExpr(
         *states.columns, "coalesce(count, 0) AS stop_signals"
     )

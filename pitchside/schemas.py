@@ -79,7 +79,7 @@ class TableSpec:
     """A store table's columns and constraints. The first column is its primary key.
 
     `lineage` columns record where a loaded row came from. They are stored beside the declared
-    columns, and are null in rows that did not come through the loader.
+    columns, and may be null in rows that did not come through the loader.
     """
 
     name: str
@@ -162,7 +162,7 @@ _STORE_TABLES = (
         required=("match_id",),
         foreign_keys={"match_id": "football_match"},
         checks={"half": VALID_HALF},
-        lineage={"poll_id": "bigint", "position": "int"},
+        lineage={"poll_id": "bigint", "position": "int", "fetched_at": "timestamp"},
     ),
     TableSpec(
         "match_event",
@@ -178,6 +178,7 @@ _STORE_TABLES = (
             "event_type_id": "event_type",
             "team_id": "team",
         },
+        lineage={"match_id": "bigint", "match_minute": "int", "half": "int"},
     ),
     TableSpec(
         "player",

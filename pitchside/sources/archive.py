@@ -13,7 +13,10 @@ from pitchside.sources.tables import Writes, no_rows
 _DAY_FOLDER = "fetch_date="
 
 # Declared as a string, a document is read back as its JSON text.
-_RECORD = "poll_id bigint, match_id bigint, fetched_at timestamp, kind string, document string"
+_RECORD = (
+    "poll_id bigint, match_id bigint, fetched_at timestamp, kind string, document string, "
+    "damaged string"
+)
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -28,14 +31,20 @@ class PollArchive:
         return not self._writes.current()
 
     def read(self, first_day: dt.date = dt.date.min, last_day: dt.date = dt.date.max) -> DataFrame:
-        """The records of the given days. The files of other days are not opened."""
+        """The records of the given days, each with its `path`. Other days' files are not opened.
+
+        A line that is no record any more gives a row in which it is `damaged`.
+        """
         days = [
-            f"{write}/{name}"
+            f"{write.path}/{name}"
             for write in self._writes.current()
-            for name in folders.children(self.spark, write)
+            for name in folders.children(self.spark, write.path)
             if f"{_DAY_FOLDER}{first_day}" <= name <= f"{_DAY_FOLDER}{last_day}"
         ]
-        return self.spark.read.schema(_RECORD).json(days) if days else no_rows(self.spark, _RECORD)
+        if not days:
+            return no_rows(self.spark, f"{_RECORD}, path string")
+        records = self.spark.read.schema(_RECORD).json(days, columnNameOfCorruptRecord="damaged")
+        return records.selectExpr("*", "_metadata.file_path AS path")
 
     def append(self, records: DataFrame, compression: str) -> None:
         """Add records that are already sorted by `fetch_date`, keeping their order."""
@@ -49,6 +58,18 @@ class PollArchive:
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and whole `text` of every file in or below `folder`."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS path", "value AS text")
+    """Each response in or below `folder`: its file's `path`, its `data` as text, and any `poll_id`.
+
+    A file is one JSON value in any indentation: a response, or a list of them. A file that cannot
+    be read to the end of that value gives one `broken` row.
+    """
+    reader = spark.read.schema("poll_id bigint, data string, corrupt string").options(
+        multiLine=True,
+        recursiveFileLookup=True,
+        allowSingleQuotes=False,
+        allowNonNumericNumbers=False,
+        columnNameOfCorruptRecord="corrupt",
+    )
+    return reader.json(folder).selectExpr(
+        "_metadata.file_path AS path", "poll_id", "data", "corrupt IS NOT NULL AS broken"
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core.ordering import number_all
+from pitchside.core.scratch import checkpointed
 from pitchside.core.session import concurrently
 from pitchside.schemas import EVENT_TYPES, STORE_TABLES
-from pitchside.sources.tables import Batch, Table
+from pitchside.sources.tables import Batch, Table, highest
 
 
 def event_types(spark: SparkSession) -> DataFrame:
@@ -22,9 +23,11 @@ def event_types(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS event_type(event_type_id, type_name)")
 
 
-def _highest(ids: DataFrame) -> int | None:
-    top = ids.orderBy(ids[0].desc()).first()
-    return top[0] if top else None
+def locate_events(events: DataFrame, stats: DataFrame) -> DataFrame:
+    """`events` with the match, minute and half of their row in `stats`."""
+    columns = list(STORE_TABLES["match_event"].columns)
+    joined = events.select(columns).join(stats, "match_minute_stats_id")
+    return joined.selectExpr(*columns, "match_id", "int(match_minute)", "int(half)")
 
 
 class Store(ABC):
@@ -42,6 +45,14 @@ class Store(ABC):
         rows = self.with_lineage(name)
         return rows.drop(*lineage) if lineage else rows
 
+    def located_events(self) -> DataFrame:
+        """All events with the match, minute and half of their stats row."""
+        return locate_events(self["match_event"], self["match_minute_stats"])
+
+    def with_events_located(self) -> Store:
+        """A view for a job that needs the `located_events` more than once."""
+        return _Located(self)
+
     def removed_rows(self) -> DataFrame | None:
         """The record of the stats rows that compaction removed, if this store keeps one."""
         return None
@@ -59,7 +70,7 @@ class Store(ABC):
 
     def highest_id(self, name: str) -> int | None:
         """The id last given out in a table whose ids rise in load order; None if it is empty."""
-        return _highest(self[name].select(STORE_TABLES[name].key))
+        return highest(self[name], STORE_TABLES[name].key)
 
     def sql(
         self, query: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None
@@ -73,6 +84,19 @@ class Store(ABC):
         return self.spark.sql(query, args=parameters)
 
 
+class _Located(Store):
+    def __init__(self, store: Store):
+        super().__init__(store.spark)
+        self._store = store
+        self._events = checkpointed(store.located_events())
+
+    def with_lineage(self, name: str) -> DataFrame:
+        return self._store.with_lineage(name)
+
+    def located_events(self) -> DataFrame:
+        return self._events
+
+
 class _Selection(Store):
     """Some matches of a store with their own events and links, and all teams and players."""
 
@@ -89,12 +113,17 @@ class _Selection(Store):
             return self._events.touched(rows)
         return self._select(rows) if "match_id" in STORE_TABLES[name].columns else rows
 
+    def located_events(self) -> DataFrame:
+        return self._events.rows
+
     @cached_property
     def _events(self) -> Batch:
         """Found through their stats rows, so that no later join shuffles the store's events."""
         key = "match_minute_stats_id"
-        stats = Batch.of(self["match_minute_stats"].select(key), key)
-        return Batch.of(stats.touched(self._store["match_event"]), "match_event_id")
+        clocks = self["match_minute_stats"].select(key, *STORE_TABLES["match_event"].lineage)
+        stats = Batch.of(clocks, key)
+        events = stats.touched(self._store["match_event"])
+        return Batch.of(locate_events(events, stats.rows), "match_event_id")
 
 
 class ExportedStore(Store):
@@ -128,7 +157,7 @@ class MatchStore(Store):
             spark,
             f"{root}/removed_stats",
             "removed_id bigint, match_minute_stats_id bigint, match_id bigint, poll_id bigint, "
-            "position int",
+            "position int, fetched_at timestamp",
             base.removed_rows() if base else None,
         )
 
@@ -144,17 +173,29 @@ class MatchStore(Store):
         return self.removed_stats.read()
 
     def table(self, name: str) -> Table:
-        base = self._base.with_lineage(name) if self._base else None
+        return self._table(name, self._base.with_lineage(name) if self._base else None)
+
+    def _table(self, name: str, base: DataFrame | None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", STORE_TABLES[name].schema, base)
 
     def with_lineage(self, name: str) -> DataFrame:
         return self.table(name).read()
 
     def highest_id(self, name: str) -> int | None:
-        ids = self.table(name).read_latest().select(STORE_TABLES[name].key)
+        marks = [self.table(name).highest(STORE_TABLES[name].key)]
         if name == "match_minute_stats":
-            ids = ids.union(self.removed_stats.read().select("removed_id"))
-        return _highest(ids)
+            marks.append(self.removed_stats.highest("removed_id"))
+        return max((mark for mark in marks if mark is not None), default=None)
+
+    def located_events(self) -> DataFrame:
+        """Events are stored with their place; only those appended without one need the stats."""
+        base = self._base.located_events() if self._base else None
+        events = self._table("match_event", base).read()
+        unplaced = self._table("match_event", None).read().where("match_id IS NULL")
+        if unplaced.isEmpty():
+            return events
+        placed = locate_events(unplaced, self["match_minute_stats"])
+        return events.where("match_id IS NOT NULL").unionByName(placed)
 
     def compared_with_base(self, name: str) -> DataFrame:
         """A table with `is_new`, which is false for the rows that the base store holds."""

@@ -1,36 +1,33 @@
-"""Parquet tables that jobs can safely write again.
-
-Every write goes to a new numbered folder and counts once Spark has put its `_SUCCESS` marker
-there. A job that dies while writing therefore changes nothing, and files are never removed from
-under a reader. A table must have one writer at a time.
-"""
+"""Parquet tables that jobs can safely write again. A table must have one writer at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
-from pitchside.core import folders
 from pitchside.core.scratch import measured
 from pitchside.core.skew import join_summary
+from pitchside.sources.writes import Write, Writes
 
 MIN_ROWS_PER_FILE = 4_000
 MAX_BROADCAST_KEYS = 1_000_000
 
-_WHOLE = "whole"
-_ADDED = "added"
-
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A frame with the given columns that Catalyst knows to be empty, and so plans nothing for."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def highest(rows: DataFrame, column: str) -> int | None:
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange `rows` by column name as `schema`. Omitted columns become null and others go.
 
@@ -90,37 +87,6 @@ class Batch:
         return join_summary(near, keys.distinct(), [self.key]).select(stored.columns)
 
 
-class Writes:
-    """The numbered folders of one table. Each holds added rows or the table's whole content."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def current(self) -> list[str]:
-        """The paths of the finished writes from the last whole one on, oldest first."""
-        paths = []
-        for name in reversed(self._names()):
-            if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                paths.append(f"{self.path}/{name}")
-                if name.endswith(_WHOLE):
-                    break
-        return paths[::-1]
-
-    def next_number(self) -> int:
-        names = self._names()
-        return int(names[-1].partition("-")[0]) + 1 if names else 1
-
-    def save(self, writer: DataFrameWriter, whole: bool = False) -> None:
-        """Run `writer` into the next folder."""
-        folder = f"{self.path}/{self.next_number():09d}-{_WHOLE if whole else _ADDED}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-
-    def _names(self) -> list[str]:
-        names = folders.children(self.spark, self.path)
-        return [name for name in names if name.endswith((_WHOLE, _ADDED))]
-
-
 class Table:
     """An insert-only table with a declared schema. It reads as empty until it is written.
 
@@ -139,15 +105,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not show in the returned frame."""
-        paths = self.writes.current()
-        if self._base is None or (paths and paths[0].endswith(_WHOLE)):
-            return self._scan(paths)
-        return self._base.unionByName(self._scan(paths)) if paths else self._base
+        writes = self.writes.current()
+        if self._base is None or (writes and writes[0].is_whole):
+            return self._scan(writes)
+        return self._base.unionByName(self._scan(writes)) if writes else self._base
 
-    def read_latest(self) -> DataFrame:
-        """The rows of the most recent write alone."""
-        paths = self.writes.current()
-        return self._scan(paths[-1:]) if paths else self.read()
+    def highest(self, column: str) -> int | None:
+        """The highest value of a column. It is usually in the last write, so little else is read."""
+        latest = highest(self._scan(self.writes.current()[-1:]), column)
+        rows = self.read() if latest is None else self.read().where(F.col(column) >= latest)
+        return highest(rows, column)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name."""
@@ -155,7 +122,7 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. Earlier folders are no longer read."""
-        self.writes.save(conform(rows, self.schema).write.format("parquet"), whole=True)
+        self.writes.save(conform(rows, self.schema).write.format("parquet"), replacing_from=0)
 
     def absent(self, rows: DataFrame | Batch, keys: Sequence[str]) -> Batch:
         """The `rows` whose non-null `keys` the table lacks."""
@@ -177,14 +144,20 @@ class Table:
         return new.rows
 
     def compact(self) -> None:
-        """Fold several writes into one whose files are sorted by the first column."""
+        """Rewrite several writes as one whose files are sorted by the first column."""
         if len(self.writes.current()) > 1:
             self.rewrite(self.read().orderBy(self.schema.names[0]))
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+    def fold(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace recent small writes by larger ones, which hold what `merge` keeps of them."""
+        while writes := self.writes.foldable():
+            rows = conform(merge(self._scan(writes)), self.schema).orderBy(self.schema.names[0])
+            self.writes.save(rows.write.format("parquet"), replacing_from=writes[0].first)
+
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        if not writes:
             return no_rows(self.spark, self._ddl)
-        return self.spark.read.schema(self._ddl).parquet(*paths)
+        return self.spark.read.schema(self._ddl).parquet(*(write.path for write in writes))
 
 
 class KeyedTable:
@@ -202,10 +175,7 @@ class KeyedTable:
         rows = self._log.read()
         columns = rows.columns[:-2]
         if len(self._log.writes.current()) > 1:
-            revised = rows.where("_revision > 0").groupBy(self.key)
-            latest = revised.agg(F.max("_revision").alias("_latest"))
-            rows = join_summary(rows, latest, [self.key], "left")
-            rows = rows.where("_revision = coalesce(_latest, 0)")
+            rows = self._latest(rows)
         return rows.where("_cleared IS NULL").select(columns)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
@@ -220,6 +190,16 @@ class KeyedTable:
         self._log.rewrite(rows.withColumn("_revision", F.lit(0)))
 
     def compact(self) -> None:
-        """Fold several writes into one that is sorted by key and holds no replaced rows."""
+        """Rewrite several writes as one that is sorted by key and holds no replaced rows."""
         if len(self._log.writes.current()) > 1:
             self.rewrite(self.read().orderBy(self.key))
+
+    def fold(self) -> None:
+        """Replace recent small writes by larger ones that hold no replaced rows."""
+        self._log.fold(self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        revised = rows.where("_revision > 0").groupBy(self.key)
+        latest = revised.agg(F.max("_revision").alias("_latest"))
+        joined = join_summary(rows, latest, [self.key], "left")
+        return joined.where("_revision = coalesce(_latest, 0)")

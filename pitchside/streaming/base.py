@@ -12,17 +12,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchside.core.session import concurrently
 from pitchside.sources.tables import KeyedTable, Table
 
 
 class StreamJob(ABC):
     """A streaming query that keeps tables under `folder` up to date, batch by batch.
 
-    Every batch adds files, so after each `compact_every` batches the job folds its own tables.
+    Every batch adds files, so the job folds the recent writes of its tables as it goes.
     """
 
     name: str
-    compact_every = 500
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -32,21 +32,15 @@ class StreamJob(ABC):
         """The tables that this job alone writes."""
         return [value for value in vars(self).values() if isinstance(value, Table | KeyedTable)]
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs within the streaming query, before `update`."""
-        return stream
-
     @abstractmethod
     def update(self, batch: DataFrame) -> None:
-        """Bring the tables up to date with one batch of the transformed stream."""
+        """Bring the tables up to date with one batch of the stream."""
 
     def start(self, stream: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
         """Process new input at the interval `every` or, given None, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._process)
+            stream.writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/_progress/{self.name}")
             .trigger(**trigger)
             .start()
@@ -58,6 +52,4 @@ class StreamJob(ABC):
 
     def _process(self, batch: DataFrame, number: int) -> None:
         self.update(batch)
-        if (number + 1) % self.compact_every == 0:
-            for table in self.tables():
-                table.compact()
+        concurrently(self.spark, *(table.fold for table in self.tables()))

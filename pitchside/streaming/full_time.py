@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pitchside.core.ordering import first_per_key
 from pitchside.core.scratch import checkpointed
 from pitchside.core.session import concurrently
+from pitchside.jobs.signals import report_requests
+from pitchside.operators.match_state import match_finishes
 from pitchside.operators.polls import all_snapshots
 from pitchside.sources.landing import spread
 from pitchside.sources.tables import Batch, KeyedTable, Table
@@ -36,9 +38,7 @@ class FullTimeReports(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait_minutes: int = 60):
         super().__init__(spark, folder)
         self.wait_minutes = wait_minutes
-        self.requests = Table(
-            spark, f"{folder}/report_request", "match_id bigint, finished_at timestamp"
-        )
+        self.requests = report_requests(spark, folder)
         self.answers = Table(
             spark,
             f"{folder}/seen_answer",
@@ -53,8 +53,7 @@ class FullTimeReports(StreamJob):
         )
 
     def update(self, batch: DataFrame) -> None:
-        finished = all_snapshots(spread(batch)).where("state = 'finished'")
-        finishes = _earliest(finished.selectExpr("match_id", "fetched_at AS finished_at"))
+        finishes = match_finishes(all_snapshots(spread(batch)))
         answers = batch.select("match_id", "response_id", "fetched_at").dropna().distinct()
         arrived = Batch.of(finishes.unionByName(answers, allowMissingColumns=True), "match_id")
         if not arrived:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchside.jobs.ingest import ingest_polls
+from pitchside.jobs.ingest import ingest_polls, loaded_tables
 from pitchside.sources.landing import spread
 from pitchside.sources.store import MatchStore
+from pitchside.sources.tables import Table
 from pitchside.streaming.base import StreamJob
 
 
@@ -23,6 +24,9 @@ class LiveIngest(StreamJob):
         self.store = store
         self.type_sheet = type_sheet
 
+    def tables(self) -> list[Table]:
+        return loaded_tables(self.store)
+
     def update(self, batch: DataFrame) -> None:
         ingest_polls(spread(batch), self.type_sheet, self.store)
 

@@ -5,64 +5,51 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from pitchside.core.scratch import staged
+from pitchside.core.scratch import checkpointed
 from pitchside.core.session import concurrently
 from pitchside.jobs.signals import signal_stops, stop_signals
 from pitchside.operators.match_state import match_states
 from pitchside.operators.polls import all_snapshots
 from pitchside.operators.schedules import SCHEDULE_PREFIX
-from pitchside.sources.tables import KeyedTable
+from pitchside.sources.landing import spread
+from pitchside.sources.tables import Batch, KeyedTable
 from pitchside.streaming.base import StreamJob
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class MatchState(StreamJob):
     """Follows each match from not started to finished, and signals once that polling can end.
 
-    Spark's state store holds one row per match, and each batch delivers the rows that it touched.
-    Every batch writes a file per state partition, so `state_partitions` should be far fewer than a
-    cluster's shuffle partitions. Spark fixes their number when the job first starts.
+    A batch is merged with the stored rows of the matches that it touches. Nothing stays in memory
+    between batches, and a poll counts however late it lands.
     """
 
     name = "match_state"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        prefix: str = SCHEDULE_PREFIX,
-        state_partitions: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = SCHEDULE_PREFIX):
         super().__init__(spark, folder)
         self.prefix = prefix
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.signals = stop_signals(spark, folder)
         self.states = KeyedTable(
             spark,
             f"{folder}/match_state",
-            "match_id bigint, state string, as_of timestamp, half int, match_minute int",
+            "match_id bigint, fetched_at timestamp, poll_id bigint, position int, state string, "
+            "half int, match_minute int",
             "match_id",
         )
 
-    def start(self, stream: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
-        # A query takes a copy of the session's settings as it starts.
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, self.state_partitions)
-        try:
-            return super().start(stream, every)
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return match_states(all_snapshots(stream))
-
     def update(self, batch: DataFrame) -> None:
-        with staged(self.spark, batch) as touched:
+        arrived = Batch.of(match_states(all_snapshots(spread(batch))), "match_id")
+        if arrived:
+            known = arrived.touched(self.states.read())
+            states = checkpointed(match_states(arrived.rows.unionByName(known)))
             concurrently(
                 self.spark,
-                partial(self.states.replace, touched),
-                partial(signal_stops, touched, self.signals, self.prefix),
+                partial(self.states.replace, states),
+                partial(signal_stops, states, self.signals, self.prefix),
             )
+
+    def current(self) -> DataFrame:
+        """Each match's state and clock, `as_of` its deciding snapshot."""
+        shown = ["match_id", "state", "fetched_at AS as_of", "half", "match_minute"]
+        return self.states.read().selectExpr(shown)

@@ -1,8 +1,12 @@
 import datetime as dt
 import gzip
 import json
+import shutil
 
 from pitchside.jobs import archive
+from pitchside.jobs.compact import compact_minute_stats
+from pitchside.jobs.ingest import ingest_polls
+from pitchside.jobs.route import dead_letters, route_polls
 from pitchside.operators.archiving import restored_polls
 from pitchside.operators.polls import all_snapshots
 from pitchside.sources.archive import PollArchive
@@ -32,7 +36,7 @@ def test_documents_are_stripped_stamped_and_kept_in_poll_order(spark, make_data,
     archive.archive_polls(make_data(poll_response=landed).polls(), target)
 
     def documents(day):
-        files = sorted(tmp_path.glob(f"*/fetch_date={day}/part-*"))
+        files = sorted(tmp_path.glob(f"*/*/fetch_date={day}/part-*"))
         lines = b"".join(gzip.decompress(file.read_bytes()) for file in files).splitlines()
         return [json.loads(line)["document"] for line in lines]
 
@@ -92,3 +96,60 @@ def test_response_files_of_every_shape_are_replayed_once(spark, make_data, tmp_p
         ("cut.json", "bad_json"),
         ("failed.json", "no_data"),
     ]
+
+
+def test_numbers_and_repeated_keys_stay_and_an_old_stamp_goes(spark, make_data, tmp_path):
+    # Made-up answers; the last two go on after their JSON on purpose.
+    unknown = '"odds":[0.12345678901234567890123456789012345678901,1e400,1.50],"x":{"a":1,"a":2}'
+    body = f'{{"data":{{"id":100,"request_timestamp":5,{unknown}}},{unknown}}}'
+    bodies = [body, body + '],"x":[1', body + '],"complete":true} junk']
+    polls = make_data(poll_response=[poll(n, body=text) for n, text in enumerate(bodies)]).polls()
+    target = PollArchive(spark, str(tmp_path / "archive"))
+    archive.archive_polls(polls, target)
+
+    assert rows(target.read(), "kind") == [("payload",), ("unusable",), ("unusable",)]
+    outcomes = rows(route_polls(polls, str(tmp_path)), "poll_id", "outcome")
+    assert outcomes == [(0, "ok"), (1, "bad_json"), (2, "bad_json")]
+    stamp = f'"request_timestamp":{at(0).timestamp():.6f}'
+    document = target.read().where("poll_id = 0").first().document
+    assert document == f'{{"data":{{"id":100,{unknown},{stamp}}},{unknown}}}'
+
+
+def test_moved_regrouped_or_already_loaded_responses_add_nothing(make_data, tmp_path):
+    def recorded(second, minute):
+        return {"data": snapshot(minute, request_timestamp=at(second).timestamp())}
+
+    def replay(folder, *files):
+        (tmp_path / folder).mkdir()
+        for number, content in enumerate(files):
+            (tmp_path / folder / f"{number}.json").write_text(json.dumps(content, indent=number))
+        summary = archive.replay_into_store(str(tmp_path / folder), data.type_sheet(), store)
+        return summary.first().stats_added
+
+    data = make_data(poll_response=[poll(1, snapshot(5)), poll(2, snapshot(5))])
+    store = data.store_copy()
+    ingest_polls(data.polls(), data.type_sheet(), store)
+    compact_minute_stats(store)
+    responses = [recorded(1, 5), recorded(2, 5), recorded(2, 6), recorded(3, 7)]
+    assert replay("first", responses, responses[-1]) == 2
+    assert replay("second", *responses) == 0
+
+
+def test_a_restore_adds_what_is_missing_from_wherever_the_archive_lies(spark, make_data, tmp_path):
+    twin = poll(3, snapshot(6, events=[event(1)]), fetched_at=at(2))
+    data = make_data(poll_response=[poll(1, snapshot(5)), twin | {"poll_id": 2}, twin, poll(4, status=503)])
+    store = data.store_copy()
+    ingest_polls(data.polls().where("poll_id = 1"), data.type_sheet(), store)
+    archive.archive_polls(data.polls(), PollArchive(spark, str(tmp_path / "archive")))
+    day = next(shutil.copytree(tmp_path / "archive", tmp_path / "copy").glob("*/*/fetch_date=*"))
+    # A made-up line, cut off on purpose.
+    (day / "part-cut.txt").write_text('{"poll_id":9,"match_id":1')
+
+    def restore(name):
+        records = PollArchive(spark, str(tmp_path / name)).read()
+        return rows(archive.restore_store(records, data.type_sheet(), store))
+
+    assert restore("archive") == [(MATCH, 2, 1, 1, 3, 1, 1)]
+    assert restore("copy") == [(MATCH, 0, 0, 0, 3, 1, 1)]
+    assert rows(dead_letters(spark, store.root).read(), "poll_id", "outcome") == [(4, "http_error")]
+    assert rows(archive.damaged_records(store).read(), "text") == [('{"poll_id":9,"match_id":1',)]

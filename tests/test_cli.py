@@ -21,6 +21,16 @@ def test_from_an_export_to_a_dashboard(spark, make_data, tmp_path, capsys):
     assert "Okafor" in capsys.readouterr().out
     assert rows(Dashboard(spark, out).timeline.read(), "match_minute", "home_score") == [(12, 1)]
 
+    for narrowing, shown in [
+        (["--match-id", "100", "--minute", "12"], "12 | Goal | Okafor | Harbour"),
+        (["--home", "Harbour", "--season", "2024/25", "--minute", "13"], "no_such_minute"),
+        (["--away", "Harbour", "--minute", "12"], "(0 rows)"),
+    ]:
+        main(["ask", *store, *narrowing, "--statistics", "Saves"])
+        assert shown in capsys.readouterr().out
+    with pytest.raises(ValueError, match="Unknown statistics"):
+        main(["ask", *store, "--minute", "12", "--statistics", "luck"])
+
 
 def test_a_named_query_is_written_as_parquet(spark, make_data, tmp_path):
     out = str(tmp_path / "scores")
@@ -28,6 +38,12 @@ def test_a_named_query_is_written_as_parquet(spark, make_data, tmp_path):
     assert rows(spark.read.parquet(out)) == [(MATCH, 0, 0, False)]
 
 
+def test_a_named_query_is_narrowed_to_one_match(spark, make_data, tmp_path):
+    data, out = make_data(football_match=[(MATCH, 1, 2), (101, 2, 1)]).path, str(tmp_path / "one")
+    main(["query", "--name", "final_score", "--data", data, "--match-id", "101", "--out", out])
+    assert rows(spark.read.parquet(out)) == [(101, 0, 0, False)]
+
+
 def test_a_mistyped_store_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no match store"):
         main(["check", "--store", str(tmp_path / "stroe")])

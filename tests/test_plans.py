@@ -5,12 +5,16 @@ import re
 import pytest
 
 from pitchside.core.skew import join_summary
+from pitchside.jobs.create_store import copy_store
+from pitchside.jobs.ingest import ingest_polls
 from pitchside.operators import timeline
 from pitchside.operators.bundles import match_bundles
 from pitchside.plans import match_page, matches, polls, seasons
 from pitchside.plans.registry import named_queries
+from pitchside.sources.store import MatchStore, locate_events
 from pitchside.sources.tables import Batch, KeyedTable
 from tests.builders import stats_row
+from tests.compare import rows
 
 READ_ONLY = {
     name: query
@@ -40,8 +44,9 @@ def plan(capsys, settings):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_queries_join_on_keys_and_stay_in_the_jvm(spark, messy, settings, plan, name):
+def test_queries_join_on_keys_and_stay_in_the_jvm(spark, messy, settings, plan, monkeypatch, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("pitchside.sources.tables.MAX_BROADCAST_KEYS", -1)
     physical = plan(READ_ONLY[name](spark, messy.path))
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas", physical)
 
@@ -72,6 +77,18 @@ def test_a_batch_reads_only_its_id_range_of_a_keyed_table(spark, tmp_path, plan)
     assert scans and all("GreaterThanOrEqual(id,40), LessThanOrEqual(id,59)" in s for s in scans)
 
 
+def test_events_of_a_created_store_are_located_without_its_stats(spark, messy, tmp_path, plan):
+    store = MatchStore(spark, str(tmp_path))
+    copy_store(messy.store(), store)
+    ingest_polls(messy.polls(), messy.type_sheet(), store)
+    assert not re.search("Join|Exchange", plan(store.located_events()))
+    joined = locate_events(store["match_event"], store["match_minute_stats"])
+    assert rows(store.located_events()) == rows(joined)
+
+    store.table("match_event").append(joined.limit(1).selectExpr("-1 AS match_event_id", joined.columns[1]))
+    assert store.located_events().where("match_id IS NOT NULL").count() == joined.count() + 1
+
+
 def test_top_scorers_are_limited_before_their_shuffle(spark, messy, plan):
     physical = plan(seasons.top_scorers(spark, messy.path))
     assert re.search(r"WindowGroupLimit .* 10, Partial", physical)

@@ -30,7 +30,7 @@ def out(tmp_path):
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, tmp_path, monkeypatch):
     """Runs a job over a third of the rows, crashing at every table, and then over the rest."""
     tables = messy_tables(1)
 
@@ -44,7 +44,7 @@ def feed(spark, tmp_path):
             responses = stream_responses(spark, str(tmp_path / "service_response"))
             job.catch_up(combine(polls, responses))
 
-        job.compact_every = 2
+        monkeypatch.setattr("pitchside.sources.writes.WRITES_PER_FOLD", 2)
         land(0)
         assert run_with_stops(catch_up) > 0
         land(1)
@@ -100,7 +100,7 @@ def test_a_goal_is_alerted_although_the_load_ran_ahead(spark, make_data, out, tm
 
 def test_match_state(spark, out, feed, assert_as_defined):
     job = feed(MatchState(spark, out, prefix="cup"))
-    assert_as_defined(job.states.read(), "stream_match_state")
+    assert_as_defined(job.current(), "stream_match_state")
     signals = job.signals.read()
     assert_as_defined(signals.select("match_id"), "stream_match_state", "state = 'finished'")
     assert all(name == f"cup-{match_id}" for match_id, name, _ in rows(signals))

@@ -1,13 +1,15 @@
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
 import pytest
 
-from pitchside.core import scratch
+from pitchside.core import folders, scratch
 from pitchside.sources import tables
 from pitchside.sources.store import MatchStore
 from pitchside.sources.tables import KeyedTable, Table
+from pitchside.sources.writes import Writes
 from tests.compare import rows
 
 SCHEMA = "id bigint, name string"
@@ -55,7 +57,7 @@ def test_an_unfinished_write_is_never_read(spark, tmp_path, frame):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(frame((1, "kept")))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    frame((2, "torn")).write.options(**unmarked).parquet(str(tmp_path / "000000002-whole"))
+    frame((2, "torn")).write.options(**unmarked).parquet(str(tmp_path / "0000000/000000002-0"))
     table.insert_absent(frame((2, "again")), ["id"])
     assert rows(table.read()) == [(1, "kept"), (2, "again")]
 
@@ -81,6 +83,54 @@ def test_a_keyed_table_replaces_whole_keys(spark, tmp_path, frame):
     assert rows(table.read()) == [*expected, (5, "f")]
 
 
+def test_folding_keeps_the_rows_and_leaves_history_alone(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr("pitchside.sources.writes.WRITES_PER_FOLD", 3)
+    plain = Table(spark, str(tmp_path / "plain"), SCHEMA)
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, "id")
+    for table in (plain, keyed):
+        table.rewrite(frame((8, "old"), (9, "old")))
+    for name in "abc":
+        plain.append(frame((1, name)))
+        keyed.replace(frame((1, name)), keys=frame((9, None)))
+        for table in (plain, keyed):
+            table.fold()
+    assert rows(plain.read()) == [(1, "a"), (1, "b"), (1, "c"), (8, "old"), (9, "old")]
+    assert rows(keyed.read()) == [(1, "c"), (8, "old")]
+    assert [write[:2] for write in plain.writes.current()] == [(1, 0), (5, 2)]
+
+
+def test_a_week_of_writes_leaves_few_folders_to_read(monkeypatch):
+    shelves, looks, copied = {}, [], 0
+
+    def save(path):
+        _, shelf, name = path.split("/")
+        shelves.setdefault(shelf, []).append(name)
+
+    def children(_, path):
+        looks.append(path)
+        return list(shelves.get(path.partition("/")[2], shelves))
+
+    monkeypatch.setattr(folders, "children", children)
+    monkeypatch.setattr(folders, "exists", lambda _, path: not looks.append(path))
+    monkeypatch.setattr(folders, "size", lambda *_: 0)
+    writer, writes = SimpleNamespace(option=lambda *_: writer, save=save), Writes(None, "table")
+    for _ in range(7 * 1440):
+        writes.save(writer)
+        while folded := writes.foldable():
+            writes.save(writer, replacing_from=folded[0].first)
+            copied += folded[-1].number - folded[0].first
+        looks.clear()
+        assert len(writes.current()) <= 30 and len(looks) <= 55
+    assert copied < 5 * 7 * 1440
+
+
+def test_ids_stay_unique_after_a_late_or_empty_append(spark, tmp_path):
+    store = MatchStore(spark, str(tmp_path))
+    for ids in (spark.range(6, 51, 44), spark.range(5, 6), spark.range(0)):
+        store.table("match_minute_stats").append(ids.toDF("match_minute_stats_id"))
+        assert store.highest_id("match_minute_stats") == 50
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark, frame):
     with scratch.staged(spark, frame((1, "a"))) as staged:
         assert rows(staged) == [(1, "a")]
