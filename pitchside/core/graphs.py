@@ -2,62 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import ExitStack
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.core.scratch import checkpointed, staged
+from pitchside.core.session import send_with_tasks
 
+send_with_tasks(__name__)
 
-def components(links: DataFrame) -> DataFrame:
+
+def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """A `label` for each `node` that is linked to another. `links` has the two ends as columns.
 
     Nodes share a label exactly if a chain of links joins them, and the label is one of them.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node is
-    renamed after the member of its neighbourhood with the lowest hash. That shrinks any graph,
-    even one long chain, by a constant factor, so the number of steps grows logarithmically.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step the links are
+    dealt evenly to tasks, and every node is renamed after the node with the lowest hash that any
+    task can reach from it. That shrinks any graph, even one long chain, by a constant factor. The
+    last step is the one whose links fill no more than one task.
     """
     with ExitStack() as stages:
 
         def stage(rows: DataFrame) -> DataFrame:
             return stages.enter_context(staged(rows.sparkSession, rows))
 
-        links = _proper_links(links, *links.columns)
-        renamings = []
-        while not renamings or not links.isEmpty():
-            renamings.append(stage(_representatives(links, seed=len(renamings))))
+        links, renamings = _proper_links(links, *links.columns), []
+        while (tasks := links.count() // links_per_task + 1) > 1:
+            reached = _reached(links.repartition(tasks), seed=len(renamings))
+            lowest = reached.groupBy("node").agg(F.min_by("label", "luck").alias("label"))
+            renamings.append(stage(lowest))
             links = stage(_contract(links, renamings[-1]))
-        return checkpointed(_compose(renamings))
+        labels = _reached(links.repartition(tasks), seed=len(renamings)).drop("luck")
+        for earlier in reversed(renamings):
+            labels = earlier.join(labels.toDF("label", "later"), "label", "left").selectExpr(
+                "node", "coalesce(later, label) AS label"
+            )
+        return checkpointed(labels)
+
+
+def lowest_linked(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """Within a task: for each of `count` nodes, the lowest that links `one` to `other` lead to."""
+    roots = np.arange(count)
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+    return roots
 
 
 def _proper_links(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.where(f"{one} <> {other}").selectExpr(
-        f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high"
+        f"bigint(least({one}, {other})) AS low", f"bigint(greatest({one}, {other})) AS high"
     )
 
 
-def _representatives(links: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64(low, {seed}) <= xxhash64(high, {seed}), low, high)"
-    return (
-        links.selectExpr("explode(array(low, high)) AS node", f"{lower} AS candidate")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, xxhash64(candidate, {seed})) AS label"))
-    )
+def _reached(links: DataFrame, seed: int) -> DataFrame:
+    """Per task and `node`, the `label` with the lowest hash, `luck`, that its links lead to."""
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [np.stack(batch.columns) for batch in batches]:
+            ends, hashes = np.hstack(parts).reshape(2, -1)
+            luck, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes, roots = ends[firsts], lowest_linked(*numbers.reshape(2, -1), len(luck))
+            yield pa.record_batch([nodes, nodes[roots], luck[roots]], ["node", "label", "luck"])
+
+    # On one 64-bit value, this hash is a permutation.
+    hashed = links.selectExpr("low", "high", f"xxhash64({seed}, low)", f"xxhash64({seed}, high)")
+    return hashed.mapInArrow(reach, "node bigint, label bigint, luck bigint")
 
 
 def _contract(links: DataFrame, renaming: DataFrame) -> DataFrame:
     for end in ("low", "high"):
         links = links.join(renaming.toDF(end, f"{end}_label"), end)
     return _proper_links(links, "low_label", "high_label").distinct()
-
-
-def _compose(renamings: list[DataFrame]) -> DataFrame:
-    """Each node of the first renaming under its last label, joining the small late ones first."""
-    labels = renamings[-1]
-    for earlier in reversed(renamings[:-1]):
-        labels = earlier.join(labels.toDF("label", "later"), "label", "left").selectExpr(
-            "node", "coalesce(later, label) AS label"
-        )
-    return labels
