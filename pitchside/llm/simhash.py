@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.core.graphs import components
+from pitchside.core.graphs import components, lowest_linked
 from pitchside.core.scratch import checkpointed
 from pitchside.core.skew import join_summary
 from pitchside.llm.arrays import (
@@ -171,9 +171,6 @@ def _neighbours(tile: pa.Table, masks: list[int], radius: int) -> Iterator[tuple
         counted &= difference & mask != 0
     one, other = one[counted], other[counted]
 
-    roots = np.arange(len(nodes))
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, one, roots[other])
-        roots = roots[roots]
+    roots = lowest_linked(one, other, len(nodes))
     links = np.bincount(one, copies[other], len(nodes)).astype(np.int64)
     return zip(nodes[links > 0], links[links > 0], nodes[roots][links > 0])
