@@ -20,7 +20,7 @@ from pitchside.core.skew import join_summary
 from pitchside.llm.arrays import bounds_of, objects
 from pitchside.llm.blocks import BLOCK_BYTES
 from pitchside.llm.steps import Stage, kept_rows, scratch
-from pitchside.llm.weighted_shingles import band_keys, shingle_profiles
+from pitchside.llm.weighted_shingles import Sampler, shingle_profiles
 
 _ROUNDING = 1e-9
 
@@ -89,13 +89,14 @@ def _classes(docs: DataFrame, method: WeightedMinHash) -> DataFrame:
 
 def _with_bands(profiles: DataFrame, method: WeightedMinHash) -> DataFrame:
     """Number distinct profiles as `node`, and add the `buckets` of their bands."""
+    sampler = Sampler(method.bands, method.rows)
 
     def buckets_of(content: bytes, own: float, shingles: bytes, weights: bytes) -> np.ndarray:
         # All shingles that no other document has may stand as one: they never match either way.
         if own:
             shingles, weights = shingles + content[:8], weights + np.float32(own).tobytes()
         profile = np.frombuffer(shingles, np.uint64), np.frombuffer(weights, np.float32)
-        return band_keys(profile, method.bands, method.rows)
+        return sampler.band_keys(*profile)
 
     @F.arrow_udf("array<bigint>")
     def buckets(*columns):
@@ -129,7 +130,7 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _star_tiles(others: DataFrame, method: WeightedMinHash) -> DataFrame:
     """Tiles that set each pivot against the other members of its buckets, once."""
     pairs = others.groupBy("pivot", "node").agg(F.max("size").alias("size"))
-    tile = f"xxhash64(pivot, pmod(xxhash64(node), size DIV {method.targets_per_tile} + 1))"
+    tile = f"xxhash64(pivot, pmod(xxhash64(node), size DIV {method.probes_per_tile} + 1))"
     sides = "stack(2, true, pivot, false, node) AS (probe, node)"
     return pairs.selectExpr(f"{tile} AS tile", sides).distinct().withColumn("label", F.col("node"))
 

@@ -25,7 +25,8 @@ from pitchside.llm.blocks import PARCELS, Blocks, answered, questions, shards_of
 from pitchside.llm.steps import KEY_TYPE, row_key, texts_of
 
 _FREQUENCY = np.dtype([("shingle", "<u8"), ("documents", "<u4")])
-_SHINGLES_AT_ONCE = 128
+_SHINGLES_AT_ONCE = 96
+_QUANTILES = 1 << 16
 
 
 def shingle_profiles(docs: DataFrame, size: int, threshold: float, block_bytes: int) -> DataFrame:
@@ -49,30 +50,38 @@ def shingle_profiles(docs: DataFrame, size: int, threshold: float, block_bytes:
     return blocks.each_with(frequencies, np.float32, passes.profile, schema)
 
 
-def band_keys(profile: tuple[np.ndarray, np.ndarray], bands: int, rows: int) -> np.ndarray:
-    """A key for each band of `rows` samples from shingles with their weights.
+class Sampler:
+    """Improved consistent weighted sampling (Ioffe, 2010), in `bands` of `rows` samples.
 
-    This is improved consistent weighted sampling (Ioffe, 2010): two weighted sets give the same
-    sample with a probability equal to their weighted Jaccard similarity. The random variables of
-    a shingle follow from its hash, so all documents see the same ones.
+    Two weighted sets give the same sample with a probability equal to their weighted Jaccard
+    similarity. The three random variables of a shingle and a sample follow from one hash, so all
+    documents see the same ones. Each is one of 65,536 quantiles of its distribution.
     """
-    samples = np.arange(bands * rows)
-    seeds = scrambled(np.arange(1, 5 * len(samples) // 2 + 2, dtype=np.uint64))
-    lowest = np.full(len(samples), np.inf, np.float32)
-    drawn = np.zeros(len(samples), np.uint64)
-    for start in range(0, len(profile[0]), _SHINGLES_AT_ONCE):
-        shingles, weights = (part[start : start + _SHINGLES_AT_ONCE] for part in profile)
-        bits = scrambled(shingles[:, None] + seeds).view(np.uint32)[:, : 5 * len(samples)]
-        uniform = ((bits >> 9).view(np.int32).astype(np.float32) + 0.5) / (1 << 23)
-        r1, r2, c1, c2, beta = np.split(uniform, 5, axis=1)
-        r = -np.log(r1 * r2)
-        level = np.floor(np.log(weights)[:, None] / r + beta)
-        cost = np.log(-np.log(c1 * c2)) - r * (level - beta + 1)
-        best = cost.argmin(axis=0), samples
-        better = cost[best] < lowest
-        lowest[better] = cost[best][better]
-        drawn[better] = (shingles[best[0]] + level[best].astype(np.int64).view(np.uint64))[better]
-    return scrambled(drawn ^ seeds[samples]).reshape(bands, rows).sum(axis=1).view(np.int64)
+
+    def __init__(self, bands: int, rows: int) -> None:
+        self._bands = bands
+        self._seeds = scrambled(np.arange(1, bands * rows + 1, dtype=np.uint64))
+        values = np.linspace(0, 20, 1 << 18)
+        shares = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
+        gamma = np.interp(shares, 1 - (1 + values) * np.exp(-values), values)
+        self._gamma, self._log_gamma = gamma.astype(np.float32), np.log(gamma).astype(np.float32)
+
+    def band_keys(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        samples = np.arange(len(self._seeds))
+        lowest = np.full(len(samples), np.inf, np.float32)
+        drawn = np.zeros(len(samples), np.int64)
+        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            part = slice(start, start + _SHINGLES_AT_ONCE)
+            bits = scrambled(self._seeds[:, None] + shingles[part]).view(np.uint16)
+            r, beta = self._gamma.take(bits[:, 0::4]), bits[:, 1::4] / np.float32(_QUANTILES)
+            level = np.floor(np.log(weights[part]) / r + beta)
+            cost = self._log_gamma.take(bits[:, 2::4]) - r * (level - beta + 1)
+            best = cost.argmin(axis=1)
+            sample = shingles[part][best].view(np.int64) + level[samples, best].astype(np.int64)
+            drawn = np.where(cost[samples, best] < lowest, sample, drawn)
+            lowest = np.minimum(cost[samples, best], lowest)
+        hashed = scrambled(drawn.view(np.uint64) ^ self._seeds)
+        return hashed.reshape(self._bands, -1).sum(axis=1).view(np.int64)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import pytest
 
 from pitchside.llm.arrays import scrambled
 from pitchside.llm.near_dedup import WeightedMinHash, drop_near_copies, near_copies
-from pitchside.llm.weighted_shingles import band_keys
+from pitchside.llm.weighted_shingles import Sampler
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, classes, documents, edited, prose
 
@@ -45,7 +45,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     shingles = scrambled(np.arange(300, dtype=np.uint64))
     one, other = np.random.default_rng(1).uniform(0.2, 9, (2, 300)).astype(np.float32)
     similarity = np.minimum(one, other)[50:].sum() / (np.maximum(one, other)[50:].sum() + one[:50].sum())
-    agree = band_keys((shingles, one), 8000, 1) == band_keys((shingles[50:], other[50:]), 8000, 1)
+    sampler = Sampler(bands=8000, rows=1)
+    agree = sampler.band_keys(shingles, one) == sampler.band_keys(shingles[50:], other[50:])
     assert agree.mean() == pytest.approx(similarity, abs=0.02)
 
 
