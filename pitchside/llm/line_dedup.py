@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,20 +73,20 @@ def _segments(lines: DataFrame, max_edits: int, chars_per_edit: int, probing: bo
     Some intact segment has at most as many edits before it as segments, and likewise after it,
     which bounds how far it can have shifted.
     """
-    keys = []
-    for edits in range(1, max_edits + 1):
-        for shorter in range(edits + 1 if probing else 1):
-            size = f"bigint(size - {shorter})"
-            applies = f"least({max_edits}, {size} DIV {chars_per_edit}) = {edits}"
-            for number in range(edits + 1):
-                start, stop = (f"({size} * {n} DIV {edits + 1})" for n in (number, number + 1))
-                after = edits - number
-                shifts = range(max(-number, shorter - after), min(number, shorter + after) + 1)
-                for shift in shifts if probing else [0]:
-                    text = f"substr(line, int({start} + {shift + 1}), int({stop} - {start}))"
-                    keys.append(f"if({applies}, xxhash64({size}, {number}, {text}), NULL)")
-    exploded = lines.selectExpr("line_id", f"explode(array({', '.join(keys)})) AS segment")
-    return exploded.where("segment IS NOT NULL")
+    choices = [
+        f"({edits} AS edits, {shorter}L AS shorter, {number} AS number, {shift} AS shift)"
+        for edits in range(1, max_edits + 1)
+        for shorter, number in product(range(edits + 1), repeat=2)
+        for shift in range(-number, number + 1)
+        if abs(shorter - shift) <= edits - number and (probing or shorter == shift == 0)
+    ]
+    start, stop = (f"((size - shorter) * {n} DIV (edits + 1))" for n in ("number", "(number + 1)"))
+    text = f"substr(line, int({start} + shift + 1), int({stop} - {start}))"
+    return (
+        lines.selectExpr("*", f"inline(array({', '.join(choices)}))")
+        .where(f"least({max_edits}, (size - shorter) DIV {chars_per_edit}) = edits")
+        .selectExpr("line_id", f"xxhash64(size - shorter, number, {text}) AS segment")
+    )
 
 
 def _suspects(
