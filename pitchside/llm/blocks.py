@@ -46,13 +46,15 @@ class Blocks:
             texts = texts.groupBy(*texts.columns).agg(F.count("*").alias("copies"))
         else:
             texts = texts.withColumn("copies", F.lit(1).cast("bigint"))
-        count = max(text_bytes // block_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        count = max(text_bytes // block_bytes + 1, cores)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(texts.withColumn("block", block), count, documents, text_bytes)
 
     def each(self, function: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
         """Apply `function` to each block. Every pass, and every retry, sees the same row order."""
-        return self.rows.groupBy("block").applyInArrow(lambda rows: function(_ordered(rows)), schema)
+        blocks = self.rows.groupBy("block")
+        return blocks.applyInArrow(lambda rows: function(_ordered(rows)), schema)
 
     def each_with(
         self,

@@ -127,7 +127,7 @@ def format_reply_trees(
         )
         if branches is not None:
             leaves = leaves.where(F.col("branch") <= branches)
-        paths = stage(leaves.selectExpr(*_MESSAGE, "depth", "branch", "message_id AS leaf_id", "score"))
+        paths = stage(leaves.drop("above", "total").withColumn("leaf_id", F.col("message_id")))
         for level, jump in reversed(list(enumerate(jumps))):
             higher = paths.join(jump, _MESSAGE).withColumns(
                 {"message_id": F.col("above"), "depth": F.col("depth") - (1 << level)}

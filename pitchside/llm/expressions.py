@@ -24,7 +24,8 @@ def within_edits(one: str, other: str, limit: str, band: int) -> str:
         return f"array_remove(split({middle}, ''), '')"
 
     answer = f"{_banded_distance('down', 'across', limit, band)} <= {limit}"
-    for name, value in [("across", core(other)), ("down", core(one)), ("tail", tail), ("head", head)]:
+    steps = {"head": head, "tail": tail, "down": core(one), "across": core(other)}
+    for name, value in reversed(steps.items()):
         answer = let(name, value, answer)
     return f"if(abs(length({one}) - length({other})) <= {limit}, {answer}, false)"
 
@@ -56,7 +57,7 @@ def _banded_distance(down: str, across: str, limit: str, band: int) -> str:
         'rise', ((level & state.rise) | ~(shiftright(level, 1) | {grew})) & {every}L,
         'fall', shiftright(level, 1) & {grew},
         'edits', state.edits + 1 - getbit(level, {band} + {slant}))"""
-    start = f"named_struct('j', 0, 'rise', {every - above}L, 'fall', {above}L, 'edits', abs({slant}))"
+    start = f"(0 AS j, {every - above}L AS rise, {above}L AS fall, abs({slant}) AS edits)"
     step = let("same", matches, let("level", level, after))
     return f"""aggregate({across}, {start},
         (state, letter) -> if(state.edits > {limit}, state, {step})).edits"""
@@ -78,6 +79,6 @@ def hypergeometric(total: str, marked: str, draws: str, seed: str) -> str:
     )
     step = f"""named_struct(
         'chance', race.chance + ln({ratio}),
-        'best', greatest(race.best, named_struct('key', race.chance - ln(-ln({uniform})), 'k', k)))"""
+        'best', greatest(race.best, (race.chance - ln(-ln({uniform})) AS key, k AS k)))"""
     start = "named_struct('chance', 0D, 'best', named_struct('key', double('-inf'), 'k', 0L))"
     return f"aggregate(sequence({low}, {high}), {start}, (race, k) -> {step}).best.k"

@@ -45,7 +45,7 @@ class Mix:
     draws: DataFrame
 
     def usage(self) -> DataFrame:
-        """For every input row: its `size`, its source's size and `target`, and the words `taken`."""
+        """For every input row: its `size`, its source's size and `target`, and words `taken`."""
         used = self.draws.groupBy("number").agg(
             F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
@@ -118,7 +118,8 @@ def mix_sources(
         )
         quotas = checkpointed(split_quotas(sources, totals["blocks"] or 0, shard_blocks, seed))
 
-    words = "if(2 * at + size <= 2 * quota, size, 0)" if whole_documents else "least(size, quota - at)"
+    whole, fitting = "if(2 * at + size <= 2 * quota, size, 0)", "least(size, quota - at)"
+    words = whole if whole_documents else fitting
     turned = f"CAST(at DIV {block_words} AS DECIMAL(18)) * {_PRIME} + hash({seed}, source_rank)"
     uses = (
         _with_starts(_with_source(sizes, sources).where("size > 0 AND quota > 0"))
@@ -153,7 +154,8 @@ def split_quotas(sources: DataFrame, blocks: int, shard_blocks: int, seed: int)
         return f"({share}L * {shard} + least({shard}, {spare}))"
 
     middle = "((low + high + 1) DIV 2)"
-    drawn = hypergeometric("urn.total", "q.blocks", "urn.draws", f"{seed}, low, high, q.source_rank")
+    luck = f"{seed}, low, high, q.source_rank"
+    drawn = hypergeometric("urn.total", "q.blocks", "urn.draws", luck)
     urn = f"""named_struct('total', {before("high")} - {before("low")},
         'draws', {before(middle)} - {before("low")}, 'taken', CAST(array() AS array<bigint>))"""
     step = """named_struct('total', urn.total - q.blocks,
@@ -191,7 +193,7 @@ def _targets(
     )
     sources, facts = measured(per_source, count="count(*)")
     if facts["count"] > MAX_SOURCES:
-        raise ValueError(f"There are {facts['count']} sources; group them into {MAX_SOURCES} or fewer.")
+        raise ValueError(f"Group the {facts['count']} sources into {MAX_SOURCES} or fewer.")
     order = "ORDER BY try_divide(cap, weight) NULLS LAST, source_rank ROWS BETWEEN"
     given = f"coalesce(sum(cap) OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
     sharing = f"sum(weight) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING)"
@@ -215,7 +217,7 @@ def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _with_starts(sizes: DataFrame) -> DataFrame:
-    """Add the words before each document in its source's random order, summed stretch by stretch."""
+    """Add the words before each document in its source's random order, summed in stretches."""
     stretch = F.expr(f"pmod(luck, source_rows DIV {_DOCUMENTS_PER_STRETCH} + 1)")
     sizes = sizes.withColumn("stretch", stretch)
     keys = ["source_rank", "stretch"]

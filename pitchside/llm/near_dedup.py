@@ -70,9 +70,11 @@ def drop_near_copies(docs: DataFrame, method: WeightedMinHash = WeightedMinHash(
 def _classes(docs: DataFrame, method: WeightedMinHash) -> DataFrame:
     threshold = method.threshold - _ROUNDING
     with scratch(docs.sparkSession) as stage:
-        profiles = stage(shingle_profiles(docs, method.shingle_words, threshold, method.block_bytes))
+        weighed = shingle_profiles(docs, method.shingle_words, threshold, method.block_bytes)
+        profiles = stage(weighed)
         hopeful = profiles.where("content IS NOT NULL")
-        nodes = stage(_with_bands(hopeful.drop("key", "copies").dropDuplicates(["content"]), method))
+        distinct = hopeful.drop("key", "copies").dropDuplicates(["content"])
+        nodes = stage(_with_bands(distinct, method))
         labels = _labels(nodes, method, threshold, stage)
         members = stage(hopeful.join(labels, "content").select("key", "copies", "label"))
         classes = members.groupBy("label").agg(
@@ -198,7 +200,7 @@ def _verified(tiles: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame
 
 
 class _Probes:
-    """The probes of one tile. Targets stream past, and each is compared with all of them at once."""
+    """The probes of one tile. Targets stream past, each compared with all of them at once."""
 
     def __init__(self, members: list[_Member], threshold: float) -> None:
         shingles = np.frombuffer(b"".join(member.shingles for member in members), np.uint64)
@@ -209,7 +211,7 @@ class _Probes:
         self._totals = self._shared + [member.own for member in members]
         self._labels = np.array([member.label for member in members])
         self._merged: dict[int, int] = {}
-        # The similarity reaches the threshold if the overlap is this share of both weights together.
+        # The threshold is reached if the overlap is this share of both weights together.
         self._share = threshold / (1 + threshold)
 
     def link(self, target: _Member) -> Iterator[tuple[int, int]]:

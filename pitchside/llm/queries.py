@@ -64,7 +64,9 @@ def novel_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, folder, "documents"))
 
 
-def sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sentence_pieces(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     docs = read_table(spark, folder, "documents")
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -79,7 +81,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity by a lexicon learnt from the labels that are not held out."""
     scores = score_toxicity(read_table(spark, folder, "documents"), trained_lexicon(spark, folder))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,8 @@ def near_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = 1024)
         )
         classes = labelled.groupBy("label").agg(F.min("first").alias("class_id"))
         result = rows.join(join_summary(labelled, classes, ["label"]), "node")
-        return checkpointed(result.selectExpr("doc_id", "node AS fingerprint", "n_links", "class_id"))
+        shown = result.selectExpr("doc_id", "node AS fingerprint", "n_links", "class_id")
+        return checkpointed(shown)
 
 
 def _simhashes(texts: pa.Array) -> np.ndarray:
@@ -119,7 +120,7 @@ def table_masks(radius: int, count: int) -> list[int]:
 
 
 def _search(nodes: DataFrame, radius: int, tile_size: int, stage: Stage) -> DataFrame:
-    """Per tile and fingerprint with neighbours in it: their rows as `links`, and a common `root`."""
+    """Per tile and fingerprint with neighbours in it: their rows as `links`, and their `root`."""
     count = nodes.count()
     masks = table_masks(radius, count)
     # Most keys have one entry, so many keys share a cell. A crowded cell is cut into slices.

@@ -6,7 +6,7 @@ A folder holds `data`, with the files, and `manifest`, a Parquet table that give
 | Part | Content |
 |---|---|
 | header | `IDPLANES`, then five big-endian 64-bit numbers; see `Header` |
-| document index | per document its id (int64), whether it has one (byte), its number of ids (uint32) |
+| document index | per document its id (int64), if it has one (byte), its number of ids (uint32) |
 | chunk index | the offset in the file (uint64) of each plane of each chunk, and of their end |
 | planes | one Zstandard frame each, lowest bits first, and a line feed after the last |
 

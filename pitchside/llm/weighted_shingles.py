@@ -30,7 +30,7 @@ _QUANTILES = 1 << 16
 
 
 def shingle_profiles(docs: DataFrame, size: int, threshold: float, block_bytes: int) -> DataFrame:
-    """For each distinct row, by `key` and with its `copies`, what it can have in common with others.
+    """For each distinct row, by `key` and with its `copies`, what it can share with others.
 
     A shingle weighs its count in the text times `1 + ln((1 + rows) / (1 + rows that have it))`.
     `own` is the weight of the shingles that no other row has, and `shared` that of the rest, which

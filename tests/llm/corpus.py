@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "",
     " \t\n",
     "  two  spaces \r\n\r\n and\ta tab ",
-    "no break    wide\u0085",
-    "Ünïcödé 漢字かな 😀😀 é \x00 nul",
+    "no\u00a0break \u00a0 \u2003wide\u0085",
+    "Ünïcödé 漢字かな 😀😀 e\u0301 \x00 nul",
     "it's 12,345.6 <|endoftext|>  <|endoftext|> </s> \\ 'll",
     "x" * 3000,
 ]

@@ -47,7 +47,7 @@ def test_branches_are_ranked_and_formatted(spark):
 
 def test_deep_chains_and_hostile_texts_make_a_round_trip(spark, many_partitions):
     chance = random.Random(1)
-    parts = ["</s>", "<s>", "<|role|>", "<|text|>", "[INST]", "\\", "<", "|", "/s>", "\n", "😀", "$1"]
+    parts = ["</s>", "<s>", "<|role|>", "<|text|>", "[INST]", "/s>", "$1", *"\\<|\n😀"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(6))) for _ in range(60)]
     texts += [*ODD_TEXTS, "long " * 50_000]
     roles = [chance.choice(["user", "assistant", None, "<|text|>\n"]) for _ in texts]
@@ -77,7 +77,8 @@ def test_orphans_cycles_and_repeated_ids(spark):
         (2, 3, 2, "user", "below a cycle", 0),
     ]
     path = [{"role": "user", "text": "orphan"}, {"role": "assistant", "text": "better"}]
-    assert read_back(format_reply_trees(messages(spark, listed), None)) == [(1, 1, path, ["better"])]
+    chats = format_reply_trees(messages(spark, listed), None)
+    assert read_back(chats) == [(1, 1, path, ["better"])]
 
 
 def test_no_rows(spark):

@@ -14,8 +14,9 @@ def write_folder(spark, folder, docs, labels):
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(n, edited(prose(n, 200), n, 0), "web") for n in range(20)]
     # The insult is made up for the test.
-    planted = [(20, "you stupid idiot", "web"), (21, *clean[0][1:]), (22, edited(prose(1, 200), 1, 1))]
-    odd = [clean[2], (None, edited(prose(30, 20_000), 1, 0), "web"), (23, None, None), (24, "", "web")]
+    unwanted = ["you stupid idiot", clean[0][1], edited(prose(1, 200), 1, 1)]
+    planted = [(n, text, "web") for n, text in enumerate(unwanted, 20)]
+    odd = [clean[2], (None, edited(prose(30, 20_000), 1, 0), "web"), (23, None), (24, "", "web")]
     folder = write_folder(spark, tmp_path, clean + planted + odd, [(0, 0), (20, 1), (3, None)])
     result = rows(corpus_pipeline.run(spark, folder), "doc_id", "round_trip")
     uses = Counter(doc_id for doc_id, _ in result)

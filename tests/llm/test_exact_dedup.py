@@ -20,13 +20,13 @@ def test_a_group_that_fills_several_ranges_and_batches_is_one(spark, many_partit
     plain = [text or "" for text in texts]
     sizes = Counter(plain)
     assert rows(exact_copies(documents(spark, enumerate(texts)))) == [
-        (n, plain.index(text), sizes[text], plain.index(text) == n, sha256(text.encode()).hexdigest())
+        (n, first := plain.index(text), sizes[text], first == n, sha256(text.encode()).hexdigest())
         for n, text in enumerate(plain)
     ]
 
 
 def test_normalising_and_keeping_the_largest_id(spark):
-    docs = documents(spark, [(1, " A  b"), (2, "a b\n"), (3, "ab"), (None, "A B")])
+    docs = documents(spark, [(1, " A\u00a0 b"), (2, "a b\n"), (3, "ab"), (None, "A B")])
     groups = exact_copies(docs, ignoring_case_and_spacing, keep="largest")
     assert rows(groups, "doc_id", "keep_id", "kept") == [
         (1, 2, False),

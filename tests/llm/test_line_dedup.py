@@ -44,7 +44,7 @@ def test_lines_equal_brute_force(spark, many_partitions, max_edits, slice_size):
         allowed = min(max_edits, min(len(one), len(other)) // 4)
         return abs(len(one) - len(other)) <= allowed and distance(one, other) <= allowed
 
-    stays = [not line or not any(near(line, it) for it in lines[:n]) for n, line in enumerate(lines)]
+    stays = [not (line and any(near(line, it) for it in lines[:n])) for n, line in enumerate(lines)]
     docs = documents(spark, [(n, "\n".join(lines[n : n + 6])) for n in range(0, 240, 6)])
     assert rows(remove_repeated_lines(docs, max_edits, 4, slice_size)) == [
         (n, "\n".join(lines[k] for k in range(n, n + 6) if stays[k]), 6, 6 - sum(stays[n : n + 6]))

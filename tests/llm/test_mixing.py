@@ -51,7 +51,7 @@ def test_shards_are_equal_and_take_every_block_once(spark):
     sources = table(spark, enumerate(blocks), source_rank="int32", source_blocks="int64")
     quotas = rows(split_quotas(sources, 1000, 13, seed=1))
     slots = [(source, first + n) for _, source, first, count in quotas for n in range(count)]
-    assert sorted(slots) == [(source, n) for source, count in enumerate(blocks) for n in range(count)]
+    assert sorted(slots) == [(rank, n) for rank, count in enumerate(blocks) for n in range(count)]
     sizes = Counter(shard for shard, _, _, count in quotas for _ in range(count))
     assert sorted(sizes) == list(range(77)) and set(sizes.values()) == {12, 13}
 
@@ -67,7 +67,7 @@ def test_draws_have_the_hypergeometric_distribution(spark):
 
 def test_odd_rows_named_weights_and_a_cut_document(spark):
     long = prose(1, 20_000)
-    odd = [(1, "a b", "x"), (1, "a b", "x"), (None, None, "x"), (2, " ", "empty"), (3, "c", "unwanted")]
+    odd = [*[(1, "a b", "x")] * 2, (None, None, "x"), (2, " ", "empty"), (3, "c", "unwanted")]
     docs = documents(spark, [*odd, (None, "\n".join(long), None)])
     weights = named_weights({"x": 1, "empty": 5, None: 1})
     mix = mix_sources(docs, weights, scale=0.2, whole_documents=False)

@@ -44,7 +44,8 @@ def test_classes_equal_brute_force_with_tiny_tiles(spark, many_partitions):
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     shingles = scrambled(np.arange(300, dtype=np.uint64))
     one, other = np.random.default_rng(1).uniform(0.2, 9, (2, 300)).astype(np.float32)
-    similarity = np.minimum(one, other)[50:].sum() / (np.maximum(one, other)[50:].sum() + one[:50].sum())
+    union = np.maximum(one, other)[50:].sum() + one[:50].sum()
+    similarity = np.minimum(one, other)[50:].sum() / union
     sampler = Sampler(bands=8000, rows=1)
     agree = sampler.band_keys(shingles, one) == sampler.band_keys(shingles[50:], other[50:])
     assert agree.mean() == pytest.approx(similarity, abs=0.02)

@@ -56,7 +56,9 @@ def test_a_unigram_model_gets_the_ids_of_the_library(spark, tmp_path):
 def test_odd_ids_and_no_rows(spark, tokenizer_dir):
     path = str(tokenizer_dir / PIECE_MODEL)
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a▁a")])
-    assert rows(encode_pieces(docs, path)) == [*[(1, [264], 1, True)] * 2, (None, [264] * 2, 2, False)]
-    odd = spark.sql("VALUES (1, NULL), (2, array(1, 264, 2, 258, NULL, 99999)) t(doc_id, token_ids)")
+    twice = [(1, [264], 1, True)] * 2
+    assert rows(encode_pieces(docs, path)) == [*twice, (None, [264, 264], 2, False)]
+    listed = [(1, None), (2, [1, 264, 2, 258, None, 99_999])]
+    odd = spark.createDataFrame(listed, "doc_id int, token_ids array<int>")
     assert rows(decode_pieces(odd, path)) == [(1, ""), (2, "a� ⁇  ⁇ ")]
     assert rows(decode_pieces(encode_pieces(documents(spark, []), path), path)) == []

@@ -36,7 +36,8 @@ def test_the_search_equals_brute_force_with_tiny_tiles(spark, many_partitions):
     chance = random.Random(2)
     centres = [chance.getrandbits(64) for _ in range(30)]
     values = [flipped(centres[n % 30 * (n % 3 > 0)], chance, n % 5) for n in range(400)]
-    links = [(a, b) for a, b in permutations(range(400), 2) if (values[a] ^ values[b]).bit_count() < 4]
+    pairs = permutations(range(400), 2)
+    links = [(one, other) for one, other in pairs if (values[one] ^ values[other]).bit_count() <= 3]
     degrees = Counter(one for one, _ in links)
     prints = table(spark, enumerate(v - 2**63 for v in values), doc_id="int64", fingerprint="int64")
     assert rows(near_fingerprints(prints, 3, tile_size=16), "doc_id", "n_links", "class_id") == [
@@ -54,6 +55,7 @@ def test_near_fingerprints_share_a_key_at_any_size(count):
 
 
 def test_odd_rows_and_no_rows(spark):
-    prints = table(spark, [(1, None), (1, None), (None, 1), (2, -1)], doc_id="int64", fingerprint="int64")
-    assert rows(near_fingerprints(prints)) == [(1, 0, 2, 1), (1, 0, 2, 1), (2, -1, 0, 2), (None, 1, 2, 1)]
+    odd = [(1, None), (1, None), (None, 1), (2, -1)]
+    found = near_fingerprints(table(spark, odd, doc_id="int64", fingerprint="int64"))
+    assert rows(found) == [(1, 0, 2, 1), (1, 0, 2, 1), (2, -1, 0, 2), (None, 1, 2, 1)]
     assert rows(near_fingerprints(fingerprints(documents(spark, [])))) == []
