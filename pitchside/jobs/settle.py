@@ -14,12 +14,12 @@ from pitchside.sources.store import MatchStore, Store
 from pitchside.sources.tables import Batch
 
 _EVENT = "match_event_id"
-_PLACE = "struct(match_id, match_minute_stats_id, int(match_minute) AS match_minute, int(half) AS half)"
+_PLACE = "(match_id, match_minute_stats_id, int(match_minute) AS match_minute, int(half) AS half)"
 _PAIR = "struct(player_id, related_player_id)"
 
 
 def settle_matches(store: Store, polls: DataFrame, type_sheet: DataFrame, folder: str) -> DataFrame:
-    """Write settled event, link and player tables to `folder`, and return what became of each event.
+    """Write settled event, link and player tables to `folder`; return what became of each event.
 
     `store` stays as it is; `MatchStore(spark, folder, base=store)` reads the settled store. Only
     started matches with a final list are touched. Missed events are tied to their match's last
@@ -41,15 +41,18 @@ def settle_matches(store: Store, polls: DataFrame, type_sheet: DataFrame, folder
 
 def _fates(store: Store, lists: DataFrame, type_sheet: DataFrame) -> DataFrame:
     """Each event's `action`, and its `place`, `kind` and `pairs` of players afterwards."""
-    closing = store["match_minute_stats"].groupBy("match_id").agg(F.expr(f"max({_PLACE}) AS closing"))
+    stats = store["match_minute_stats"]
+    closing = stats.groupBy("match_id").agg(F.expr(f"max({_PLACE}) AS closing"))
+    link = f"if({constraints.obeys(constraints.LINK_RULES)}, {_PAIR}, NULL)"
     typed = constraints.with_known_team(statements.typed_statements(lists, type_sheet), store)
     stated = (
         statements.first_statements(typed.where(constraints.obeys(constraints.EVENT_RULES)))
         .join(closing, "match_id")
         .withColumn("stated_kind", F.struct("event_type_id", "team_id"))
-        .withColumn("link", F.expr(f"if({constraints.obeys(constraints.LINK_RULES)}, {_PAIR}, NULL)"))
+        .withColumn("link", F.expr(link))
     )
-    links = store["player_match_event"].groupBy(_EVENT)
+    stored_pairs = F.expr(f"sort_array(collect_list({_PAIR})) AS stored_pairs")
+    links = store["player_match_event"].groupBy(_EVENT).agg(stored_pairs)
     stored = (
         store.located_events()
         .selectExpr(
@@ -57,7 +60,7 @@ def _fates(store: Store, lists: DataFrame, type_sheet: DataFrame) -> DataFrame:
             f"{_PLACE} AS stored_place",
             "struct(int(event_type_id) AS event_type_id, team_id) AS stored_kind",
         )
-        .join(links.agg(F.expr(f"sort_array(collect_list({_PAIR})) AS stored_pairs")), _EVENT, "left")
+        .join(links, _EVENT, "left")
     )
     listed = statements.event_statements(lists).selectExpr(_EVENT, "true AS listed").distinct()
     action = """

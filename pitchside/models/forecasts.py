@@ -1,7 +1,7 @@
 """In-play forecasts, learnt from the matches before a cut-off and applied to those after it.
 
 Every input looks only backwards from its minute, and is a small whole number. Values beyond
-an input's range share its outermost bin: a lead of five counts like one of four. No row is left out.
+an input's range share its outermost bin: a lead of five counts like one of four.
 """
 
 from __future__ import annotations

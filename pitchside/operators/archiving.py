@@ -63,7 +63,8 @@ def archive_records(polls: DataFrame) -> DataFrame:
         ELSE coalesce(to_json(CAST(body AS variant)), 'null') END"""
     kept = [name for name in polls.columns if name not in ("status", "reason", "body")]
     return (
-        polls.select("*", epoch_seconds("fetched_at").alias("stamp"), evaluated_once(kind).alias("kind"))
+        polls.withColumn("kind", evaluated_once(kind))
+        .withColumn("stamp", epoch_seconds("fetched_at"))
         .withColumn("payload", payload)
         .selectExpr(*kept, "kind", f"{document} AS document")
     )

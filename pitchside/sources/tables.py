@@ -111,7 +111,7 @@ class Table:
         return self._base.unionByName(self._scan(writes)) if writes else self._base
 
     def highest(self, column: str) -> int | None:
-        """The highest value of a column. It is usually in the last write, so little else is read."""
+        """A column's highest value. It is usually in the last write, so little else is read."""
         latest = highest(self._scan(self.writes.current()[-1:]), column)
         rows = self.read() if latest is None else self.read().where(F.col(column) >= latest)
         return highest(rows, column)

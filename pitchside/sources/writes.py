@@ -78,7 +78,7 @@ class Writes:
         return next(newest, 0) + 1
 
     def save(self, writer: DataFrameWriter, replacing_from: int | None = None) -> None:
-        """Run `writer` into the next folder. It adds rows, or replaces the writes from a number on."""
+        """Run `writer` into the next folder, to add rows or replace the writes from a number on."""
         number = self.next_number()
         first = number if replacing_from is None else replacing_from
         folder = f"{self.path}/{number // _WRITES_PER_SHELF:07d}/{number:09d}-{first}"

@@ -137,7 +137,8 @@ def test_moved_regrouped_or_already_loaded_responses_add_nothing(make_data, tmp_
 
 def test_a_restore_adds_what_is_missing_from_wherever_the_archive_lies(spark, make_data, tmp_path):
     twin = poll(3, snapshot(6, events=[event(1)]), fetched_at=at(2))
-    data = make_data(poll_response=[poll(1, snapshot(5)), twin | {"poll_id": 2}, twin, poll(4, status=503)])
+    landed = [poll(1, snapshot(5)), twin | {"poll_id": 2}, twin, poll(4, status=503)]
+    data = make_data(poll_response=landed)
     store = data.store_copy()
     ingest_polls(data.polls().where("poll_id = 1"), data.type_sheet(), store)
     archive.archive_polls(data.polls(), PollArchive(spark, str(tmp_path / "archive")))

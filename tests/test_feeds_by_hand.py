@@ -14,15 +14,17 @@ def feed(spark, tmp_path_factory):
     figures = [statistic(b.SHOTS, "home", 2.5), statistic(b.THROW_INS, "away", None)]
     figures += [statistic(b.SHOTS, "Home", 1), statistic(None, "home", 1)]
     corrected = event(1, player_id=8, player_name="Brandt")
+    withdrawn, untyped = event(2, minute=15, extra_minute=1), event(3, type_id=999)
     sin_bin = event(None, type_id=b.SIN_BIN, participant_id=None)
     late = [event(4, participant_id=AWAY), event(5, type_id=16), event(6, type_id=19)]
     landed = [
-        poll(1, snapshot(20, events=[corrected, event(2, minute=15, extra_minute=1)]), fetched_at=at(2.5)),
-        poll(2, snapshot(11, statistics=figures, events=[event(3, type_id=999), event(1), sin_bin])),
+        poll(1, snapshot(20, events=[corrected, withdrawn]), fetched_at=at(2.5)),
+        poll(2, snapshot(11, statistics=figures, events=[untyped, event(1), sin_bin])),
         poll(3, snapshot(periods=[]), fetched_at=at(-1)),
         poll(180, snapshot(90, 2, result_info="Draw", events=[corrected, *late])),
     ]
-    moved = b.fixture(starting_at="2025-06-07 18:29:30", participants=b.fixture()["participants"][::-1])
+    away_first = b.fixture()["participants"][::-1]
+    moved = b.fixture(starting_at="2025-06-07 18:29:30", participants=away_first)
     pages = [
         b.fixture_page(1, b.fixture(), b.fixture(101, starting_at="2025-06-07T21:00:00+02:00")),
         b.fixture_page(2, moved, b.fixture(participants=[], without="name"), b.fixture(102)),
@@ -45,7 +47,8 @@ def feed(spark, tmp_path_factory):
 def test_fixtures_keep_their_teams_in_listed_order(feed):
     home, away = (1, "Listed 1", "T1", "1.png", "home"), (2, "Listed 2", "T2", "2.png", "away")
     flat = feed(fixtures.flatten_fixtures)
-    assert [row[:3] for row in flat] == [(1, 1, 100), (1, 2, 101), (2, 1, 100), (2, 2, 100), (2, 3, 102)]
+    places = [(1, 1, 100), (1, 2, 101), (2, 1, 100), (2, 2, 100), (2, 3, 102)]
+    assert [row[:3] for row in flat] == places
     assert flat[2][3:] == (10, 20, "Harbour vs Uplands", "2025-06-07 18:29:30", *away, *home)
     assert flat[3][3:] == (10, 20, None, "2025-06-07 19:00:00", *[None] * 10)
 

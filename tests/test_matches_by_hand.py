@@ -9,7 +9,7 @@ from tests.compare import rows
 
 @pytest.fixture(scope="module")
 def patchy(spark, tmp_path_factory):
-    """Match 100 is recorded with gaps and repeats, 101 is a team against itself, 102 and 103 wait."""
+    """Match 100 has gaps and repeats, 101 is a team against itself, and 102 and 103 wait."""
     folder = write_tables(
         tmp_path_factory.mktemp("patchy"),
         **one_match()
@@ -44,9 +44,11 @@ def swinging(spark, tmp_path_factory):
     Momentum is 4 at minute 5, 5 up to minute 10, and then 1, -3, -7, -11, -15 and -15.
     """
     curve = [
-        stats_row(n, n, attacks_home=min(n, 10), attacks_away=3 * max(n - 10, 0)) for n in range(1, 17)
+        stats_row(n, n, attacks_home=min(n, 10), attacks_away=3 * max(n - 10, 0))
+        for n in range(1, 17)
     ]
-    events = [(1, 1, 14, HOME), (2, 5, 14, HOME), (3, 9, 14, AWAY), (4, 14, 14, AWAY), (5, 9, 19, HOME)]
+    events = [(1, 1, 14, HOME), (2, 5, 14, HOME), (3, 9, 14, AWAY), (4, 14, 14, AWAY)]
+    events.append((5, 9, 19, HOME))
     folder = write_tables(
         tmp_path_factory.mktemp("swinging"),
         **one_match(),

@@ -85,7 +85,8 @@ def test_events_of_a_created_store_are_located_without_its_stats(spark, messy, t
     joined = locate_events(store["match_event"], store["match_minute_stats"])
     assert rows(store.located_events()) == rows(joined)
 
-    store.table("match_event").append(joined.limit(1).selectExpr("-1 AS match_event_id", joined.columns[1]))
+    unplaced = joined.limit(1).selectExpr("-1 AS match_event_id", "match_minute_stats_id")
+    store.table("match_event").append(unplaced)
     assert store.located_events().where("match_id IS NOT NULL").count() == joined.count() + 1
 
 
