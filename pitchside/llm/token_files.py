@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
+from string import ascii_letters
 from typing import BinaryIO, Literal, NamedTuple
 
 import numpy as np
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pitchside.llm.arrays import binaries, bounds_of, bytes_of, lists, objects, slices, stretches
+from pitchside.llm.arrays import binaries, bounds_of, lists, objects, slices, stretches
 from pitchside.llm.steps import broadcast_if_few, scratch, texts_of
 from pitchside.llm.word_cache import WordCache, shared_model
 
@@ -39,8 +42,9 @@ _MAGIC = b"IDPLANES"
 _HEADER = ">8s5q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("named", "?"), ("n_tokens", "<u4")])
-_IDS_PER_BATCH = 1 << 21
-_WORDS_PER_CALL = 512
+_IDS_PER_BATCH = 1 << 19
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 # The first UTF-8 bytes of all white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -80,10 +84,13 @@ def write_token_files(
     model = shared_model(spark, tokenizer_path)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = _file_contents(batches, _encoder(model.value.decode()), end_id, file_ids)
-        for order, (documents, ids) in enumerate(contents, TaskContext.get().partitionId() << 32):
-            header = Header(order, len(documents), len(ids), chunk_ids, plane_bits)
-            yield pa.record_batch([pa.array([_file(header, documents, ids)])], ["content"])
+        runs = _encoded(batches, _encoder(model.value.decode()), end_id, file_ids)
+        for order, run in enumerate(runs, TaskContext.get().partitionId() << 32):
+            writer = _FileWriter(order, chunk_ids, plane_bits)
+            writer.add(*run)
+            while writer.header.n_ids < file_ids and (run := next(runs, None)):
+                writer.add(*run)
+            yield pa.record_batch([pa.array([writer.content()])], ["content"])
 
     by_id = F.asc_nulls_last("doc_id")
     ordered = texts_of(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
@@ -145,50 +152,57 @@ def read_ids(file: BinaryIO, start: int, stop: int) -> np.ndarray:
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids.
 
-    A plain byte-level tokenizer always ends a token before a space that no white space follows. So
-    it needs to see each distinct word only once. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer ends a token at certain places whatever surrounds them, so it needs
+    to see each distinct word between those only once. Any other tokenizer is given whole texts.
     """
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    id_lists = partial(pa.array, type=pa.list_(pa.int32()))
 
-    def encode(texts: list[str]) -> pa.ListArray:
-        each = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
-        return pa.array([np.array(one.ids, np.int32) for (one,) in each], pa.list_(pa.int32()))
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     if not _is_plain_byte_level(settings):
-        return lambda texts: encode(objects(texts))
-
-    opens_word = np.ones(256, bool)
-    opens_word[_SPACE_LEADS] = False
-    lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, number in settings["model"]["vocab"].items():
-        lengths[number] = len(token)
-    for token in settings["added_tokens"]:
-        opens_word[token["content"].encode()[0]] = False
-        lengths[token["id"]] = len(token["content"].encode())
-
-    def find_cuts(data: np.ndarray) -> np.ndarray:
-        cuts = np.zeros(len(data), bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        cuts[spaces] = opens_word[data[spaces + 1]]
-        return cuts
+        return lambda texts: id_lists(map(encode, objects(texts)))
+
+    merge, is_run = tokenizer.model.tokenize, re.compile(f" ?[{_LETTERS}]+").fullmatch
+    spell = tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): spell(letter)[0][0] for letter in f" {_LETTERS}"}
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        # One call encodes many words, and the tokens' lengths tell where each word ends. A word
-        # that began a text has no cut before it, so it must begin a call.
-        data, bounds = bytes_of(pa.array(words, pa.string()))
-        joinable = find_cuts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
-        joinable[::_WORDS_PER_CALL] = False
-        calls = pairwise([*np.flatnonzero(~joinable).tolist(), len(words)])
-        ids = encode(["".join(words[start:stop]) for start, stop in calls]).flatten()
-        return lists(ids, np.searchsorted(bounds_of(lengths[ids.to_numpy()]), bounds))
+        # A run of letters is never split, so it can go straight to the model, in half the time.
+        return id_lists(
+            [part.id for part in merge(word.translate(spelling))] if is_run(word) else encode(word)
+            for word in words
+        )
+
+    openers = [token["content"].encode()[0] for token in settings["added_tokens"]]
+    return WordCache(partial(_token_ends, openers=openers), encode_words).encode
+
+
+def _token_ends(data: np.ndarray, openers: list[int]) -> np.ndarray:
+    """Bytes before which the byte-level pattern always splits. Added tokens begin with `openers`.
+
+    These are a space before a word, a stop after a letter, and both sides of a lone line feed.
+    """
 
-    return WordCache(find_cuts, encode_words).encode
+    def table(members: Iterable[int]) -> np.ndarray:
+        return np.isin(np.arange(256), list(members))
+
+    solid, letter = ~table([*_SPACE_LEADS, *openers]), table(ascii_letters.encode())
+    cuts = np.zeros(len(data), bool)
+    places = np.flatnonzero(data[1:-1] < ord("0")) + 1
+    before, byte, after = data[places - 1], data[places], data[places + 1]
+    lone = (byte == ord("\n")) & table(range(0x21, 0x7F))[before] & solid[after]
+    cuts[places] = (byte == ord(" ")) & solid[after] | table(b"!,.")[byte] & letter[before] | lone
+    cuts[places[lone] + 1] = True
+    return cuts
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = settings["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -196,50 +210,58 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
         and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in settings["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(re.fullmatch(r"[<\[][^\s!,.]*", token["content"]) for token in added)
     )
 
 
-def _file_contents(
+class _FileWriter:
+    """One file in the making. Chunks are compressed as they fill, so few plain ids are held."""
+
+    def __init__(self, order: int, chunk_ids: int, plane_bits: int) -> None:
+        self.header = Header(order, 0, 0, chunk_ids, plane_bits)
+        self._documents: list[bytes] = []
+        self._frames: list[bytes] = []
+        self._waiting = np.empty(0, "<u4")
+        self._compress = zstandard.ZstdCompressor(write_checksum=True).compress
+
+    def add(self, documents: np.ndarray, ids: np.ndarray) -> None:
+        order, n_documents, n_ids, size, bits = self.header
+        self.header = Header(order, n_documents + len(documents), n_ids + len(ids), size, bits)
+        self._documents.append(documents.tobytes())
+        ids = np.concatenate([self._waiting, ids])
+        *chunks, self._waiting = np.split(ids, range(size, len(ids), size))
+        self._frames += [frame for chunk in chunks for frame in self._planes(chunk)]
+
+    def content(self) -> bytes:
+        frames = [*self._frames, *self._planes(self._waiting)]
+        head = struct.pack(_HEADER, _MAGIC, *self.header) + b"".join(self._documents)
+        offsets = len(head) + 8 * (len(frames) + 1) + bounds_of([len(frame) for frame in frames])
+        return b"".join([head, offsets.astype("<u8").tobytes(), *frames])
+
+    def _planes(self, chunk: np.ndarray) -> list[bytes]:
+        planes = chunk.view(np.uint8).reshape(-1, 4).T.copy()
+        if self.header.plane_bits == 1:
+            planes = np.packbits(np.unpackbits(planes, axis=0, bitorder="little"), axis=1)
+        return [self._compress(plane) for plane in planes]
+
+
+def _encoded(
     batches: Iterator[pa.RecordBatch],
     encode: Callable[[pa.Array], pa.ListArray],
     end_id: int,
-    file_ids: int,
+    most_ids: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The document index and the ids of each file of one task."""
-    documents, ids = [], []
+    """Runs of documents, as their index entries and all their ids."""
     for batch in slices(batches):
         encoded = encode(batch["text"])
         sizes = encoded.value_lengths().to_numpy()
         index = np.empty(len(batch), _DOCUMENT)
         index["doc_id"], index["named"] = batch["doc_id"].fill_null(0), batch["doc_id"].is_valid()
         index["n_tokens"] = sizes + 1
-        for start, stop in stretches(sizes + 1, file_ids):
+        for start, stop in stretches(sizes + 1, most_ids):
             plain = encoded[start:stop].flatten().to_numpy().view("<u4")
-            documents.append(index[start:stop])
-            ids.append(np.insert(plain, np.cumsum(sizes[start:stop]), end_id))
-            if sum(map(len, ids)) >= file_ids:
-                yield np.concatenate(documents), np.concatenate(ids)
-                documents, ids = [], []
-    if documents:
-        yield np.concatenate(documents), np.concatenate(ids)
-
-
-def _file(header: Header, documents: np.ndarray, ids: np.ndarray) -> bytes:
-    compress = zstandard.ZstdCompressor(write_checksum=True).compress
-    frames = []
-    for start in range(0, len(ids), header.chunk_ids):
-        planes = ids[start : start + header.chunk_ids].view(np.uint8).reshape(-1, 4).T
-        if header.plane_bits == 1:
-            planes = np.packbits(np.unpackbits(planes, axis=0, bitorder="little"), axis=1)
-        frames += [compress(plane.tobytes()) for plane in planes]
-    first = _HEADER_BYTES + documents.nbytes + 8 * (len(frames) + 1)
-    offsets = (first + bounds_of([len(frame) for frame in frames])).astype("<u8")
-    indexes = documents.tobytes() + offsets.tobytes()
-    return b"".join([struct.pack(_HEADER, _MAGIC, *header), indexes, *frames])
+            yield index[start:stop], np.insert(plain, np.cumsum(sizes[start:stop]), end_id)
 
 
 def _documents(file: BinaryIO, first: int, packed: bool) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def test_checksums_equal_those_of_the_tokenizer(spark, data_root, tokenizer_dir,
     ("name", "plane_bits"), [(BYTE_TOKENIZER, 8), (BYTE_TOKENIZER, 1), ("word_bpe_49k.json", 8)]
 )
 def test_odd_rows_come_back(spark, tmp_path, tokenizer_dir, many_partitions, name, plane_bits):
-    parts = [" ", " ", "\n", "\u00a0", "\u3000", "a", "'s", "é", "7", "—", "<", "<|endoftext|>"]
+    parts = [" ", " ", "\n", "\u00a0", "\u3000", "a", "'s", "é", *"7—.,<", "<|endoftext|>"]
     noise = map("".join, np.random.default_rng(1).choice(parts, (400, 9)))
     texts = [*ODD_TEXTS, " ".join(prose(1, 20_000)), *noise]
     docs = [(-5, "twice"), (-5, "twice"), *enumerate(texts), (None, "last")]
