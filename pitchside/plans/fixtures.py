@@ -10,7 +10,7 @@ from pitchside.core.scratch import new_folder
 from pitchside.jobs import seed
 from pitchside.jobs.schedule import Scheduler
 from pitchside.operators import catalog, fixtures, master_data, schedules
-from pitchside.operators.match_state import match_states
+from pitchside.operators.match_state import match_finishes
 from pitchside.operators.polls import all_snapshots
 from pitchside.plans.data_folder import DataFolder
 from pitchside.schemas import FIXTURE_ORDER
@@ -52,7 +52,7 @@ def schedule_status(spark: SparkSession, folder: str) -> DataFrame:
     polls = data.polls()
     latest = polls.selectExpr("coalesce(unix_micros(max(fetched_at)), 0)").first()[0]
     now = dt.datetime.fromtimestamp(0, dt.UTC) + dt.timedelta(microseconds=latest)
-    stops = match_states(all_snapshots(polls)).where("state = 'finished'")
+    stops = match_finishes(all_snapshots(polls)).withColumnRenamed("finished_at", "as_of")
     return schedules.schedule_status(_scheduled(data), stops, now)
 
 
