@@ -36,9 +36,15 @@ TEAMS = ("team_1", "team_2")
 MATCH_FIELDS = ("match_id", "league_id", "season_id", "fixture_name", "start_time")
 
 
-def distinct_responses(responses: DataFrame, *resources: str) -> DataFrame:
-    """The responses of the named resources, once each however often they landed."""
-    return responses.where(F.col("resource").isin(*resources)).distinct()
+def parsed_responses(responses: DataFrame, *resources: str, **parsed: Column) -> DataFrame:
+    """The responses of the named resources, once each, with `parsed` values in place of the body.
+
+    These are null for a failed response. Bodies are parsed where they are read, and not shuffled.
+    """
+    rows = responses.where(F.col("resource").isin(*resources))
+    for name, value in parsed.items():
+        rows = rows.withColumn(name, evaluated_once(F.when(F.col("status") == 200, value)))
+    return rows.drop("body").dropDuplicates(["response_id"])
 
 
 def fetched_on(responses: DataFrame, day: dt.date) -> DataFrame:
@@ -63,10 +69,7 @@ def parse_fixture_pages(responses: DataFrame) -> DataFrame:
     that the fixture lacks; a key that holds null is present.
     """
     page = parse_whole("body", "struct<data array<string>>")
-    listed = F.when(F.col("status") == 200, page["data"])
-    pages = distinct_responses(responses, "fixtures").select(
-        "response_id", "fetched_at", "status", evaluated_once(listed).alias("listed")
-    )
+    pages = parsed_responses(responses, "fixtures", listed=page["data"])
     entries = pages.where("listed IS NULL OR size(listed) > 0").selectExpr(
         "response_id",
         "fetched_at",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchside.core.ordering import first_per_key, last_per_key
 from pitchside.functions.strict_json import parse_whole
-from pitchside.operators.fixtures import distinct_responses, validate
+from pitchside.operators.fixtures import parsed_responses, validate
 from pitchside.schemas import (
     FIXTURE_ORDER,
     MAX_CODE_LENGTH,
@@ -29,10 +29,10 @@ _ENTITY_KEY = ["resource", "entity_id"]
 def provider_names(responses: DataFrame) -> DataFrame:
     """Each looked-up entity's latest usable name, or the `error` of its latest lookup."""
     name = parse_whole("body", "struct<data struct<name string>>")["data"]["name"]
-    lookups = distinct_responses(responses, *_RESOURCE_TABLES).select(
+    lookups = parsed_responses(responses, *_RESOURCE_TABLES, entity_name=name).select(
         "resource",
         F.col("request_key").try_cast("bigint").alias("entity_id"),
-        F.when(F.col("status") == 200, name).alias("entity_name"),
+        "entity_name",
         "status",
         *RESPONSE_ORDER,
     )
