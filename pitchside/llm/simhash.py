@@ -56,26 +56,30 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3, tile_size: int = 1024) -> DataFrame:
+def near_fingerprints(
+    prints: DataFrame, radius: int = 3, key_blocks: int = 3, tile_size: int = 1024
+) -> DataFrame:
     """For every row of `doc_id` and `fingerprint`: both, its `n_links` and its `class_id`.
 
     A row is linked to every other row whose fingerprint differs in at most `radius` bits. Chains of
     links form a class, named by its smallest id. Repeated rows are linked like any others, null
     ids name no class, and a null fingerprint is that of an empty text. No rows give no rows.
 
-    Fingerprints are cut into blocks, and there is one table for each way to leave out `radius`
-    blocks (Manku, Jain and Das Sarma, 2007). Near fingerprints agree on the key of some table, so
-    the search is exact. Equal fingerprints enter it once, crowded keys are split into tiles, and
-    a tile returns counts and a spanning forest instead of pairs.
+    Fingerprints are cut into `radius + key_blocks` blocks, with a table for each choice of
+    `key_blocks` as its key (Manku, Jain and Das Sarma, 2007). The defaults give 20 tables with keys
+    of about 32 bits, enough for billions of texts. Near fingerprints agree on some key, so the
+    search is exact. Equal fingerprints enter it once, crowded keys are split into tiles, and a tile
+    returns counts and a spanning forest instead of pairs.
     """
-    if not 0 <= radius <= 15:
-        raise ValueError("The radius must be from 0 to 15 bits.")
+    if not 0 <= radius < radius + key_blocks <= BITS:
+        raise ValueError("A key needs a block, and each block a bit.")
+    masks = table_masks(radius, key_blocks)
     with scratch(prints.sparkSession) as stage:
         rows = stage(prints.selectExpr("doc_id", "coalesce(fingerprint, 0L) AS node"))
         nodes = stage(
             rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
         )
-        found = stage(_search(nodes, radius, tile_size, stage))
+        found = stage(_search(nodes, masks, radius, tile_size, stage))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         labelled = stage(
             nodes.join(components(found.select("node", "root")), "node", "left")
@@ -108,23 +112,21 @@ def _simhashes(texts: pa.Array) -> np.ndarray:
     return result.view(np.int64).ravel()
 
 
-def table_masks(radius: int, count: int) -> list[int]:
-    """The key bits of each table: few tables, but keys wide enough to spread `count` entries."""
-    options = range(radius + 1, radius + 5)
-    wide = (n for n in options if BITS * (n - radius) // n >= count.bit_length())
-    n_blocks = next(wide, options[-1])
+def table_masks(radius: int, key_blocks: int) -> list[int]:
+    """The bits that make up the key of each table."""
+    n_blocks = radius + key_blocks
     edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
     blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
-    masks = [sum(kept) for kept in combinations(blocks, n_blocks - radius)]
+    masks = [sum(kept) for kept in combinations(blocks, key_blocks)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _search(nodes: DataFrame, radius: int, tile_size: int, stage: Stage) -> DataFrame:
+def _search(
+    nodes: DataFrame, masks: list[int], radius: int, tile_size: int, stage: Stage
+) -> DataFrame:
     """Per tile and fingerprint with neighbours in it: their rows as `links`, and their `root`."""
-    count = nodes.count()
-    masks = table_masks(radius, count)
     # Most keys have one entry, so many keys share a cell. A crowded cell is cut into slices.
-    cell = f"pmod(xxhash64(node & mask), {2 * count // tile_size + 1}) AS cell"
+    cell = f"pmod(xxhash64(node & mask), {2 * nodes.count() // tile_size + 1}) AS cell"
     tables = f"posexplode(array({', '.join(f'{mask}L' for mask in masks)})) AS (table, mask)"
     entries = nodes.selectExpr("node", "copies", tables).selectExpr("node", "copies", "table", cell)
     sizes = entries.groupBy("table", "cell").agg(F.ceil(F.count("*") / tile_size).alias("slices"))

@@ -45,11 +45,11 @@ def test_the_search_equals_brute_force_with_tiny_tiles(spark, many_partitions):
     ]
 
 
-@pytest.mark.parametrize("count", [10, 10**6, 10**9, 10**12])
-def test_near_fingerprints_share_a_key_at_any_size(count):
+@pytest.mark.parametrize("key_blocks", [1, 2, 3, 4])
+def test_near_fingerprints_share_a_key_of_any_width(key_blocks):
     chance = random.Random(3)
     for radius in (0, 1, 3, 6):
-        masks = table_masks(radius, count)
+        masks = table_masks(radius, key_blocks)
         for difference in (flipped(0, chance, radius) for _ in range(200)):
             assert any(difference & mask == 0 for mask in masks)
 
