@@ -139,7 +139,9 @@ def mix_sources(
     slots = quotas.selectExpr(
         "shard", "source_rank", "explode(sequence(first_slot, first_slot + blocks - 1)) AS slot"
     )
-    return Mix(docs, sources, sizes, quotas, uses.join(slots, ["source_rank", "slot"]))
+    # Catalyst takes the slots to be as few as the quotas, and would broadcast them.
+    draws = uses.join(slots.hint("merge"), ["source_rank", "slot"])
+    return Mix(docs, sources, sizes, quotas, draws)
 
 
 def split_quotas(sources: DataFrame, blocks: int, shard_blocks: int, seed: int) -> DataFrame:
