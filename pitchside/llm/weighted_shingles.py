@@ -32,7 +32,9 @@ _QUANTILES = 1 << 16
 def shingle_profiles(docs: DataFrame, size: int, threshold: float, block_bytes: int) -> DataFrame:
     """For each distinct row, by `key` and with its `copies`, what it can share with others.
 
-    A shingle weighs its count in the text times `1 + ln((1 + rows) / (1 + rows that have it))`.
+    A shingle weighs `1 + ln(count in the text)` times `1 + ln((1 + rows) / (1 + rows with it))`.
+    The first logarithm keeps one much-repeated line from outweighing all the rest of its text.
+
     `own` is the weight of the shingles that no other row has, and `shared` that of the rest, which
     are listed in `shingles` (ascending 64-bit hashes) and `weights` (32-bit floats). `content` is a
     digest of all shingles and their counts.
@@ -102,8 +104,8 @@ class _Passes:
     def profile(self, block: pa.RecordBatch, frequencies: np.ndarray) -> pa.Table:
         shingles, texts, terms, counts = self._shingles(block)
         rarity = 1 + np.log((1 + self.documents) / (1 + frequencies.astype(np.float64)))
-        shingles, weights = shingles[terms], (counts * rarity[terms]).astype(np.float32)
-        common = frequencies[terms] > 1
+        weights = ((1 + np.log(counts)) * rarity[terms]).astype(np.float32)
+        shingles, common = shingles[terms], frequencies[terms] > 1
         shared, own = np.bincount(texts, weights * common), np.bincount(texts, weights * ~common)
         hopeful = shared >= self.threshold * (shared + own)
         contents = [

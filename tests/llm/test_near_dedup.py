@@ -17,7 +17,7 @@ def brute_force(texts):
     counts = [Counter(tuple(w[n : n + 5]) for n in range(max(1, len(w) - 4))) for w in split]
     found_in = Counter(shingle for count in counts for shingle in count)
     rarity = {shingle: 1 + log((1 + len(texts)) / (1 + n)) for shingle, n in found_in.items()}
-    vectors = [Counter({s: n * rarity[s] for s, n in count.items()}) for count in counts]
+    vectors = [Counter({s: (1 + log(n)) * rarity[s] for s, n in its.items()}) for its in counts]
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(enumerate(vectors), 2)
@@ -32,10 +32,11 @@ def test_classes_equal_brute_force_with_tiny_tiles(spark, many_partitions):
     road = prose(50, 700)
     texts += [" ".join(road[start : start + 120]) for start in np.cumsum([3, 12, 7, 14] * 15)]
     texts += [*ODD_TEXTS, *(edited(prose(60, 20_000), n, 30) for n in range(2)), texts[0].upper()]
+    texts += [edited(prose(n, 100), n, 0) + " spam" * 5000 for n in (70, 71)]
     method = WeightedMinHash(block_bytes=20_000, probes_per_tile=2, targets_per_tile=3)
     expected = brute_force(texts)
     sizes = Counter(expected.values())
-    assert 20 < len(sizes) < 100
+    assert 20 < len(sizes) < 100 and sizes[len(texts) - 1] == 1
     assert rows(near_copies(documents(spark, enumerate(texts)), method)) == [
         (n, first, sizes[first], n == first) for n, first in expected.items()
     ]
