@@ -59,8 +59,9 @@ def learn_lexicon(
     """`prior`, reweighted and extended by what marks the documents that `labels` call `toxic` (1).
 
     It is fitted on a sample of at most `max_examples` labelled documents, picked by a hash of
-    their ids, and gains at most `max_entries`. Null labels and ids are no examples, and a document
-    with several labels is toxic if one says so. Without examples of both kinds, `prior` stays.
+    their ids, and gains at most `max_entries`. Null labels and ids are no examples. An id with
+    several labels is toxic if one says so, and of several texts the last in order counts. Without
+    examples of both kinds, `prior` stays.
 
     Words and stems that are significantly more frequent in toxic examples are candidates. Each
     toxic example shares its blame among the candidates in it, and those blamed for less than one
@@ -76,7 +77,8 @@ def learn_lexicon(
         .limit(max_examples)
     )
     with scratch(docs.sparkSession) as stage:
-        examples = stage(texts_of(docs).join(broadcast_if_few(sample, max_examples), "doc_id"))
+        labelled = texts_of(docs).join(broadcast_if_few(sample, max_examples), "doc_id")
+        examples = stage(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         counts = examples.mapInArrow(_word_counts, "word string, toxic bigint, clean bigint")
         words = stage(counts.groupBy("word").agg(*_sums()))
         toxic, clean, distinct = words.agg(*_sums(), F.count("*")).first()
