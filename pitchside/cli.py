@@ -30,7 +30,7 @@ from pitchside.operators.schedules import SCHEDULE_PREFIX
 from pitchside.operators.timeline import ALL_STATISTICS
 from pitchside.plans.registry import named_queries
 from pitchside.schemas import STORE_TABLES
-from pitchside.sources.archive import PollArchive
+from pitchside.sources.archive import PollArchive, read_archive_files
 from pitchside.sources.landing import (
     read_polls,
     read_responses,
@@ -146,12 +146,19 @@ def reload(
     first_day: dt.date = dt.date.min,
     last_day: dt.date = dt.date.max,
 ) -> DataFrame:
-    """Restore the store from the archive, adding only what it lacks."""
+    """Load what the store lacks from some days of the archive."""
     records = PollArchive(spark, archive).read(first_day, last_day)
     types = read_type_sheet(spark, type_sheet)
     return archiving.restore_store(records, types, MatchStore.existing(spark, store))
 
 
+@_command
+def restore(spark: SparkSession, archive: str, type_sheet: str, store: str) -> DataFrame:
+    """Load what the store lacks from all archive files in a folder, however they are arranged."""
+    records, types = read_archive_files(spark, archive), read_type_sheet(spark, type_sheet)
+    return archiving.restore_store(records, types, MatchStore.existing(spark, store))
+
+
 @_command
 def replay(spark: SparkSession, files: str, type_sheet: str, store: str) -> DataFrame:
     """Load a folder of recorded response files into the store."""

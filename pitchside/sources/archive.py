@@ -31,10 +31,7 @@ class PollArchive:
         return not self._writes.current()
 
     def read(self, first_day: dt.date = dt.date.min, last_day: dt.date = dt.date.max) -> DataFrame:
-        """The records of the given days, each with its `path`. Other days' files are not opened.
-
-        A line that is no record any more gives a row in which it is `damaged`.
-        """
+        """The records of the given days. The files of other days are not opened."""
         days = [
             f"{write.path}/{name}"
             for write in self._writes.current()
@@ -43,8 +40,7 @@ class PollArchive:
         ]
         if not days:
             return no_rows(self.spark, f"{_RECORD}, path string")
-        records = self.spark.read.schema(_RECORD).json(days, columnNameOfCorruptRecord="damaged")
-        return records.selectExpr("*", "_metadata.file_path AS path")
+        return read_archive_files(self.spark, *days)
 
     def append(self, records: DataFrame, compression: str) -> None:
         """Add records that are already sorted by `fetch_date`, keeping their order."""
@@ -57,6 +53,17 @@ class PollArchive:
         self._writes.save(writer.partitionBy("fetch_date").option("compression", compression))
 
 
+def read_archive_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The records in the archive's files in or below `paths`, each with its file's `path`.
+
+    A line that is no record any more gives a row in which it is `damaged`.
+    """
+    records = spark.read.schema(_RECORD).json(
+        list(paths), columnNameOfCorruptRecord="damaged", recursiveFileLookup=True
+    )
+    return records.selectExpr("*", "_metadata.file_path AS path")
+
+
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each response in or below `folder`: its file's `path`, its `data` as text, and any `poll_id`.
 

@@ -7,9 +7,9 @@ from pitchside.jobs import archive
 from pitchside.jobs.compact import compact_minute_stats
 from pitchside.jobs.ingest import ingest_polls
 from pitchside.jobs.route import dead_letters, route_polls
-from pitchside.operators.archiving import restored_polls
+from pitchside.operators.archiving import replay_summary, restored_polls
 from pitchside.operators.polls import all_snapshots
-from pitchside.sources.archive import PollArchive
+from pitchside.sources.archive import PollArchive, read_archive_files
 from tests.builders import MATCH, at, event, poll, snapshot
 from tests.compare import rows
 
@@ -88,6 +88,11 @@ def test_response_files_of_every_shape_are_replayed_once(spark, make_data, tmp_p
         (at(2) + quarter, 2, 5),
         (at(3) + quarter, 1, MATCH),
     ]
+    first, second, third = (int(at(minute).timestamp()) for minute in (1, 2, 3))
+    assert rows(replay_summary(snapshots)) == [
+        (5, 1, 1, 0, 0, 2, second, second),
+        (MATCH, 3, 3, 0, 1, 3, first, third),
+    ]
     for added in ([(0, 0), (3, 1)], [(0, 0), (0, 0)]):
         summary = archive.replay_into_store(str(tmp_path), data.type_sheet(), store)
         assert rows(summary, "stats_added", "events_added") == added
@@ -142,12 +147,12 @@ def test_a_restore_adds_what_is_missing_from_wherever_the_archive_lies(spark, ma
     store = data.store_copy()
     ingest_polls(data.polls().where("poll_id = 1"), data.type_sheet(), store)
     archive.archive_polls(data.polls(), PollArchive(spark, str(tmp_path / "archive")))
-    day = next(shutil.copytree(tmp_path / "archive", tmp_path / "copy").glob("*/*/fetch_date=*"))
+    day = shutil.copytree(next(tmp_path.glob("archive/*/*/fetch_date=*")), tmp_path / "copy")
     # A made-up line, cut off on purpose.
     (day / "part-cut.txt").write_text('{"poll_id":9,"match_id":1')
 
     def restore(name):
-        records = PollArchive(spark, str(tmp_path / name)).read()
+        records = read_archive_files(spark, str(tmp_path / name))
         return rows(archive.restore_store(records, data.type_sheet(), store))
 
     assert restore("archive") == [(MATCH, 2, 1, 1, 3, 1, 1)]

@@ -2,7 +2,8 @@ import pytest
 
 from pitchside.cli import main
 from pitchside.jobs.dashboard import Dashboard
-from tests.builders import MATCH, event, poll, snapshot
+from pitchside.jobs.publish import ReportDesk
+from tests.builders import MATCH, event, poll, snapshot, stats_row
 from tests.compare import rows
 
 
@@ -32,6 +33,20 @@ def test_from_an_export_to_a_dashboard(spark, make_data, tmp_path, capsys):
         main(["ask", *store, "--minute", "12", "--statistics", "luck"])
 
 
+def test_from_full_time_to_a_brief_with_chosen_statistics(spark, make_data, tmp_path):
+    data = make_data(
+        poll_response=[poll(1, snapshot(result_info="Draw"))],
+        match_minute_stats=[stats_row(1, 90, saves_home=3)],
+    ).path
+    store, out = ["--store", str(tmp_path / "store")], str(tmp_path / "out")
+    answers = ["--responses", f"{data}/service_response.parquet", "--out", out]
+
+    main(["create", *store, "--export", data])
+    main(["live-reports", "--polls", f"{data}/poll_response.parquet", *answers])
+    main(["serve", *store, "--requests", out, *answers, "--statistics", "saves"])
+    assert "saves_home saves_away\n90 1 3 ?\n" in ReportDesk(spark, out).briefs.read().first().brief
+
+
 def test_a_named_query_is_written_as_parquet(spark, make_data, tmp_path):
     out = str(tmp_path / "scores")
     main(["query", "--name", "final_score", "--data", make_data().path, "--out", out])

@@ -8,7 +8,7 @@ from pitchside.core.skew import join_summary
 from pitchside.jobs.create_store import copy_store
 from pitchside.jobs.ingest import ingest_polls
 from pitchside.operators import timeline
-from pitchside.operators.bundles import match_bundles
+from pitchside.operators.bundles import bundle_pages
 from pitchside.plans import match_page, matches, polls, seasons
 from pitchside.plans.registry import named_queries
 from pitchside.sources.store import MatchStore, locate_events
@@ -107,6 +107,6 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(spark, settings, plan):
 def test_the_pages_of_a_hot_match_stay_in_several_tasks(make_data, settings, many_partitions):
     settings(EAGER_TO_SPLIT)
     stats = [stats_row(number, number % 90, shots_home=number) for number in range(6000)]
-    pages = match_bundles(make_data(match_minute_stats=stats).store(), page_size=100)
+    pages = bundle_pages(make_data(match_minute_stats=stats).store(), page_size=100)
     tasks = pages.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist()
     assert len(tasks) == 60 and max(map(tasks.count, tasks)) <= 30
