@@ -36,6 +36,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -166,6 +166,8 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     if not _is_plain_byte_level(settings):
         return lambda texts: id_lists(map(encode, objects(texts)))
 
+    # The model sees no word twice, and its own cache would outlive the task.
+    tokenizer.model._resize_cache(0)
     merge, is_run = tokenizer.model.tokenize, re.compile(f" ?[{_LETTERS}]+").fullmatch
     spell = tokenizer.pre_tokenizer.pre_tokenize_str
     spelling = {ord(letter): spell(letter)[0][0] for letter in f" {_LETTERS}"}
