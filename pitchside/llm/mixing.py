@@ -72,7 +72,9 @@ class Mix:
         row = F.col("row").withField("text", text)
         if shard_column:
             row = row.withField(shard_column, F.col("shard"))
-        shards = rows.select("shard", "place", row.alias("row")).repartition("shard")
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = rows.select("shard", "place", row.alias("row"))
+        shards = placed.repartitionById(tasks, F.col("shard").cast("int"))
         return shards.sortWithinPartitions("shard", "place").select("row.*")
 
 
