@@ -45,6 +45,8 @@ class WordCache:
             self._forget()
         data, bounds = bytes_of(texts)
         is_cut = np.append(self._find_cuts(data), True)
+        # A cut before a text's last byte may rest on the first byte of the next text.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         places = self._places(binaries(data, cuts))

@@ -1,3 +1,4 @@
+import json
 import zlib
 from itertools import accumulate
 
@@ -52,6 +53,17 @@ def test_odd_rows_come_back(spark, tmp_path, tokenizer_dir, many_partitions, nam
             assert read_ids(file, low, high).tolist() == stream[entry["start"] :][low:high]
 
 
+def test_the_end_of_a_text_does_not_depend_on_the_next(spark, tmp_path, tokenizer_dir):
+    # The tokenizer gets a made-up token for two spaces.
+    settings = json.loads(Tokenizer.from_file(str(tokenizer_dir / BYTE_TOKENIZER)).to_str())
+    settings["model"]["vocab"]["ĠĠ"] = len(settings["model"]["vocab"])
+    settings["model"]["merges"].append(["Ġ", "Ġ"])
+    path, docs = tmp_path / "tokenizer.json", [(1, "a  "), (2, "b")]
+    path.write_text(json.dumps(settings))
+    write_token_files(documents(spark, docs), str(tmp_path), str(path), 2)
+    assert rows(read_token_files(spark, str(tmp_path))) == expected(path, docs)
+
+
 def test_no_rows_and_no_overwriting(spark, tmp_path, tokenizer_dir):
     arguments = documents(spark, []), str(tmp_path), str(tokenizer_dir / BYTE_TOKENIZER), 2
     write_token_files(*arguments)
