@@ -5,14 +5,19 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.core.ordering import nulls_last, number_rows
-from pitchside.core.scratch import checkpointed
-from pitchside.llm.steps import Stage, scratch
+from pitchside.core.scratch import measured, new_folder
+from pitchside.core.skew import join_summary
+from pitchside.llm.steps import MAX_BROADCAST_ROWS, Stage, broadcast_if_few, scratch
 
+_LINKS_PER_TASK = 1_000_000
 _MESSAGE = ["conv_id", "message_id"]
+_WORDING = ["conv_id", "wording"]
+# As a struct, a null conversation equals itself in joins.
+_CONVERSATION = "struct(conv_id) AS conv_id"
+_WORDING_HASH = "xxhash64(coalesce(role, ''), coalesce(text, '')) AS wording"
 
 
 @dataclass(frozen=True)
@@ -69,28 +74,74 @@ class Template:
         return F.transform(F.array(formatted.cast("binary")), cut)[0]
 
 
-def replies_in_turn(turns: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ReplyTrees:
+    """Who replies to whom, kept apart from what is said, so that tracing paths moves no text.
+
+    A row of `links` finds its row of `texts` by `wording`, a hash of role and text that need only
+    be unique within one conversation.
+    """
+
+    links: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def of(cls, messages: DataFrame) -> ReplyTrees:
+        """One link for each message id: that of the message with the highest score."""
+        best = f"max(struct(coalesce(double(score), 0) AS score, parent_id, {_WORDING_HASH}))"
+        links = (
+            messages.where("message_id IS NOT NULL")
+            .groupBy(F.expr(_CONVERSATION), "message_id")
+            .agg(F.expr(best).alias("best"))
+            .select(*_MESSAGE, "best.*")
+        )
+        return cls(links, _texts(messages))
+
+
+def replies_in_turn(turns: DataFrame) -> ReplyTrees:
     """Rows of `conv_id`, `turn`, `role` and `text` as messages, each a reply to the one before.
 
     Null turns come last. Rows with the same turn all stay, in order of role and text.
     """
-    numbered = number_rows(
-        turns.select("conv_id", "turn", "role", "text"),
-        ["conv_id"],
-        nulls_last("turn", "role", "text"),
-        "message_id",
-        cut=["turn IS NULL", "floor(turn / 1024)"],
-    )
-    return numbered.selectExpr(
-        *_MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
+    # A long conversation is numbered in stretches of turns, each in a task of its own.
+    stretch = "struct(conv_id, turn IS NULL AS late, floor(turn / 1024) AS number) AS stretch"
+    slot = "struct(conv_id, turn) AS slot"
+    turns = turns.selectExpr("conv_id", "turn", "role", "text", stretch, slot)
+    tasks = _tasks_for(turns.sparkSession, turns.count())
+
+    def rare(rows: DataFrame) -> DataFrame:
+        rows, facts = measured(rows.coalesce(tasks), rows_found="count(*)")
+        return broadcast_if_few(rows, facts["rows_found"])
+
+    across = Window.partitionBy("stretch.conv_id").orderBy("stretch")
+    sizes = turns.groupBy("stretch").count().coalesce(tasks)
+    starts = sizes.select("stretch", (F.sum("count").over(across) - F.col("count")).alias("start"))
+    # Only rows that share a turn take their text into the sort.
+    outline = (
+        turns.join(rare(turns.groupBy("slot").count().where("count > 1")), "slot", "left")
+        .selectExpr(
+            "conv_id",
+            "stretch",
+            "turn",
+            _WORDING_HASH,
+            *(f"if(count > 1, {name}, NULL) AS tied_{name}" for name in ("role", "text")),
+        )
+        .join(rare(starts.where("start > 0")), "stretch", "left")
     )
+    order = map(F.asc_nulls_last, ("turn", "tied_role", "tied_text"))
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy(*order))
+    numbered = outline.withColumn("message_id", F.coalesce("start", F.lit(0)) + place)
+    parent = "nullif(message_id - 1, 0) AS parent_id"
+    links = numbered.selectExpr(_CONVERSATION, "message_id", "0D AS score", parent, "wording")
+    return ReplyTrees(links, _texts(turns))
 
 
 def format_reply_trees(
-    messages: DataFrame,
+    messages: DataFrame | ReplyTrees,
     branches: int | None = 1,
     template: Template = Template(),
     trained_role: str = "assistant",
+    large_tree: int = 10_000,
 ) -> DataFrame:
     """The best `branches` of each conversation, or all of them, each formatted as one text.
 
@@ -106,57 +157,108 @@ def format_reply_trees(
     path. No rows give no rows.
 
     Each self-join doubles how far a message sees towards its root, so a depth of `d` takes
-    `log2(d)` joins. Texts stay out of them and are fetched for the chosen branches only.
+    `log2(d)` joins. Texts stay out of them, and are shuffled once, to their conversation's paths.
+    A conversation of more than `large_tree` rows is instead spread over tasks, by text and then by
+    branch. That setting never changes the result.
     """
-    content = "coalesce(double(score), 0) AS score, parent_id, role, text"
-    with scratch(messages.sparkSession) as stage:
-        # As a struct, a null conversation equals itself in joins.
-        messages = stage(
-            messages.where("message_id IS NOT NULL")
-            .groupBy(F.struct("conv_id").alias("conv_id"), "message_id")
-            .agg(F.expr(f"max(struct({content})) AS content"))
-            .select(*_MESSAGE, "content.*")
-        )
-        jumps, rooted = _climb(messages, stage)
-        parents = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
-        ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")
-        leaves = (
-            rooted.join(parents, _MESSAGE, "anti")
-            .withColumn("score", F.col("total") / F.col("depth"))
-            .withColumn("branch", F.row_number().over(ranking))
-        )
-        if branches is not None:
-            leaves = leaves.where(F.col("branch") <= branches)
-        paths = stage(leaves.drop("above", "total").withColumn("leaf_id", F.col("message_id")))
-        for level, jump in reversed(list(enumerate(jumps))):
-            higher = paths.join(jump, _MESSAGE).withColumns(
-                {"message_id": F.col("above"), "depth": F.col("depth") - (1 << level)}
-            )
-            paths = stage(paths.union(higher.drop("above").where("depth > 0")))
-        turns = paths.join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
-        return checkpointed(_format(turns, template, trained_role))
-
-
-def _climb(messages: DataFrame, stage: Stage) -> tuple[list[DataFrame], DataFrame]:
+    trees = messages if isinstance(messages, ReplyTrees) else ReplyTrees.of(messages)
+    spark = trees.links.sparkSession
+    folder, n_rows = new_folder(spark, "paths"), trees.texts.count()
+    files = _tasks_for(spark, n_rows)
+    with scratch(spark) as stage:
+        # Each step reads a union of earlier ones, and would otherwise double the number of files.
+        def stage_compactly(rows: DataFrame) -> DataFrame:
+            return stage(rows.coalesce(files))
+
+        chosen = _chosen_paths(stage_compactly(trees.links), branches, stage_compactly)
+        chosen.coalesce(files).write.parquet(folder)
+        # The limit rises with the input, so that the large conversations fit in a broadcast.
+        is_large = F.col("count") > max(large_tree, n_rows // MAX_BROADCAST_ROWS)
+        large = trees.texts.groupBy("conv_id").count().where(is_large).select("conv_id")
+        large, facts = measured(large.coalesce(files), count="count(*)")
+    paths = spark.read.schema(chosen.schema).parquet(folder)
+    if not facts["count"]:
+        return _format(_worded_in_place(paths, trees.texts), template, trained_role)
+
+    def part(how: str) -> list[DataFrame]:
+        return [rows.join(F.broadcast(large), "conv_id", how) for rows in (paths, trees.texts)]
+
+    usual = _format(_worded_in_place(*part("anti")), template, trained_role)
+    return usual.union(_format(_worded_apart(*part("semi")), template, trained_role))
+
+
+def _tasks_for(spark: SparkSession, n_links: int) -> int:
+    """Links are far smaller than their texts, and need fewer tasks than the session's shuffles."""
+    return max(spark.sparkContext.defaultParallelism, n_links // _LINKS_PER_TASK)
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    filled = (f"coalesce({name}, '') AS {name}" for name in ("role", "text"))
+    return rows.selectExpr(_CONVERSATION, _WORDING_HASH, *filled)
+
+
+def _chosen_paths(links: DataFrame, branches: int | None, stage: Stage) -> DataFrame:
+    """A row for each message of each chosen branch, with its `depth` and `wording`."""
+    jumps, rooted = _climb(links, stage)
+    parents = links.selectExpr("conv_id", "parent_id AS message_id").distinct()
+    ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")
+    leaves = (
+        rooted.join(parents, _MESSAGE, "anti")
+        .withColumn("score", F.col("total") / F.col("depth"))
+        .withColumn("branch", F.row_number().over(ranking))
+    )
+    if branches is not None:
+        leaves = leaves.where(F.col("branch") <= branches)
+    paths = stage(leaves.drop("above", "total").withColumn("leaf_id", F.col("message_id")))
+    for level, jump in reversed(list(enumerate(jumps))):
+        higher = paths.where(F.col("depth") > 1 << level).join(jump, _MESSAGE)
+        step = {"message_id": F.col("above"), "depth": F.col("depth") - (1 << level)}
+        paths = paths.unionByName(stage(higher.withColumns(step).drop("above")))
+    return paths.join(links.select(*_MESSAGE, "wording"), _MESSAGE).drop("message_id")
+
+
+def _climb(links: DataFrame, stage: Stage) -> tuple[list[DataFrame], DataFrame]:
     """Per level `k` the message 2 ** k `above` each, and the `depth` and `total` score of paths."""
-    seen = messages.selectExpr(*_MESSAGE, "parent_id AS above", "1L AS depth", "score AS total")
-    jumps, climbing_before = [], None
+    seen = links.selectExpr(*_MESSAGE, "parent_id AS above", "1L AS depth", "score AS total")
+    jumps, rooted, climbing_before = [], seen.where("above IS NULL"), None
     while True:
         climbing = seen.where("above IS NOT NULL")
         count = climbing.count()
         # If a step brings no message to its root, those that remain hang on a cycle.
         if count in (0, climbing_before):
-            return jumps, seen.where("above IS NULL")
+            return jumps, rooted
         jumps.append(climbing.select(*_MESSAGE, "above"))
-        ahead = seen.toDF("conv_id", "above", "further", "its_depth", "its_total")
-        doubled = climbing.join(ahead, ["conv_id", "above"], "left").selectExpr(
-            *_MESSAGE, "further", "depth + coalesce(its_depth, 0)", "total + coalesce(its_total, 0)"
+        target = ["conv_id", "above"]
+        ahead = rooted.union(climbing).toDF(*target, "further", "its_depth", "its_total")
+        # A few deep conversations must not have all the others shuffled at each further level.
+        if count <= MAX_BROADCAST_ROWS:
+            ahead = ahead.join(F.broadcast(climbing.select(target)), target, "semi")
+        doubled = climbing.join(ahead, target, "left").selectExpr(
+            *_MESSAGE,
+            "further AS above",
+            "depth + coalesce(its_depth, 0) AS depth",
+            "total + coalesce(its_total, 0) AS total",
         )
-        seen, climbing_before = stage(seen.where("above IS NULL").union(doubled)), count
+        seen, climbing_before = stage(doubled), count
+        rooted = rooted.union(seen.where("above IS NULL"))
+
+
+def _worded_in_place(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """`paths` with role and text, partitioned by conversation. Each text sorts before its uses."""
+    together = paths.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    uses = Window.partitionBy(_WORDING).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    said = {name: F.first(name).over(uses) for name in ("role", "text")}
+    return together.withColumns(said).where("depth IS NOT NULL")
+
+
+def _worded_apart(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """`paths` with role and text, partitioned by branch."""
+    turns = join_summary(paths, texts.dropDuplicates(_WORDING), _WORDING)
+    return turns.repartition("conv_id", "branch")
 
 
 def _format(turns: DataFrame, template: Template, trained_role: str) -> DataFrame:
-    role, text = (template.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
+    role, text = (template.escape(F.col(name)) for name in ("role", "text"))
     opening = F.when(F.col("depth") == 1, template.begin).otherwise("")
     marks = [F.lit(mark) for mark in (template.role_mark, template.text_mark, template.end)]
     written = F.concat(opening, marks[0], role, marks[1], "text", marks[2])
@@ -167,7 +269,6 @@ def _format(turns: DataFrame, template: Template, trained_role: str) -> DataFram
         span += [start.cast("int").alias(f"{prefix}start"), size("text").alias(f"{prefix}length")]
     return (
         turns.withColumn("text", text)
-        .repartition("conv_id", "branch")
         .withColumn("written", written)
         .withColumn("span", F.when(F.col("role") == trained_role, F.struct(*span)))
         .groupBy("conv_id", "branch", "leaf_id", "score")

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchside.llm.chat import Template, format_reply_trees, replies_in_turn
@@ -66,6 +67,38 @@ def test_deep_chains_and_hostile_texts_make_a_round_trip(spark, many_partitions)
     ]
 
 
+@pytest.mark.parametrize("large_tree", [10, 10_000])
+def test_random_forests_equal_walking_up_from_each_leaf(spark, large_tree):
+    chance, listed, expected = random.Random(2), [], []
+    for conv_id, size in [(1, 40), (2, 6), (None, 25)]:
+        parents = {n: chance.randrange(max(n - 4, 0), n) or None for n in range(1, size + 1)}
+        scores = {n: chance.randrange(3) for n in parents}
+        said = {
+            n: {"role": chance.choice(["user", "assistant"]), "text": chance.choice("abc")}
+            for n in parents
+        }
+        listed += [(conv_id, n, parents[n], *said[n].values(), scores[n]) for n in parents]
+        paths = [[leaf] for leaf in parents.keys() - parents.values()]
+        for path in paths:
+            while parents[path[0]]:
+                path.insert(0, parents[path[0]])
+        paths.sort(key=lambda path: (-sum(map(scores.get, path)) / len(path), path[-1]))
+        for rank, path in enumerate(paths, 1):
+            trained = [said[n]["text"] for n in path if said[n]["role"] == "assistant"]
+            expected.append((conv_id, rank, [said[n] for n in path], trained))
+    chats = format_reply_trees(messages(spark, listed), None, large_tree=large_tree)
+    assert sorted(read_back(chats), key=repr) == sorted(expected, key=repr)
+
+
+def test_tied_turns_go_by_role_and_text_and_texts_are_shuffled_once(spark):
+    said = [("assistant", "z"), ("user", "a"), ("user", "b"), ("user", "b"), ("user", "c")]
+    listed = [(1, 0, role, text) for role, text in reversed(said)]
+    turns = table(spark, listed, conv_id="int64", turn="int64", role="string", text="string")
+    chats = format_reply_trees(replies_in_turn(turns.withColumn("slot", F.lit("extra"))))
+    assert chats._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+    assert read_back(chats) == [(1, 1, [{"role": r, "text": t} for r, t in said], ["z"])]
+
+
 def test_orphans_cycles_and_repeated_ids(spark):
     listed = [
         (1, 1, 99, "user", "orphan", None),
