@@ -16,13 +16,9 @@ Indexes are little-endian. A chunk is `chunk_ids` unsigned 32-bit ids; the last
 from __future__ import annotations
 
 import io
-import json
-import re
 import struct
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from string import ascii_letters
 from typing import BinaryIO, Literal, NamedTuple
 
 import numpy as np
@@ -31,22 +27,17 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from pitchside.llm.arrays import binaries, bounds_of, lists, objects, slices, stretches
+from pitchside.llm.byte_level import text_encoder
 from pitchside.llm.steps import broadcast_if_few, scratch, texts_of
-from pitchside.llm.word_cache import WordCache, shared_model
+from pitchside.llm.word_cache import shared_model
 
 _MAGIC = b"IDPLANES"
 _HEADER = ">8s5q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("named", "?"), ("n_tokens", "<u4")])
 _IDS_PER_BATCH = 1 << 19
-# The Latin, Greek and Cyrillic letters.
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-# The first UTF-8 bytes of all white space.
-_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class Header(NamedTuple):
@@ -84,7 +75,7 @@ def write_token_files(
     model = shared_model(spark, tokenizer_path)
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = _encoded(batches, _encoder(model.value.decode()), end_id, file_ids)
+        runs = _encoded(batches, text_encoder(model.value.decode()), end_id, file_ids)
         for order, run in enumerate(runs, TaskContext.get().partitionId() << 32):
             writer = _FileWriter(order, chunk_ids, plane_bits)
             writer.add(*run)
@@ -149,74 +140,6 @@ def read_ids(file: BinaryIO, start: int, stop: int) -> np.ndarray:
     return np.concatenate(chunks)[start % size :][: stop - start]
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids.
-
-    A plain byte-level tokenizer ends a token at certain places whatever surrounds them, so it needs
-    to see each distinct word between those only once. Any other tokenizer is given whole texts.
-    """
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    id_lists = partial(pa.array, type=pa.list_(pa.int32()))
-
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    if not _is_plain_byte_level(settings):
-        return lambda texts: id_lists(map(encode, objects(texts)))
-
-    # The model sees no word twice, and its own cache would outlive the task.
-    tokenizer.model._resize_cache(0)
-    merge, is_run = tokenizer.model.tokenize, re.compile(f" ?[{_LETTERS}]+").fullmatch
-    spell = tokenizer.pre_tokenizer.pre_tokenize_str
-    spelling = {ord(letter): spell(letter)[0][0] for letter in f" {_LETTERS}"}
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        # A run of letters is never split, so it can go straight to the model, in half the time.
-        return id_lists(
-            [part.id for part in merge(word.translate(spelling))] if is_run(word) else encode(word)
-            for word in words
-        )
-
-    openers = [token["content"].encode()[0] for token in settings["added_tokens"]]
-    return WordCache(partial(_token_ends, openers=openers), encode_words).encode
-
-
-def _token_ends(data: np.ndarray, openers: list[int]) -> np.ndarray:
-    """Bytes before which the byte-level pattern always splits. Added tokens begin with `openers`.
-
-    These are a space before a word, a stop after a letter, and both sides of a lone line feed.
-    """
-
-    def table(members: Iterable[int]) -> np.ndarray:
-        return np.isin(np.arange(256), list(members))
-
-    solid, letter = ~table([*_SPACE_LEADS, *openers]), table(ascii_letters.encode())
-    cuts = np.zeros(len(data), bool)
-    places = np.flatnonzero(data[1:-1] < ord("0")) + 1
-    before, byte, after = data[places - 1], data[places], data[places + 1]
-    lone = (byte == ord("\n")) & table(range(0x21, 0x7F))[before] & solid[after]
-    cuts[places] = (byte == ord(" ")) & solid[after] | table(b"!,.")[byte] & letter[before] | lone
-    cuts[places[lone] + 1] = True
-    return cuts
-
-
-def _is_plain_byte_level(settings: dict) -> bool:
-    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-    added = settings["added_tokens"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or settings["normalizer"])
-        and model.get("type") == "BPE"
-        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
-        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all(re.fullmatch(r"[<\[][^\s!,.]*", token["content"]) for token in added)
-    )
-
-
 class _FileWriter:
     """One file in the making. Chunks are compressed as they fill, so few plain ids are held."""
 
