@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core.scratch import new_folder
+from pitchside.llm.alignment import align_tokens, describe_alignments
 from pitchside.llm.exact_dedup import exact_copies
 from pitchside.llm.lexicon import Lexicon
 from pitchside.llm.line_dedup import remove_repeated_lines
 from pitchside.llm.mixing import Mix, cycled_weights, mix_sources
 from pitchside.llm.near_dedup import near_copies
+from pitchside.llm.negatives import mine_hard_negatives
+from pitchside.llm.packing import cut_documents, pack_pieces
 from pitchside.llm.pieces import encode_pieces
 from pitchside.llm.steps import WORD
 from pitchside.llm.substring_dedup import remove_repeated_passages
@@ -26,6 +29,8 @@ from pitchside.llm.toxicity import learn_lexicon, score_toxicity
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+END_OF_PACKED_DOCUMENT = 0
+SEQUENCE_IDS = 2048
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +112,25 @@ def novel_passages(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=50)
     kept = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    return describe_alignments(align_tokens(read_table(spark, folder, "documents"), *paths))
+
+
+def standard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every id divisible by 100, five positives with five negatives at 80 to 100 percent."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2,048 ids, with its CRC-32."""
+    docs = read_table(spark, folder, "documents")
+    path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    pieces = cut_documents(docs, path, END_OF_PACKED_DOCUMENT, SEQUENCE_IDS)
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(summed, SEQUENCE_IDS)
