@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pitchside.core.scratch import checkpointed
 from pitchside.llm.arrays import (
+    binaries,
     bounds_of,
     bytes_of,
     lists,
@@ -33,7 +34,7 @@ from pitchside.llm.arrays import (
 )
 from pitchside.llm.byte_level import text_encoder, token_bytes
 from pitchside.llm.steps import scratch, texts_of
-from pitchside.llm.word_cache import shared_model
+from pitchside.llm.word_cache import WordCache, shared_model
 
 _LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 # Two ids and the number of a row within a slice fit into one 64-bit key.
@@ -41,15 +42,18 @@ _BITS = 21
 _LOW_BITS = (1 << _BITS) - 1
 _PAIR = f"shiftleft(bigint(a_id), {_BITS}) + b_id AS pair"
 _IDS = (f"int(shiftright(pair, {_BITS})) AS a_id", f"int(pair & {_LOW_BITS}) AS b_id")
-_TOKENS_PER_SLICE = 1 << 18
+_TOKENS_PER_SLICE = 1 << 16
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+def align_tokens(docs: DataFrame, a_path: str, b_path: str, packed: bool = False) -> DataFrame:
     """Each row's `doc_id`, `a_ids` and `b_ids`, and how many of them each group takes in turn.
 
-    Those numbers are `a_sizes` and `b_sizes`. A path names a byte-level file of the `tokenizers`
-    library or a SentencePiece model. The latter puts a space before the text, so the former is
-    given one too. No special tokens are added, and their strings within a text are plain text.
+    Those numbers are `a_sizes` and `b_sizes`. If `packed`, each list is one value of little-endian
+    32-bit integers, which Spark moves several times faster. The functions below take either form.
+
+    A path names a byte-level file of the `tokenizers` library or a SentencePiece model. The latter
+    puts a space before the text, so the former is given one too. No special tokens are added, and
+    their strings within a text are plain text.
 
     Every token points to the last token of the other side that it overlaps. Following the pointers
     leads to the end of the group, and doubling them gets there in logarithmically many steps.
@@ -61,12 +65,17 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     models = [shared_model(docs.sparkSession, path) for path in (a_path, b_path)]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = [_Side(model.value) for model in models]
+        a, b = (_Side(model.value) for model in models)
         for batch in slices(batches):
-            columns = [batch["doc_id"], *_aligned(batch["text"], *sides)]
-            yield pa.record_batch(columns, ["doc_id", *_LISTS])
-
-    schema = ", ".join(["doc_id bigint", *(f"{name} array<int>" for name in _LISTS)])
+            texts = pc.binary_join_element_wise("", batch["text"], " ")
+            a_ids, b_ids = a.encode(texts), b.encode(texts)
+            for start, stop in stretches(_lengths(a_ids) + 1, _TOKENS_PER_SLICE):
+                aligned = _aligned(texts[start:stop], a, a_ids[start:stop], b, b_ids[start:stop])
+                columns = map(_packed, aligned) if packed else aligned
+                yield pa.record_batch([batch["doc_id"][start:stop], *columns], ["doc_id", *_LISTS])
+
+    kind = "binary" if packed else "array<int>"
+    schema = ", ".join(["doc_id bigint", *(f"{name} {kind}" for name in _LISTS)])
     return texts_of(docs).mapInArrow(align, schema)
 
 
@@ -106,7 +115,7 @@ def describe_alignments(alignments: DataFrame, frequent_pairs: int = 500_000) ->
     through a join, in which no key is hot.
     """
     spark = alignments.sparkSession
-    with scratch(spark) as stage:
+    with scratch(spark, wide_rows=True) as stage:
         alignments = stage(alignments.select("doc_id", *_LISTS))
         counts = stage(link_counts(alignments).selectExpr(_PAIR, "documents", "is_best"))
         frequent = spark.sparkContext.broadcast(_commonest(counts, frequent_pairs).toArrow())
@@ -152,17 +161,24 @@ def group_labels(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np
 
 
 class _Side:
-    """One tokenizer within a task."""
+    """One tokenizer within a task. It takes texts that have been given their leading space."""
 
     def __init__(self, model: bytes) -> None:
         if model.startswith(b"{"):
-            encode, surfaces = text_encoder(model.decode(), True), token_bytes(model.decode())
-            self.encode = lambda texts: encode(_after_a_space(texts))
+            surfaces = token_bytes(model.decode())
+            self.encode = text_encoder(model.decode(), special_as_text=True)
         else:
             pieces = SentencePieceProcessor(model_proto=model)
             surfaces = [_piece_bytes(pieces, number) for number in range(len(pieces))]
-            id_lists = pa.list_(pa.int32())
-            self.encode = lambda texts: pa.array(map(pieces.encode, objects(texts)), id_lists)
+
+            def encode(texts: list[str]) -> pa.ListArray:
+                ids = pieces.encode([text[1:] for text in texts], num_threads=1)
+                return pa.array(ids, pa.list_(pa.int32()))
+
+            if any(b" " in surface.lstrip(b" ") for surface in surfaces):
+                self.encode = lambda texts: encode(objects(texts))
+            else:
+                self.encode = WordCache(_word_starts, encode).encode
         if len(surfaces) > _LOW_BITS:
             raise ValueError(f"A vocabulary may have {_LOW_BITS} entries.")
         self._surfaces = pa.array(surfaces, pa.binary())
@@ -170,7 +186,7 @@ class _Side:
 
     def spells(self, ids: pa.ListArray, texts: pa.Array) -> pa.Array:
         surfaces = lists(self._surfaces.take(ids.flatten()), bounds_of(_lengths(ids)))
-        return pc.equal(pc.binary_join(surfaces, b""), _after_a_space(texts).cast(pa.binary()))
+        return pc.equal(pc.binary_join(surfaces, b""), texts.cast(pa.binary()))
 
     def ends(self, ids: pa.ListArray) -> np.ndarray:
         return np.cumsum(self._widths[_values(ids)], dtype=np.int64)
@@ -191,8 +207,20 @@ def _piece_bytes(pieces: SentencePieceProcessor, number: int) -> bytes:
     return piece.replace("▁", " ").encode()
 
 
-def _after_a_space(texts: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise("", texts, " ")
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """The first of each run of spaces."""
+    return np.diff(data == ord(" "), prepend=False) & (data == ord(" "))
+
+
+def _packed(column: pa.ListArray) -> pa.Array:
+    return binaries(_values(column), bounds_of(_lengths(column)))
+
+
+def _unpacked(column: pa.Array) -> pa.Array:
+    if not pa.types.is_binary(column.type):
+        return column
+    data, bounds = bytes_of(column)
+    return lists(data.view("<i4"), bounds // 4)
 
 
 def _values(column: pa.ListArray) -> np.ndarray:
@@ -203,9 +231,10 @@ def _lengths(column: pa.ListArray) -> np.ndarray:
     return column.value_lengths().to_numpy().astype(np.int64)
 
 
-def _aligned(texts: pa.Array, a: _Side, b: _Side) -> list[pa.ListArray]:
+def _aligned(
+    texts: pa.Array, a: _Side, a_ids: pa.ListArray, b: _Side, b_ids: pa.ListArray
+) -> list[pa.ListArray]:
     """Both sides end a text at the same byte, so the texts can be aligned as one long one."""
-    a_ids, b_ids = a.encode(texts), b.encode(texts)
     spelled = pc.and_(a.spells(a_ids, texts), b.spells(b_ids, texts))
     usable, nothing = pc.and_(spelled, pc.not_equal(texts, "")), pa.scalar([], a_ids.type)
     a_ids, b_ids = (pc.if_else(usable, ids, nothing) for ids in (a_ids, b_ids))
@@ -218,6 +247,7 @@ def _aligned(texts: pa.Array, a: _Side, b: _Side) -> list[pa.ListArray]:
 
 def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = pa.record_batch([*map(_unpacked, batch.columns)], batch.column_names)
         for start, stop in stretches(_lengths(batch["a_ids"]) + 1, _TOKENS_PER_SLICE):
             yield batch.slice(start, stop - start)
 
@@ -252,7 +282,9 @@ def _described(batch: pa.RecordBatch, known: pd.DataFrame) -> pa.RecordBatch:
     places, bounds = known.index.get_indexer(links.pairs), np.arange(len(batch) + 1)
     is_rare, starts = places < 0, np.searchsorted(links.rows, bounds)
 
-    def total(factors: np.ndarray | int) -> np.ndarray:
+    def total(name: str) -> np.ndarray:
+        factors = np.zeros(len(places), np.int64)
+        factors[~is_rare] = known[name].to_numpy()[places[~is_rare]]
         return np.diff(bounds_of(links.weights * factors)[starts])
 
     rare = pa.StructArray.from_arrays(
@@ -264,9 +296,9 @@ def _described(batch: pa.RecordBatch, known: pd.DataFrame) -> pa.RecordBatch:
             "n_a": _lengths(batch["a_ids"]),
             "n_b": _lengths(batch["b_ids"]),
             "n_groups": _lengths(batch["a_sizes"]),
-            "n_links": total(1),
-            "n_best": total(np.append(known["is_best"], 0)[places]),
-            "count_sum": total(np.append(known["documents"], 0)[places]),
+            "n_links": np.diff(bounds_of(links.weights)[starts]),
+            "n_best": total("is_best"),
+            "count_sum": total("documents"),
             "groups_sha256": pa.array(_digests(batch), pa.string()),
             "rare": lists(rare, np.searchsorted(links.rows[is_rare], bounds)),
         }

@@ -119,7 +119,8 @@ def token_alignments(
 ) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
     paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
-    return describe_alignments(align_tokens(read_table(spark, folder, "documents"), *paths))
+    docs = read_table(spark, folder, "documents")
+    return describe_alignments(align_tokens(docs, *paths, packed=True))
 
 
 def standard_negatives(embeddings: DataFrame) -> DataFrame:

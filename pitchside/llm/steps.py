@@ -21,17 +21,22 @@ _SCRATCH_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Stage]:
+def scratch(spark: SparkSession, wide_rows: bool = False) -> Iterator[Stage]:
     """A function that turns rows into a table in the shared folder, which lasts for the block.
 
     Within the block, Spark removes the shuffle files of a step once its result is written, so an
-    operator needs disk for its largest step and not for the sum of them.
+    operator needs disk for its largest step and not for the sum of them. With `wide_rows`, tables
+    are read and handed to Python in small batches.
     """
     with ExitStack() as stack:
-        for name, value in _SCRATCH_SETTINGS.items():
+        for name, value in (_SCRATCH_SETTINGS | (_SMALL_BATCHES if wide_rows else {})).items():
             stack.callback(spark.conf.set, name, spark.conf.get(name))
             spark.conf.set(name, value)
         yield lambda rows: stack.enter_context(staged(spark, rows))

@@ -29,8 +29,8 @@ def plain_groups(paths):
     a.encode_special_tokens = True
 
     def piece_bytes(number):
-        piece = b.id_to_piece(number)
-        return bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+        piece = b.id_to_piece(number).replace("▁", " ")
+        return bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.encode()
 
     def groups(text):
         b_ids = b.encode(text or "")
@@ -83,7 +83,8 @@ def test_odd_rows_equal_brute_force(spark, paths, plain_groups, many_partitions,
     texts = ["".join(chance.choices(letters, k=chance.randrange(40))) for _ in range(200)]
     texts += [*ODD_TEXTS, "a mark ▁ of pieces", " ".join(prose(1, 20_000))]
     docs = [*enumerate(texts), (None, "no id"), (3, "twice"), (3, "twice")]
-    described = describe_alignments(align_tokens(documents(spark, docs), *paths), frequent_pairs)
+    aligned = align_tokens(documents(spark, docs), *paths, packed=frequent_pairs > 0)
+    described = describe_alignments(aligned, frequent_pairs)
     expected = plain_descriptions([(doc_id, plain_groups(text)) for doc_id, text in docs])
     assert Counter(rows(described)) == expected
 
