@@ -48,14 +48,14 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """`rows` as a Parquet table in a new folder, which lasts as long as the `with` block.
 
-    Unlike a checkpoint, this lets each of several readers fetch just its own columns.
+    Unlike a checkpoint, this lets each reader fetch just its own columns and partitions.
     """
     folder = new_folder(spark, "stage")
     try:
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         file_system, own_folder = folders.locate(spark, folder)

@@ -30,6 +30,7 @@ SETTINGS = {
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MOST_AT_ONCE = 16
 
 
 def build_session(
@@ -52,6 +53,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action has ended when this returns or raises, so no write outlives a failed job.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

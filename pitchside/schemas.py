@@ -79,7 +79,8 @@ class TableSpec:
     """A store table's columns and constraints. The first column is its primary key.
 
     `lineage` columns record where a loaded row came from. They are stored beside the declared
-    columns, and may be null in rows that did not come through the loader.
+    columns, and may be null in rows that did not come through the loader. `lookups` are the columns
+    by which jobs look for rows, if not the key alone.
     """
 
     name: str
@@ -90,6 +91,7 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     lineage: Mapping[str, str] = field(default_factory=dict)
+    lookups: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -146,6 +148,7 @@ _STORE_TABLES = (
             "competition_id": "competition",
             "season_id": "season",
         },
+        lookups=("match_id",),
     ),
     TableSpec(
         "event_type",
@@ -163,6 +166,7 @@ _STORE_TABLES = (
         foreign_keys={"match_id": "football_match"},
         checks={"half": VALID_HALF},
         lineage={"poll_id": "bigint", "position": "int", "fetched_at": "timestamp"},
+        lookups=("poll_id", "match_id"),
     ),
     TableSpec(
         "match_event",
@@ -179,6 +183,7 @@ _STORE_TABLES = (
             "team_id": "team",
         },
         lineage={"match_id": "bigint", "match_minute": "int", "half": "int"},
+        lookups=("match_event_id", "match_minute_stats_id"),
     ),
     TableSpec(
         "player",
@@ -201,6 +206,7 @@ _STORE_TABLES = (
             "match_event_id": "match_event",
         },
         unique=("match_event_id", "player_id"),
+        lookups=("match_event_id",),
     ),
 )
 STORE_TABLES = {spec.name: spec for spec in _STORE_TABLES}

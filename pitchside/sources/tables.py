@@ -6,16 +6,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from pitchside.core.scratch import measured
 from pitchside.core.skew import join_summary
+from pitchside.sources.skipping import bloom_filters, covering_filter
 from pitchside.sources.writes import Write, Writes
 
 MIN_ROWS_PER_FILE = 4_000
 MAX_BROADCAST_KEYS = 1_000_000
+# A batch is dense if its range spans fewer ids than this for each of its rows.
+_DENSE_SPAN = 16
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -49,9 +52,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 class Batch:
     """Checkpointed rows that are about to be merged into a table, with the range of an id column.
 
-    Ids rise with time, so a batch of recent rows spans a narrow range. Filtering a table on that
-    range lets Parquet statistics skip nearly all of a long history. `files` is how many files the
-    rows are worth, so that a small batch leaves no crowd of tiny ones. An empty batch is falsy.
+    Filtering a table on the batch's ids lets Parquet skip nearly all of a long history. `files` is
+    how many files the rows are worth, so that a small batch leaves no crowd of tiny ones. An empty
+    batch is falsy.
     """
 
     rows: DataFrame
@@ -81,23 +84,45 @@ class Batch:
 
     def touched(self, stored: DataFrame) -> DataFrame:
         """The `stored` rows that share their key with the batch; unshuffled if that is small."""
-        near, keys = self.near(stored), self.rows.select(self.key)
+        near, keys = stored.where(self._ids), self.rows.select(self.key)
         if self.size <= MAX_BROADCAST_KEYS:
             return near.join(F.broadcast(keys), self.key, "left_semi").select(stored.columns)
         return join_summary(near, keys.distinct(), [self.key]).select(stored.columns)
 
+    def untouched(self, stored: DataFrame) -> DataFrame:
+        """All other `stored` rows."""
+        keys = self.rows.select(self.key)
+        keys = F.broadcast(keys) if self.size <= MAX_BROADCAST_KEYS else keys
+        return stored.join(keys, self.key, "left_anti").select(stored.columns)
+
+    @cached_property
+    def _ids(self) -> Column:
+        """The range will do for ids that rise with time. Scattered ones need a closer filter."""
+        if not isinstance(self.low, int) or self.high - self.low < _DENSE_SPAN * self.size:
+            return F.col(self.key).between(self.low, self.high)
+        return covering_filter(self.rows, self.key)
+
 
 class Table:
     """An insert-only table with a declared schema. It reads as empty until it is written.
 
-    With `base`, the table starts as a copy of those rows without copying them.
+    With `base`, the table starts as a copy of those rows without copying them. `lookups` are the
+    columns by which batches look for rows, which get Bloom filters; by default the first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, base: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        base: DataFrame | None = None,
+        lookups: Sequence[str] = (),
+    ):
         self.spark = spark
         self.writes = Writes(spark, path)
         self._ddl = schema
         self._base = base
+        self._lookups = lookups
 
     @cached_property
     def schema(self) -> StructType:
@@ -118,11 +143,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name."""
-        self.writes.save(conform(rows, self.schema).write.format("parquet"))
+        self._save(conform(rows, self.schema))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. Earlier folders are no longer read."""
-        self.writes.save(conform(rows, self.schema).write.format("parquet"), replacing_from=0)
+        self._save(conform(rows, self.schema), replacing_from=0)
 
     def absent(self, rows: DataFrame | Batch, keys: Sequence[str]) -> Batch:
         """The `rows` whose non-null `keys` the table lacks."""
@@ -133,9 +158,10 @@ class Table:
         return Batch.of(batch.rows.join(stored, list(keys), "left_anti"), batch.key)
 
     def add(self, batch: Batch) -> None:
-        """Append a batch, unless it is empty."""
+        """Append a batch, unless it is empty, and fold the recent writes if it is time to."""
         if batch:
             self.append(batch.rows.coalesce(batch.files))
+            self.fold()
 
     def insert_absent(self, rows: DataFrame | Batch, keys: Sequence[str]) -> DataFrame:
         """Add the `rows`, one per key, whose key is new, and return those. The first write wins."""
@@ -152,7 +178,11 @@ class Table:
         """Replace recent small writes by larger ones, which hold what `merge` keeps of them."""
         while writes := self.writes.foldable():
             rows = conform(merge(self._scan(writes)), self.schema).orderBy(self.schema.names[0])
-            self.writes.save(rows.write.format("parquet"), replacing_from=writes[0].first)
+            self._save(rows, replacing_from=writes[0].first)
+
+    def _save(self, rows: DataFrame, replacing_from: int | None = None) -> None:
+        options = bloom_filters(*(self._lookups or self.schema.names[:1]))
+        self.writes.save(rows.write.format("parquet").options(**options), replacing_from)
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
@@ -184,6 +214,7 @@ class KeyedTable:
             markers = keys.select(self.key, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._log.append(rows.withColumn("_revision", F.lit(self._log.writes.next_number())))
+        self.fold()
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""

@@ -1,8 +1,8 @@
 """What the streaming jobs share.
 
-Polls can land days late and still count, so no job sets a watermark. What a job must remember
-about single polls is kept in its own tables, on disk, instead of in ever-growing stream state.
-Spark replays an unfinished batch after a restart, so every `update` is safe to repeat.
+Polls can land days late and still count. What a job must remember about single polls is therefore
+kept in its own tables, on disk. Stream state, bounded by a watermark, only holds what waits for
+time to pass. Spark replays an unfinished batch after a restart, so each `update` is safe to repeat.
 """
 
 from __future__ import annotations
@@ -12,15 +12,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchside.core.session import concurrently
-from pitchside.sources.tables import KeyedTable, Table
-
 
 class StreamJob(ABC):
-    """A streaming query that keeps tables under `folder` up to date, batch by batch.
-
-    Every batch adds files, so the job folds the recent writes of its tables as it goes.
-    """
+    """A streaming query that keeps tables under `folder` up to date, batch by batch."""
 
     name: str
 
@@ -28,9 +22,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def tables(self) -> list[Table | KeyedTable]:
-        """The tables that this job alone writes."""
-        return [value for value in vars(self).values() if isinstance(value, Table | KeyedTable)]
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """What the job does to the stream itself, before `update` gets its batches."""
+        return stream
 
     @abstractmethod
     def update(self, batch: DataFrame) -> None:
@@ -40,7 +34,8 @@ class StreamJob(ABC):
         """Process new input at the interval `every` or, given None, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self._process)
+            self.transform(stream)
+            .writeStream.foreachBatch(lambda batch, _: self.update(batch))
             .option("checkpointLocation", f"{self.folder}/_progress/{self.name}")
             .trigger(**trigger)
             .start()
@@ -49,7 +44,3 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has landed since the last run, and return."""
         self.start(stream, every=None).awaitTermination()
-
-    def _process(self, batch: DataFrame, number: int) -> None:
-        self.update(batch)
-        concurrently(self.spark, *(table.fold for table in self.tables()))
