@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pitchside.core.session import build_session
 from pitchside.plans.data_folder import DataFolder
 from tests.builders import one_match, write_tables
+from tests.landing import Landing
 from tests.messy import messy_tables
 from tests.settings import MANY_PARTITIONS, changed_settings
 
@@ -61,6 +62,13 @@ def make_data(
     return make
 
 
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> Iterator[Landing]:
+    """Empty landing folders. Each partition of stream state costs time, so there are only two."""
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield Landing(spark, tmp_path / "landing")
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""
