@@ -54,6 +54,13 @@ def latest_started_match(store: Store) -> int | None:
     return started.selectExpr("max(struct(match_date, match_id)).match_id").first()[0]
 
 
+def busiest_season(store: Store) -> int | None:
+    """The id of the season with the most started matches, the lowest of several, if any has one."""
+    started = assignments(store, "season_id").join(started_matches(store), "match_id", "left_semi")
+    counts = started.groupBy("season_id").count()
+    return counts.selectExpr("min_by(season_id, struct(-count, season_id))").first()[0]
+
+
 def with_names(assigned: DataFrame, store: Store) -> DataFrame:
     """Rows of match, competition and season ids with the match's date and all four names."""
     return (

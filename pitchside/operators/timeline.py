@@ -16,6 +16,7 @@ from pitchside.functions.packing import packed, unpacked
 from pitchside.operators.events import credited_events
 from pitchside.operators.scores import goals_per_side, running_totals
 from pitchside.schemas import COUNTERS, EVENT_TYPES, STATISTICS, both_sides
+from pitchside.sources.facts import MatchFacts
 from pitchside.sources.store import Store
 
 MINUTE_KEY = ["match_id", "match_minute"]
@@ -78,7 +79,32 @@ def minute_events(store: Store) -> DataFrame:
 def match_timeline(store: Store, names: Sequence[str] = ALL_STATISTICS) -> DataFrame:
     """`timeline_rows` with each minute's event counts, pooled over halves, and the score so far."""
     rows = timeline_rows(store["match_minute_stats"], names)
+    return _with_counts(rows.join(minute_events(store), MINUTE_KEY, "left"), rows.columns)
+
+
+def stacked_timeline(store: Store) -> DataFrame:
+    """`match_timeline` as a union, for use within a join.
+
+    A filter that Catalyst infers from that join reaches both sides of a union, but only the left
+    side of an outer join. An event's minute always has a timeline row, so the rows are the same.
+    """
+    rows = timeline_rows(store["match_minute_stats"])
+    stacked = rows.unionByName(minute_events(store), allowMissingColumns=True)
+    values = (F.max(name).alias(name) for name in stacked.columns if name not in MINUTE_KEY)
+    return _with_counts(stacked.groupBy(MINUTE_KEY).agg(*values), rows.columns)
+
+
+def bucketed_timeline(facts: MatchFacts, names: Sequence[str] = ALL_STATISTICS) -> DataFrame:
+    """`match_timeline` without shuffling a stats row: counts of events move to their bucket."""
+    rows = timeline_rows(facts.timeline_stats(), names)
+    events = minute_events(facts).withColumnsRenamed({"match_id": "id", "match_minute": "minute"})
+    # Were the minute an equality too, Spark would shuffle both sides by both keys.
+    same = F.expr("match_id = id AND match_minute BETWEEN minute AND minute")
+    joined = rows.join(events.repartition(facts.buckets, "id"), same, "left")
+    return _with_counts(joined, rows.columns)
+
+
+def _with_counts(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = [*EVENT_TYPES.values(), "event_count", "home_goals", "away_goals"]
-    return rows.join(minute_events(store), MINUTE_KEY, "left").selectExpr(
-        *rows.columns, *(f"coalesce({name}, 0) AS {name}" for name in counts), *running_totals()
-    )
+    filled = (f"coalesce({name}, 0) AS {name}" for name in counts)
+    return joined.selectExpr(*columns, *filled, *running_totals())
