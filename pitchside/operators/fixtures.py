@@ -40,11 +40,13 @@ def parsed_responses(responses: DataFrame, *resources: str, **parsed: Column) ->
     """The responses of the named resources, once each, with `parsed` values in place of the body.
 
     These are null for a failed response. Bodies are parsed where they are read, and not shuffled.
+    A stream keeps its copies, since dropping them would take state that never ends.
     """
     rows = responses.where(F.col("resource").isin(*resources))
     for name, value in parsed.items():
         rows = rows.withColumn(name, evaluated_once(F.when(F.col("status") == 200, value)))
-    return rows.drop("body").dropDuplicates(["response_id"])
+    rows = rows.drop("body")
+    return rows if rows.isStreaming else rows.dropDuplicates(["response_id"])
 
 
 def fetched_on(responses: DataFrame, day: dt.date) -> DataFrame:
