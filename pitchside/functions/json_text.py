@@ -11,6 +11,22 @@ from pitchside.core.session import send_with_tasks
 send_with_tasks(__name__)
 
 _GAP = re.compile(r"[ \t\r\n,:]*")
+_BLANK = re.compile(r"[ \t\r\n]*")
+
+
+def top_level_values(text: str) -> list[str]:
+    """The texts of one or more JSON values in a row. Anything else in `text` is a `ValueError`."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not JSON.")
+
+    decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=refuse).raw_decode
+    values, start = [], _BLANK.match(text).end()
+    while start < len(text) or not values:
+        _, end = decode(text, start)
+        values.append(text[start:end])
+        start = _BLANK.match(text, end).end()
+    return values
 
 
 def elements(text: str) -> Iterator[str]:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core.scratch import checkpointed, staged
+from pitchside.core.session import concurrently
 from pitchside.functions.packing import packed
 from pitchside.functions.times import utc_date
 from pitchside.jobs.ingest import ingest_polls, load_snapshots
@@ -13,44 +17,50 @@ from pitchside.operators.archiving import archive_records, parse_recorded_respon
 from pitchside.operators.polls import distinct_snapshots, only_live
 from pitchside.operators.statistics import condense_statistics
 from pitchside.schemas import POLL_ORDER, SNAPSHOT_LISTS, STATISTICS
-from pitchside.sources.archive import PollArchive, read_response_files
+from pitchside.sources.archive import ARCHIVE_ORDER, ArchiveDay, PollArchive, read_response_files
 from pitchside.sources.landing import spread
 from pitchside.sources.store import MatchStore
-from pitchside.sources.tables import Batch, Table
-
-_ARCHIVE_ORDER = ("fetch_date", "match_id", "fetched_at", "poll_id")
+from pitchside.sources.tables import MIN_ROWS_PER_FILE, Batch, Table
 
 
-def archive_polls(polls: DataFrame, archive: PollArchive, compression: str = "gzip") -> None:
-    """Add the polls that the archive lacks.
+def archive_polls(polls: DataFrame, archive: PollArchive) -> list[dt.date]:
+    """Add the polls that the archive lacks, and return the days on which any were fetched.
 
     Files are ranges of the archive's order, so a much-polled match fills several in sequence.
     """
-    polls = polls.withColumn("fetch_date", utc_date("fetched_at"))
-    fresh = polls.dropDuplicates(["poll_id"])
-    if not archive.is_empty():
-        first_day, last_day = polls.agg(F.min("fetch_date"), F.max("fetch_date")).first()
-        if first_day is None:
-            return
-        fresh = fresh.join(archive.read(first_day, last_day), "poll_id", "left_anti")
-    ordered = fresh.repartitionByRange(*_ARCHIVE_ORDER)
-    archive.append(archive_records(ordered).sortWithinPartitions(*_ARCHIVE_ORDER), compression)
+    spark = archive.spark
+    with staged(spark, polls.withColumn("day", utc_date("fetched_at")), "day") as dated:
+        days = [day for (day,) in dated.select("day").distinct().collect()]
+        parts = {archive.day(day): dated.where(F.col("day") == day) for day in days}
+        concurrently(spark, *(partial(_record, rows, day) for day, rows in parts.items()))
+    return days
+
+
+def _record(polls: DataFrame, day: ArchiveDay) -> None:
+    ids = Batch.of(polls.select("poll_id"), "poll_id")
+    if day.writes.current():
+        ids = Batch.of(ids.rows.join(ids.touched(day.poll_ids()), "poll_id", "anti"), "poll_id")
+        polls = ids.touched(polls)
+    if ids:
+        ranged = polls.repartitionByRange(ids.size // MIN_ROWS_PER_FILE + 1, *ARCHIVE_ORDER)
+        records = archive_records(ranged.dropDuplicates(ARCHIVE_ORDER))
+        day.append(records.sortWithinPartitions(ARCHIVE_ORDER))
 
 
 def restore_store(records: DataFrame, type_sheet: DataFrame, store: MatchStore) -> DataFrame:
     """Load what `store` lacks of the archive's `records`; count per match what it gained and has.
 
     Records keep the ids of their polls, so it does not matter where their files lie or what was
-    loaded before. Error records and unusable documents become dead letters, and damaged lines are
-    kept in `damaged_records`.
+    loaded before. Error records and unusable documents become dead letters, damaged lines are kept
+    in `damaged_records`, and files that do not unpack are listed in `unreadable_files`.
     """
     with staged(store.spark, records) as records:
-        intact = F.expr("damaged IS NULL AND poll_id IS NOT NULL AND fetched_at IS NOT NULL")
-        lost = records.where(~intact).selectExpr(
-            "path", "coalesce(damaged, document, '') AS text", "'bad_record' AS reason"
-        )
-        damaged_records(store).insert_absent(lost.distinct(), ["path", "text"])
-        added = ingest_polls(spread(restored_polls(records.where(intact))), type_sheet, store)
+        text = "coalesce(damaged, document, '') AS text"
+        lost = records.selectExpr("path", text, "problem AS reason")
+        _note(damaged_records(store), lost.where("reason = 'bad_record'"))
+        _note(unreadable_files(store.spark, store.root), lost.where("reason <> 'bad_record'"))
+        polls = restored_polls(records.where("problem IS NULL"))
+        added = ingest_polls(spread(polls), type_sheet, store)
     polled = store.only_matches(added)
     events = polled.located_events()
     held = {
@@ -74,10 +84,14 @@ def damaged_records(store: MatchStore) -> Table:
 
 
 def unreadable_files(spark: SparkSession, folder: str) -> Table:
-    """The response files that could not be replayed in full."""
+    """The files that could not be read in full, and why."""
     return Table(spark, f"{folder}/unreadable_file", "path string, reason string")
 
 
+def _note(table: Table, rows: DataFrame) -> None:
+    table.insert_absent(rows.select(table.schema.names).distinct(), table.schema.names)
+
+
 def replay_snapshots(spark: SparkSession, files: str, folder: str) -> DataFrame:
     """The snapshots in a folder of response `files`. Unreadable files are noted under `folder`."""
     responses = read_response_files(spark, files)

@@ -35,6 +35,11 @@ def _payload(body: str, stamp: str) -> str:
     return object_of([(key, data(value) if key == "data" else value) for key, value in kept])
 
 
+def as_json_string(text: str) -> str:
+    """SQL for the JSON text of a string, or of null."""
+    return f"coalesce(to_json(CAST({text} AS variant)), 'null')"
+
+
 def archive_records(polls: DataFrame) -> DataFrame:
     """Replace each poll's answer by its `kind` and the JSON `document` to keep.
 
@@ -54,13 +59,13 @@ def archive_records(polls: DataFrame) -> DataFrame:
         .otherwise("unusable")
     )
     payload = payloads(F.expr("if(kind = 'payload', body, NULL)"), F.expr("string(stamp)"))
-    document = """
+    document = f"""
         CASE kind
         WHEN 'error' THEN to_json(
             struct(true AS error, status, reason, stamp AS timestamp),
             map('ignoreNullFields', 'false'))
         WHEN 'payload' THEN payload
-        ELSE coalesce(to_json(CAST(body AS variant)), 'null') END"""
+        ELSE {as_json_string("body")} END"""
     kept = [name for name in polls.columns if name not in ("status", "reason", "body")]
     return (
         polls.withColumn("kind", evaluated_once(kind))
@@ -87,7 +92,8 @@ def archive_index(records: DataFrame) -> DataFrame:
     """What an archive holds: each poll's day, number within its match, kind and top-level keys."""
     keys = "array_join(sort_array(json_object_keys(document)), ',')"
     described = ["kind", f"if(kind = 'unusable', NULL, {keys}) AS top_keys"]
-    entries = checkpointed(records.selectExpr("poll_id", "match_id", "fetched_at", *described))
+    whole = records.where("problem IS NULL")
+    entries = checkpointed(whole.selectExpr("poll_id", "match_id", "fetched_at", *described))
     return number_rows(entries, ["match_id"], ["fetched_at", "poll_id"], "poll_number").select(
         "poll_id",
         "match_id",
@@ -99,6 +105,28 @@ def archive_index(records: DataFrame) -> DataFrame:
     )
 
 
+def recordings(records: DataFrame) -> DataFrame:
+    """Per day and match asked for: its documents of each kind, their snapshots and their span."""
+    data = evaluated_once(parse_envelope()["data"])
+    return (
+        records.where("problem IS NULL")
+        .withColumn("body", F.expr("if(kind = 'payload', document, NULL)"))
+        .select("match_id", "fetched_at", "kind", data.alias("data"))
+        .groupBy(
+            utc_date("fetched_at").alias("fetch_date"),
+            F.expr("coalesce(concat('match_', match_id), 'search') AS recording"),
+        )
+        .agg(
+            F.expr("count_if(kind = 'payload') AS payloads"),
+            F.expr("count_if(kind = 'error') AS errors"),
+            F.expr("count_if(kind = 'unusable') AS unusable"),
+            F.expr("coalesce(sum(array_size(array_compact(data.id))), 0) AS snapshots"),
+            F.expr("min(unix_seconds(fetched_at)) AS first_second"),
+            F.expr("max(unix_seconds(fetched_at)) AS last_second"),
+        )
+    )
+
+
 def parse_recorded_responses(responses: DataFrame, *lists: str) -> DataFrame:
     """A row per object of each response's `data`, or one with the `problem` if it has none.
 
@@ -111,11 +139,11 @@ def parse_recorded_responses(responses: DataFrame, *lists: str) -> DataFrame:
     moment = f"try_multiply(unix_millis(fetched_at), {_IDS_PER_MILLISECOND})"
     derived = f"-1 - coalesce({moment}, 0) - pmod(xxhash64(to_json(data)), {_IDS_PER_MILLISECOND})"
     parsed = (
-        responses.withColumn("data", evaluated_once(F.when(~F.col("broken"), data)))
+        responses.withColumn("data", evaluated_once(data))
         .withColumn("fetched_at", F.expr("timestamp_seconds(array_min(data.request_timestamp))"))
         .selectExpr(
             "path",
-            "CASE WHEN broken THEN 'bad_json' WHEN data IS NULL THEN 'no_data' END AS problem",
+            "coalesce(problem, if(data IS NULL, 'no_data', NULL)) AS problem",
             f"coalesce(poll_id, {derived}) AS poll_id",
             "fetched_at",
             "data",

@@ -3,80 +3,167 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core import folders
-from pitchside.sources.tables import Writes, no_rows
-
+from pitchside.functions.strict_json import evaluated_once
+from pitchside.sources.files import damaged_files, json_values
+from pitchside.sources.skipping import bloom_filters
+from pitchside.sources.tables import no_rows
+from pitchside.sources.writes import Write, Writes
+
+ARCHIVE_ORDER = ["match_id", "fetched_at", "poll_id"]
+RECORDS_PER_MERGED_FILE = 20_000
 _DAY_FOLDER = "fetch_date="
 
 # Declared as a string, a document is read back as its JSON text.
-_RECORD = (
-    "poll_id bigint, match_id bigint, fetched_at timestamp, kind string, document string, "
-    "damaged string"
-)
+_HEADER = "poll_id bigint, match_id bigint, fetched_at timestamp, kind string"
+_RECORD = f"{_HEADER}, document string, damaged string"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-class PollArchive:
-    """JSON lines, one per poll, in a folder per UTC day and in poll order per match."""
+class ArchiveDay:
+    """One UTC day of the archive: JSON lines, one per poll, in poll order per match.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The day has writes of its own, so neither adding to it nor reading it looks at any other day.
+    Beside its documents, a write has the Parquet table `_ids`, which tells what is archived without
+    unpacking them. That is made from the documents, and made again whenever it is missing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compression: str = "gzip"):
         self.spark = spark
-        self._writes = Writes(spark, path)
+        self.writes = Writes(spark, path)
+        self.compression = compression
 
-    def is_empty(self) -> bool:
-        return not self._writes.current()
+    def poll_ids(self) -> DataFrame:
+        return self._ids(self.writes.current())
 
-    def read(self, first_day: dt.date = dt.date.min, last_day: dt.date = dt.date.max) -> DataFrame:
-        """The records of the given days. The files of other days are not opened."""
-        days = [
-            f"{write.path}/{name}"
-            for write in self._writes.current()
-            for name in folders.children(self.spark, write.path)
-            if f"{_DAY_FOLDER}{first_day}" <= name <= f"{_DAY_FOLDER}{last_day}"
-        ]
-        if not days:
-            return no_rows(self.spark, f"{_RECORD}, path string")
-        return read_archive_files(self.spark, *days)
-
-    def append(self, records: DataFrame, compression: str) -> None:
-        """Add records that are already sorted by `fetch_date`, keeping their order."""
+    def append(self, records: DataFrame) -> None:
+        """Add records that are already sorted, keeping their order, and fold small writes."""
         header = F.to_json(
             F.struct("poll_id", "match_id", "fetched_at", "kind"),
             {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"},
         )
         line = F.concat(F.regexp_replace(header, r"\}$", ',"document":'), "document", F.lit("}"))
-        writer = records.select("fetch_date", line.alias("line")).write.format("text")
-        self._writes.save(writer.partitionBy("fetch_date").option("compression", compression))
+        self._save(records.select(line))
+        while self._merge(self.writes.foldable()):
+            pass
+
+    def close(self) -> None:
+        """Merge all writes of a day that is over, once. Later ones are folded like any others."""
+        writes = self.writes.current()
+        if writes and not writes[0].is_whole:
+            self._merge([writes[0]._replace(first=0), *writes[1:]])
+
+    def _merge(self, writes: Sequence[Write]) -> bool:
+        """Replace the latest `writes` by one with the same lines. Tell if there were several.
+
+        A write with a damaged file stays as it is, so that checks and restores go on naming it.
+        """
+        if len(writes) > 1 and not self._are_intact(*writes):
+            writes = list(takewhile(self._are_intact, writes[::-1]))[::-1]
+        if len(writes) < 2:
+            return False
+        lines = self.spark.read.text([write.path for write in writes])
+        keyed = lines.select("value", evaluated_once(F.from_json("value", _HEADER)).alias("header"))
+        order = [f"header.{name}" for name in ARCHIVE_ORDER]
+        files = self._ids(writes).count() // RECORDS_PER_MERGED_FILE + 1
+        ordered = keyed.repartitionByRange(files, *order).sortWithinPartitions(order)
+        self._save(ordered.select("value"), replacing_from=writes[0].first)
+        return True
+
+    def _are_intact(self, *writes: Write) -> bool:
+        return damaged_files(self.spark, *(write.path for write in writes)).count() == 0
+
+    def _save(self, lines: DataFrame, replacing_from: int | None = None) -> None:
+        writer = lines.write.format("text").option("compression", self.compression)
+        self.writes.save(writer, replacing_from)
+        self._index(self.writes.current()[-1])
+
+    def _index(self, write: Write) -> str:
+        folder = f"{write.path}/_ids"
+        if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
+            ids = self.spark.read.schema("poll_id bigint").json(write.path)
+            ids.write.options(**bloom_filters("poll_id")).parquet(folder, mode="append")
+        return f"{folder}/part-*"
+
+    def _ids(self, writes: Sequence[Write]) -> DataFrame:
+        if not writes:
+            return no_rows(self.spark, "poll_id bigint")
+        return self.spark.read.schema("poll_id bigint").parquet(*map(self._index, writes))
+
+
+class PollArchive:
+    """A folder of `ArchiveDay`s."""
+
+    def __init__(self, spark: SparkSession, path: str, compression: str = "gzip"):
+        self.spark = spark
+        self.path = path
+        self.compression = compression
+
+    def days(self) -> list[dt.date]:
+        names = (name for name in folders.children(self.spark, self.path) if _is_day(name))
+        return [dt.date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in names]
+
+    def day(self, day: dt.date) -> ArchiveDay:
+        return ArchiveDay(self.spark, f"{self.path}/{_DAY_FOLDER}{day}", self.compression)
+
+    def read(self, first_day: dt.date = dt.date.min, last_day: dt.date = dt.date.max) -> DataFrame:
+        """`read_archive_files` for the given days. The folders of other days are not opened."""
+        days = (self.day(day) for day in self.days() if first_day <= day <= last_day)
+        paths = (write.path for day in days for write in day.writes.current())
+        return read_archive_files(self.spark, *paths)
+
+
+def current_paths(spark: SparkSession, folder: str) -> list[str]:
+    """All that a folder of archive files holds, but for writes that a merge has replaced."""
+    names = [name for name in folders.children(spark, folder) if name[0] not in "_."]
+    if writes := Writes(spark, folder).current():
+        strays = [f"{folder}/{name}" for name in names if not name.isdigit()]
+        return [*(write.path for write in writes), *strays]
+    if not any(map(_is_day, names)):
+        return [folder]
+    days = [current_paths(spark, f"{folder}/{name}") for name in names if _is_day(name)]
+    return sum(days, [f"{folder}/{name}" for name in names if not _is_day(name)])
 
 
 def read_archive_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The records in the archive's files in or below `paths`, each with its file's `path`.
 
-    A line that is no record any more gives a row in which it is `damaged`.
+    `problem` is null for a whole record. A line that is none any more is a 'bad_record', with its
+    text in `damaged`. A file that cannot be unpacked is not read, and gives one row that says why.
     """
-    records = spark.read.schema(_RECORD).json(
-        list(paths), columnNameOfCorruptRecord="damaged", recursiveFileLookup=True
+    if not paths:
+        return no_rows(spark, f"{_RECORD}, path string, problem string")
+    whole = "damaged IS NULL AND poll_id IS NOT NULL AND fetched_at IS NOT NULL"
+    records = (
+        spark.read.schema(_RECORD)
+        .json(list(paths), columnNameOfCorruptRecord="damaged", recursiveFileLookup=True)
+        .selectExpr("*", "_metadata.file_path AS path")
+        .selectExpr("*", f"if({whole}, NULL, 'bad_record') AS problem")
     )
-    return records.selectExpr("*", "_metadata.file_path AS path")
+    # These are no more than the files that the driver has just listed.
+    unreadable = damaged_files(spark, *paths).toArrow()
+    if not unreadable:
+        return records
+    readable = records.where(~F.col("path").isin(unreadable["path"].to_pylist()))
+    return readable.unionByName(spark.createDataFrame(unreadable), allowMissingColumns=True)
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each response in or below `folder`: its file's `path`, its `data` as text, and any `poll_id`.
 
-    A file is one JSON value in any indentation: a response, or a list of them. A file that cannot
-    be read to the end of that value gives one `broken` row.
+    A file holds responses, or lists of them, in any indentation. What is no response gives a row
+    with the `problem`.
     """
-    reader = spark.read.schema("poll_id bigint, data string, corrupt string").options(
-        multiLine=True,
-        recursiveFileLookup=True,
-        allowSingleQuotes=False,
-        allowNonNumericNumbers=False,
-        columnNameOfCorruptRecord="corrupt",
-    )
-    return reader.json(folder).selectExpr(
-        "_metadata.file_path AS path", "poll_id", "data", "corrupt IS NOT NULL AS broken"
-    )
+    response = F.from_json("text", "poll_id bigint, data string")
+    parsed = json_values(spark, folder).select("*", evaluated_once(response).alias("response"))
+    return parsed.select("path", "response.*", "problem")
+
+
+def _is_day(name: str) -> bool:
+    return name.startswith(_DAY_FOLDER)

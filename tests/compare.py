@@ -10,6 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from pitchside.plans.definitions import definition
+from pitchside.sources.tables import Table
 
 
 def run_sql(sql: str, folder: str | Path) -> tuple[list[str], list[tuple]]:
@@ -29,6 +30,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def file_reasons(unreadable: Table) -> list[tuple[str, str]]:
+    """The names in a table of unreadable files, each with its reason."""
+    return [(path.rpartition("/")[2], reason) for path, reason in rows(unreadable.read())]
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
     """`frame` has the columns and rows of `sql`, in any order. Returns the number of rows."""
     names, expected = run_sql(sql, folder)

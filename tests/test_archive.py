@@ -11,7 +11,7 @@ from pitchside.operators.archiving import replay_summary, restored_polls
 from pitchside.operators.polls import all_snapshots
 from pitchside.sources.archive import PollArchive, read_archive_files
 from tests.builders import MATCH, at, event, poll, snapshot
-from tests.compare import rows
+from tests.compare import file_reasons, rows
 
 
 def stamped(minute, **fields):
@@ -36,7 +36,7 @@ def test_documents_are_stripped_stamped_and_kept_in_poll_order(spark, make_data,
     archive.archive_polls(make_data(poll_response=landed).polls(), target)
 
     def documents(day):
-        files = sorted(tmp_path.glob(f"*/*/fetch_date={day}/part-*"))
+        files = sorted(tmp_path.glob(f"fetch_date={day}/*/*/part-*"))
         lines = b"".join(gzip.decompress(file.read_bytes()) for file in files).splitlines()
         return [json.loads(line)["document"] for line in lines]
 
@@ -147,7 +147,7 @@ def test_a_restore_adds_what_is_missing_from_wherever_the_archive_lies(spark, ma
     store = data.store_copy()
     ingest_polls(data.polls().where("poll_id = 1"), data.type_sheet(), store)
     archive.archive_polls(data.polls(), PollArchive(spark, str(tmp_path / "archive")))
-    day = shutil.copytree(next(tmp_path.glob("archive/*/*/fetch_date=*")), tmp_path / "copy")
+    day = shutil.copytree(next(tmp_path.glob("archive/fetch_date=*/*/*")), tmp_path / "copy")
     # A made-up line, cut off on purpose.
     (day / "part-cut.txt").write_text('{"poll_id":9,"match_id":1')
 
@@ -159,3 +159,44 @@ def test_a_restore_adds_what_is_missing_from_wherever_the_archive_lies(spark, ma
     assert restore("copy") == [(MATCH, 0, 0, 0, 3, 1, 1)]
     assert rows(dead_letters(spark, store.root).read(), "poll_id", "outcome") == [(4, "http_error")]
     assert rows(archive.damaged_records(store).read(), "text") == [('{"poll_id":9,"match_id":1',)]
+
+
+def test_no_text_of_a_response_file_is_ignored(spark, tmp_path):
+    one, two, three, four, lost = (json.dumps({"data": stamped(n)}, indent=1) for n in range(1, 6))
+    # Made-up files; all but the first two are damaged on purpose.
+    files = {
+        "in_a_row.json": f"\ufeff{one}{two}\n[{three}] []\n".encode(),
+        "packed.json.gz": gzip.compress(four.encode()),
+        "junk.json": f"{lost}\nand junk".encode(),
+        "blank.json": b" \n",
+        "bytes.json": lost.encode().replace(b"ticking", b"tick\xffing"),
+        "half.json.gz": gzip.compress(lost.encode())[:40],
+    }
+    (tmp_path / "files").mkdir()
+    for name, content in files.items():
+        (tmp_path / "files" / name).write_bytes(content)
+
+    snapshots = archive.replay_snapshots(spark, str(tmp_path / "files"), str(tmp_path))
+    assert rows(snapshots, "match_minute") == [(1,), (2,), (3,), (4,)]
+    assert file_reasons(archive.unreadable_files(spark, str(tmp_path))) == [
+        ("blank.json", "bad_json"),
+        ("bytes.json", "bad_json"),
+        ("half.json.gz", "cut_off"),
+        ("junk.json", "bad_json"),
+    ]
+
+
+def test_files_that_do_not_unpack_are_set_aside_and_the_rest_restored(spark, make_data, tmp_path):
+    data = make_data(poll_response=[poll(1, snapshot(5)), poll(2, snapshot(6))])
+    store, target = data.store_copy(), PollArchive(spark, str(tmp_path / "an archive"))
+    archive.archive_polls(data.polls(), target)
+    (whole,) = tmp_path.glob("*/*/*/*/part-*.gz")
+    # Made-up damage: half of a file, and one with a wrong checksum.
+    content = whole.read_bytes()
+    whole.with_name("half.gz").write_bytes(content[: len(content) // 2])
+    whole.with_name("wrong.gz").write_bytes(content[:-8] + bytes(8))
+
+    restored = archive.restore_store(target.read(), data.type_sheet(), store)
+    assert rows(restored, "stats_restored") == [(2,)]
+    unreadable = archive.unreadable_files(spark, store.root)
+    assert file_reasons(unreadable) == [("half.gz", "cut_off"), ("wrong.gz", "corrupt")]
