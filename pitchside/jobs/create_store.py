@@ -46,6 +46,8 @@ def create_store(store: MatchStore, content: dict[str, DataFrame] | None = None)
     concurrently(spark, *writes)
     if "removed_stats" in given or store.removed_stats.writes.current():
         store.removed_stats.rewrite(given.get("removed_stats", nothing))
+    if store.reserved_ids.writes.current():
+        store.reserved_ids.rewrite(nothing)
 
 
 def copy_store(source: Store, store: MatchStore) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from pitchside.core.session import concurrently
 from pitchside.schemas import EVENT_TYPES, STORE_TABLES
 from pitchside.sources.tables import Batch, Table, highest
 
+# Views and functions belong to the session, so one query at a time may declare and resolve them.
+_SESSION_NAMES = Lock()
+
 
 def event_types(spark: SparkSession) -> DataFrame:
     """The eight event types that the store keeps."""
@@ -77,11 +81,17 @@ class Store(ABC):
     ) -> DataFrame:
         """Run SQL over the tables by name, binding `parameters` to `:name` or `?` markers.
 
-        The tables stay registered as temporary views of the session.
+        It can call `match_timeline(id)`, `match_momentum(id)` and `running_score(id)` as table
+        functions. Tables and functions stay declared for the session.
         """
-        for name in STORE_TABLES:
-            self[name].createOrReplaceTempView(name)
-        return self.spark.sql(query, args=parameters)
+        # The operators behind the functions are themselves built on this module.
+        from pitchside.operators.sql_functions import declare_functions
+
+        with _SESSION_NAMES:
+            for name in STORE_TABLES:
+                self[name].createOrReplaceTempView(name)
+            declare_functions(self, query)
+            return self.spark.sql(query, args=parameters)
 
 
 class _Located(Store):
@@ -160,6 +170,7 @@ class MatchStore(Store):
             "position int, fetched_at timestamp",
             base.removed_rows() if base else None,
         )
+        self.reserved_ids = Table(spark, f"{root}/reserved_id", "id bigint, table_name string")
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> MatchStore:
@@ -176,7 +187,8 @@ class MatchStore(Store):
         return self._table(name, self._base.with_lineage(name) if self._base else None)
 
     def _table(self, name: str, base: DataFrame | None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", STORE_TABLES[name].schema, base)
+        spec = STORE_TABLES[name]
+        return Table(self.spark, f"{self.root}/{name}", spec.schema, base, spec.lookups)
 
     def with_lineage(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -185,8 +197,16 @@ class MatchStore(Store):
         marks = [self.table(name).highest(STORE_TABLES[name].key)]
         if name == "match_minute_stats":
             marks.append(self.removed_stats.highest("removed_id"))
+        if self.reserved_ids.writes.current():
+            marks.append(highest(self.reserved_ids.read().where(F.col("table_name") == name), "id"))
         return max((mark for mark in marks if mark is not None), default=None)
 
+    def reserve_ids(self, *names: str) -> None:
+        """Note these tables' highest ids, so that none is given out again once its row left."""
+        marks = [(self.highest_id(name), name) for name in names]
+        rows = self.spark.createDataFrame(marks, self.reserved_ids.schema)
+        self.reserved_ids.append(rows.repartition(1))
+
     def located_events(self) -> DataFrame:
         """Events are stored with their place; only those appended without one need the stats."""
         base = self._base.located_events() if self._base else None
