@@ -16,13 +16,17 @@ from pitchside.jobs.create_store import copy_store, create_store, describe_store
 from pitchside.jobs.dashboard import Dashboard
 from pitchside.jobs.ingest import ingest_polls
 from pitchside.jobs.match_day import run_match_day
+from pitchside.jobs.open_statistics import OpenStatistics
+from pitchside.jobs.organize import fact_totals, organize_facts
 from pitchside.jobs.publish import ReportDesk
+from pitchside.jobs.retire import retire_matches
 from pitchside.jobs.route import route_polls
 from pitchside.jobs.schedule import Scheduler
 from pitchside.jobs.seed import seed_master_data
 from pitchside.jobs.settle import settle_matches
 from pitchside.jobs.signals import report_requests
 from pitchside.jobs.timelines import Timelines
+from pitchside.jobs.verify import ArchiveCheck
 from pitchside.operators.constraints import store_violations
 from pitchside.operators.metrics import COMPARED_STATISTICS
 from pitchside.operators.questions import ask_about
@@ -30,7 +34,8 @@ from pitchside.operators.schedules import SCHEDULE_PREFIX
 from pitchside.operators.timeline import ALL_STATISTICS
 from pitchside.plans.registry import named_queries
 from pitchside.schemas import STORE_TABLES
-from pitchside.sources.archive import PollArchive, read_archive_files
+from pitchside.sources.archive import PollArchive, current_paths, read_archive_files
+from pitchside.sources.facts import MatchFacts
 from pitchside.sources.landing import (
     read_polls,
     read_responses,
@@ -39,14 +44,18 @@ from pitchside.sources.landing import (
     stream_responses,
 )
 from pitchside.sources.store import ExportedStore, MatchStore
+from pitchside.streaming.attendance import ScheduleAttendance
 from pitchside.streaming.base import StreamJob
+from pitchside.streaming.event_repairs import EventRepairs
 from pitchside.streaming.feed_health import FeedHealth
 from pitchside.streaming.full_time import FullTimeReports, both_feeds
 from pitchside.streaming.goal_alerts import GoalAlerts
 from pitchside.streaming.ingest import LiveIngest
 from pitchside.streaming.match_state import MatchState
 from pitchside.streaming.momentum import LiveMomentum
+from pitchside.streaming.recorder import LiveRecorder
 from pitchside.streaming.scoreboard import LiveScoreboard
+from pitchside.streaming.watch_expiry import WatchExpiry
 
 # Each parameter of a command is an option. One without a default is required.
 _OPTIONS = {
@@ -70,6 +79,14 @@ _OPTIONS = {
     "minute": {"help": "the minute of play", "type": int},
     "statistics": {"help": "possession and names of counters", "nargs": "+", "metavar": "NAME"},
     "requests": {"help": "output folder of live-reports"},
+    "facts": {"help": "output folder of organize"},
+    "buckets": {"help": "buckets per match day of a new layout; else chosen by size", "type": int},
+    "match_day": {"help": "only matches of this UTC day", "type": dt.date.fromisoformat},
+    "season_id": {"help": "only matches of this season", "type": int},
+    "history": {"help": "folder of the history store"},
+    "cut_off": {"help": "ISO date or time, by default in UTC", "type": dt.datetime.fromisoformat},
+    "statistic": {"help": "the provider's type name, such as counter_attacks"},
+    "grace_minutes": {"help": "how late a poll may land and still be joined live", "type": int},
     "include_final": {"help": "also load snapshots after the end", "action": "store_true"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else only catch up"},
     "text": {"help": "SQL over the store's tables, with :name markers"},
@@ -155,10 +172,19 @@ def reload(
 @_command
 def restore(spark: SparkSession, archive: str, type_sheet: str, store: str) -> DataFrame:
     """Load what the store lacks from all archive files in a folder, however they are arranged."""
-    records, types = read_archive_files(spark, archive), read_type_sheet(spark, type_sheet)
+    records = read_archive_files(spark, *current_paths(spark, archive))
+    types = read_type_sheet(spark, type_sheet)
     return archiving.restore_store(records, types, MatchStore.existing(spark, store))
 
 
+@_command
+def verify(spark: SparkSession, archive: str, polls: str, out: str) -> DataFrame:
+    """Check an archive against the landed polls; count its findings and unreadable files."""
+    job = ArchiveCheck(spark, out)
+    found = job.run(archive, read_polls(spark, polls)).select("finding")
+    return found.union(job.unreadable.read().select("reason")).groupBy("finding").count()
+
+
 @_command
 def replay(spark: SparkSession, files: str, type_sheet: str, store: str) -> DataFrame:
     """Load a folder of recorded response files into the store."""
@@ -175,6 +201,54 @@ def compact(spark: SparkSession, store: str) -> None:
         target.table(name).compact()
 
 
+@_command
+def retire(spark: SparkSession, store: str, history: str, cut_off: dt.datetime) -> DataFrame:
+    """Move the matches before the cut-off to the history store. No load may run meanwhile."""
+    target, instant = MatchStore(spark, history), cut_off.replace(tzinfo=cut_off.tzinfo or dt.UTC)
+    retire_matches(MatchStore.existing(spark, store), target, instant)
+    return describe_store(target)
+
+
+@_command
+def organize(
+    spark: SparkSession,
+    store: str,
+    out: str,
+    buckets: int | None = None,
+    match_id: int | None = None,
+) -> None:
+    """Lay out stats rows, events and links by match day and match, or add those that are new."""
+    organize_facts(MatchStore.existing(spark, store).only_match(match_id), out, buckets)
+
+
+@_command
+def totals(
+    spark: SparkSession,
+    store: str,
+    facts: str,
+    match_id: int | None = None,
+    match_day: dt.date | None = None,
+    season_id: int | None = None,
+) -> DataFrame:
+    """Total the organized facts of a match, a day or a season, reading only their files."""
+    view = MatchFacts(MatchStore.existing(spark, store), facts).only_match(match_id)
+    if match_day is not None:
+        view = view.only_day(match_day)
+    return fact_totals(view if season_id is None else view.only_season(season_id))
+
+
+@_command
+def keep_statistics(spark: SparkSession, polls: str, type_sheet: str, out: str) -> None:
+    """Store every statistic of the live snapshots, also those that the store has no column for."""
+    OpenStatistics(spark, out).load(read_polls(spark, polls), read_type_sheet(spark, type_sheet))
+
+
+@_command
+def promote(spark: SparkSession, out: str, statistic: str) -> None:
+    """Give one of the statistics of keep-statistics columns of its own, without a reload."""
+    OpenStatistics(spark, out).promote(statistic)
+
+
 @_command
 def check(spark: SparkSession, store: str) -> DataFrame:
     """Count the stored rows that break a constraint."""
@@ -304,9 +378,56 @@ def live_reports(
     _follow(FullTimeReports(spark, out), feeds, every)
 
 
+@_command
+def live_watch(
+    spark: SparkSession,
+    polls: str,
+    store: str,
+    out: str,
+    prefix: str = SCHEDULE_PREFIX,
+    every: str | None = None,
+) -> None:
+    """Stream one stop signal per match: at its result, or three hours after its kick-off."""
+    job = WatchExpiry(MatchStore.existing(spark, store), out, prefix)
+    if every:
+        job.start(stream_polls(spark, polls), every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(stream_polls(spark, polls))
+
+
+@_command
+def live_attendance(
+    spark: SparkSession,
+    polls: str,
+    responses: str,
+    out: str,
+    grace_minutes: int = 5,
+    every: str | None = None,
+) -> None:
+    """Stream pairs of poll and schedule, and report those of either that lack the other."""
+    job = ScheduleAttendance(spark, out, grace_minutes)
+    _follow(job, job.joined(stream_polls(spark, polls), stream_responses(spark, responses)), every)
+
+
+@_command
+def live_repairs(
+    spark: SparkSession, polls: str, type_sheet: str, out: str, every: str | None = None
+) -> None:
+    """Stream a change log that ties each event anew when an earlier snapshot lands late."""
+    job = EventRepairs(spark, out, read_type_sheet(spark, type_sheet))
+    _follow(job, stream_polls(spark, polls), every)
+
+
+@_command
+def live_record(spark: SparkSession, polls: str, archive: str, every: str | None = None) -> None:
+    """Stream polls into the archive, and merge the files of past days."""
+    _follow(LiveRecorder(PollArchive(spark, archive)), stream_polls(spark, polls), every)
+
+
 @_command
 def sql(spark: SparkSession, store: str, text: str, bind: Sequence[str] = ()) -> DataFrame:
-    """Run parameterised SQL over the store."""
+    """Run parameterised SQL over the store, with functions such as match_timeline(id)."""
     return MatchStore.existing(spark, store).sql(text, dict(pair.split("=", 1) for pair in bind))
 
 

@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from pitchside.operators import catalog, events, match_stats, questions, store_quality
 from pitchside.sources.store import ExportedStore
 
+MOMENTUM_BY_SCORE = """
+SELECT m.match_id,
+       CASE WHEN t.home_score > t.away_score THEN 'home_ahead'
+            WHEN t.home_score < t.away_score THEN 'away_ahead'
+            ELSE 'level' END AS score_state,
+       count(*) AS minutes,
+       min(t.match_minute) AS first_minute,
+       count_if(c.momentum > :margin) AS home_on_top,
+       count_if(c.momentum < -:margin) AS away_on_top,
+       avg(c.momentum) AS mean_momentum
+FROM football_match m,
+     LATERAL match_timeline(m.match_id) t,
+     LATERAL match_momentum(m.match_id) c
+WHERE m.home_team_id <> m.away_team_id AND t.match_minute = c.match_minute
+GROUP BY ALL
+"""
+
 
 def match_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """All catalogued matches with their team, competition and season names."""
@@ -44,6 +61,11 @@ def sql_selected_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     return match_stats.widened(rows)
 
 
+def sql_momentum_by_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Who presses when ahead, level or behind, asked in SQL that calls timeline and momentum."""
+    return ExportedStore(spark, folder).sql(MOMENTUM_BY_SCORE, {"margin": 0})
+
+
 def ask_about_match(spark: SparkSession, folder: str) -> DataFrame:
     """Two questions: about the latest started match, and about the most recently seeded league."""
     store, statistics = ExportedStore(spark, folder), ["Passes", "Possession", "Saves"]

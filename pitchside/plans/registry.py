@@ -15,10 +15,11 @@ from pitchside.plans import (
     polls,
     reporting,
     seasons,
+    storage,
     streams,
 )
 
-_MODULES = (fixtures, polls, loading, streams, matches, match_page, reporting, seasons)
+_MODULES = (fixtures, polls, loading, storage, streams, matches, match_page, reporting, seasons)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.core.scratch import new_folder
+from pitchside.operators.archiving import recordings
 from pitchside.operators.match_stats import widened
 from pitchside.plans.data_folder import DataFolder
 from pitchside.schemas import both_sides
+from pitchside.sources.archive import PollArchive
+from pitchside.streaming.attendance import ScheduleAttendance
+from pitchside.streaming.event_repairs import EventRepairs
 from pitchside.streaming.feed_health import FeedHealth
 from pitchside.streaming.full_time import FullTimeReports, both_feeds
 from pitchside.streaming.goal_alerts import GoalAlerts
 from pitchside.streaming.ingest import LiveIngest
 from pitchside.streaming.match_state import MatchState
 from pitchside.streaming.momentum import LiveMomentum
+from pitchside.streaming.recorder import LiveRecorder
 from pitchside.streaming.scoreboard import LiveScoreboard
+from pitchside.streaming.watch_expiry import WatchExpiry
 
 
 def stream_live_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +82,34 @@ def stream_reports_at_full_time(spark: SparkSession, folder: str) -> DataFrame:
     job = FullTimeReports(spark, new_folder(spark, "full-time"))
     job.catch_up(both_feeds(data.poll_stream(), data.response_stream()))
     return job.pairings.read()
+
+
+def stream_watch_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each match's watch has finished, has expired or goes on, and its stop signals."""
+    data = DataFolder(spark, folder)
+    job = WatchExpiry(data.store(), new_folder(spark, "watches"))
+    job.catch_up(data.poll_stream())
+    return job.current()
+
+
+def stream_schedule_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll with its schedule, the polls that had none, and the schedules never polled."""
+    data = DataFolder(spark, folder)
+    job = ScheduleAttendance(spark, new_folder(spark, "attendance"))
+    job.catch_up(job.joined(data.poll_stream(), data.response_stream()))
+    return job.current()
+
+
+def stream_event_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How each event was tied to a snapshot, and tied anew when an earlier one landed."""
+    data = DataFolder(spark, folder)
+    job = EventRepairs(spark, new_folder(spark, "repairs"), data.type_sheet())
+    job.catch_up(data.poll_stream())
+    return job.log.read().drop("fetched_at", "position", "entry")
+
+
+def stream_record_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """What the live recorder's archive holds for each day and match."""
+    job = LiveRecorder(PollArchive(spark, new_folder(spark, "archive")))
+    job.catch_up(DataFolder(spark, folder).poll_stream())
+    return recordings(job.archive.read())

@@ -3,6 +3,8 @@ import pytest
 from pitchside.cli import main
 from pitchside.jobs.dashboard import Dashboard
 from pitchside.jobs.publish import ReportDesk
+from pitchside.jobs.verify import ArchiveCheck
+from pitchside.sources.store import MatchStore
 from tests.builders import MATCH, event, poll, snapshot, stats_row
 from tests.compare import rows
 
@@ -68,3 +70,25 @@ def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["ingest", "--polls", "somewhere"])
     assert "--type-sheet, --store" in capsys.readouterr().err
+
+
+def test_recording_checking_organizing_and_retiring(spark, make_data, tmp_path, capsys):
+    data = make_data(
+        poll_response=[poll(1, snapshot())], match_minute_stats=[stats_row(1, 9, saves_home=4321)]
+    ).path
+    store, out = ["--store", str(tmp_path / "store")], str(tmp_path / "out")
+    recorded = ["--polls", f"{data}/poll_response.parquet", "--archive", str(tmp_path / "archive")]
+
+    main(["create", *store, "--export", data])
+    main(["live-record", *recorded])
+    main(["verify", *recorded, "--out", out])
+    assert rows(ArchiveCheck(spark, out).days.read(), "archived_count", "differs") == [(1, False)]
+
+    main(["organize", *store, "--out", out])
+    capsys.readouterr()
+    main(["totals", *store, "--facts", out, "--match-day", "2025-06-07", "--season-id", "20"])
+    assert "4321" in capsys.readouterr().out
+
+    main(["retire", *store, "--history", str(tmp_path / "history"), "--cut-off", "2025-06-08"])
+    history = MatchStore.existing(spark, str(tmp_path / "history"))
+    assert rows(history["match_minute_stats"], "saves_home") == [(4321,)]

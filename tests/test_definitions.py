@@ -16,6 +16,7 @@ from tests.settings import MANY_PARTITIONS, changed_settings
 
 QUERIES = named_queries()
 DEFINED = defined_queries()
+ROW_PER_TABLE = {"create_match_store", "retire_old_matches"}
 
 
 def side_by_side(request, check):
@@ -62,6 +63,6 @@ def test_on_messy_data(on_messy_data, name):
     assert rows_compared > 0
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"create_match_store"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - ROW_PER_TABLE))
 def test_empty_tables_give_no_rows(on_empty_tables, name):
     assert on_empty_tables[name].result() == []

@@ -7,17 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.jobs.ingest import ingest_polls
+from pitchside.operators.archiving import recordings
 from pitchside.operators.constraints import store_violations
 from pitchside.plans.definitions import definition
 from pitchside.schemas import STORE_TABLES
+from pitchside.sources.archive import PollArchive
 from pitchside.sources.landing import stream_polls, stream_responses
+from pitchside.streaming.attendance import ScheduleAttendance
+from pitchside.streaming.event_repairs import EventRepairs
 from pitchside.streaming.feed_health import FeedHealth
 from pitchside.streaming.full_time import FullTimeReports, both_feeds
 from pitchside.streaming.goal_alerts import GoalAlerts
 from pitchside.streaming.ingest import LiveIngest
 from pitchside.streaming.match_state import MatchState
 from pitchside.streaming.momentum import LiveMomentum
+from pitchside.streaming.recorder import LiveRecorder
 from pitchside.streaming.scoreboard import LiveScoreboard
+from pitchside.streaming.watch_expiry import WatchExpiry
 from tests.builders import DANGER, event, poll, snapshot, statistic, write_table
 from tests.compare import assert_matches_sql, rows
 from tests.messy import messy_tables
@@ -138,6 +144,26 @@ def test_reports_at_full_time(spark, out, feed, assert_as_defined):
     assert_as_defined(job.requests.read().select("match_id"), "stream_reports_at_full_time")
 
 
+def test_watch_expiry(messy, out, feed, assert_as_defined):
+    assert_as_defined(feed(WatchExpiry(messy.store(), out)).current(), "stream_watch_expiry")
+
+
+def test_schedule_attendance(spark, out, feed, assert_as_defined, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    job = ScheduleAttendance(spark, out)
+    assert_as_defined(feed(job, job.joined).current(), "stream_schedule_attendance")
+
+
+def test_any_landing_order_gives_the_same_ties(spark, messy, out, feed, assert_as_defined):
+    ties = feed(EventRepairs(spark, out, messy.type_sheet())).ties()
+    assert_as_defined(ties.drop("fetched_at", "position", "entry"), "first_seen_events")
+
+
+def test_live_recorder(spark, out, feed, assert_as_defined):
+    job = feed(LiveRecorder(PollArchive(spark, out)))
+    assert_as_defined(recordings(job.archive.read()), "stream_record_polls")
+
+
 def test_a_running_stream_picks_up_polls_as_they_land(spark, out, tmp_path):
     landing = tmp_path / "polls"
     landing.mkdir()
