@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchside.llm.arrays import binaries, bounds_of, lists, objects, slices, stretches
+from pitchside.llm.arrays import binaries, bounds_of, lists, slices, stretches
 from pitchside.llm.byte_level import text_encoder
 from pitchside.llm.steps import broadcast_if_few, scratch, texts_of
 from pitchside.llm.word_cache import shared_model

@@ -39,12 +39,16 @@ def toxicity_score(text: Column | str, lexicon: Lexicon = ENGLISH_INSULTS) -> Co
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataFrame:
-    """Each row's `doc_id` and the `score` of its whole text. Rows are scored each on its own."""
+    """Each row's `doc_id` and the `score` of its whole text.
+
+    Rows are scored each on its own, whatever their ids, and no rows give no rows. A text takes time
+    in proportion to its length, and memory of about ten times its size.
+    """
     return docs.select("doc_id", toxicity_score("text", lexicon).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS) -> DataFrame:
-    """The rows that score below 0.5, with all their columns."""
+    """The rows that `score_toxicity` puts below 0.5, with all their columns; none of none."""
     return docs.where(toxicity_score("text", lexicon) < 0.5)
 
 
@@ -54,14 +58,12 @@ def learn_lexicon(
     prior: Lexicon = ENGLISH_INSULTS,
     *,
     max_examples: int = 50_000,
-    max_entries: int = 20_000,
 ) -> Lexicon:
     """`prior`, reweighted and extended by what marks the documents that `labels` call `toxic` (1).
 
     It is fitted on a sample of at most `max_examples` labelled documents, picked by a hash of
-    their ids, and gains at most `max_entries`. Null labels and ids are no examples. An id with
-    several labels is toxic if one says so, and of several texts the last in order counts. Without
-    examples of both kinds, `prior` stays.
+    their ids. Null labels and ids are no examples. An id with several labels is toxic if one says
+    so, and of several texts the highest counts. Without examples of both kinds, `prior` stays.
 
     Words and stems that are significantly more frequent in toxic examples are candidates. Each
     toxic example shares its blame among the candidates in it, and those blamed for less than one
@@ -84,7 +86,7 @@ def learn_lexicon(
         toxic, clean, distinct = words.agg(*_sums(), F.count("*")).first()
         if not toxic or not clean:
             return prior
-        candidates = _candidates(words, toxic / (toxic + clean), log(distinct), max_entries)
+        candidates = _candidates(words, toxic / (toxic + clean), log(distinct))
         priors = dict.fromkeys(candidates, 0.0)
         priors |= {folded_entry(entry): weight for entry, weight in prior.weights.items()}
         matches = _matches(examples, list(priors), prior.exceptions).toArrow()
@@ -110,8 +112,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidates(words: DataFrame, share: float, least_surprise: float, most: int) -> list[str]:
-    """The words and stems whose toxic share most exceeds the usual `share`, by likelihood ratio."""
+def _candidates(words: DataFrame, share: float, least_surprise: float) -> list[str]:
+    """The words and stems whose toxic share far exceeds the usual `share`, by likelihood ratio."""
     shortest, longest = _STEM_LENGTHS
     lengths = f"explode(sequence({shortest}, least(length(word), {longest}))) AS n"
     # A stem is worth trying where the words of toxic examples branch.
@@ -134,7 +136,6 @@ def _candidates(words: DataFrame, share: float, least_surprise: float, most: int
         .where(f"{precision} >= {max(_LEAST_PRECISION, share)}D")
         .where(surprise >= least_surprise)
         .orderBy(surprise.desc(), "word")
-        .limit(most)
     )
     return [row.word for row in best.collect()]
 

@@ -3,10 +3,12 @@ from itertools import combinations
 from math import log
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from pitchside.llm.arrays import scrambled
 from pitchside.llm.near_dedup import WeightedMinHash, drop_near_copies, near_copies
+from pitchside.llm.queries import near_copy_classes
 from pitchside.llm.weighted_shingles import Sampler
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, classes, documents, edited, prose
@@ -42,6 +44,13 @@ def test_classes_equal_brute_force_with_tiny_tiles(spark, many_partitions):
     ]
 
 
+def test_sample_documents_equal_brute_force(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id").to_pydict()
+    ids, expected = docs["doc_id"], brute_force(docs["text"])
+    found = near_copy_classes(spark, str(data_root / "sf0.001"))
+    assert rows(found, "doc_id", "class_id") == [(ids[n], ids[it]) for n, it in expected.items()]
+
+
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     shingles = scrambled(np.arange(300, dtype=np.uint64))
     one, other = np.random.default_rng(1).uniform(0.2, 9, (2, 300)).astype(np.float32)
