@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby, pairwise
 from math import inf
@@ -12,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from pitchside.llm.arrays import SLICE_BYTES, bounds_of, lists, objects, slices, stretches
@@ -22,41 +25,52 @@ _MARK = "▁"
 # What SentencePiece deducts from its lowest score for a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
 _MEMO_SIZE = 1 << 18
+# Field numbers and enum values of the model file, which is a protocol buffer.
+_PIECE, _TRAINER_SPEC, _TYPE = 1, 2, 3
+_UNIGRAM, _BPE = 1, 2
+_USER_DEFINED, _UNUSED = 4, 5
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, carried: Sequence[str] = (), check: bool = True
+) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, and whether they make a `round_trip`.
 
-    The ids are those that SentencePiece gives, for unigram and BPE models whose pieces do not span
-    words and that have no user-defined symbols. `round_trip` says whether decoding them gives the
-    text again. It does not if the model normalises the text, or if the text holds the mark U+2581,
-    which decodes as a space. Null and empty texts have no ids. Each row is encoded on its own,
-    whatever its id. No rows give no rows.
+    The ids are those that SentencePiece gives, for unigram and BPE models. One whose pieces span
+    words, or that has user-defined symbols, is refused. `round_trip` says whether decoding the ids
+    gives the text again, and is null without `check`. It does not if the model normalises the text,
+    or if the text holds the mark U+2581, which decodes as a space. The `carried` columns follow.
+
+    Null and empty texts have no ids. Each row is encoded on its own, whatever its id, and needs
+    memory of about twenty times its text. No rows give no rows.
 
     A task sorts the words that it has not seen yet, which lists the leaves of their trie from left
     to right. It keeps the best segmentation of every prefix on the current path, so that a word
     costs only the characters that it does not share with the word before.
     """
     model = shared_model(docs.sparkSession, model_path)
+    is_bpe, texts = _is_bpe(model.value), texts_of(docs, *map(F.col, carried))
+    own = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
+    schema = StructType([*StructType.fromDDL(own), *texts.schema[2:]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary(model.value)
-        words = WordCache(_word_starts, _Viterbi(vocabulary).encode)
+        words = WordCache(_word_starts, _Viterbi(vocabulary, is_bpe).encode)
         for batch in slices(batches):
-            ids = words.encode(vocabulary.marked(batch["text"]))
-            same = pc.equal(vocabulary.decode(ids), batch["text"])
-            columns = [batch["doc_id"], ids, ids.value_lengths().cast(pa.int64()), same]
-            yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "round_trip"])
+            doc_ids, text, *others = batch.columns
+            ids = words.encode(vocabulary.marked(text))
+            same = pc.equal(vocabulary.decode(ids) if check else pa.scalar(None, text.type), text)
+            columns = [doc_ids, ids, ids.value_lengths().cast(pa.int64()), same, *others]
+            yield pa.record_batch(columns, schema.names)
 
-    schema = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
-    return texts_of(docs).mapInArrow(encode, schema)
+    return texts.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Each row's `doc_id`, and the `text` of its `token_ids`.
 
     A null list is empty. Control ids give nothing, null and unknown ids give the model's sign for
-    an unknown piece, and bytes that are not UTF-8 give U+FFFD.
+    an unknown piece, and bytes that are not UTF-8 give U+FFFD. No rows give no rows.
     """
     model = shared_model(encoded.sparkSession, model_path)
 
@@ -74,6 +88,33 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id bigint, text string")
 
 
+def _is_bpe(model: bytes) -> bool:
+    """Whether a model is of the BPE or the unigram type, which the library does not tell."""
+    kind = _UNIGRAM
+    for number, value in _fields(model):
+        if number == _PIECE and dict(_fields(value)).get(_TYPE) in (_USER_DEFINED, _UNUSED):
+            raise ValueError("The model has user-defined or unused pieces.")
+        if number == _TRAINER_SPEC:
+            kind = dict(_fields(value)).get(_TYPE, kind)
+    if kind not in (_UNIGRAM, _BPE):
+        raise ValueError("The model is neither a unigram nor a BPE model.")
+    return kind == _BPE
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and the value of each field of a protocol buffer."""
+    stream = io.BytesIO(message)
+
+    def varint() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 0x80 else byte & 0x7F | varint() << 7
+
+    while stream.tell() < len(message):
+        number, wire_type = divmod(varint(), 8)
+        fixed_size = {1: 8, 5: 4}.get(wire_type)
+        yield number, stream.read(fixed_size or varint()) if wire_type else varint()
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """A marked word is a run of marks and all up to the next mark."""
     first, second, third = _MARK.encode()
@@ -138,12 +179,11 @@ class _Viterbi:
     So there a step scores 0 for such a pair and minus infinity for any other.
     """
 
-    def __init__(self, vocabulary: _Vocabulary) -> None:
+    def __init__(self, vocabulary: _Vocabulary, is_bpe: bool) -> None:
         self._vocabulary, self._scores = vocabulary, vocabulary.scores
         self._prefixes = {piece[:n] for piece in self._scores for n in range(len(piece))}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        ranks = all(score.is_integer() for score in self._scores.values())
-        self._best = self._best_by_merges if ranks else self._best_by_sum
+        self._best = self._best_by_merges if is_bpe else self._best_by_sum
         self._advance = lru_cache(_MEMO_SIZE)(self._endings)
         self._follows = lru_cache(_MEMO_SIZE)(self._stay_apart)
 

@@ -2,6 +2,7 @@ import random
 import struct
 
 import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from pitchside.llm.pieces import decode_pieces, encode_pieces
@@ -10,14 +11,14 @@ from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
-def unigram_model(scores):
+def unigram_model(scores, kind=1):
     """A made-up model file: the unknown piece, then pieces with their scores."""
 
     def piece(text, score, kind):
         body = b"\n%c%s\x15%s\x18%c" % (len(text), text, struct.pack("<f", score), kind)
         return b"\n%c%s" % (len(body), body)
 
-    return piece(b"<unk>", 0, 2) + b"".join(piece(t.encode(), s, 1) for t, s in scores.items())
+    return piece(b"<unk>", 0, 2) + b"".join(piece(t.encode(), s, kind) for t, s in scores.items())
 
 
 def test_sample_documents_get_the_ids_of_the_library(spark, data_root, tokenizer_dir):
@@ -53,6 +54,17 @@ def test_a_unigram_model_gets_the_ids_of_the_library(spark, tmp_path):
     assert rows(encoded, "doc_id", "token_ids") == list(enumerate(expected))
 
 
+def test_the_type_of_a_model_is_read_from_its_file(spark, tmp_path):
+    scores = {"▁": -5.0, "a": -5.0, "b": -5.0, "c": -5.0, "▁abc": -1.0}
+    docs, path = documents(spark, [(1, "abc")]), tmp_path / "whole_numbers.model"
+    path.write_bytes(unigram_model(scores))
+    unchecked = encode_pieces(docs, str(path), carried=["size"], check=False)
+    assert rows(unchecked) == [(1, [5], 1, None, "extra")]
+    path.write_bytes(unigram_model(scores, kind=4))
+    with pytest.raises(ValueError, match="user-defined"):
+        encode_pieces(docs, str(path))
+
+
 def test_odd_ids_and_no_rows(spark, tokenizer_dir):
     path = str(tokenizer_dir / PIECE_MODEL)
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "a▁a")])
