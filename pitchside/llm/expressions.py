@@ -16,7 +16,7 @@ def within_edits(one: str, other: str, limit: str, band: int) -> str:
     integer holds a column's `2 * band + 1` differences and each code point takes one step.
     """
     shorter = f"least(length({one}), length({other}))"
-    head = _longest(shorter, f"left({one}, n) = left({other}, n)")
+    head = common_start(one, other)
     tail = _longest(f"{shorter} - head", f"substr({one}, -n) = substr({other}, -n)")
 
     def core(text: str) -> str:
@@ -30,6 +30,11 @@ def within_edits(one: str, other: str, limit: str, band: int) -> str:
     return f"if(abs(length({one}) - length({other})) <= {limit}, {answer}, false)"
 
 
+def common_start(one: str, other: str) -> str:
+    """How many code points two strings begin with alike."""
+    return _longest(f"least(length({one}), length({other}))", f"left({one}, n) = left({other}, n)")
+
+
 def _longest(most: str, holds: str) -> str:
     """By bisection, the largest `n` up to `most` for which `holds`."""
     bits = f"sequence(int(log2({most} + 1)), 0, -1)"
@@ -82,3 +87,14 @@ def hypergeometric(total: str, marked: str, draws: str, seed: str) -> str:
         'best', greatest(race.best, (race.chance - ln(-ln({uniform})) AS key, k AS k)))"""
     start = "named_struct('chance', 0D, 'best', named_struct('key', double('-inf'), 'k', 0L))"
     return f"aggregate(sequence({low}, {high}), {start}, (race, k) -> {step}).best.k"
+
+
+def permuted(value: str, size: str, seed: str, steps: int = 32) -> str:
+    """Where a random permutation of the numbers below `size`, chosen by `seed`, takes `value`.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012). Each step pairs all numbers
+    at random, and tosses a coin for each pair.
+    """
+    partner = f"pmod(shiftrightunsigned(xxhash64({seed}, step), 1) - x, {size})"
+    swap = let("y", partner, f"if(xxhash64({seed}, step, greatest(x, y)) < 0, y, x)")
+    return f"aggregate(sequence(1, {steps}), bigint({value}), (x, step) -> {swap})"

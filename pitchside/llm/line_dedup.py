@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 
 from pitchside.core.scratch import checkpointed
 from pitchside.core.skew import join_summary
-from pitchside.llm.expressions import within_edits
-from pitchside.llm.steps import Stage, broadcast_if_few, row_key, scratch
+from pitchside.llm.expressions import common_start, within_edits
+from pitchside.llm.steps import Stage, row_key, scratch
 
 _IS_BLANK = r"btrim(line, ' \t\r\u000B\u000C') = ''"
+# A line has a signature for its code points and one for its pairs of neighbours. Each has a bit for
+# each of 64 classes of those, which is set if the line has an odd number of them.
+_SIGNATURES = """
+    aggregate(split(line, ''), (0L AS singles, 0L AS pairs, 0 AS last), (s, c) -> (
+        s.singles ^ shiftleft(1L, ascii(c)) AS singles,
+        s.pairs ^ shiftleft(1L, hash(s.last * 2097152L + ascii(c))) AS pairs,
+        ascii(c) AS last))"""
+# A line in a crowded meeting. `is_own` tells an indexed segment from a substring that only probes.
+_ENTRY = ("edits", "shorter", "is_own", "rest")
+_SHORTEST_SEGMENT = 2
+_MOST_GROWTH = 1.1
 
 
 def remove_repeated_lines(
@@ -30,8 +41,12 @@ def remove_repeated_lines(
     Equal lines are merged first. Near ones are found by Pass-Join (Li, Deng, Wang and Feng, 2011):
     a line that allows `t` edits is cut into `t + 1` segments, one of which a near line must hold
     intact, at one of a few places. Lines that meet under a segment are verified in a semi join,
-    which stops at the first match and lists no pairs. A crowded segment is cut into slices of
-    `slice_size` lines, and a line stops visiting further slices once it has a match.
+    which stops at the first match and lists no pairs.
+
+    Where over `slice_size` lines meet, as those of one template do, what they share is cut out and
+    the rest is partitioned again. A crowd that this does not thin is compared in slices, over many
+    tasks, and a line stops visiting further slices once it has a match. A very long text costs
+    memory of a few times its size.
     """
     if not 0 <= max_edits <= 30 or chars_per_edit < 2:
         raise ValueError("Allow 0 to 30 edits, and at most one for every two code points.")
@@ -46,7 +61,7 @@ def remove_repeated_lines(
             .withColumns({"size": F.length("line"), "line_id": F.monotonically_increasing_id()})
         )
         if max_edits:
-            suspects = stage(_suspects(lines, max_edits, chars_per_edit, slice_size, stage))
+            suspects = _suspects(lines, max_edits, chars_per_edit, slice_size, stage)
             near = _near_an_earlier(suspects, max_edits, chars_per_edit, stage)
             lines = lines.join(near, "line_id", "anti")
         places = lines.select("first.*").groupBy("key").agg(F.collect_list("place").alias("novel"))
@@ -66,12 +81,11 @@ def remove_repeated_lines(
     )
 
 
-def _segments(lines: DataFrame, max_edits: int, chars_per_edit: int, probing: bool) -> DataFrame:
-    """Each line's own segments, or all substrings that could be a segment of a near, no longer one.
+def _cuts(max_edits: int, probing: bool) -> str:
+    """SQL for a row per segment of a line, or per substring that could be one of a near line.
 
-    A `segment` is a hash of the text, its number, and the length of the line that it is cut from.
-    Some intact segment has at most as many edits before it as segments, and likewise after it,
-    which bounds how far it can have shifted.
+    That line is `shorter` by so many code points. Some intact segment has at most as many edits
+    before it as segments, and likewise after it, which bounds how far it can have shifted.
     """
     choices = [
         f"({edits} AS edits, {shorter}L AS shorter, {number} AS number, {shift} AS shift)"
@@ -80,13 +94,22 @@ def _segments(lines: DataFrame, max_edits: int, chars_per_edit: int, probing: bo
         for shift in range(-number, number + 1)
         if abs(shorter - shift) <= edits - number and (probing or shorter == shift == 0)
     ]
+    return f"inline(array({', '.join(choices)}))"
+
+
+def _with_segment(cut: DataFrame, within: str) -> DataFrame:
+    """Add the `segment`, a hash of `within`, its number and its text, and the line's `rest`."""
     start, stop = (f"((size - shorter) * {n} DIV (edits + 1))" for n in ("number", "(number + 1)"))
     text = f"substr(line, int({start} + shift + 1), int({stop} - {start}))"
-    return (
-        lines.selectExpr("*", f"inline(array({', '.join(choices)}))")
-        .where(f"least({max_edits}, (size - shorter) DIV {chars_per_edit}) = edits")
-        .selectExpr("line_id", f"xxhash64(size - shorter, number, {text}) AS segment")
-    )
+    rest = f"concat(left(line, int({start} + shift)), substr(line, int({stop} + shift + 1)))"
+    return cut.selectExpr("*", f"xxhash64({within}, number, {text}) AS segment", f"{rest} AS rest")
+
+
+def _segments(lines: DataFrame, max_edits: int, chars_per_edit: int, probing: bool) -> DataFrame:
+    """Each line's own segments, or all that it could share with a near line that is no longer."""
+    cut = lines.selectExpr("*", _cuts(max_edits, probing))
+    allowed = cut.where(f"least({max_edits}, (size - shorter) DIV {chars_per_edit}) = edits")
+    return _with_segment(allowed, within="size - shorter")
 
 
 def _suspects(
@@ -106,16 +129,94 @@ def _suspects(
         .selectExpr("segment", "explode(array(line_id, owner)) AS line_id")
         .distinct()
     )
+    met = lines.join(_meetings(members, slice_size).hint("merge"), "line_id")
+    suspects = stage(met.withColumn("signatures", F.expr(_SIGNATURES)))
+
+    crowded = suspects.where("array_max(meetings.slices) > 1")
+    entries = (
+        _segments(crowded, max_edits, chars_per_edit, probing=True)
+        .where("exists(meetings, it -> it.segment = segment AND it.slices > 1)")
+        .withColumn("is_own", F.expr("shorter = 0 AND shift = 0"))
+    )
+    thinned = _thinned(entries, max_edits, slice_size, stage)
+    if thinned is None:
+        return suspects
+    uncrowded = suspects.selectExpr("inline(meetings)", "line_id").where("slices = 1")
+    members = stage(uncrowded.drop("slices").union(thinned).distinct())
+    return stage(suspects.drop("meetings").join(_meetings(members, slice_size), "line_id"))
+
+
+def _thinned(entries: DataFrame, max_edits: int, crowd: int, stage: Stage) -> DataFrame | None:
+    """A `segment` and `line_id` for smaller meetings in place of crowded ones; None if none help.
+
+    Two lines that are near and share a segment are as near without it, so their `rest` shares a
+    segment again. A meeting is split by those only if that does not add to its pairs. It would
+    among the variants of one line, most of which stay together under every segment.
+    """
+    columns, settled = ["segment", "line_id"], []
+    figures = F.count("*").alias("members"), F.count_if("is_own").alias("owners")
+    while not (entries := stage(entries.select(*columns, *_ENTRY))).isEmpty():
+        parts = stage(_cut_again(entries, max_edits))
+        sizes = parts.groupBy("parent", "pairs", "segment").agg(*figures)
+        sizes = stage(sizes.where("owners > 0"))
+        split = stage(
+            sizes.groupBy("parent", "pairs")
+            .agg(F.expr("sum(double(members) * owners) AS after"))
+            .where(f"after <= {_MOST_GROWTH} * pairs")
+            .select("parent")
+        )
+        if split.isEmpty():
+            break
+        unsplit = entries.join(split.toDF("segment"), "segment", "anti")
+        meetings = sizes.join(split, "parent", "semi").where("members > 1")
+        parts = parts.join(meetings.select("segment", "members"), "segment")
+        settled += [unsplit, parts.where(F.col("members") <= crowd)]
+        entries = parts.where(F.col("members") > crowd)
+    if not settled:
+        return None
+    return reduce(DataFrame.union, (rows.select(columns) for rows in [*settled, entries]))
+
+
+def _cut_again(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The segments of each `rest`, without the start and the end that its whole meeting shares.
+
+    Each names that meeting as its `parent`, and how many `pairs` it has. What the lowest and the
+    highest of many texts begin with, all do.
+    """
+    ends = {"head": "rest", "tail": "reverse(rest)"}
+    shared = (
+        entries.groupBy("segment")
+        .agg(
+            *(F.expr(f"array(min({text}), max({text})) AS {end}") for end, text in ends.items()),
+            F.expr("min(length(rest)) AS shortest"),
+            F.expr("double(count(*)) * count_if(is_own) AS pairs"),
+        )
+        .withColumns({end: F.expr(common_start(f"{end}[0]", f"{end}[1]")) for end in ends})
+        .withColumn("tail", F.expr("least(tail, shortest - head)"))
+    )
+    cut = (
+        join_summary(entries, shared, ["segment"])
+        .withColumn("size", F.expr("length(rest) - head - tail"))
+        .where(f"size - shorter >= {_SHORTEST_SEGMENT} * (edits + 1)")
+        .selectExpr(
+            *("segment AS parent", "pairs", "line_id", "is_own", "size"),
+            "substr(rest, head + 1, size) AS line",
+            "(edits, shorter) AS before",
+            _cuts(max_edits, probing=True),
+        )
+        .where("edits = before.edits AND shorter = before.shorter")
+        .withColumn("is_own", F.expr("is_own AND shift = 0"))
+    )
+    return _with_segment(cut, "parent").select("parent", "pairs", "segment", "line_id", *_ENTRY)
+
+
+def _meetings(members: DataFrame, slice_size: int) -> DataFrame:
     sizes = members.groupBy("segment").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    meetings = stage(
+    return (
         join_summary(members, sizes, ["segment"])
         .groupBy("line_id")
         .agg(F.collect_list(F.struct("segment", "slices")).alias("meetings"))
     )
-    # One bit per class of code points, set if the line has an odd number of them.
-    parities = "aggregate(split(line, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) % 64))"
-    suspects = lines.join(broadcast_if_few(meetings, meetings.count()), "line_id")
-    return suspects.withColumn("parities", F.expr(parities))
 
 
 def _near_an_earlier(
@@ -125,23 +226,31 @@ def _near_an_earlier(
     offered = suspects.selectExpr("*", "inline(meetings)").selectExpr(
         "segment AS its_segment",
         "pmod(xxhash64(line_id), slices) AS its_slice",
-        *(f"{name} AS its_{name}" for name in ("first", "size", "parities", "line")),
+        *(f"{name} AS its_{name}" for name in ("first", "size", "signatures", "line")),
     )
     limit = f"least({max_edits}, least(size, its_size) DIV {chars_per_edit})"
-    # A replacement flips at most two parities, and an insertion or deletion one.
-    possible = f"bit_count(parities ^ its_parities) + abs(size - its_size) <= 2 * {limit}"
+    # A replacement flips at most two or four bits, and an insertion or deletion one fewer.
+    possible = " AND ".join(
+        f"bit_count(signatures.{name} ^ its_signatures.{name}) + abs(size - its_size) "
+        f"<= {flips} * {limit}"
+        for name, flips in (("pairs", 4), ("singles", 2))
+    )
     near = within_edits("line", "its_line", limit, max_edits)
     match = F.expr(
         "segment = its_segment AND slice = its_slice AND "
         f"CASE WHEN {possible} AND its_first < first THEN {near} END"
     )
     most = suspects.agg(F.max(F.array_max("meetings.slices"))).first()[0] or 1
+    # Slices are few bytes and much work, so their tasks must not be merged by size.
+    tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offered = offered.repartition(tasks, "its_segment", "its_slice").hint("merge")
     found, start, stop = [], 0, 4
     while start < most:
         visits = (
             suspects.selectExpr("*", "inline(meetings)")
             .where(f"slices > {start}")
             .withColumn("slice", F.expr(f"explode(sequence({start}L, least({stop}, slices) - 1))"))
+            .repartition(tasks, "segment", "slice")
         )
         found.append(stage(visits.join(offered, match, "semi").select("line_id").distinct()))
         suspects = suspects.join(found[-1], "line_id", "anti")

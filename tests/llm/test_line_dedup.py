@@ -1,10 +1,13 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
+from pitchside.llm import line_dedup
 from pitchside.llm.expressions import within_edits
 from pitchside.llm.line_dedup import remove_repeated_lines
-from tests.compare import rows
+from pitchside.llm.queries import novel_lines
+from tests.compare import rows, run_sql
 from tests.llm.corpus import documents, prose, runs_python, table
 
 
@@ -52,6 +55,52 @@ def test_lines_equal_brute_force(spark, many_partitions, max_edits, slice_size):
     ]
 
 
+def removed_by_sql(folder):
+    """Per document, the lines that DuckDB finds near an earlier one among all of a like length."""
+    sql = r"""
+        WITH lines AS (
+            SELECT doc_id, (doc_id, generate_subscripts(parts, 1)) AS place, unnest(parts) AS line
+            FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+        )
+        SELECT a.doc_id, count(DISTINCT a.place)
+        FROM lines a JOIN lines b ON b.place < a.place AND abs(len(a.line) - len(b.line)) <= 2
+        WHERE levenshtein(a.line, b.line) <= least(2, len(a.line) // 20, len(b.line) // 20)
+        GROUP BY ALL"""
+    return sorted(run_sql(sql, folder)[1])
+
+
+def test_templated_lines_equal_brute_force(spark, tmp_path):
+    chance = random.Random(3)
+
+    def digits(count):
+        return "".join(chance.choices("012", k=count + chance.randint(0, 1)))
+
+    lines = [f"Thank you for your order, your reference is {digits(10)}" for _ in range(300)]
+    lines += [f"At {digits(5)} the worker took up the task number {digits(5)}." for _ in range(300)]
+    lines += [mutated(chance.choice(lines), chance, 1) for _ in range(20)]
+    docs = documents(spark, enumerate(chance.sample(lines, len(lines)))).select("doc_id", "text")
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    expected = removed_by_sql(tmp_path)
+    assert 40 < len(expected) < 300
+    for result in (novel_lines(spark, str(tmp_path)), remove_repeated_lines(docs, slice_size=8)):
+        assert rows(result.where("n_removed > 0"), "doc_id", "n_removed") == expected
+
+
+def test_lines_of_one_template_are_compared_in_small_groups(spark, monkeypatch):
+    chance, verify, largest = random.Random(4), line_dedup._near_an_earlier, []
+
+    def watched(suspects, *arguments):
+        sizes = suspects.selectExpr("inline(meetings)").groupBy("segment").count()
+        largest.extend(sizes.selectExpr("max(count)").first())
+        return verify(suspects, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_near_an_earlier", watched)
+    template = "Thank you for your order, your reference is {:012d}"
+    lines = [template.format(chance.randrange(10**12)) for _ in range(10_000)]
+    remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert largest[0] < 30
+
+
 def test_odd_rows_and_a_very_long_line(spark):
     long = " ".join(prose(1, 20_000))
     odd = [(1, "a\n \n\na"), (1, "a\n \n\na"), (None, "a\nb"), (2, None), (3, ""), (4, long)]
