@@ -8,15 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.core.ordering import nulls_last, number_all
 from pitchside.core.scratch import checkpointed, measured
-from pitchside.llm.expressions import hypergeometric, let
-from pitchside.llm.steps import WORD, keyed_rows, row_key, scratch, texts_of
+from pitchside.llm.expressions import hypergeometric, let, permuted
+from pitchside.llm.steps import WORD, broadcast_if_few, keyed_rows, row_key, scratch, texts_of
 
-MAX_SOURCES = 10_000
+SOURCES_PER_BUNDLE = 256
+_SOURCES_PER_TASK = 1 << 20
 _DOCUMENTS_PER_STRETCH = 1024
 _LEVELS_PER_SHUFFLE = 6
-# A prime above any number of blocks, so that multiplying by it permutes them.
-_PRIME = (1 << 61) - 1
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -27,7 +27,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cycled_weights(weights: Sequence[float]) -> Column:
     """These weights again and again, for the sources in order of code points with null last."""
-    return F.get(F.lit(list(weights)), F.col("source_rank") % len(weights))
+    return F.get(F.lit(list(weights)), (F.col("source_rank") % len(weights)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -63,19 +63,26 @@ class Mix:
             )
         )
 
-    def documents(self, shard_column: str | None = None) -> DataFrame:
-        """A row of `docs` for each use, shard by shard and shuffled within each."""
+    def documents(
+        self, shard_column: str | None = None, place_column: str | None = None
+    ) -> DataFrame:
+        """A row of `docs` for each use, shard by shard and shuffled within each.
+
+        The named columns get the row's shard, and its place in that from 0.
+        """
         rows = self.draws.join(keyed_rows(self.docs).dropDuplicates(["key"]), "key")
         words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}\s*"), 0)
         shortened = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("row.text"))
         row = F.col("row").withField("text", text)
-        if shard_column:
-            row = row.withField(shard_column, F.col("shard"))
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        placed = rows.select("shard", "place", row.alias("row"))
-        shards = placed.repartitionById(tasks, F.col("shard").cast("int"))
-        return shards.sortWithinPartitions("shard", "place").select("row.*")
+        dealt = rows.select(F.col("shard").cast("int"), "place", row.alias("row"))
+        place = F.row_number().over(Window.partitionBy("shard").orderBy("place")) - 1
+        shards = dealt.repartitionById(tasks, "shard").sortWithinPartitions("shard", "place")
+        marked = F.col("row")
+        for name, value in ((shard_column, F.col("shard")), (place_column, place)):
+            marked = marked.withField(name, value.cast("bigint")) if name else marked
+        return shards.select(marked.alias("row")).select("row.*")
 
 
 def mix_sources(
@@ -103,7 +110,7 @@ def mix_sources(
 
     The result depends on the rows and the `seed` alone. Null is a source like any other, null and
     blank texts have no words and are never drawn, and repeated rows are separate documents. Null
-    and negative weights are zero. No rows give no rows; over `MAX_SOURCES` sources are refused.
+    and negative weights are zero. A very long text is one document. No rows give no rows.
     """
     with scratch(docs.sparkSession):
         sizes = checkpointed(
@@ -115,14 +122,14 @@ def mix_sources(
                 F.monotonically_increasing_id().alias("number"),
             )
         )
-        sources, totals = measured(
-            _targets(sizes, weight, scale, max_epochs, block_words), blocks="sum(source_blocks)"
-        )
+        targets = _targets(sizes, weight, scale, max_epochs, block_words)
+        sources, totals = measured(targets, count="count(*)", blocks="sum(source_blocks)")
         quotas = checkpointed(split_quotas(sources, totals["blocks"] or 0, shard_blocks, seed))
 
+    sources = broadcast_if_few(sources, totals["count"])
     whole, fitting = "if(2 * at + size <= 2 * quota, size, 0)", "least(size, quota - at)"
     words = whole if whole_documents else fitting
-    turned = f"CAST(at DIV {block_words} AS DECIMAL(18)) * {_PRIME} + hash({seed}, source_rank)"
+    slot = permuted(f"at DIV {block_words}", "source_blocks", f"{seed}, source_rank")
     uses = (
         _with_starts(_with_source(sizes, sources).where("size > 0 AND quota > 0"))
         .withColumn("epoch", F.expr("explode(sequence(0L, (quota - 1) DIV source_size))"))
@@ -133,7 +140,7 @@ def mix_sources(
             "size",
             "source_rank",
             f"{words} AS words",
-            f"bigint(pmod({turned}, source_blocks)) AS slot",
+            f"{slot} AS slot",
             "xxhash64(luck, at) AS place",
         )
         .where("words > 0")
@@ -149,74 +156,106 @@ def mix_sources(
 def split_quotas(sources: DataFrame, blocks: int, shard_blocks: int, seed: int) -> DataFrame:
     """Deal each source's `source_blocks`, which add up to `blocks`, among equal shards.
 
-    A node of the tree is one row: a range of shards, and the range of each source's slots in them.
+    A node of the tree is a range of shards. It has a row for each `bundle` of sources, with the
+    range of each one's slots in those shards. Bundles form a tree too: a draw is split among the
+    bundles first and then within each, which has the distribution of one draw over all sources.
     """
     shards = max(1, -(-blocks // shard_blocks))
     share, spare = divmod(blocks, shards)
+    last_rank = sources.agg(F.max("source_rank")).first()[0] or 0
+    middle = "((low + high + 1) DIV 2)"
 
     def before(shard: str) -> str:
         return f"({share}L * {shard} + least({shard}, {spare}))"
 
-    middle = "((low + high + 1) DIV 2)"
-    luck = f"{seed}, low, high, q.source_rank"
-    drawn = hypergeometric("urn.total", "q.blocks", "urn.draws", luck)
-    urn = f"""named_struct('total', {before("high")} - {before("low")},
-        'draws', {before(middle)} - {before("low")}, 'taken', CAST(array() AS array<bigint>))"""
-    step = """named_struct('total', urn.total - q.blocks,
-        'draws', urn.draws - n, 'taken', concat(urn.taken, array(n)))"""
-    taken = f"aggregate(quotas, {urn}, (urn, q) -> {let('n', drawn, step)}).taken"
+    def bundled(members: DataFrame, *fields: str) -> DataFrame:
+        bundles = members.groupBy("low", "high", F.expr(f"rank DIV {SOURCES_PER_BUNDLE} AS bundle"))
+        return bundles.agg(F.sort_array(F.collect_list(F.struct("rank", *fields))).alias("quotas"))
+
+    def with_taken(nodes: DataFrame, tier: int) -> DataFrame:
+        """Add how many blocks of each quota the first half of the shards takes."""
+        nodes = nodes.withColumn("blocks", F.expr("aggregate(quotas, 0L, (n, q) -> n + q.blocks)"))
+        if last_rank < SOURCES_PER_BUNDLE**tier:
+            nodes = nodes.withColumn("draws", F.expr(f"{before(middle)} - {before('low')}"))
+        else:
+            members = nodes.withColumnRenamed("bundle", "rank")
+            above = with_taken(bundled(members, "blocks"), tier + 1)
+            each = "inline(arrays_zip(quotas.rank, taken)) AS (bundle, draws)"
+            nodes = nodes.join(above.selectExpr("low", "high", each), ["low", "high", "bundle"])
+        return nodes.withColumn("taken", F.expr(_multivariate(f"{seed}, low, high, {tier}")))
 
     def half(first_slot: str, count: str) -> str:
-        quota = f"(q.source_rank AS source_rank, {first_slot} AS first_slot, {count} AS blocks)"
+        quota = f"(q.rank AS rank, {first_slot} AS first_slot, {count} AS blocks)"
         return f"filter(zip_with(quotas, taken, (q, n) -> {quota}), q -> q.blocks > 0)"
 
     halves = f"""stack(2, low, {middle}, {half("q.first_slot", "n")},
         {middle}, high, {half("q.first_slot + n", "q.blocks - n")}) AS (low, high, quotas)"""
-    everything = "collect_list((source_rank, 0L AS first_slot, source_blocks AS blocks))"
-    nodes = sources.where("source_blocks > 0").selectExpr(
-        "0L AS low", f"{shards}L AS high", f"sort_array({everything}) AS quotas"
+    root = sources.where("source_blocks > 0").selectExpr(
+        "0L AS low", f"{shards}L AS high", "source_rank AS rank", "source_blocks AS blocks"
     )
+    nodes = bundled(root.withColumn("first_slot", F.expr("0L")), "first_slot", "blocks")
+    cores = sources.sparkSession.sparkContext.defaultParallelism
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("taken", F.expr(taken)).selectExpr(halves).where("low < high")
-        if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(sources.sparkSession.sparkContext.defaultParallelism, "low")
-    return nodes.selectExpr("low AS shard", "inline(quotas)")
+        nodes = with_taken(nodes, 1).selectExpr("bundle", halves).where("size(quotas) > 0")
+        if last_rank >= SOURCES_PER_BUNDLE:
+            nodes = checkpointed(nodes)
+        elif level % _LEVELS_PER_SHUFFLE == 0:
+            nodes = nodes.repartition(cores, "low")
+    return nodes.selectExpr("low AS shard", "inline(quotas) AS (source_rank, first_slot, blocks)")
+
+
+def _multivariate(seed: str) -> str:
+    """SQL for how many of each of a row's `quotas` are among `draws` from all their `blocks`."""
+    drawn = hypergeometric("urn.total", "q.blocks", "urn.draws", f"{seed}, q.rank")
+    urn = "(blocks AS total, draws AS draws, CAST(array() AS array<bigint>) AS taken)"
+    step = """named_struct('total', urn.total - q.blocks,
+        'draws', urn.draws - n, 'taken', concat(urn.taken, array(n)))"""
+    return f"aggregate(quotas, {urn}, (urn, q) -> {let('n', drawn, step)}).taken"
 
 
 def _targets(
     sizes: DataFrame, weight: Column, scale: float, max_epochs: float, block_words: int
 ) -> DataFrame:
-    """Each source's `target`, and the `quota` of words and the `source_blocks` that meet it.
-
-    A target is the smaller of the source's cap and its weight times one common level. Taking the
-    sources in the order in which they run out, and supposing that all before one have, gives a
-    lower bound of the level. The highest of these bounds is the level.
-    """
+    """Each source's `target`, and the `quota` of words and the `source_blocks` that meet it."""
     per_source = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
     )
-    sources, facts = measured(per_source, count="count(*)")
-    if facts["count"] > MAX_SOURCES:
-        raise ValueError(f"Group the {facts['count']} sources into {MAX_SOURCES} or fewer.")
-    order = "ORDER BY try_divide(cap, weight) NULLS LAST, source_rank ROWS BETWEEN"
-    given = f"coalesce(sum(cap) OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    sharing = f"sum(weight) OVER ({order} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-    wanted = f"{float(scale)}D * sum(source_size) OVER ()"
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return (
-        sources.withColumn("source_rank", rank)
+    sources, facts = measured(per_source, count="count(*)", words="sum(source_size)")
+    tasks = facts["count"] // _SOURCES_PER_TASK + 1
+    sources = checkpointed(
+        number_all(sources, nulls_last("source"), "source_rank", 0, tasks)
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
         .withColumn("cap", F.col("source_size") * float(max_epochs))
-        .withColumn("level", F.expr(f"try_divide({wanted} - {given}, {sharing})"))
-        .withColumn("target", F.expr("least(cap, weight * coalesce(max(level) OVER (), 0))"))
+    )
+    level = _level(sources, scale * (facts["words"] or 0), max_epochs)
+    return (
+        sources.withColumn("target", F.least("cap", F.col("weight") * level))
         .withColumn("quota", F.expr("least(floor(target + 0.5D), floor(cap))"))
         .withColumn("source_blocks", F.expr(f"(quota + {block_words - 1}) DIV {block_words}"))
-        .drop("cap", "level")
+        .drop("cap")
     )
 
 
+def _level(sources: DataFrame, wanted: float, max_epochs: float) -> float:
+    """The words for each unit of weight at which the sources, each up to its cap, give `wanted`.
+
+    Each step shares anew what the sources that ran out could not give. That is Newton's method,
+    and takes a few steps however many sources there are. Sums are exact, so that reruns agree.
+    """
+    level = 0.0
+    while True:
+        ran_out = F.col("cap") <= F.col("weight") * level
+        given, sharing = sources.agg(
+            F.sum(F.when(ran_out, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(~ran_out, F.col("weight").cast("decimal(38, 20)"))),
+        ).first()
+        if not sharing or (higher := (wanted - max_epochs * given) / float(sharing)) <= level:
+            return level
+        level = higher
+
+
 def _with_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    named = F.broadcast(sources.withColumnRenamed("source", "name"))
+    named = sources.withColumnRenamed("source", "name")
     return sizes.join(named, F.expr("source <=> name")).drop("name")
 
 

@@ -1,10 +1,12 @@
+import random
 from collections import Counter
 from math import comb
 
 import pytest
 
-from pitchside.llm.expressions import hypergeometric
+from pitchside.llm.expressions import hypergeometric, permuted
 from pitchside.llm.mixing import cycled_weights, mix_sources, named_weights, split_quotas
+from pitchside.llm.queries import source_mix
 from tests.compare import rows
 from tests.llm.corpus import documents, prose, runs_python, table
 from tests.settings import MANY_PARTITIONS, changed_settings
@@ -46,7 +48,45 @@ def test_the_documents_are_those_of_the_plan(spark):
     assert sum(taken for _, _, taken in planned) == pytest.approx(25_650, abs=4)
 
 
-def test_shards_are_equal_and_take_every_block_once(spark):
+def reshared(sizes, weights, wanted):
+    """Targets by capping and sharing out again until none is above twice its source's size."""
+    targets, sharing = {}, set(sizes)
+    while sharing:
+        level = (wanted - sum(targets.values())) / sum(weights[name] for name in sharing)
+        capped = {name for name in sharing if weights[name] * level > 2 * sizes[name]}
+        targets |= {name: min(weights[name] * level, 2 * sizes[name]) for name in capped or sharing}
+        sharing -= targets.keys()
+    return targets
+
+
+def test_fifty_thousand_sources_equal_a_plain_resharing_loop(spark, tmp_path):
+    chance = random.Random(1)
+    sizes = {f"{n:05d}.example": int(chance.paretovariate(2) * 25) for n in range(50_000)}
+    docs = documents(spark, [(n, "w " * sizes[name], name) for n, name in enumerate(sizes)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    weights = {name: [3, 1, 2][n % 3] for n, name in enumerate(sizes)}
+    expected = reshared(sizes, weights, 1.5 * sum(sizes.values()))
+    usage = rows(source_mix(spark, str(tmp_path)), "source", "target", "taken", "shards")
+    assert {name: target for name, target, _, _ in usage} == pytest.approx(expected)
+    assert all(abs(taken - target) <= 0.5 for _, target, taken, _ in usage)
+    assert {int(shards.split(",")[0]) for _, _, _, shards in usage} == set(range(49))
+
+
+def test_blocks_are_permuted_by_a_key(spark):
+    def order(size, seed):
+        moved = spark.range(size).selectExpr("id", permuted("id", f"{size}L", seed) + " AS to")
+        return [place for _, place in rows(moved)]
+
+    assert [sorted(order(size, "1")) for size in (1, 37)] == [[0], list(range(37))]
+    one, other = order(256, "1"), order(256, "2")
+    assert sorted(one) == list(range(256))
+    for before, after in ((one, one[1:]), (one, other)):
+        assert len({(b - a) % 256 for a, b in zip(before, after)}) > 128
+
+
+@pytest.mark.parametrize("bundle", [3, 256])
+def test_shards_are_equal_and_take_every_block_once(spark, monkeypatch, bundle):
+    monkeypatch.setattr("pitchside.llm.mixing.SOURCES_PER_BUNDLE", bundle)
     blocks = [700, 1, 0, 250, 49]
     sources = table(spark, enumerate(blocks), source_rank="int32", source_blocks="int64")
     quotas = rows(split_quotas(sources, 1000, 13, seed=1))
