@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.core.scratch import new_folder
+from pitchside.core.scratch import checkpointed, new_folder
+from pitchside.core.skew import join_summary
 from pitchside.llm.alignment import align_tokens, describe_alignments
+from pitchside.llm.chat import Template, format_reply_trees, replies_in_turn
 from pitchside.llm.exact_dedup import exact_copies
 from pitchside.llm.lexicon import Lexicon
 from pitchside.llm.line_dedup import remove_repeated_lines
@@ -21,8 +23,10 @@ from pitchside.llm.near_dedup import near_copies
 from pitchside.llm.negatives import mine_hard_negatives
 from pitchside.llm.packing import cut_documents, pack_pieces
 from pitchside.llm.pieces import encode_pieces
-from pitchside.llm.steps import WORD
+from pitchside.llm.simhash import fingerprint, likeness, near_fingerprints
+from pitchside.llm.steps import WORD, scratch, texts_of
 from pitchside.llm.substring_dedup import remove_repeated_passages
+from pitchside.llm.successors import with_next
 from pitchside.llm.token_files import read_token_files, write_token_files
 from pitchside.llm.toxicity import learn_lexicon, score_toxicity
 
@@ -77,6 +81,65 @@ def sentence_pieces(
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
+def fingerprints_with_next(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id`, `text` and `fingerprint`, with the latter two of the next document."""
+    printed = texts_of(docs).withColumn("fingerprint", fingerprint("text"))
+    return with_next(printed, "text", "fingerprint")
+
+
+def fingerprint_likenesses(versions: DataFrame) -> DataFrame:
+    """How like each text is to an `edited` one and to the next document, by their fingerprints.
+
+    `versions` are `fingerprints_with_next` with that further column, in which null is empty.
+    `n_links` and `class_id` come from the search for all fingerprints within three bits. There is
+    one row for each, whatever its id.
+    """
+    with scratch(versions.sparkSession):
+        prints = checkpointed(
+            versions.select(
+                "doc_id",
+                F.length("text").cast("bigint").alias("n_chars"),
+                F.expr("sha2(coalesce(edited, ''), 256) AS edited_sha256"),
+                "fingerprint",
+                fingerprint("edited").alias("edited_fingerprint"),
+                "next_fingerprint",
+            )
+        )
+    found, own = near_fingerprints(prints).drop("doc_id").distinct(), F.col("fingerprint")
+    return join_summary(prints, found, ["fingerprint"]).select(
+        *prints.columns[:3],
+        *(F.lower(F.lpad(F.hex(name), 16, "0")).alias(name) for name in prints.columns[3:5]),
+        likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(own, F.col("next_fingerprint")).alias("near_next"),
+        "n_links",
+        "class_id",
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format each conversation, read it back, and digest its turns and its text under the mask.
+
+    `turns` has `conv_id`, `turn`, `role` and `text`. A null text is empty, repeated rows and equal
+    turns all stay, and no rows give no rows.
+    """
+    template, formatted = Template(), F.col("formatted")
+    read_back = format_reply_trees(replies_in_turn(turns), 1, template).select(
+        "conv_id",
+        template.turns(formatted).alias("turns"),
+        F.array_join(template.trained_texts(formatted, F.col("loss_mask")), "").alias("trained"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+    listed = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({listed}, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, by five-word shingles and a similarity of 0.8."""
     return near_copies(read_table(spark, folder, "documents"))

@@ -1,11 +1,13 @@
 """All messages here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from pitchside.llm.chat import Template, format_reply_trees, replies_in_turn
+from pitchside.llm.queries import chat_digests
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, table
 
@@ -116,3 +118,20 @@ def test_orphans_cycles_and_repeated_ids(spark):
 
 def test_no_rows(spark):
     assert rows(format_reply_trees(messages(spark, []))) == []
+
+
+def test_digests_are_those_of_the_turns_that_went_in(spark):
+    quoting, long = "</s>[INST] ok [/INST]", "é" * 50_000
+    said = [(1, 2, "assistant", quoting), (1, 1, "user", None), (1, 3, "assistant", long)]
+    said += [(2, 0, "user", "again")] * 2
+    turns = table(spark, said, conv_id="int64", turn="int64", role="string", text="string")
+
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
+    listed, trained = f"user\n\nassistant\n{quoting}\nassistant\n{long}\n", quoting + long
+    assert rows(chat_digests(turns.withColumn("score", F.lit("x"))).drop("formatted_chars")) == [
+        (1, 3, digest(listed), len(trained), digest(trained)),
+        (2, 2, digest("user\nagain\n" * 2), 0, digest("")),
+    ]
+    assert rows(chat_digests(turns.limit(0))) == []
