@@ -1,12 +1,14 @@
-"""From raw documents to token ids: drop what is toxic or copied, mix the sources, and encode.
+"""From raw documents to shards of token ids: drop what is toxic or copied, mix, and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever those are called; the mix adds two. In
+every stage, a very long text is processed whole, ids may be null, and no rows give no rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchside.core.scratch import new_folder
 from pitchside.llm import queries
@@ -16,30 +18,52 @@ from pitchside.llm.pieces import encode_pieces
 from pitchside.llm.steps import scratch
 from pitchside.llm.toxicity import drop_toxic
 
+PLACEMENT = ("shard", "place")
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon learnt from the folder's labelled documents rejects."""
+    """Drop what a lexicon learnt from the folder's labelled documents rejects.
+
+    Null and empty texts are clean. Repeated rows are judged alike.
+    """
     return drop_toxic(docs, queries.trained_lexicon(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the smallest id."""
+    """Of identical texts, keep the one with the smallest id.
+
+    A null text equals the empty one. Of repeated rows, one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, keep the one with the smallest id."""
+    """Of each class of near copies, keep the one with the smallest id.
+
+    Null, empty and blank texts are copies of each other. Of repeated rows, one stays.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document twice, once or not at all, so that the sources meet their weights."""
-    return queries.standard_mix(docs, whole_documents=True).documents()
+    """Take each document twice, once or not at all, so that the sources meet their weights.
+
+    Each use gets its `shard` and its `place` in that from 0, which replace any columns of those
+    names. Texts without words are never taken, null is a source, and repeated rows each count.
+    """
+    return queries.standard_mix(docs, whole_documents=True).documents(*PLACEMENT)
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document, and check that its ids decode to its text."""
-    return encode_pieces(docs, queries.tokenizer_file(queries.PIECE_MODEL))
+    """Give each use its document's ids, and check that they decode to its text.
+
+    A document is encoded once, however often it is used. `shard` and `place` stay, and are null for
+    rows that have none. Null and empty texts have no ids.
+    """
+    use = F.struct(*(c if c in docs.columns else F.expr(f"bigint(NULL) AS {c}") for c in PLACEMENT))
+    once = docs.groupBy("doc_id", "text").agg(F.collect_list(use).alias("uses"))
+    encoded = encode_pieces(once, queries.tokenizer_file(queries.PIECE_MODEL), carried=["uses"])
+    return encoded.select("*", F.inline("uses")).drop("uses")
 
 
 STAGES = [
@@ -54,12 +78,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
-    Each result is written as Parquet to the shared folder and read again. Only the last one stays.
+    Each result is written as Parquet to the shared folder and read again. Only the last one stays,
+    with a folder for each shard that holds one file, in the order of its places.
     """
     *filters, (_, encode) = STAGES
     docs, folder = queries.read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     with scratch(spark) as written:
         for _, stage in filters:
             docs = written(stage(spark, docs, sf_dir))
-        encode(spark, docs, sf_dir).write.parquet(folder)
-    return spark.read.parquet(folder)
+        encoded = encode(spark, docs, sf_dir)
+        shards = encoded.repartition("shard").sortWithinPartitions(*PLACEMENT)
+        shards.write.partitionBy("shard").parquet(folder)
+    return spark.read.schema(encoded.schema).parquet(folder).select(encoded.columns)
