@@ -1,6 +1,11 @@
 from collections import Counter
+from functools import partial
+
+import pytest
 
 import corpus_pipeline
+from pitchside.llm import queries
+from pitchside.llm.mixing import mix_sources
 from tests.compare import rows
 from tests.llm.corpus import documents, edited, prose, table
 
@@ -27,3 +32,39 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))) == []
+
+
+def test_two_runs_give_the_same_shards_and_encode_each_document_once(spark, tmp_path, monkeypatch):
+    encode, encoded = corpus_pipeline.encode_pieces, []
+
+    def counting(docs, *arguments, **options):
+        encoded.append(docs.count())
+        return encode(docs, *arguments, **options)
+
+    monkeypatch.setattr(corpus_pipeline, "encode_pieces", counting)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    small_shards = partial(mix_sources, block_words=20, shard_blocks=15)
+    monkeypatch.setattr(queries, "mix_sources", small_shards)
+    folder = write_folder(spark, tmp_path, [(n, " ".join(prose(n, 20))) for n in range(40)], [])
+    first, second = (corpus_pipeline.run(spark, folder) for _ in range(2))
+    assert rows(first, "shard", "place") == [(shard, n) for shard in range(4) for n in range(15)]
+    assert rows(first) == rows(second) and len(first.inputFiles()) == 4
+    assert encoded == [40, 40]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [1, 2, 3, 4, 4, None]),
+        ("exact_dedup", [1, 3, 4, None]),
+        ("near_dedup", [1, 4, None]),
+        ("mix_sources", [4, 4, 4, 4, None]),
+        ("sentence_pieces", [1, 2, 3, 4, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
+    odd = [(1, None), (2, ""), (3, " \n"), *[(4, "twice", "web")] * 2]
+    docs = documents(spark, [*odd, (None, " ".join(prose(1, 20_000)))])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_folder(spark, tmp_path, [], []))
+    assert [doc_id for (doc_id,) in rows(result, "doc_id")] == kept
+    assert name == "sentence_pieces" or result.columns == docs.columns
