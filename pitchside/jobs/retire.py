@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.core import folders
 from pitchside.core.session import concurrently
 from pitchside.jobs.create_store import ConstraintError
 from pitchside.schemas import STORE_TABLES
@@ -36,7 +37,7 @@ def retire_matches(store: MatchStore, history: MatchStore, cut_off: dt.datetime)
     whole at every moment, and a stopped run is completed by the next. No load may run meanwhile.
     """
     spark = store.spark
-    if history.root == store.root:
+    if folders.qualified(spark, history.root) == folders.qualified(spark, store.root):
         raise ValueError("The history must be another store.")
     history.add(event_type=history.absent("event_type", event_types(spark)))
     matches = Batch.of(store["football_match"].where(F.col("match_date") < cut_off), "match_id")

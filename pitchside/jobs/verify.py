@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core.scratch import staged
-from pitchside.core.session import concurrently
 from pitchside.jobs.archive import unreadable_files
 from pitchside.operators import digests
 from pitchside.sources.archive import current_paths, read_archive_files
@@ -44,19 +41,15 @@ class ArchiveCheck:
     def run(self, archive: str, polls: DataFrame) -> DataFrame:
         """Check any folder of `archive` files, and return the findings. No input is changed."""
         records = read_archive_files(self.spark, *current_paths(self.spark, archive))
-        unread = records.where("problem IS NOT NULL").selectExpr("path", "problem AS reason")
-        concurrently(
-            self.spark,
-            partial(self._compare, polls, records.where("problem IS NULL")),
-            partial(self.unreadable.rewrite, unread.distinct()),
-        )
+        with staged(self.spark, digests.document_leaves(polls, records), "fetch_date") as leaves:
+            self.unreadable.rewrite(leaves.select("unread.*").dropna().distinct())
+            self._compare(leaves.where("unread IS NULL"))
         return self.findings.read()
 
-    def _compare(self, polls: DataFrame, records: DataFrame) -> None:
-        with staged(self.spark, digests.document_leaves(polls, records), "fetch_date") as leaves:
-            self.matches.rewrite(digests.match_digests(leaves))
-            self.days.rewrite(digests.day_digests(self.matches.read()))
-            days = [row.fetch_date for row in self.days.read().where("differs").collect()]
-            on_those_days = leaves.where(F.col("fetch_date").isin(days))
-            suspects = digests.unmatched_polls(on_those_days, self.matches.read())
-            self.findings.rewrite(digests.findings(Batch.of(suspects, "poll_id").touched(leaves)))
+    def _compare(self, leaves: DataFrame) -> None:
+        self.matches.rewrite(digests.match_digests(leaves))
+        self.days.rewrite(digests.day_digests(self.matches.read()))
+        days = [row.fetch_date for row in self.days.read().where("differs").collect()]
+        on_those_days = leaves.where(F.col("fetch_date").isin(days))
+        suspects = digests.unmatched_polls(on_those_days, self.matches.read())
+        self.findings.rewrite(digests.findings(Batch.of(suspects, "poll_id").touched(leaves)))

@@ -16,16 +16,19 @@ from pitchside.operators.archiving import archive_records, as_json_string
 _SIDES = {"landed": "NOT is_archived", "archived": "is_archived"}
 _FIGURES = [f"{side}_{figure}" for side in _SIDES for figure in ("count", "digest")]
 _DIFFERS = "landed_count <> archived_count OR landed_digest <> archived_digest AS differs"
+_READABLE = ("string(NULL) AS path", "string(NULL) AS problem")
 
 
 def document_leaves(polls: DataFrame, records: DataFrame) -> DataFrame:
     """A narrow row with the `digest` of each archived record, and of the one that each poll gives.
 
-    The digest covers the record's header and its document exactly as written.
+    The digest covers the record's header and its document exactly as written. For a line or file
+    that could not be read, `unread` has the path and the reason instead.
     """
     written = F.expr(f"if(kind = 'unusable', {as_json_string('document')}, document)")
     archived = _leaves(records.withColumn("document", written), is_archived=True)
-    return _leaves(archive_records(polls), is_archived=False).distinct().union(archived)
+    expected = archive_records(polls).selectExpr("*", *_READABLE)
+    return archived.union(_leaves(expected, is_archived=False).distinct())
 
 
 def match_digests(leaves: DataFrame) -> DataFrame:
@@ -84,5 +87,6 @@ def _leaves(records: DataFrame, is_archived: bool) -> DataFrame:
         "match_id",
         F.lit(is_archived).alias("is_archived"),
         F.expr(f"CAST(conv({leading}, 16, 10) AS decimal(28)) AS digest"),
+        F.expr("if(problem IS NULL, NULL, struct(path, problem AS reason)) AS unread"),
         utc_date("fetched_at").alias("fetch_date"),
     )

@@ -79,12 +79,12 @@ class Batch:
         return replace(self, rows=rows)
 
     def near(self, stored: DataFrame) -> DataFrame:
-        """The `stored` rows within the batch's range."""
-        return stored.where(F.col(self.key).between(self.low, self.high))
+        """The `stored` rows that may share their key with the batch, by a filter at the scan."""
+        return stored.where(self._ids)
 
     def touched(self, stored: DataFrame) -> DataFrame:
         """The `stored` rows that share their key with the batch; unshuffled if that is small."""
-        near, keys = stored.where(self._ids), self.rows.select(self.key)
+        near, keys = self.near(stored), self.rows.select(self.key)
         if self.size <= MAX_BROADCAST_KEYS:
             return near.join(F.broadcast(keys), self.key, "left_semi").select(stored.columns)
         return join_summary(near, keys.distinct(), [self.key]).select(stored.columns)

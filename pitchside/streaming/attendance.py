@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.core.scratch import checkpointed
+from pitchside.core.scratch import checkpointed, staged
 from pitchside.core.session import concurrently
 from pitchside.functions.times import MATCH_WINDOW
 from pitchside.operators.attendance import (
@@ -107,13 +107,15 @@ class ScheduleAttendance(StreamJob):
             "late_poll": F.coalesce(F.col("fetched_at") <= horizon, F.lit(False)),
             "late_window": F.coalesce(F.col("window_end") <= horizon, F.lit(False)),
         }
-        arrived = Batch.of(batch.withColumns(marks), "match_id")
-        if not arrived:
-            return
-        polls, windows, joined = (
-            arrived.rows.where(F.col("kind") == kind).distinct()
-            for kind in ("poll", "window", "joined")
-        )
+        # Staging leaves the stream's own session, in which Spark would split no skewed join.
+        with staged(self.spark, batch.withColumns(marks)) as rows:
+            if arrived := Batch.of(rows.select("match_id").distinct(), "match_id"):
+                kinds = (rows.where(F.col("kind") == kind) for kind in ("poll", "window", "joined"))
+                self._merge(arrived, *(part.distinct() for part in kinds))
+
+    def _merge(
+        self, arrived: Batch, polls: DataFrame, windows: DataFrame, joined: DataFrame
+    ) -> None:
         # Polls move the clock, so they come second: a repeated batch then marks the same rows.
         self.windows.insert_absent(windows, ["match_id", *FIXTURE_KEY])
         self.polls.insert_absent(polls, ["poll_id"])
