@@ -81,8 +81,8 @@ def remove_repeated_lines(
     )
 
 
-def _cuts(max_edits: int, probing: bool) -> str:
-    """SQL for a row per segment of a line, or per substring that could be one of a near line.
+def _cut(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
+    """A row per segment of a line, or per substring that could be one of a near line.
 
     That line is `shorter` by so many code points. Some intact segment has at most as many edits
     before it as segments, and likewise after it, which bounds how far it can have shifted.
@@ -94,20 +94,22 @@ def _cuts(max_edits: int, probing: bool) -> str:
         for shift in range(-number, number + 1)
         if abs(shorter - shift) <= edits - number and (probing or shorter == shift == 0)
     ]
-    return f"inline(array({', '.join(choices)}))"
+    # In UTF-8, a substring is found only by walking the line. The generator encodes each line once.
+    fixed_width = lines.selectExpr("*", "explode(array(encode(line, 'UTF-32'))) AS codes")
+    return fixed_width.selectExpr("*", f"inline(array({', '.join(choices)}))")
 
 
 def _with_segment(cut: DataFrame, within: str) -> DataFrame:
     """Add the `segment`, a hash of `within`, its number and its text, and the line's `rest`."""
     start, stop = (f"((size - shorter) * {n} DIV (edits + 1))" for n in ("number", "(number + 1)"))
-    text = f"substr(line, int({start} + shift + 1), int({stop} - {start}))"
+    text = f"substr(codes, int(4 * ({start} + shift) + 1), int(4 * ({stop} - {start})))"
     rest = f"concat(left(line, int({start} + shift)), substr(line, int({stop} + shift + 1)))"
     return cut.selectExpr("*", f"xxhash64({within}, number, {text}) AS segment", f"{rest} AS rest")
 
 
 def _segments(lines: DataFrame, max_edits: int, chars_per_edit: int, probing: bool) -> DataFrame:
     """Each line's own segments, or all that it could share with a near line that is no longer."""
-    cut = lines.selectExpr("*", _cuts(max_edits, probing))
+    cut = _cut(lines, max_edits, probing)
     allowed = cut.where(f"least({max_edits}, (size - shorter) DIV {chars_per_edit}) = edits")
     return _with_segment(allowed, within="size - shorter")
 
@@ -194,7 +196,7 @@ def _cut_again(entries: DataFrame, max_edits: int) -> DataFrame:
         .withColumns({end: F.expr(common_start(f"{end}[0]", f"{end}[1]")) for end in ends})
         .withColumn("tail", F.expr("least(tail, shortest - head)"))
     )
-    cut = (
+    cores = (
         join_summary(entries, shared, ["segment"])
         .withColumn("size", F.expr("length(rest) - head - tail"))
         .where(f"size - shorter >= {_SHORTEST_SEGMENT} * (edits + 1)")
@@ -202,8 +204,10 @@ def _cut_again(entries: DataFrame, max_edits: int) -> DataFrame:
             *("segment AS parent", "pairs", "line_id", "is_own", "size"),
             "substr(rest, head + 1, size) AS line",
             "(edits, shorter) AS before",
-            _cuts(max_edits, probing=True),
         )
+    )
+    cut = (
+        _cut(cores, max_edits, probing=True)
         .where("edits = before.edits AND shorter = before.shorter")
         .withColumn("is_own", F.expr("is_own AND shift = 0"))
     )

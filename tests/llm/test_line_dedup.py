@@ -56,11 +56,14 @@ def test_lines_equal_brute_force(spark, many_partitions, max_edits, slice_size):
 
 
 def removed_by_sql(folder):
-    """Per document, the lines that DuckDB finds near an earlier one among all of a like length."""
+    """Per document, the lines that DuckDB finds near an earlier one among all of a like length.
+
+    Its edit distance counts bytes, so the one wide character is replaced.
+    """
     sql = r"""
         WITH lines AS (
             SELECT doc_id, (doc_id, generate_subscripts(parts, 1)) AS place, unnest(parts) AS line
-            FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+            FROM (SELECT doc_id, split(replace(text, '😀', '#'), chr(10)) AS parts FROM documents)
         )
         SELECT a.doc_id, count(DISTINCT a.place)
         FROM lines a JOIN lines b ON b.place < a.place AND abs(len(a.line) - len(b.line)) <= 2
