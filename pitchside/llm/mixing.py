@@ -8,13 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchside.core.ordering import nulls_last, number_all
+from pitchside.core.ordering import nulls_last, number_rows
 from pitchside.core.scratch import checkpointed, measured
 from pitchside.llm.expressions import hypergeometric, let, permuted
 from pitchside.llm.steps import WORD, broadcast_if_few, keyed_rows, row_key, scratch, texts_of
 
 SOURCES_PER_BUNDLE = 256
-_SOURCES_PER_TASK = 1 << 20
 _DOCUMENTS_PER_STRETCH = 1024
 _LEVELS_PER_SHUFFLE = 6
 
@@ -220,12 +219,12 @@ def _targets(
     per_source = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
     )
-    sources, facts = measured(per_source, count="count(*)", words="sum(source_size)")
-    tasks = facts["count"] // _SOURCES_PER_TASK + 1
-    sources = checkpointed(
-        number_all(sources, nulls_last("source"), "source_rank", 0, tasks)
+    sources, facts = measured(
+        number_rows(per_source, [], nulls_last("source"), "source_rank")
+        .withColumn("source_rank", F.col("source_rank") - 1)
         .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("cap", F.col("source_size") * float(max_epochs))
+        .withColumn("cap", F.col("source_size") * float(max_epochs)),
+        words="sum(source_size)",
     )
     level = _level(sources, scale * (facts["words"] or 0), max_epochs)
     return (
