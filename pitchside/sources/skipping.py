@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 MAX_NAMED_IDS = 512
 MAX_RANGES = 32
-_SHIFTS = range(0, 64, 4)
+# A cell is 2 ** shift consecutive ids.
+_SHIFTS = (0, 3, 6, 9, 12, 16, 20, 24, 32, 40, 48, 60)
 
 
 def bloom_filters(*columns: str) -> dict[str, str]:
@@ -30,24 +31,31 @@ def bloom_filters(*columns: str) -> dict[str, str]:
     }
 
 
-def covering_filter(rows: DataFrame, key: str) -> Column:
-    """A condition of bounded size that reaches the scan, and that every `key` of `rows` meets."""
+def covering_filter(rows: DataFrame, key: str, count: int) -> Column:
+    """A condition of bounded size that reaches the scan, and that the `key` of all `rows` meets.
+
+    `count` is the number of those rows.
+    """
     keys = rows.select(key).dropna()
-    spans = _spans(keys, key, 0).take(MAX_NAMED_IDS + 1)
-    if len(spans) > MAX_NAMED_IDS:
-        estimates = (f"approx_count_distinct(shiftright({key}, {n}), 0.1)" for n in _SHIFTS)
-        cells = zip(_SHIFTS, keys.selectExpr(*estimates).first())
-        spans = _spans(keys, key, next(n for n, count in cells if count <= MAX_NAMED_IDS)).collect()
+    if count <= MAX_NAMED_IDS:
+        spans = sorted({(value, value) for (value,) in keys.collect()})
+    else:
+        spans = _spans(keys, key)
     named = [f"{low}L" for low, high in spans if low == high]
     ranges = _fewer(sorted((low, high) for low, high in spans if low < high))
     terms = [f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges]
     return F.expr(" OR ".join([*terms, f"{key} IN ({', '.join(named)})" if named else "false"]))
 
 
-def _spans(keys: DataFrame, key: str, shift: int) -> DataFrame:
-    """The lowest and highest key in each cell of 2 ** `shift` ids that has any."""
-    cells = keys.groupBy(F.shiftright(key, shift).alias("cell"))
-    return cells.agg(F.min(key), F.max(key)).drop("cell")
+def _spans(keys: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The lowest and highest key of each occupied cell, for cells just wide enough to be few."""
+    cells = keys.selectExpr(key, f"explode(array{_SHIFTS}) AS shift").withColumn(
+        "cell", F.expr(f"shiftright({key}, shift)")
+    )
+    occupied = cells.groupBy("shift").agg(F.approx_count_distinct("cell", 0.1)).collect()
+    shift = min((shift for shift, count in occupied if count <= MAX_NAMED_IDS), default=0)
+    chosen = keys.groupBy(F.shiftright(key, shift).alias("cell"))
+    return chosen.agg(F.min(key), F.max(key)).drop("cell").collect()
 
 
 def _fewer(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

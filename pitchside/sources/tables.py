@@ -100,7 +100,7 @@ class Batch:
         """The range will do for ids that rise with time. Scattered ones need a closer filter."""
         if not isinstance(self.low, int) or self.high - self.low < _DENSE_SPAN * self.size:
             return F.col(self.key).between(self.low, self.high)
-        return covering_filter(self.rows, self.key)
+        return covering_filter(self.rows, self.key, self.size)
 
 
 class Table:

@@ -41,4 +41,4 @@ def test_the_filter_covers_any_ids(spark, count):
     chance = random.Random(count)
     values = [chance.getrandbits(chance.randint(1, 63)) * (-1) ** n for n in range(count)]
     keys = ids(spark, [*[-(2**63), 2**63 - 1, *values][:count], None])
-    assert keys.where(covering_filter(keys, "id")).count() == count
+    assert keys.where(covering_filter(keys, "id", count + 1)).count() == count
