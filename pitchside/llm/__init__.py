@@ -3,6 +3,9 @@
 Operators on documents take a DataFrame with an integer `doc_id` and a `text`. They read only the
 columns that they name, so other columns may be called anything. Those that filter or mix return
 the columns that they were given, unchanged.
+
+No text is ever cut short. A very long one goes through one task, which needs time in proportion to
+it and memory of some tens of times its size.
 """
 
 from pitchside.core.session import send_with_tasks
