@@ -18,11 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def create(spark: SparkSession, path: str) -> None:
-    file_system, hadoop_path = locate(spark, path)
-    file_system.mkdirs(hadoop_path)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` in full, with its scheme."""
     file_system, hadoop_path = locate(spark, path)

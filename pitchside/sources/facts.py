@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Callable
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.core import folders
@@ -62,7 +62,7 @@ class MatchFacts(Store):
         self._root = folders.qualified(self.spark, f"{folder}/{self.buckets}{_BUCKETS}")
         self._master = store
         self._select: Callable[[DataFrame], DataFrame] = lambda rows: rows
-        self._one_match = False
+        self._match_id: int | None = None
         self._opened: set[str] = set()
 
     def only_match(self, match_id: int | None) -> MatchFacts:
@@ -73,7 +73,7 @@ class MatchFacts(Store):
         found = match_days(master).first()
         asked = F.col("match_day").eqNullSafe(found and found.match_day)
         view = self._view(master, lambda rows: rows.where(asked & (F.col("match_id") == match_id)))
-        view._one_match = True
+        view._match_id = match_id
         return view
 
     def only_day(self, day: dt.date | None) -> MatchFacts:
@@ -105,7 +105,12 @@ class MatchFacts(Store):
 
     def placed(self, name: str) -> DataFrame:
         """A fact table with each row's `match_id` and `match_day`."""
-        return self._select(self.spark.table(self._open(name, bucketed=self._one_match)))
+        rows = self.spark.table(self._open(name, bucketed=False))
+        if self._match_id is not None:
+            # Spark ends the name of each file with its bucket.
+            ending = F.format_string("_%05d.", self._bucket(F.lit(self._match_id).cast("bigint")))
+            rows = rows.where(F.col("_metadata.file_name").contains(ending))
+        return self._select(rows)
 
     def timeline_stats(self) -> DataFrame:
         """The stats rows that a timeline can use, partitioned by match as they are read."""
@@ -134,10 +139,13 @@ class MatchFacts(Store):
         """Add `rows`. A day's bucket gets one file, or several if it is large."""
         table = self._open(name, bucketed=True)
         rows = conform(rows, self.spark.table(table).schema)
-        dealt = rows.withColumn("bucket", F.pmod(F.hash("match_id"), F.lit(self.buckets)))
+        dealt = rows.withColumn("bucket", self._bucket(F.col("match_id")))
         dealt.hint("rebalance", *_partitions(name), "bucket").drop("bucket").write.insertInto(table)
         self._opened.discard(self._catalogue_name(name, bucketed=False))
 
+    def _bucket(self, match_id: Column) -> Column:
+        return F.pmod(F.hash(match_id), F.lit(self.buckets))
+
     def _view(self, master: Store, select: Callable[[DataFrame], DataFrame]) -> MatchFacts:
         view = copy.copy(self)
         view._master, view._select = master, lambda rows: select(self._select(rows))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitchside.core import folders
 from pitchside.core.session import send_with_tasks
 from pitchside.functions.text import schedule_name
 from pitchside.operators.polls import SNAPSHOT_KEY, all_snapshots
@@ -27,7 +26,7 @@ from pitchside.operators.schedules import SCHEDULE_PREFIX
 from pitchside.operators.watches import match_watches, watch_outcomes
 from pitchside.sources.landing import spread
 from pitchside.sources.store import Store
-from pitchside.sources.tables import Batch, KeyedTable, Table
+from pitchside.sources.tables import Batch, KeyedTable, Table, no_rows
 from pitchside.streaming.base import StreamJob
 
 send_with_tasks(__name__)
@@ -81,7 +80,8 @@ class WatchLedger(StreamJob):
 
     def notices(self) -> DataFrame:
         """What this job tells the timers, as a stream. A repeated batch repeats its notices."""
-        folders.create(self.spark, self._notices)
+        # An empty file gives the timers a first batch, which fires any that a stop has held up.
+        no_rows(self.spark, _NOTICE).write.parquet(self._notices, mode="append")
         return self.spark.readStream.schema(_NOTICE).parquet(self._notices)
 
     def update(self, batch: DataFrame) -> None:

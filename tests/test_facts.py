@@ -69,9 +69,8 @@ def test_all_rows_are_kept_and_sorted_by_match_and_minute(store, facts, folder):
 
 def test_a_match_request_reads_one_bucket_of_one_day(facts):
     totals = fact_totals(facts.only_match(9))
-    read = scans(totals, "_buckets/")
-    assert [scan.buckets for scan in read] == [1, 1, 1]
-    assert all(0 < scan.files <= facts.buckets for scan in read) and read[0].rows < 8 * 3
+    assert [scan.files for scan in scans(totals, "_buckets/")] == [1, 1, 1]
+    assert [scan.buckets for scan in scans(bucketed_timeline(facts.only_match(9)), STATS)] == [1]
     assert rows(totals) == [(9, DAYS[1], 3, 1, 2, 3)]
     assert rows(fact_totals(facts.only_match(404))) == []
 
