@@ -17,7 +17,7 @@ from pitchside.jobs.dashboard import Dashboard
 from pitchside.jobs.ingest import ingest_polls
 from pitchside.jobs.match_day import run_match_day
 from pitchside.jobs.open_statistics import OpenStatistics
-from pitchside.jobs.organize import fact_totals, organize_facts
+from pitchside.jobs.organize import fact_totals, organize_facts, revise_facts
 from pitchside.jobs.publish import ReportDesk
 from pitchside.jobs.retire import retire_matches
 from pitchside.jobs.route import route_polls
@@ -221,6 +221,13 @@ def organize(
     organize_facts(MatchStore.existing(spark, store).only_match(match_id), out, buckets)
 
 
+@_command
+def revise(spark: SparkSession, store: str, facts: str) -> DataFrame:
+    """Write those days of the organized facts anew that differ from the store, and list them."""
+    days = revise_facts(MatchStore.existing(spark, store), facts)
+    return spark.createDataFrame([(day,) for day in days], "match_day date")
+
+
 @_command
 def totals(
     spark: SparkSession,

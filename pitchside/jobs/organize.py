@@ -1,8 +1,9 @@
-"""Laying out the store's facts by match day and match, and adding to them after later loads."""
+"""Laying out the store's facts by match day and match, and keeping them in step with it."""
 
 from __future__ import annotations
 
-from functools import partial
+import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from pitchside.core.ordering import nulls_last
 from pitchside.core.session import concurrently
 from pitchside.core.skew import join_summary
-from pitchside.schemas import STATISTICS
-from pitchside.sources.facts import MatchFacts, laid_out_buckets, match_days
+from pitchside.schemas import STATISTICS, STORE_TABLES
+from pitchside.sources.facts import DAY_NUMBER, MatchFacts, laid_out_buckets, match_days
 from pitchside.sources.store import Store
 
 MIN_BUCKETS = 4
@@ -24,26 +25,40 @@ def organize_facts(store: Store, folder: str, buckets: int | None = None) -> Mat
     """Add the stats rows, events and links of `store` that the facts under `folder` lack.
 
     After a load, pass a view of just the loaded matches. Rows are only ever added, so a stopped
-    run is completed by the next, and a store that was compacted since needs a new folder.
+    run is completed by the next. `revise_facts` follows rows that were changed or removed.
     `buckets` is fixed by the first run. By default, a bucket of an average day fills one file.
     """
     buckets = laid_out_buckets(store, folder) or buckets or _fitting_buckets(store)
-    facts, days = MatchFacts(store, folder, buckets), match_days(store)
+    facts = MatchFacts(store, folder, buckets)
+    _lay_out(store, facts, only_absent=True)
+    return facts
 
-    def add(name: str, rows: DataFrame) -> None:
-        new = facts.absent(name, rows.join(days, "match_id", "left"))
-        facts.append(name, _with_surplus(new) if name == "match_minute_stats" else new)
 
-    events = store.located_events()
-    matches = events.select("match_event_id", "match_id")
-    links = store["player_match_event"].join(matches, "match_event_id", "left")
-    concurrently(
-        store.spark,
-        partial(add, "match_minute_stats", store.with_lineage("match_minute_stats")),
-        partial(add, "match_event", events),
-        partial(add, "player_match_event", links),
-    )
-    return facts
+def revise_facts(store: Store, folder: str) -> list[dt.date | None]:
+    """Write those days of the facts anew on which they differ from `store`, and return them.
+
+    Run it on the whole store after compacting, settling or retiring. Both sides are scanned once
+    for a digest per match, so only the rows of differing days are shuffled and written. Readers
+    get all new days or none, and a stopped run changes nothing. None is the day of undated matches.
+    """
+    facts = MatchFacts(store, folder)
+    days = dict(stale_days(store, facts).selectExpr(DAY_NUMBER, "match_day").collect())
+    if days:
+        matches = match_days(store).where(F.expr(DAY_NUMBER).isin(*days))
+        with facts.replacing(list(days)) as draft:
+            _lay_out(store.only_matches(matches), draft, only_absent=False)
+    return [days[number] for number in sorted(days)]
+
+
+def stale_days(store: Store, facts: MatchFacts) -> DataFrame:
+    """Each `match_day` on which the `facts` lack a row of the `store`, or hold any other."""
+    days, sides = match_days(store), []
+    for name, rows in _fact_rows(store).items():
+        stored = _digests(name, rows, "match_id").join(days, "match_id", "left")
+        laid_out = _digests(name, facts.placed(name), "match_id", "match_day")
+        sides += [stored, laid_out.withColumn("digest", -F.col("digest"))]
+    balances = reduce(DataFrame.unionByName, sides).groupBy("match_day").agg(F.sum("digest"))
+    return balances.toDF("match_day", "balance").where("balance <> 0").select("match_day")
 
 
 def fact_totals(facts: MatchFacts) -> DataFrame:
@@ -63,6 +78,40 @@ def fact_totals(facts: MatchFacts) -> DataFrame:
     return stats.union(events).union(links).groupBy(keys).agg(*(F.sum(n).alias(n) for n in sums))
 
 
+def _fact_rows(store: Store) -> dict[str, DataFrame]:
+    """The rows of each fact table, with their `match_id`."""
+    events = store.located_events()
+    matches = events.select("match_event_id", "match_id")
+    return {
+        "match_minute_stats": store.with_lineage("match_minute_stats"),
+        "match_event": events,
+        "player_match_event": store["player_match_event"].join(matches, "match_event_id", "left"),
+    }
+
+
+def _lay_out(store: Store, facts: MatchFacts, only_absent: bool) -> None:
+    days = match_days(store)
+
+    def add(name: str, rows: DataFrame) -> None:
+        rows = rows.join(days, "match_id", "left")
+        new = facts.absent(name, rows) if only_absent else rows
+        facts.append(name, _with_surplus(new) if name == "match_minute_stats" else new)
+
+    concurrently(store.spark, *(partial(add, *table) for table in _fact_rows(store).items()))
+
+
+def _digests(name: str, rows: DataFrame, *keys: str) -> DataFrame:
+    """Per value of `keys`, the sum of the hashes of a fact table's `rows`."""
+    spec = STORE_TABLES[name]
+    # A hash passes over nulls, and would not notice a value that moved to the next column.
+    values = ", ".join(
+        f"{column} IS NULL, CAST({column} AS {kind})"
+        for column, kind in {**spec.columns, **spec.lineage, "match_id": "bigint"}.items()
+    )
+    digest = F.expr(f"CAST(xxhash64('{name}', {values}) AS decimal(20)) AS digest")
+    return rows.select(*keys, digest).groupBy(*keys).agg(F.sum("digest").alias("digest"))
+
+
 def _fitting_buckets(store: Store) -> int:
     days = match_days(store).select("match_day").distinct().count()
     return max(MIN_BUCKETS, store["match_minute_stats"].count() // (ROWS_PER_FILE * max(days, 1)))

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from pitchside.core.scratch import new_folder
 from pitchside.core.session import concurrently
+from pitchside.jobs.compact import compact_minute_stats
 from pitchside.jobs.create_store import describe_store
 from pitchside.jobs.ingest import ingest_polls
 from pitchside.jobs.open_statistics import OpenStatistics, extra_values
-from pitchside.jobs.organize import fact_totals, organize_facts
+from pitchside.jobs.organize import fact_totals, organize_facts, revise_facts
 from pitchside.jobs.retire import retire_matches
 from pitchside.operators.catalog import busiest_season, latest_started_match
 from pitchside.operators.polls import SNAPSHOT_KEY
 from pitchside.operators.timeline import bucketed_timeline
 from pitchside.plans.data_folder import DataFolder
-from pitchside.sources.facts import match_days
+from pitchside.sources.facts import MatchFacts, match_days
 from pitchside.sources.store import ExportedStore, MatchStore
 
 PROMOTED_AT = dt.datetime(2025, 6, 7, 20, 30, tzinfo=dt.UTC)
@@ -65,6 +66,20 @@ def extend_match_facts(spark: SparkSession, folder: str) -> DataFrame:
     return fact_totals(facts).join(gained, "match_id", "left_semi")
 
 
+def revise_match_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay out the facts, compact the store and write the changed days anew; total all matches."""
+    data, target = DataFolder(spark, folder), new_folder(spark, "facts")
+    store = data.store_copy()
+    concurrently(
+        spark, partial(compact_minute_stats, store), partial(organize_facts, data.store(), target)
+    )
+    revise_facts(store, target)
+    facts = MatchFacts(store, target)
+    matches = facts.placed("match_minute_stats").groupBy("match_id")
+    revised = matches.agg(F.expr("max(revision) > 0 AS is_revised"))
+    return fact_totals(facts).join(revised, "match_id")
+
+
 def store_extra_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Store all statistics, promote counter attacks halfway, and list each snapshot's extras."""
     data, table = DataFolder(spark, folder), OpenStatistics(spark, new_folder(spark, "statistics"))

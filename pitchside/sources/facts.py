@@ -8,13 +8,19 @@ A bucket keeps a match in one task, which a much-polled match would swamp. So of
 only the stats row that the timeline uses lies with the others, and the rest in the partition
 `surplus=true`. Timelines read by bucket and leave that partition out. Anything else reads the same
 files as a table without buckets, which Spark splits over tasks by size.
+
+A day whose rows have changed is written again under a higher `revision`, which is a partition too.
+The table `day_revision` says which one counts, so a day changes in all three tables at once, and
+no file is taken from under a reader.
 """
 
 from __future__ import annotations
 
 import copy
 import datetime as dt
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +31,7 @@ from pitchside.functions.times import utc_date
 from pitchside.schemas import STORE_TABLES
 from pitchside.sources.skipping import bloom_filters
 from pitchside.sources.store import Store
-from pitchside.sources.tables import Batch, conform
+from pitchside.sources.tables import Batch, Table, conform
 
 # Each fact table, and the order of a match's rows in it.
 FACT_ORDER = {
@@ -35,7 +41,7 @@ FACT_ORDER = {
 }
 _BUCKETS = "_buckets"
 # Dynamic pruning takes plain equality only, so undated matches get a day that no match has.
-_DAY_NUMBER = "coalesce(unix_date(match_day), -2147483648)"
+DAY_NUMBER = "coalesce(unix_date(match_day), -2147483648)"
 
 
 def match_days(store: Store) -> DataFrame:
@@ -51,7 +57,8 @@ def laid_out_buckets(store: Store, folder: str) -> int | None:
 class MatchFacts(Store):
     """A store with the facts under `folder` and the master data of another `store`.
 
-    `buckets` is needed only for a folder that has no facts yet.
+    `buckets` is needed only for a folder that has no facts yet. The object keeps to the revisions
+    that counted when it was made, but for the days that it replaces itself.
     """
 
     def __init__(self, store: Store, folder: str, buckets: int | None = None):
@@ -64,6 +71,10 @@ class MatchFacts(Store):
         self._select: Callable[[DataFrame], DataFrame] = lambda rows: rows
         self._match_id: int | None = None
         self._opened: set[str] = set()
+        self._log = Table(self.spark, f"{self._root}/day_revision", "day_number int, revision int")
+        latest = self._log.read().dropna().groupBy("day_number").max("revision")
+        # The calendar bounds these rows.
+        self._revisions: dict[int, int] = dict(latest.collect())
 
     def only_match(self, match_id: int | None) -> MatchFacts:
         """A view that opens one bucket of one day. None keeps all matches."""
@@ -87,10 +98,10 @@ class MatchFacts(Store):
         assigned = self._master["match_assignment"].where(F.col("season_id") == season_id)
         matches = match_days(self._master).join(assigned, "match_id", "left_semi")
         # The calendar bounds this broadcast.
-        days = F.broadcast(matches.selectExpr(f"{_DAY_NUMBER} AS asked_day").distinct())
+        days = F.broadcast(matches.selectExpr(f"{DAY_NUMBER} AS asked_day").distinct())
 
         def select(rows: DataFrame) -> DataFrame:
-            on_days = rows.join(days, F.expr(f"{_DAY_NUMBER} = asked_day"), "left_semi")
+            on_days = rows.join(days, F.expr(f"{DAY_NUMBER} = asked_day"), "left_semi")
             return on_days.join(assigned, "match_id", "left_semi")
 
         return self._view(self._master.only_matches(assigned), select)
@@ -105,7 +116,7 @@ class MatchFacts(Store):
 
     def placed(self, name: str) -> DataFrame:
         """A fact table with each row's `match_id` and `match_day`."""
-        rows = self.spark.table(self._open(name, bucketed=False))
+        rows = self._current(name, bucketed=False)
         if self._match_id is not None:
             # Spark ends the name of each file with its bucket.
             ending = F.format_string("_%05d.", self._bucket(F.lit(self._match_id).cast("bigint")))
@@ -114,7 +125,7 @@ class MatchFacts(Store):
 
     def timeline_stats(self) -> DataFrame:
         """The stats rows that a timeline can use, partitioned by match as they are read."""
-        stats = self.spark.table(self._open("match_minute_stats", bucketed=True))
+        stats = self._current("match_minute_stats", bucketed=True)
         return self._select(stats.where("NOT surplus"))
 
     def absent(self, name: str, rows: DataFrame) -> DataFrame:
@@ -131,18 +142,40 @@ class MatchFacts(Store):
         A row never changes its match, nor a match its day, so only the batch's days are opened.
         Within those, Bloom filters and ranges of ids rule out row groups.
         """
-        days = [day for (day,) in offered.rows.selectExpr(_DAY_NUMBER).distinct().collect()]
-        stored = self.spark.table(self._open(name, bucketed=False))
-        return offered.touched(stored.where(F.expr(_DAY_NUMBER).isin(days)).select(offered.key))
+        days = [day for (day,) in offered.rows.selectExpr(DAY_NUMBER).distinct().collect()]
+        stored = self._current(name, bucketed=False)
+        return offered.touched(stored.where(F.expr(DAY_NUMBER).isin(days)).select(offered.key))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows`. A day's bucket gets one file, or several if it is large."""
         table = self._open(name, bucketed=True)
+        rows = rows.withColumn("revision", _revision_of_day(self._revisions))
         rows = conform(rows, self.spark.table(table).schema)
         dealt = rows.withColumn("bucket", self._bucket(F.col("match_id")))
         dealt.hint("rebalance", *_partitions(name), "bucket").drop("bucket").write.insertInto(table)
         self._opened.discard(self._catalogue_name(name, bucketed=False))
 
+    @contextmanager
+    def replacing(self, day_numbers: Sequence[int]) -> Iterator[MatchFacts]:
+        """A draft in which some days are empty. What it gains replaces them when the block ends."""
+        revision = (self._log.highest("revision") or 0) + 1
+        # The number is taken first, so that what a stopped run leaves behind never counts.
+        self._note([None], revision)
+        draft = copy.copy(self)
+        draft._revisions = self._revisions | dict.fromkeys(day_numbers, revision)
+        yield draft
+        self._note(day_numbers, revision)
+        self._revisions = draft._revisions
+
+    def _note(self, day_numbers: Sequence[int | None], revision: int) -> None:
+        rows = self.spark.createDataFrame([(n, revision) for n in day_numbers], self._log.schema)
+        self._log.append(rows.repartition(1))
+        self._log.fold()
+
+    def _current(self, name: str, bucketed: bool) -> DataFrame:
+        rows = self.spark.table(self._open(name, bucketed))
+        return rows.where(F.col("revision") == _revision_of_day(self._revisions))
+
     def _bucket(self, match_id: Column) -> Column:
         return F.pmod(F.hash(match_id), F.lit(self.buckets))
 
@@ -176,4 +209,14 @@ class MatchFacts(Store):
 
 
 def _partitions(name: str) -> dict[str, str]:
-    return {"match_day": "date"} | ({"surplus": "boolean"} if name == "match_minute_stats" else {})
+    surplus = {"surplus": "boolean"} if name == "match_minute_stats" else {}
+    return {"revision": "int", "match_day": "date", **surplus}
+
+
+def _revision_of_day(revisions: Mapping[int, int]) -> Column:
+    """The revision that counts for a row's `match_day`, in a form that prunes partitions."""
+    days = defaultdict(list)
+    for day, revision in revisions.items():
+        days[revision].append(str(day))
+    cases = [f"WHEN {DAY_NUMBER} IN ({', '.join(days[n])}) THEN {n}" for n in days]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 0 END") if cases else F.lit(0)

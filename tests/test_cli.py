@@ -92,3 +92,9 @@ def test_recording_checking_organizing_and_retiring(spark, make_data, tmp_path,
     main(["retire", *store, "--history", str(tmp_path / "history"), "--cut-off", "2025-06-08"])
     history = MatchStore.existing(spark, str(tmp_path / "history"))
     assert rows(history["match_minute_stats"], "saves_home") == [(4321,)]
+
+    capsys.readouterr()
+    main(["revise", *store, "--facts", out])
+    assert "2025-06-07" in capsys.readouterr().out
+    main(["totals", *store, "--facts", out])
+    assert not any(map(str.isdigit, capsys.readouterr().out))

@@ -2,8 +2,10 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from pitchside.jobs.organize import fact_totals, organize_facts
+from pitchside.jobs.organize import fact_totals, organize_facts, revise_facts, stale_days
+from pitchside.jobs.retire import retire_matches
 from pitchside.operators.timeline import bucketed_timeline, match_timeline
 from pitchside.sources.facts import FACT_ORDER, MatchFacts
 from pitchside.sources.store import ExportedStore, MatchStore
@@ -55,7 +57,7 @@ def facts(spark, store, folder):
 
 
 def files_of(folder, *days):
-    return [file for day in days for file in folder.glob(f"*/{STATS}/match_day={day}/*/part-*")]
+    return [file for day in days for file in folder.glob(f"*/{STATS}/*/match_day={day}/*/part-*")]
 
 
 def test_all_rows_are_kept_and_sorted_by_match_and_minute(store, facts, folder):
@@ -102,7 +104,7 @@ def test_a_hot_match_is_spread_over_tasks(store, tmp_path, settings, many_partit
     in_files.table(STATS).rewrite(store[STATS].repartition(8))
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
     facts = organize_facts(in_files, str(tmp_path / "facts"))
-    assert len(list(tmp_path.glob(f"facts/*/{STATS}/*/surplus=true/part-*"))) > 2
+    assert len(list(tmp_path.glob(f"facts/*/{STATS}/*/*/surplus=true/part-*"))) > 2
     for view in (facts.only_day(DAYS[0]), facts.only_match(HOT)):
         hot = view[STATS].where(f"match_id = {HOT}").selectExpr("spark_partition_id() AS task")
         assert max(count for _, count in rows(hot.groupBy("task").count())) < 1500
@@ -122,6 +124,67 @@ def test_a_later_load_adds_absent_rows_and_skips_other_files(spark, store, tmp_p
     assert scan.files == len(files_of(tmp_path, DAYS[1])) and 0 < scan.rows < 8 * 3
 
 
+def altered(store, folder, name, condition, **values):
+    """A copy of `store` in which some rows of a table have other values, given as SQL."""
+    copy = MatchStore(store.spark, str(folder), base=store)
+    new = {column: F.expr(f"if({condition}, {sql}, {column})") for column, sql in values.items()}
+    copy.table(name).rewrite(store[name].withColumns(new))
+    return copy
+
+
+@pytest.mark.parametrize(
+    ("name", "condition", "values", "days"),
+    [
+        (STATS, "match_id = 9", {"shots_home": "NULL", "shots_away": "shots_home"}, DAYS[1:2]),
+        ("match_event", "match_event_id = 24", {"team_id": AWAY}, [None]),
+        ("player_match_event", "match_event_id = 1", {"related_player_id": 7}, DAYS[:1]),
+        ("football_match", "match_id = 20", {"match_date": "NULL"}, [DAYS[2], None]),
+    ],
+)
+def test_a_changed_value_makes_its_day_stale(facts, store, tmp_path, name, condition, values, days):
+    changed = altered(store, tmp_path, name, condition, **values)
+    assert rows(stale_days(changed, facts)) == [(day,) for day in days]
+
+
+def test_only_stale_days_are_written_anew_and_later_loads_join_them(spark, store, tmp_path):
+    target = str(tmp_path / "facts")
+    earlier = organize_facts(store, target)
+    changed = altered(store, tmp_path / "store", STATS, f"match_id = {UNDATED}", shots_home=5)
+    retire_matches(changed, MatchStore(spark, str(tmp_path / "history")), at(60))
+
+    assert revise_facts(changed, target) == [None, DAYS[0]]
+    assert revise_facts(changed, target) == []
+    assert earlier[STATS].count() == 3000
+    assert len(list(tmp_path.glob(f"facts/*/{STATS}/revision=1/match_day=*"))) == 1
+
+    late = changed[STATS].where(f"match_id IN (9, {UNDATED})")
+    changed.table(STATS).append(late.withColumn(f"{STATS}_id", F.col(f"{STATS}_id") + 5000))
+    facts = organize_facts(changed, target)
+    for name in FACT_ORDER:
+        assert rows(facts[name]) == rows(changed[name])
+    timeline = bucketed_timeline(facts.only_season(20))
+    assert [scan.rows for scan in scans(facts.only_day(None)[STATS], STATS)] == [6]
+    assert rows(timeline) == rows(match_timeline(changed).where(f"match_id IN (9, 10, {UNDATED})"))
+
+
+def test_a_stopped_revision_changes_nothing_and_doubles_nothing(store, tmp_path, monkeypatch):
+    target, append = str(tmp_path / "facts"), MatchFacts.append
+    organize_facts(store, target)
+    changed = altered(store, tmp_path / "store", STATS, "match_id = 9", shots_home=5)
+
+    def all_but_links(facts, name, new):
+        if name == "player_match_event":
+            raise OSError("stopped on purpose")
+        append(facts, name, new)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(MatchFacts, "append", all_but_links)
+        revise_facts(changed, target)
+    assert rows(fact_totals(MatchFacts(store, target).only_match(9))) == [(9, DAYS[1], 3, 1, 2, 3)]
+    assert revise_facts(changed, target) == [DAYS[1]]
+    assert rows(fact_totals(MatchFacts(store, target).only_match(9))) == [(9, DAYS[1], 3, 1, 2, 15)]
+
+
 def test_a_mistyped_folder_is_an_error(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="no match facts"):
         MatchFacts(store, str(tmp_path))
