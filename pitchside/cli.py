@@ -16,6 +16,7 @@ from pitchside.jobs.create_store import copy_store, create_store, describe_store
 from pitchside.jobs.dashboard import Dashboard
 from pitchside.jobs.ingest import ingest_polls
 from pitchside.jobs.match_day import run_match_day
+from pitchside.jobs.mend import ArchiveMender
 from pitchside.jobs.open_statistics import OpenStatistics
 from pitchside.jobs.organize import fact_totals, organize_facts, revise_facts
 from pitchside.jobs.publish import ReportDesk
@@ -185,6 +186,13 @@ def verify(spark: SparkSession, archive: str, polls: str, out: str) -> DataFrame
     return found.union(job.unreadable.read().select("reason")).groupBy("finding").count()
 
 
+@_command
+def mend(spark: SparkSession, archive: str, polls: str, out: str) -> DataFrame:
+    """Write the archive's damaged days anew from the landed polls; count the findings left."""
+    job = ArchiveMender(PollArchive(spark, archive), out)
+    return job.run(read_polls(spark, polls)).groupBy("finding").count()
+
+
 @_command
 def replay(spark: SparkSession, files: str, type_sheet: str, store: str) -> DataFrame:
     """Load a folder of recorded response files into the store."""

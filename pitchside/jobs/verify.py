@@ -11,6 +11,7 @@ from pitchside.operators import digests
 from pitchside.sources.archive import current_paths, read_archive_files
 from pitchside.sources.tables import Batch, Table
 
+FINDING = "poll_id bigint, match_id bigint, fetch_date date, finding string, copies bigint"
 _FIGURES = (
     "landed_count bigint, landed_digest decimal(38), "
     "archived_count bigint, archived_digest decimal(38), differs boolean"
@@ -31,11 +32,7 @@ class ArchiveCheck:
         self.matches = Table(
             spark, f"{folder}/match_digest", f"fetch_date date, match_id bigint, {_FIGURES}"
         )
-        self.findings = Table(
-            spark,
-            f"{folder}/archive_finding",
-            "poll_id bigint, match_id bigint, fetch_date date, finding string, copies bigint",
-        )
+        self.findings = Table(spark, f"{folder}/archive_finding", FINDING)
         self.unreadable = unreadable_files(spark, folder)
 
     def run(self, archive: str, polls: DataFrame) -> DataFrame:

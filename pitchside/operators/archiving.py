@@ -75,6 +75,12 @@ def archive_records(polls: DataFrame) -> DataFrame:
     )
 
 
+def as_written(records: DataFrame) -> DataFrame:
+    """Records that were read back, each `document` as the JSON text that the archive holds."""
+    written = f"if(kind = 'unusable', {as_json_string('document')}, document)"
+    return records.withColumn("document", F.expr(written))
+
+
 def restored_polls(records: DataFrame) -> DataFrame:
     """Archive records in the form of landed polls, which every job over polls takes."""
     error = "from_json(document, 'status int, reason string')"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.times import utc_date
-from pitchside.operators.archiving import archive_records, as_json_string
+from pitchside.operators.archiving import archive_records, as_written
 
 _SIDES = {"landed": "NOT is_archived", "archived": "is_archived"}
 _FIGURES = [f"{side}_{figure}" for side in _SIDES for figure in ("count", "digest")]
@@ -25,8 +25,7 @@ def document_leaves(polls: DataFrame, records: DataFrame) -> DataFrame:
     The digest covers the record's header and its document exactly as written. For a line or file
     that could not be read, `unread` has the path and the reason instead.
     """
-    written = F.expr(f"if(kind = 'unusable', {as_json_string('document')}, document)")
-    archived = _leaves(records.withColumn("document", written), is_archived=True)
+    archived = _leaves(as_written(records), is_archived=True)
     expected = archive_records(polls).selectExpr("*", *_READABLE)
     return archived.union(_leaves(expected, is_archived=False).distinct())
 

@@ -6,10 +6,11 @@ import datetime as dt
 from collections.abc import Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core import folders
+from pitchside.core.scratch import staged
 from pitchside.functions.strict_json import evaluated_once
 from pitchside.sources.files import damaged_files, json_values
 from pitchside.sources.skipping import bloom_filters
@@ -44,15 +45,17 @@ class ArchiveDay:
 
     def append(self, records: DataFrame) -> None:
         """Add records that are already sorted, keeping their order, and fold small writes."""
-        header = F.to_json(
-            F.struct("poll_id", "match_id", "fetched_at", "kind"),
-            {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"},
-        )
-        line = F.concat(F.regexp_replace(header, r"\}$", ',"document":'), "document", F.lit("}"))
-        self._save(records.select(line))
+        self._save(_lines(records))
         while self._merge(self.writes.foldable()):
             pass
 
+    def rewrite(self, records: DataFrame) -> None:
+        """Make `records` all that the day holds. Its earlier files are no longer read."""
+        with staged(self.spark, records) as records:
+            files = records.count() // RECORDS_PER_MERGED_FILE + 1
+            ranged = records.repartitionByRange(files, *ARCHIVE_ORDER)
+            self._save(_lines(ranged.sortWithinPartitions(ARCHIVE_ORDER)), replacing_from=0)
+
     def close(self) -> None:
         """Merge all writes of a day that is over, once. Later ones are folded like any others."""
         writes = self.writes.current()
@@ -165,5 +168,20 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select("path", "response.*", "problem")
 
 
+def day_of_file(path: str) -> Column:
+    """The day whose write holds the file in the column `path`; null for any other file."""
+    day = F.regexp_extract(path, rf"/{_DAY_FOLDER}([^/]+)/\d+/\d+-\d+/[^/]+$", 1)
+    return day.try_cast("date")
+
+
+def _lines(records: DataFrame) -> DataFrame:
+    header = F.to_json(
+        F.struct("poll_id", "match_id", "fetched_at", "kind"),
+        {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"},
+    )
+    opened = F.regexp_replace(header, r"\}$", ',"document":')
+    return records.select(F.concat(opened, "document", F.lit("}")))
+
+
 def _is_day(name: str) -> bool:
     return name.startswith(_DAY_FOLDER)

@@ -81,6 +81,7 @@ def test_recording_checking_organizing_and_retiring(spark, make_data, tmp_path,
 
     main(["create", *store, "--export", data])
     main(["live-record", *recorded])
+    main(["mend", *recorded, "--out", str(tmp_path / "mended")])
     main(["verify", *recorded, "--out", out])
     assert rows(ArchiveCheck(spark, out).days.read(), "archived_count", "differs") == [(1, False)]
 
