@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import groupby, pairwise
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from itertools import pairwise
 from math import inf
 from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,10 @@ _PIECE, _TRAINER_SPEC, _TYPE = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _USER_DEFINED, _UNUSED = 4, 5
 
+# A score, and the number and length of the piece that led to it.
+_Step = tuple[float, int, int]
+_NO_PIECE = -1
+
 
 def encode_pieces(
     docs: DataFrame, model_path: str, carried: Sequence[str] = (), check: bool = True
@@ -55,7 +59,7 @@ def encode_pieces(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary(model.value)
-        words = WordCache(_word_starts, _Viterbi(vocabulary, is_bpe).encode)
+        words = WordCache(vocabulary.cuts, _Viterbi(vocabulary, is_bpe).encode)
         for batch in slices(batches):
             doc_ids, text, *others = batch.columns
             ids = words.encode(vocabulary.marked(text))
@@ -123,16 +127,41 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return marks[3:] & ~marks[:-3]
 
 
+def _shared_lengths(words: list[str]) -> list[int]:
+    """How many leading characters each word shares with the one before it. None is empty."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    sizes = np.fromiter(map(len, words), np.int32, len(words))
+    starts, places = bounds_of(sizes)[:-1].astype(np.int32), np.arange(len(codes), dtype=np.int32)
+    before = np.insert(sizes[:-1], 0, 0)
+    places[codes == codes[places - np.repeat(before, sizes)]] = len(codes)
+    return np.minimum.reduce([np.minimum.reduceat(places, starts) - starts, sizes, before]).tolist()
+
+
+class _Memo(dict):
+    """A bounded number of a function's results, each computed when it is first looked up."""
+
+    def __init__(self, compute: Callable[[Any], Any]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: Hashable) -> Any:
+        if len(self) >= _MEMO_SIZE:
+            self.clear()
+        return self.setdefault(key, self._compute(key))
+
+
 class _Vocabulary:
-    """A model's pieces. The SentencePiece library only reads the file and normalises text."""
+    """A model's pieces. The SentencePiece library only reads the file and normalises text.
+
+    The number of a piece is its id. Those of unknown characters follow, by code point.
+    """
 
     def __init__(self, model: bytes) -> None:
         self._model = library = SentencePieceProcessor(model_proto=model)
         self.unknown = library.unk_id()
         self.ids: dict[str, int] = {}
         self.byte_ids: dict[int, int] = {}
-        surfaces = []
-        for number, piece in enumerate(library.id_to_piece(list(range(len(library))))):
+        self._pieces, surfaces = library.id_to_piece(list(range(len(library)))), []
+        for number, piece in enumerate(self._pieces):
             if library.is_byte(number):
                 self.byte_ids[int(piece[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(piece[3:-1]))
@@ -146,6 +175,23 @@ class _Vocabulary:
         self.scores = dict(zip(self.ids, library.get_score(list(self.ids.values()))))
         self._surfaces = pa.array(surfaces, pa.binary())
         self._prefix = b" " if library.normalize("a").startswith(_MARK) else b""
+        self._spells_line_feeds = bool(self.byte_ids) and "\n" not in "".join(self.ids)
+
+    def number(self, piece: str) -> int:
+        return self.ids[piece] if piece in self.ids else len(self._pieces) + ord(piece)
+
+    def piece(self, number: int) -> str:
+        if number >= len(self._pieces):
+            return chr(number - len(self._pieces))
+        return "" if number == _NO_PIECE else self._pieces[number]
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where words start. A line feed that is always spelled as a byte is a word of its own."""
+        cuts = _word_starts(data)
+        if self._spells_line_feeds:
+            feeds = data == ord("\n")
+            cuts[1:] |= feeds[1:] | feeds[:-1]
+        return cuts
 
     def marked(self, texts: pa.Array) -> pa.Array:
         normal = [self._model.normalize(text) for text in objects(texts.cast(pa.binary()))]
@@ -159,15 +205,23 @@ class _Vocabulary:
         texts = [text.removeprefix(self._prefix).decode(errors="replace") for text in joined]
         return pa.array(texts, pa.string())
 
-    def spelled(self, pieces: list[str]) -> Iterator[int]:
-        """The ids of pieces among which are unknown characters."""
-        for known, run in groupby(pieces, self.ids.__contains__):
-            if known:
-                yield from map(self.ids.get, run)
-            elif self.byte_ids:
-                yield from map(self.byte_ids.get, "".join(run).encode())
-            else:
-                yield self.unknown
+    def spelled(self, numbers: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """The ids of the words between `bounds`, among whose pieces are unknown characters.
+
+        Those are spelled in bytes or, if the model has none, give one unknown piece for each run.
+        """
+        if not self.byte_ids:
+            is_known = numbers < len(self._pieces)
+            stays = is_known | np.roll(is_known, 1)
+            stays[bounds[:-1]] = True
+            return lists(np.where(is_known, numbers, self.unknown)[stays], bounds_of(stays)[bounds])
+        coded = pa.array(numbers).dictionary_encode()
+        spellings = [
+            [self.ids[piece]] if piece in self.ids else [*map(self.byte_ids.get, piece.encode())]
+            for piece in map(self.piece, coded.dictionary.to_numpy().tolist())
+        ]
+        ids = pa.array(spellings, pa.list_(pa.int32())).take(coded.indices)
+        return lists(ids.flatten(), bounds_of(ids.value_lengths().to_numpy())[bounds])
 
 
 class _Viterbi:
@@ -183,56 +237,62 @@ class _Viterbi:
         self._vocabulary, self._scores = vocabulary, vocabulary.scores
         self._prefixes = {piece[:n] for piece in self._scores for n in range(len(piece))}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._best = self._best_by_merges if is_bpe else self._best_by_sum
-        self._advance = lru_cache(_MEMO_SIZE)(self._endings)
-        self._follows = lru_cache(_MEMO_SIZE)(self._stay_apart)
+        self._is_bpe, self._best = is_bpe, self._best_by_merges if is_bpe else self._best_by_sum
+        self._advance, self._follows = _Memo(self._endings), _Memo(self._stay_apart)
 
     def encode(self, words: list[str]) -> pa.ListArray:
-        advance, best, ids = self._advance, self._best, self._vocabulary.ids
-        encoded, path, tails, previous = {}, [(0.0, "")], [""], ""
-        for word in sorted(words):
-            shared = 0
-            for ours, theirs in zip(word, previous):
-                if ours != theirs:
-                    break
-                shared += 1
+        advance, best = self._advance, self._best
+        unsorted = pa.array(words, pa.string())
+        order = pc.sort_indices(unsorted).to_numpy()
+        leaves = objects(unsorted.take(order))
+        path, tails, backwards, ends = [(0.0, _NO_PIECE, 0)], [""], [], [0]
+        for word, shared in zip(leaves, _shared_lengths(leaves)):
             del path[shared + 1 :], tails[shared + 1 :]
+            tail = tails[-1]
             for character in word[shared:]:
-                tail, endings = advance(tails[-1] + character)
+                tail, longer, single = advance[tail + character]
                 tails.append(tail)
-                path.append(best(path, endings))
+                path.append(best(path, longer, single))
 
-            pieces, end = [], len(word)
+            end = len(word)
             while end:
-                pieces.append(piece := path[end][1])
-                end -= len(piece)
-            pieces.reverse()
-            numbers = tuple(map(ids.get, pieces))
-            encoded[word] = tuple(self._vocabulary.spelled(pieces)) if None in numbers else numbers
-            previous = word
-        return pa.array([encoded[word] for word in words], pa.list_(pa.int32()))
-
-    def _endings(self, text: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of `text` that can grow into a piece, and the pieces that end it."""
+                _, number, size = path[end]
+                backwards.append(number)
+                end -= size
+            ends.append(len(backwards))
+        # Read from its end, the list has the last word first, and each word's pieces in order.
+        numbers, bounds = np.array(backwards[::-1], np.int32), ends[-1] - np.array(ends[::-1])
+        return self._vocabulary.spelled(numbers, bounds).take(np.argsort(order[::-1]))
+
+    def _endings(self, text: str) -> tuple[str, tuple[_Step, ...], _Step]:
+        """The longest end of `text` that can grow into a piece, and the steps that end it.
+
+        Those are the pieces of several characters, longest first, and the last character alone.
+        """
         ends = [text[start:] for start in range(len(text) + 1)]
         tail = next(end for end in ends if end in self._prefixes)
-        return tail, tuple(end for end in ends if len(end) == 1 or end in self._scores)
+        *longer, single = (self._step(end) for end in ends if len(end) == 1 or end in self._scores)
+        return tail, tuple(longer), single
+
+    def _step(self, piece: str) -> _Step:
+        score = 0.0 if self._is_bpe else self._scores.get(piece, self._unknown_score)
+        return score, self._vocabulary.number(piece), len(piece)
 
-    def _best_by_sum(self, path: list[tuple], endings: tuple[str, ...]) -> tuple[float, str]:
-        options = (
-            (path[-len(piece)][0] + self._scores.get(piece, self._unknown_score), piece)
-            for piece in endings
-        )
+    def _best_by_sum(self, path: list[_Step], longer: tuple[_Step, ...], single: _Step) -> _Step:
+        steps = (*longer, single)
+        options = ((path[-size][0] + score, number, size) for score, number, size in steps)
         return max(options, key=itemgetter(0))
 
-    def _best_by_merges(self, path: list[tuple], endings: tuple[str, ...]) -> tuple[float, str]:
-        for piece in endings[:-1]:
-            if self._follows(path[-len(piece)][1], piece):
-                return 0.0, piece
-        return 0.0, endings[-1]
+    def _best_by_merges(self, path: list[_Step], longer: tuple[_Step, ...], single: _Step) -> _Step:
+        for step in longer:
+            _, number, size = step
+            if self._follows[path[-size][1] << 32 | number]:
+                return step
+        return single
 
-    def _stay_apart(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of both, best pair first, ends in `piece`."""
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging the characters of two pieces, best pair first, ends in the second."""
+        before, piece = map(self._vocabulary.piece, divmod(pair, 1 << 32))
         score = self._scores.get
         parts = list(before + piece)
         gains = [score(left + right, -inf) for left, right in pairwise(parts)]

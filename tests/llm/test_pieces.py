@@ -1,3 +1,4 @@
+import os
 import random
 import struct
 
@@ -5,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from pitchside.llm.pieces import decode_pieces, encode_pieces
+from pitchside.llm.pieces import _shared_lengths, decode_pieces, encode_pieces
 from pitchside.llm.queries import PIECE_MODEL, sentence_pieces
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -21,6 +22,13 @@ def unigram_model(scores, kind=1):
     return piece(b"<unk>", 0, 2) + b"".join(piece(t.encode(), s, kind) for t, s in scores.items())
 
 
+def test_shared_prefixes_equal_brute_force():
+    chance = random.Random(3)
+    words = sorted({"".join(chance.choices("aé🜁", k=chance.randint(1, 7))) for _ in range(900)})
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(["", *words], words)]
+    assert _shared_lengths(words) == shared
+
+
 def test_sample_documents_get_the_ids_of_the_library(spark, data_root, tokenizer_dir):
     library = SentencePieceProcessor(model_file=str(tokenizer_dir / PIECE_MODEL))
     docs = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id").to_pylist()
