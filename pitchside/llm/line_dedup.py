@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchside.core.scratch import checkpointed
@@ -25,6 +25,10 @@ _SIGNATURES = """
 _ENTRY = ("edits", "shorter", "is_own", "rest")
 _SHORTEST_SEGMENT = 2
 _MOST_GROWTH = 1.1
+_COMPARED = ("first", "size", "signatures", "line")
+_FIRST_SLICES = 4
+# Neighbours are compared again as long as that settles this share of the lines of large crowds.
+_LEAST_SETTLED = 0.25
 
 
 def remove_repeated_lines(
@@ -45,8 +49,9 @@ def remove_repeated_lines(
 
     Where over `slice_size` lines meet, as those of one template do, what they share is cut out and
     the rest is partitioned again. A crowd that this does not thin is compared in slices, over many
-    tasks, and a line stops visiting further slices once it has a match. A very long text costs
-    memory of a few times its size.
+    tasks, and a line stops visiting further slices once it has a match. In a large crowd it first
+    tries its neighbours in sorted order, which settles lines that count upwards. A very long text
+    costs memory of a few times its size.
     """
     if not 0 <= max_edits <= 30 or chars_per_edit < 2:
         raise ValueError("Allow 0 to 30 edits, and at most one for every two code points.")
@@ -230,7 +235,7 @@ def _near_an_earlier(
     offered = suspects.selectExpr("*", "inline(meetings)").selectExpr(
         "segment AS its_segment",
         "pmod(xxhash64(line_id), slices) AS its_slice",
-        *(f"{name} AS its_{name}" for name in ("first", "size", "signatures", "line")),
+        *(f"{name} AS its_{name}" for name in _COMPARED),
     )
     limit = f"least({max_edits}, least(size, its_size) DIV {chars_per_edit})"
     # A replacement flips at most two or four bits, and an insertion or deletion one fewer.
@@ -240,15 +245,19 @@ def _near_an_earlier(
         for name, flips in (("pairs", 4), ("singles", 2))
     )
     near = within_edits("line", "its_line", limit, max_edits)
-    match = F.expr(
-        "segment = its_segment AND slice = its_slice AND "
-        f"CASE WHEN {possible} AND its_first < first THEN {near} END"
-    )
+    repeats = f"CASE WHEN {possible} AND its_first < first THEN {near} END"
+    match = F.expr(f"segment = its_segment AND slice = its_slice AND {repeats}")
     most = suspects.agg(F.max(F.array_max("meetings.slices"))).first()[0] or 1
     # Slices are few bytes and much work, so their tasks must not be merged by size.
     tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offered = offered.repartition(tasks, "its_segment", "its_slice").hint("merge")
-    found, start, stop = [], 0, 4
+    found, start, stop = [], 0, _FIRST_SLICES
+    pays = most > _FIRST_SLICES
+    while pays:
+        crowds = stage(suspects.where(f"array_max(meetings.slices) > {_FIRST_SLICES}"))
+        found.append(stage(_neighbours(crowds, tasks).where(repeats).select("line_id").distinct()))
+        suspects = suspects.join(found[-1], "line_id", "anti")
+        pays = found[-1].count() > max(_LEAST_SETTLED * crowds.count(), most)
     while start < most:
         visits = (
             suspects.selectExpr("*", "inline(meetings)")
@@ -260,3 +269,23 @@ def _near_an_earlier(
         suspects = suspects.join(found[-1], "line_id", "anti")
         start, stop = stop, 8 * stop
     return reduce(lambda some, more: some.union(more), found)
+
+
+def _neighbours(suspects: DataFrame, tasks: int) -> DataFrame:
+    """Each two lines that follow each other in their largest meeting, once from either side."""
+    largest = "array_max(transform(meetings, it -> (it.slices AS slices, it.segment AS segment)))"
+    # The sample for the ranges holds a bounded part of each line.
+    ranged = suspects.withColumn("segment", F.expr(f"{largest}.segment")).repartitionByRange(
+        tasks, "segment", F.expr("left(line, 256)"), "line_id"
+    )
+    own = F.struct("line_id", *_COMPARED)
+    before = F.lag(own).over(Window.partitionBy("run", "segment").orderBy("line"))
+    both_ways = "inline(array((own AS one, before AS other), (before AS one, own AS other)))"
+    return (
+        ranged.withColumn("run", F.spark_partition_id())
+        .repartition(tasks, "run", "segment")
+        .select(own.alias("own"), before.alias("before"))
+        .where("before IS NOT NULL")
+        .selectExpr(both_ways)
+        .selectExpr("one.*", *(f"other.{name} AS its_{name}" for name in _COMPARED))
+    )

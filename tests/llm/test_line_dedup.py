@@ -104,6 +104,23 @@ def test_lines_of_one_template_are_compared_in_small_groups(spark, monkeypatch):
     assert largest[0] < 30
 
 
+def test_numbered_lines_equal_brute_force_and_mostly_meet_a_neighbour(spark, monkeypatch, tmp_path):
+    chance, neighbours, unsettled = random.Random(5), line_dedup._neighbours, []
+
+    def watched(suspects, tasks):
+        unsettled.append(suspects.count())
+        return neighbours(suspects, tasks)
+
+    monkeypatch.setattr(line_dedup, "_neighbours", watched)
+    numbers = chance.sample(range(0, 7_000, 7), 1_000)
+    lines = [f"The order number {number:08d} has left our warehouse." for number in numbers]
+    docs = documents(spark, enumerate(lines)).select("doc_id", "text")
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    result = remove_repeated_lines(docs, slice_size=32)
+    assert rows(result.where("n_removed > 0"), "doc_id", "n_removed") == removed_by_sql(tmp_path)
+    assert unsettled[0] == 1_000 and unsettled[-1] < 250
+
+
 def test_odd_rows_and_a_very_long_line(spark):
     long = " ".join(prose(1, 20_000))
     odd = [(1, "a\n \n\na"), (1, "a\n \n\na"), (None, "a\nb"), (2, None), (3, ""), (4, long)]
