@@ -20,6 +20,7 @@ from pitchside.operators.attendance import (
 from pitchside.operators.fixtures import FIXTURE_KEY
 from pitchside.sources.tables import Batch, Table
 from pitchside.streaming.base import StreamJob
+from pitchside.streaming.heartbeat import IS_POLL
 
 _POLL = "poll_id bigint, match_id bigint, fetched_at timestamp, status int"
 _WINDOW = "match_id bigint, match_day date, window_start timestamp, window_end timestamp"
@@ -39,6 +40,8 @@ class ScheduleAttendance(StreamJob):
     A row that lands behind the watermark is set aside: `polls` and `windows` mark it as late, and
     it is paired from those tables instead. A report says what was known when it was made, while
     `current` takes all rows into account.
+
+    Given polls `with_heartbeat`, schedules are reported as missed even if no poll lands at all.
     """
 
     name = "schedule_attendance"
@@ -67,6 +70,7 @@ class ScheduleAttendance(StreamJob):
         )
         self.missed = Table(spark, f"{folder}/missed_schedule", _WINDOW)
         self.unscheduled = Table(spark, f"{folder}/unscheduled_poll", _POLL)
+        self.heartbeats = Table(spark, f"{folder}/heartbeat", "micros bigint")
 
     def joined(self, polls: DataFrame, responses: DataFrame) -> DataFrame:
         """The stream to run the job on: the rows of the join, and those that went into it."""
@@ -79,7 +83,9 @@ class ScheduleAttendance(StreamJob):
             "window_end",
             f"explode(sequence(0L, {self.lanes - 1})) AS lane",
         )
-        met = polls.withWatermark("fetched_at", self.grace).join(
+        # A filter that names the event time stays above the watermark, which thus sees heartbeats.
+        timed = polls.withWatermark("fetched_at", self.grace)
+        met = timed.where(f"{IS_POLL} OR fetched_at IS NULL").join(
             clock.where("window_end IS NULL").unionByName(in_lanes, allowMissingColumns=True),
             F.expr(
                 f"match_id = listed_match AND pmod(xxhash64(poll_id), {self.lanes}) = lane "
@@ -88,9 +94,10 @@ class ScheduleAttendance(StreamJob):
             "full_outer",
         )
         met = met.withColumn("match_id", F.coalesce("match_id", "listed_match"))
+        landed = polls.selectExpr(f"if({IS_POLL}, 'poll', 'heartbeat') AS kind", "*")
         return (
             met.selectExpr("'joined' AS kind", *_POLL_COLUMNS, "window_start")
-            .unionByName(polls.selectExpr("'poll' AS kind", "*"), allowMissingColumns=True)
+            .unionByName(landed, allowMissingColumns=True)
             .unionByName(windows.selectExpr("'window' AS kind", "*"), allowMissingColumns=True)
         )
 
@@ -109,9 +116,11 @@ class ScheduleAttendance(StreamJob):
         }
         # Staging leaves the stream's own session, in which Spark would split no skewed join.
         with staged(self.spark, batch.withColumns(marks)) as rows:
-            if arrived := Batch.of(rows.select("match_id").distinct(), "match_id"):
+            is_beat = F.col("kind") == "heartbeat"
+            if arrived := Batch.of(rows.where(~is_beat).select("match_id").distinct(), "match_id"):
                 kinds = (rows.where(F.col("kind") == kind) for kind in ("poll", "window", "joined"))
                 self._merge(arrived, *(part.distinct() for part in kinds))
+            self.heartbeats.add(Batch.of(rows.where(is_beat).select("micros"), "micros"))
 
     def _merge(
         self, arrived: Batch, polls: DataFrame, windows: DataFrame, joined: DataFrame
@@ -135,8 +144,9 @@ class ScheduleAttendance(StreamJob):
         )
 
     def _clock(self) -> Column:
-        """When the latest poll so far was fetched; null before the first."""
-        return F.timestamp_micros(F.lit(self.polls.highest("micros")).cast("bigint"))
+        """The time of the latest poll or heartbeat so far; null before the first."""
+        latest = (table.highest("micros") for table in (self.polls, self.heartbeats))
+        return F.timestamp_micros(F.greatest(*(F.lit(micros).cast("bigint") for micros in latest)))
 
     def _late_pairs(self, touching: DataFrame, schedules: DataFrame) -> DataFrame:
         """The pairs that the join cannot make, for the matches of the rows in `touching`."""

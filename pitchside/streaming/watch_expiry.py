@@ -6,7 +6,7 @@ event-time timer per open watch. So a much-polled match reaches the timers as a
 a match that is seeded while the job runs gets its real kick-off.
 
 Time is the feed's own: the latest `fetched_at` of any poll. A backlog thus expires the same watches
-as a live run.
+as a live run. Given polls `with_heartbeat`, watches also expire while the whole feed is silent.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pitchside.sources.landing import spread
 from pitchside.sources.store import Store
 from pitchside.sources.tables import Batch, KeyedTable, Table, no_rows
 from pitchside.streaming.base import StreamJob
+from pitchside.streaming.heartbeat import IS_POLL
 
 send_with_tasks(__name__)
 
@@ -85,7 +86,7 @@ class WatchLedger(StreamJob):
         return self.spark.readStream.schema(_NOTICE).parquet(self._notices)
 
     def update(self, batch: DataFrame) -> None:
-        slim = all_snapshots(spread(batch)).select(self.snapshots.schema.names)
+        slim = all_snapshots(spread(batch.where(IS_POLL))).select(self.snapshots.schema.names)
         arrived = Batch.of(slim.distinct(), "match_id")
         self.snapshots.insert_absent(arrived, ["match_id", *SNAPSHOT_KEY])
         known = map(arrived.touched, (self.snapshots.read(), self.store["football_match"]))

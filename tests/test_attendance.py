@@ -1,8 +1,10 @@
 """Every step restarts the query, so the state of the join is shown to outlive a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchside.streaming.attendance import ScheduleAttendance
+from pitchside.streaming.heartbeat import with_heartbeat
 from tests.builders import MATCH, at, fixture, fixture_page, poll
 from tests.compare import rows
 from tests.landing import state_rows_after
@@ -66,3 +68,20 @@ def test_rows_behind_the_watermark_are_set_aside_and_still_count(job, state_afte
         (200, 9, None, "unscheduled"),
         (None, 6, at(0), "missed"),
     ]
+
+
+def test_a_heartbeat_reports_a_schedule_without_any_poll_and_a_late_one_counts(job, landing):
+    def state_at(minute, polls=(), responses=()):
+        landing.land(polls, responses)
+        timed = with_heartbeat(landing.polls(), 0, F.lit(at(minute)))
+        return state_rows_after(job, job.joined(timed, landing.responses()))
+
+    assert state_at(184, responses=[fixture_page(1, fixture())]) == LANES
+    assert rows(job.missed.read()) == []
+    assert state_at(186) == 0
+    assert rows(job.missed.read(), "match_id", "window_end") == [(MATCH, at(180))]
+    assert rows(job.current(), "poll_id", "outcome") == [(None, "missed")]
+
+    assert state_at(187, [poll(30)]) == 0
+    assert rows(job.current(), "poll_id", "outcome") == [(30, "polled")]
+    assert rows(job.unscheduled.read()) == []

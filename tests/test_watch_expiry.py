@@ -1,9 +1,12 @@
 """Every step restarts both queries, so timers are shown to outlive a stop."""
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from pitchside.streaming.heartbeat import with_heartbeat
 from pitchside.streaming.watch_expiry import WatchExpiry
 from tests.builders import MATCH, at, poll, snapshot
 from tests.compare import rows
@@ -68,3 +71,30 @@ def test_running_queries_learn_of_a_new_match_and_expire_it(spark, job, landing)
     finally:
         for query in queries:
             query.stop()
+
+
+def test_a_heartbeat_expires_a_silent_feed_but_never_overtakes_a_backlog(job, landing):
+    def signals_at(now, *polls):
+        landing.land(polls)
+        job.catch_up(with_heartbeat(landing.polls(), 5, F.lit(now)))
+        return rows(job.timers.signals.read(), "match_id", "reason", "as_of")
+
+    assert signals_at(at(185), poll(1, snapshot()), poll(60, snapshot(id=7))) == []
+    assert signals_at(at(185) + TICK) == [(MATCH, "expired", at(180))]
+    assert signals_at(at(900), poll(230, snapshot(id=7, result_info="Draw"))) == [
+        (7, "finished", at(230)),
+        (MATCH, "expired", at(180)),
+    ]
+
+
+def test_running_queries_expire_a_watch_by_the_real_clock(job, landing):
+    landing.land([poll(1, snapshot())])
+    queries = job.start(with_heartbeat(landing.polls()), every="500 milliseconds")
+    try:
+        patience = time.monotonic() + 120
+        while not job.timers.signals.writes.current() and time.monotonic() < patience:
+            assert not any(query.awaitTermination(1) for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows(job.timers.signals.read()) == [(MATCH, "cup-100", "expired", at(180))]
