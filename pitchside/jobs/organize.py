@@ -12,13 +12,15 @@ from pitchside.core.ordering import nulls_last
 from pitchside.core.session import concurrently
 from pitchside.core.skew import join_summary
 from pitchside.schemas import STATISTICS, STORE_TABLES
-from pitchside.sources.facts import DAY_NUMBER, MatchFacts, laid_out_buckets, match_days
+from pitchside.sources.facts import DAY_NUMBER, FACT_ORDER, MatchFacts, laid_out_buckets, match_days
 from pitchside.sources.store import Store
 
 MIN_BUCKETS = 4
 ROWS_PER_FILE = 4_000_000
 # A minute with more stats rows than this is crowded.
 ROWS_PER_MINUTE = 8
+# A day whose small files come from more writes than this is worth merging.
+MOST_WRITES = 4
 
 
 def organize_facts(store: Store, folder: str, buckets: int | None = None) -> MatchFacts:
@@ -50,6 +52,29 @@ def revise_facts(store: Store, folder: str) -> list[dt.date | None]:
     return [days[number] for number in sorted(days)]
 
 
+def merge_facts(
+    store: Store, folder: str, before: dt.date = dt.date.max, most_writes: int = MOST_WRITES
+) -> list[dt.date | None]:
+    """Merge the files of the days that more than `most_writes` small writes made, and return them.
+
+    Only days `before` the given one are merged, and that of undated matches, which is None. Their
+    rows stay as they are, but minutes that filled up little by little are now seen to be crowded.
+    Readers get all merged days or none, and a stopped run changes nothing.
+    """
+    facts = MatchFacts(store, folder)
+    is_past = F.col("match_day").isNull() | (F.col("match_day") < before)
+    scattered = facts.small_writes().where(is_past & (F.col("writes") > most_writes))
+    days = dict(scattered.selectExpr(DAY_NUMBER, "match_day").collect())
+
+    def copy_to(draft: MatchFacts, name: str) -> None:
+        _append(draft, name, facts.placed(name).where(F.expr(DAY_NUMBER).isin(*days)))
+
+    if days:
+        with facts.replacing(list(days)) as draft:
+            concurrently(store.spark, *(partial(copy_to, draft, name) for name in FACT_ORDER))
+    return [days[number] for number in sorted(days)]
+
+
 def stale_days(store: Store, facts: MatchFacts) -> DataFrame:
     """Each `match_day` on which the `facts` lack a row of the `store`, or hold any other."""
     days, sides = match_days(store), []
@@ -94,12 +119,15 @@ def _lay_out(store: Store, facts: MatchFacts, only_absent: bool) -> None:
 
     def add(name: str, rows: DataFrame) -> None:
         rows = rows.join(days, "match_id", "left")
-        new = facts.absent(name, rows) if only_absent else rows
-        facts.append(name, _with_surplus(new) if name == "match_minute_stats" else new)
+        _append(facts, name, facts.absent(name, rows) if only_absent else rows)
 
     concurrently(store.spark, *(partial(add, *table) for table in _fact_rows(store).items()))
 
 
+def _append(facts: MatchFacts, name: str, rows: DataFrame) -> None:
+    facts.append(name, _with_surplus(rows) if name == "match_minute_stats" else rows)
+
+
 def _digests(name: str, rows: DataFrame, *keys: str) -> DataFrame:
     """Per value of `keys`, the sum of the hashes of a fact table's `rows`."""
     spec = STORE_TABLES[name]

@@ -2,7 +2,8 @@
 
 Each table is partitioned by `match_day`, the UTC day of the kick-off, which is null for an undated
 match. Within a day it is bucketed by match, and files are sorted by match and minute. The tables
-are declared in the session's catalogue whenever they are opened, so no metastore is needed.
+are declared in the session's catalogue whenever they are opened, so no metastore is needed. A view
+of a few days declares only those, and so costs the same however many days there are.
 
 A bucket keeps a match in one task, which a much-polled match would swamp. So of a crowded minute,
 only the stats row that the timeline uses lies with the others, and the rest in the partition
@@ -19,10 +20,11 @@ from __future__ import annotations
 import copy
 import datetime as dt
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from contextlib import contextmanager
 from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,19 @@ FACT_ORDER = {
 }
 _BUCKETS = "_buckets"
 # Dynamic pruning takes plain equality only, so undated matches get a day that no match has.
-DAY_NUMBER = "coalesce(unix_date(match_day), -2147483648)"
+_NO_DAY = -(1 << 31)
+DAY_NUMBER = f"coalesce(unix_date(match_day), {_NO_DAY})"
+# A day as Spark writes it in the name of its folder.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_DAY_NAME = f"coalesce(string(match_day), '{_UNDATED}')"
+# A file's path ends in `match_day=<day>/.../part-<task>-<write>_<bucket>.<endings>`.
+_DAY_AND_BUCKET = """concat(
+    substring_index(substring_index(_metadata.file_path, '/match_day=', -1), '/', 1), ' ',
+    substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"""
+# More days are found by listing the whole table, and more matches read every bucket of their days.
+MAX_NAMED_DAYS = 64
+MAX_NAMED_MATCHES = 4_096
+_SMALL_FILE_BYTES = 32 << 20
 
 
 def match_days(store: Store) -> DataFrame:
@@ -69,8 +83,10 @@ class MatchFacts(Store):
         self._root = folders.qualified(self.spark, f"{folder}/{self.buckets}{_BUCKETS}")
         self._master = store
         self._select: Callable[[DataFrame], DataFrame] = lambda rows: rows
-        self._match_id: int | None = None
-        self._opened: set[str] = set()
+        self._days: Set[str] | None = None
+        self._files = F.lit(True)
+        # The days that each table has been told of. None stands for all.
+        self._declared: dict[str, Set[str] | None] = {}
         self._log = Table(self.spark, f"{self._root}/day_revision", "day_number int, revision int")
         latest = self._log.read().dropna().groupBy("day_number").max("revision")
         # The calendar bounds these rows.
@@ -80,18 +96,22 @@ class MatchFacts(Store):
         """A view that opens one bucket of one day. None keeps all matches."""
         if match_id is None:
             return self
-        master = self._master.only_match(match_id)
-        found = match_days(master).first()
-        asked = F.col("match_day").eqNullSafe(found and found.match_day)
-        view = self._view(master, lambda rows: rows.where(asked & (F.col("match_id") == match_id)))
-        view._match_id = match_id
-        return view
+        master, asked = self._master.only_match(match_id), F.col("match_id") == match_id
+        return self._view(master, lambda rows: rows.where(asked))._in_own_buckets()
+
+    def only_matches(self, matches: DataFrame) -> MatchFacts:
+        """A view of any `matches`. It opens their days and, if they are few, only their buckets."""
+        ids = Batch.of(matches.select("match_id").distinct(), "match_id")
+        view = self._view(self._master.only_matches(ids.rows), ids.touched)
+        if ids.size <= MAX_NAMED_MATCHES:
+            return view._in_own_buckets()
+        return view._on_days(_day_names(match_days(view)))
 
     def only_day(self, day: dt.date | None) -> MatchFacts:
         """A view that opens the files of one match day. None is the day of undated matches."""
         asked = F.col("match_day").eqNullSafe(day)
         master = self._master.only_matches(match_days(self._master).where(asked))
-        return self._view(master, lambda rows: rows.where(asked))
+        return self._view(master, lambda rows: rows)._on_days({str(day or _UNDATED)})
 
     def only_season(self, season_id: int) -> MatchFacts:
         """A view of a season's matches. Dynamic partition pruning opens only their days."""
@@ -116,12 +136,19 @@ class MatchFacts(Store):
 
     def placed(self, name: str) -> DataFrame:
         """A fact table with each row's `match_id` and `match_day`."""
-        rows = self._current(name, bucketed=False)
-        if self._match_id is not None:
-            # Spark ends the name of each file with its bucket.
-            ending = F.format_string("_%05d.", self._bucket(F.lit(self._match_id).cast("bigint")))
-            rows = rows.where(F.col("_metadata.file_name").contains(ending))
-        return self._select(rows)
+        return self._select(self._current(name, bucketed=False).where(self._files))
+
+    def small_writes(self) -> DataFrame:
+        """Per `match_day`, how many `writes` left small files of stats. No other file is opened."""
+        stats = self._current("match_minute_stats", bucketed=False)
+        write = F.regexp_extract("file_name", r"part-\d+-([^_]+)_", 1)
+        return (
+            stats.where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+            .select("match_day", "_metadata.file_name")
+            .distinct()
+            .groupBy("match_day")
+            .agg(F.count_distinct(write).alias("writes"))
+        )
 
     def timeline_stats(self) -> DataFrame:
         """The stats rows that a timeline can use, partitioned by match as they are read."""
@@ -142,18 +169,17 @@ class MatchFacts(Store):
         A row never changes its match, nor a match its day, so only the batch's days are opened.
         Within those, Bloom filters and ranges of ids rule out row groups.
         """
-        days = [day for (day,) in offered.rows.selectExpr(DAY_NUMBER).distinct().collect()]
-        stored = self._current(name, bucketed=False)
-        return offered.touched(stored.where(F.expr(DAY_NUMBER).isin(days)).select(offered.key))
+        stored = self._on_days(_day_names(offered.rows))._current(name, bucketed=False)
+        return offered.touched(stored.select(offered.key))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows`. A day's bucket gets one file, or several if it is large."""
-        table = self._open(name, bucketed=True)
+        table = self._create(name, bucketed=True)
         rows = rows.withColumn("revision", _revision_of_day(self._revisions))
         rows = conform(rows, self.spark.table(table).schema)
         dealt = rows.withColumn("bucket", self._bucket(F.col("match_id")))
         dealt.hint("rebalance", *_partitions(name), "bucket").drop("bucket").write.insertInto(table)
-        self._opened.discard(self._catalogue_name(name, bucketed=False))
+        self._declared.pop(self._catalogue_name(name, bucketed=False), None)
 
     @contextmanager
     def replacing(self, day_numbers: Sequence[int]) -> Iterator[MatchFacts]:
@@ -174,6 +200,8 @@ class MatchFacts(Store):
 
     def _current(self, name: str, bucketed: bool) -> DataFrame:
         rows = self.spark.table(self._open(name, bucketed))
+        if self._days is not None:
+            rows = rows.where(F.expr(_DAY_NAME).isin(sorted(self._days)))
         return rows.where(F.col("revision") == _revision_of_day(self._revisions))
 
     def _bucket(self, match_id: Column) -> Column:
@@ -184,13 +212,51 @@ class MatchFacts(Store):
         view._master, view._select = master, lambda rows: select(self._select(rows))
         return view
 
+    def _on_days(self, days: Set[str]) -> MatchFacts:
+        view = copy.copy(self)
+        view._days = days if self._days is None else days & self._days
+        return view
+
+    def _in_own_buckets(self) -> MatchFacts:
+        """This view of a few matches, opening on each of their days only their own buckets."""
+        bucket = F.format_string("%05d", self._bucket(F.col("match_id")))
+        places = match_days(self).select(F.expr(_DAY_NAME), bucket).collect()
+        view = self._on_days({day for day, _ in places})
+        view._files = self._files & F.expr(_DAY_AND_BUCKET).isin(sorted({*map(" ".join, places)}))
+        return view
+
     def _catalogue_name(self, name: str, bucketed: bool) -> str:
         return f"{name}_{sha256(self._root.encode()).hexdigest()[:16]}{_BUCKETS * bucketed}"
 
     def _open(self, name: str, bucketed: bool) -> str:
-        """Declare a table with the partitions that it has by now, and return its name."""
+        """Declare a table with the partitions that the view's days have by now; return its name."""
+        table = self._create(name, bucketed)
+        declared = self._declared[table]
+        if declared is None or not folders.exists(self.spark, f"{self._root}/{name}"):
+            return table
+        if self._days is None or len(self._days - declared) > MAX_NAMED_DAYS:
+            self.spark.catalog.recoverPartitions(table)
+            self._declared[table] = None
+        else:
+            if found := [one for day in self._days - declared for one in self._written(name, day)]:
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(found)}")
+            self._declared[table] = declared | self._days
+        return table
+
+    def _written(self, name: str, day: str) -> list[str]:
+        """The partitions that a day has on disk in the revision that counts, as SQL."""
+        number = _NO_DAY if day == _UNDATED else int(np.datetime64(day, "D").astype(int))
+        revision = self._revisions.get(number, 0)
+        folder = f"{self._root}/{name}/revision={revision}/match_day={day}"
+        values = f"revision={revision}, match_day={'NULL' if day == _UNDATED else repr(day)}"
+        if "surplus" in _partitions(name):
+            return [f"PARTITION ({values}, {one})" for one in folders.children(self.spark, folder)]
+        return [f"PARTITION ({values})"] if folders.exists(self.spark, folder) else []
+
+    def _create(self, name: str, bucketed: bool) -> str:
+        """Declare a table without looking for its partitions, and return its name."""
         table, path = self._catalogue_name(name, bucketed), f"{self._root}/{name}"
-        if table not in self._opened:
+        if table not in self._declared:
             spec, partitions = STORE_TABLES[name], _partitions(name)
             columns = {**spec.columns, **spec.lineage, "match_id": "bigint", **partitions}
             options = {"path": path, **bloom_filters(spec.key)}
@@ -202,12 +268,15 @@ class MatchFacts(Store):
                 OPTIONS ({", ".join(f"{option!r} {value!r}" for option, value in options.items())})
                 PARTITIONED BY ({", ".join(partitions)}) {buckets if bucketed else ""}"""
             )
-            if folders.exists(self.spark, path):
-                self.spark.catalog.recoverPartitions(table)
-            self._opened.add(table)
+            self._declared[table] = set()
         return table
 
 
+def _day_names(rows: DataFrame) -> set[str]:
+    """The days of `rows`, whose number the calendar bounds."""
+    return {day for (day,) in rows.selectExpr(_DAY_NAME).distinct().collect()}
+
+
 def _partitions(name: str) -> dict[str, str]:
     surplus = {"surplus": "boolean"} if name == "match_minute_stats" else {}
     return {"revision": "int", "match_day": "date", **surplus}

@@ -4,8 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.jobs.organize import fact_totals, organize_facts, revise_facts, stale_days
+from pitchside.jobs.organize import (
+    fact_totals,
+    merge_facts,
+    organize_facts,
+    revise_facts,
+    stale_days,
+)
 from pitchside.jobs.retire import retire_matches
+from pitchside.operators.questions import ask_about
 from pitchside.operators.timeline import bucketed_timeline, match_timeline
 from pitchside.sources.facts import FACT_ORDER, MatchFacts
 from pitchside.sources.store import ExportedStore, MatchStore
@@ -92,6 +99,36 @@ def test_a_season_request_prunes_days_dynamically_and_keeps_undated_matches(fact
     assert rows(totals, "match_id", "stats_rows") == [(9, 3), (10, 3), (UNDATED, 3)]
 
 
+@pytest.mark.parametrize("is_few", [True, False])
+def test_any_choice_of_matches_opens_only_its_files(spark, facts, folder, monkeypatch, is_few):
+    for limit in ("MAX_NAMED_MATCHES", "MAX_NAMED_DAYS"):
+        monkeypatch.setattr(f"pitchside.sources.facts.{limit}", 10 * is_few)
+    chosen = spark.createDataFrame([(9,), (9,), (UNDATED,), (404,), (None,)], "match_id bigint")
+    view = facts.only_matches(chosen)
+    (scan,) = scans(fact_totals(view), STATS)
+    assert scan.files == (2 if is_few else len(files_of(folder, DAYS[1], "__*")))
+    assert rows(fact_totals(view)) == [(9, DAYS[1], 3, 1, 2, 3), (UNDATED, None, 3, 1, 0, 3)]
+    assert [scan.is_shuffled for scan in scans(bucketed_timeline(view), STATS)] == [False]
+    assert rows(fact_totals(view.only_day(None)), "match_id") == [(UNDATED,)]
+
+
+def test_a_request_looks_for_no_other_days_and_writes_nothing(spark, facts, folder):
+    before = set(folder.rglob("*"))
+    assert facts.only_match(20)[STATS].count() == 3
+    assert facts.only_day(dt.date(1999, 1, 1))[STATS].count() == 0
+    (table,) = spark.sql("SHOW TABLES").where("NOT isTemporary").collect()
+    declared = rows(spark.sql(f"SHOW PARTITIONS {table.tableName}"))
+    assert declared == [(f"revision=0/match_day={DAYS[2]}/surplus=false",)]
+    assert facts.only_match(20)["player_match_event"].count() == 0
+    assert facts[STATS].count() == 3000 and set(folder.rglob("*")) == before
+
+
+def test_a_question_by_names_has_the_same_answer_as_from_the_store(store, facts):
+    answers = (ask_about(source, 2, ["shots"], season_name="2024/25") for source in (store, facts))
+    plain, organized = map(rows, answers)
+    assert organized == plain and len(plain) == 3
+
+
 def test_the_timeline_shuffles_no_stats_row_and_skips_the_bulk_of_a_hot_match(store, facts):
     timeline = bucketed_timeline(facts)
     (scan,) = scans(timeline, STATS)
@@ -185,6 +222,23 @@ def test_a_stopped_revision_changes_nothing_and_doubles_nothing(store, tmp_path,
     assert rows(fact_totals(MatchFacts(store, target).only_match(9))) == [(9, DAYS[1], 3, 1, 2, 15)]
 
 
+def test_merging_keeps_all_rows_and_finds_minutes_that_filled_up(spark, make_data, tmp_path):
+    matches = [(0, HOME, AWAY, at(0)), (1, HOME, AWAY, at(24 * 60)), (2, HOME, AWAY, None)]
+    stats = [stats_row(n, 1, match_id=n % 3) for n in range(36)]
+    whole = make_data(football_match=matches, match_minute_stats=stats).store()
+    store, target = make_data(football_match=matches).store_copy(), str(tmp_path)
+    for part in range(2):
+        store.table(STATS).append(whole[STATS].where(f"{STATS}_id % 2 = {part}"))
+        earlier = organize_facts(store, target)
+
+    assert merge_facts(store, target, most_writes=2) == []
+    assert merge_facts(store, target, DAYS[1], most_writes=1) == [None, DAYS[0]]
+    merged = MatchFacts(store, target)
+    assert merged.only_match(0).timeline_stats().count() == 1
+    assert rows(merged.small_writes()) == [(DAYS[0], 1), (DAYS[1], 2), (None, 1)]
+    assert rows(merged[STATS]) == rows(earlier[STATS]) == rows(whole[STATS])
+
+
 def test_a_mistyped_folder_is_an_error(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="no match facts"):
         MatchFacts(store, str(tmp_path))
