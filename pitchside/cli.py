@@ -18,7 +18,7 @@ from pitchside.jobs.ingest import ingest_polls
 from pitchside.jobs.match_day import run_match_day
 from pitchside.jobs.mend import ArchiveMender
 from pitchside.jobs.open_statistics import OpenStatistics
-from pitchside.jobs.organize import fact_totals, organize_facts, revise_facts
+from pitchside.jobs.organize import fact_totals, merge_facts, organize_facts, revise_facts
 from pitchside.jobs.publish import ReportDesk
 from pitchside.jobs.retire import retire_matches
 from pitchside.jobs.route import route_polls
@@ -28,6 +28,7 @@ from pitchside.jobs.settle import settle_matches
 from pitchside.jobs.signals import report_requests
 from pitchside.jobs.timelines import Timelines
 from pitchside.jobs.verify import ArchiveCheck
+from pitchside.operators.catalog import match_catalog, with_choice
 from pitchside.operators.constraints import store_violations
 from pitchside.operators.metrics import COMPARED_STATISTICS
 from pitchside.operators.questions import ask_about
@@ -48,9 +49,11 @@ from pitchside.sources.store import ExportedStore, MatchStore
 from pitchside.streaming.attendance import ScheduleAttendance
 from pitchside.streaming.base import StreamJob
 from pitchside.streaming.event_repairs import EventRepairs
+from pitchside.streaming.facts import LiveFacts
 from pitchside.streaming.feed_health import FeedHealth
 from pitchside.streaming.full_time import FullTimeReports, both_feeds
 from pitchside.streaming.goal_alerts import GoalAlerts
+from pitchside.streaming.heartbeat import with_heartbeat
 from pitchside.streaming.ingest import LiveIngest
 from pitchside.streaming.match_state import MatchState
 from pitchside.streaming.momentum import LiveMomentum
@@ -88,6 +91,8 @@ _OPTIONS = {
     "cut_off": {"help": "ISO date or time, by default in UTC", "type": dt.datetime.fromisoformat},
     "statistic": {"help": "the provider's type name, such as counter_attacks"},
     "grace_minutes": {"help": "how late a poll may land and still be joined live", "type": int},
+    "heartbeat_lag": {"help": "also tell time by the clock, less these minutes", "type": int},
+    "before": {"help": "only match days before this one", "type": dt.date.fromisoformat},
     "include_final": {"help": "also load snapshots after the end", "action": "store_true"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else only catch up"},
     "text": {"help": "SQL over the store's tables, with :name markers"},
@@ -236,6 +241,13 @@ def revise(spark: SparkSession, store: str, facts: str) -> DataFrame:
     return spark.createDataFrame([(day,) for day in days], "match_day date")
 
 
+@_command
+def merge(spark: SparkSession, store: str, facts: str, before: dt.date = dt.date.max) -> DataFrame:
+    """Merge the small files that many loads left in days of the organized facts, and list them."""
+    days = merge_facts(MatchStore.existing(spark, store), facts, before)
+    return spark.createDataFrame([(day,) for day in days], "match_day date")
+
+
 @_command
 def totals(
     spark: SparkSession,
@@ -244,11 +256,16 @@ def totals(
     match_id: int | None = None,
     match_day: dt.date | None = None,
     season_id: int | None = None,
+    competition: str | None = None,
+    home: str | None = None,
+    away: str | None = None,
 ) -> DataFrame:
-    """Total the organized facts of a match, a day or a season, reading only their files."""
+    """Total the organized facts of the chosen matches, reading only their files."""
     view = MatchFacts(MatchStore.existing(spark, store), facts).only_match(match_id)
     if match_day is not None:
         view = view.only_day(match_day)
+    if any(name is not None for name in (competition, home, away)):
+        view = view.only_matches(with_choice(match_catalog(view), None, competition, home, away))
     return fact_totals(view if season_id is None else view.only_season(season_id))
 
 
@@ -331,10 +348,16 @@ def match_day(
 
 @_command
 def live_ingest(
-    spark: SparkSession, polls: str, type_sheet: str, store: str, every: str | None = None
+    spark: SparkSession,
+    polls: str,
+    type_sheet: str,
+    store: str,
+    facts: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Stream polls into the store."""
-    job = LiveIngest(MatchStore.existing(spark, store), read_type_sheet(spark, type_sheet))
+    """Stream polls into the store and, if they are named, into its organized facts."""
+    target, types = MatchStore.existing(spark, store), read_type_sheet(spark, type_sheet)
+    job = LiveFacts(target, types, facts) if facts else LiveIngest(target, types)
     _follow(job, stream_polls(spark, polls), every)
 
 
@@ -400,15 +423,16 @@ def live_watch(
     store: str,
     out: str,
     prefix: str = SCHEDULE_PREFIX,
+    heartbeat_lag: int | None = None,
     every: str | None = None,
 ) -> None:
     """Stream one stop signal per match: at its result, or three hours after its kick-off."""
     job = WatchExpiry(MatchStore.existing(spark, store), out, prefix)
     if every:
-        job.start(stream_polls(spark, polls), every)
+        job.start(_timed_polls(spark, polls, heartbeat_lag), every)
         spark.streams.awaitAnyTermination()
     else:
-        job.catch_up(stream_polls(spark, polls))
+        job.catch_up(_timed_polls(spark, polls, heartbeat_lag))
 
 
 @_command
@@ -418,11 +442,13 @@ def live_attendance(
     responses: str,
     out: str,
     grace_minutes: int = 5,
+    heartbeat_lag: int | None = None,
     every: str | None = None,
 ) -> None:
     """Stream pairs of poll and schedule, and report those of either that lack the other."""
     job = ScheduleAttendance(spark, out, grace_minutes)
-    _follow(job, job.joined(stream_polls(spark, polls), stream_responses(spark, responses)), every)
+    feeds = _timed_polls(spark, polls, heartbeat_lag), stream_responses(spark, responses)
+    _follow(job, job.joined(*feeds), every)
 
 
 @_command
@@ -457,11 +483,14 @@ def ask(
     competition: str | None = None,
     home: str | None = None,
     away: str | None = None,
+    facts: str | None = None,
     out: str | None = None,
 ) -> None:
     """Show a match's events, and its score, momentum and statistics at one minute."""
     names = dict(season_name=season, competition_name=competition, home_team=home, away_team=away)
-    answer = ask_about(MatchStore.existing(spark, store), minute, statistics, match_id, **names)
+    stored = MatchStore.existing(spark, store)
+    source = MatchFacts(stored, facts) if facts else stored
+    answer = ask_about(source, minute, statistics, match_id, **names)
     if out:
         answer.write.parquet(out)
     else:
@@ -479,6 +508,11 @@ def query(
     return result.write.parquet(out) if out else result
 
 
+def _timed_polls(spark: SparkSession, path: str, heartbeat_lag: int | None) -> DataFrame:
+    polls = stream_polls(spark, path)
+    return polls if heartbeat_lag is None else with_heartbeat(polls, heartbeat_lag)
+
+
 def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> None:
     job.start(stream, every).awaitTermination()
 

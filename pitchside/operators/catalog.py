@@ -61,6 +61,13 @@ def busiest_season(store: Store) -> int | None:
     return counts.selectExpr("min_by(season_id, struct(-count, season_id))").first()[0]
 
 
+def busiest_home_team(store: Store) -> str | None:
+    """The name that hosts the most started matches of the catalogue, the first of several."""
+    hosts = match_catalog(store).select("home_team", "match_id").distinct()
+    counts = hosts.join(started_matches(store), "match_id", "semi").groupBy("home_team").count()
+    return counts.selectExpr("min_by(home_team, struct(-count, home_team))").first()[0]
+
+
 def with_names(assigned: DataFrame, store: Store) -> DataFrame:
     """Rows of match, competition and season ids with the match's date and all four names."""
     return (

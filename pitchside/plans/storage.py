@@ -16,7 +16,13 @@ from pitchside.jobs.ingest import ingest_polls
 from pitchside.jobs.open_statistics import OpenStatistics, extra_values
 from pitchside.jobs.organize import fact_totals, organize_facts, revise_facts
 from pitchside.jobs.retire import retire_matches
-from pitchside.operators.catalog import busiest_season, latest_started_match
+from pitchside.operators.catalog import (
+    busiest_home_team,
+    busiest_season,
+    latest_started_match,
+    match_catalog,
+    with_choice,
+)
 from pitchside.operators.polls import SNAPSHOT_KEY
 from pitchside.operators.timeline import bucketed_timeline
 from pitchside.plans.data_folder import DataFolder
@@ -52,6 +58,17 @@ def organized_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return bucketed_timeline(facts)
 
 
+def organized_home_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay out the facts, and total the busiest host's matches from their own days and buckets."""
+    store = ExportedStore(spark, folder)
+    facts, name = concurrently(
+        spark,
+        partial(organize_facts, store, new_folder(spark, "facts")),
+        partial(busiest_home_team, store),
+    )
+    return fact_totals(facts.only_matches(with_choice(match_catalog(store), home_team=name)))
+
+
 def extend_match_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Lay out the facts, load the polls and add what is new; total the matches that gained rows."""
     data, target = DataFolder(spark, folder), new_folder(spark, "facts")

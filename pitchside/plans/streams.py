@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchside.core.scratch import new_folder
+from pitchside.jobs.organize import fact_totals, organize_facts
 from pitchside.operators.archiving import recordings
 from pitchside.operators.match_stats import widened
 from pitchside.plans.data_folder import DataFolder
@@ -12,9 +13,11 @@ from pitchside.schemas import both_sides
 from pitchside.sources.archive import PollArchive
 from pitchside.streaming.attendance import ScheduleAttendance
 from pitchside.streaming.event_repairs import EventRepairs
+from pitchside.streaming.facts import LiveFacts
 from pitchside.streaming.feed_health import FeedHealth
 from pitchside.streaming.full_time import FullTimeReports, both_feeds
 from pitchside.streaming.goal_alerts import GoalAlerts
+from pitchside.streaming.heartbeat import with_heartbeat
 from pitchside.streaming.ingest import LiveIngest
 from pitchside.streaming.match_state import MatchState
 from pitchside.streaming.momentum import LiveMomentum
@@ -32,6 +35,15 @@ def stream_live_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return widened(job.loaded().select("poll_id", "position", "match_id", *shown, "events_added"))
 
 
+def stream_match_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every started match's totals, from organized facts that the live load has kept current."""
+    data, facts = DataFolder(spark, folder), new_folder(spark, "facts")
+    organize_facts(data.store(), facts)
+    job = LiveFacts(data.store_copy(), data.type_sheet(), facts)
+    job.catch_up(data.poll_stream())
+    return fact_totals(job.current())
+
+
 def stream_goal_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox, with one alert for each goal that the store did not know."""
     data = DataFolder(spark, folder)
@@ -92,6 +104,14 @@ def stream_watch_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return job.current()
 
 
+def stream_watch_heartbeat(spark: SparkSession, folder: str) -> DataFrame:
+    """Each match's watch as of now: those left open by a feed that fell silent have expired."""
+    data = DataFolder(spark, folder)
+    job = WatchExpiry(data.store(), new_folder(spark, "watches"))
+    job.catch_up(with_heartbeat(data.poll_stream()))
+    return job.current()
+
+
 def stream_schedule_attendance(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll with its schedule, the polls that had none, and the schedules never polled."""
     data = DataFolder(spark, folder)
@@ -100,6 +120,14 @@ def stream_schedule_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return job.current()
 
 
+def stream_missed_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    """The schedules reported as never polled by now, also those after the feed's last poll."""
+    data = DataFolder(spark, folder)
+    job = ScheduleAttendance(spark, new_folder(spark, "attendance"))
+    job.catch_up(job.joined(with_heartbeat(data.poll_stream()), data.response_stream()))
+    return job.missed.read()
+
+
 def stream_event_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """How each event was tied to a snapshot, and tied anew when an earlier one landed."""
     data = DataFolder(spark, folder)

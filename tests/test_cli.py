@@ -89,6 +89,11 @@ def test_recording_checking_organizing_and_retiring(spark, make_data, tmp_path,
     capsys.readouterr()
     main(["totals", *store, "--facts", out, "--match-day", "2025-06-07", "--season-id", "20"])
     assert "4321" in capsys.readouterr().out
+    for command in (["totals"], ["ask", "--minute", "9", "--statistics", "saves"]):
+        main([*command, *store, "--facts", out, "--home", "Harbour"])
+        assert "4321" in capsys.readouterr().out
+    main(["merge", *store, "--facts", out])
+    assert "2025-06-07" not in capsys.readouterr().out
 
     main(["retire", *store, "--history", str(tmp_path / "history"), "--cut-off", "2025-06-08"])
     history = MatchStore.existing(spark, str(tmp_path / "history"))
