@@ -79,6 +79,29 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, packed: bool = False
     return texts_of(docs).mapInArrow(align, schema)
 
 
+def token_groups(alignments: DataFrame, a_path: str) -> DataFrame:
+    """One row for each group: its `doc_id`, its `group_number` from 0, and what it spans.
+
+    `a_ids` and `b_ids` are its tokens, which follow `a_start` and `b_start` others of the document.
+    Both sides spell the same `bytes`, which lie at `byte_start` in the text with its leading space
+    and may be part of a character. `a_path` is the tokenizer that `align_tokens` had as A.
+
+    A row without tokens has no groups. Each row is spread on its own, whatever its id, and without
+    a shuffle. Other columns are ignored, and no rows give no rows.
+    """
+    model = shared_model(alignments.sparkSession, a_path)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a = _Side(model.value)
+        return (_spans(batch, a) for batch in _token_slices(batches))
+
+    schema = (
+        "doc_id bigint, group_number bigint, a_start bigint, a_ids array<int>, b_start bigint, "
+        "b_ids array<int>, byte_start bigint, bytes binary"
+    )
+    return alignments.select("doc_id", *_LISTS).mapInArrow(spread, schema)
+
+
 def link_counts(alignments: DataFrame) -> DataFrame:
     """For each linked `a_id` and `b_id`: in how many `documents`, and whether that `is_best`.
 
@@ -184,9 +207,12 @@ class _Side:
         self._surfaces = pa.array(surfaces, pa.binary())
         self._widths = pc.binary_length(self._surfaces).to_numpy()
 
-    def spells(self, ids: pa.ListArray, texts: pa.Array) -> pa.Array:
+    def spelling(self, ids: pa.ListArray) -> pa.Array:
         surfaces = lists(self._surfaces.take(ids.flatten()), bounds_of(_lengths(ids)))
-        return pc.equal(pc.binary_join(surfaces, b""), texts.cast(pa.binary()))
+        return pc.binary_join(surfaces, b"")
+
+    def spells(self, ids: pa.ListArray, texts: pa.Array) -> pa.Array:
+        return pc.equal(self.spelling(ids), texts.cast(pa.binary()))
 
     def ends(self, ids: pa.ListArray) -> np.ndarray:
         return np.cumsum(self._widths[_values(ids)], dtype=np.int64)
@@ -252,6 +278,24 @@ def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, stop - start)
 
 
+def _spans(batch: pa.RecordBatch, a: _Side) -> pa.RecordBatch:
+    counts = _lengths(batch["a_sizes"])
+    rows = owners_of(counts)
+    firsts = bounds_of(counts)[rows]
+
+    def starts(sizes: np.ndarray) -> np.ndarray:
+        bounds = bounds_of(sizes)
+        return bounds[:-1] - bounds[firsts]
+
+    spans = {"doc_id": batch["doc_id"].take(rows), "group_number": np.arange(len(rows)) - firsts}
+    for side in "ab":
+        ids, sizes = _values(batch[f"{side}_ids"]), _values(batch[f"{side}_sizes"])
+        spans |= {f"{side}_start": starts(sizes), f"{side}_ids": lists(ids, bounds_of(sizes))}
+    spelled = a.spelling(spans["a_ids"])
+    widths = pc.binary_length(spelled).to_numpy()
+    return pa.record_batch(spans | {"byte_start": starts(widths), "bytes": spelled})
+
+
 def _links(batch: pa.RecordBatch) -> _Links:
     """A run of one character can be a single huge group, so equal ids of a group are merged."""
     (a_groups, a_ids, a_counts), (b_groups, b_ids, b_counts) = (

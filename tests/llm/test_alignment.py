@@ -9,7 +9,13 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pitchside.llm.alignment import align_tokens, describe_alignments, group_labels, link_counts
+from pitchside.llm.alignment import (
+    align_tokens,
+    describe_alignments,
+    group_labels,
+    link_counts,
+    token_groups,
+)
 from pitchside.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, token_alignments
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -96,6 +102,25 @@ def test_texts_without_tokens_and_no_rows(spark, paths):
     assert rows(describe_alignments(align_tokens(documents(spark, []), *paths))) == []
 
 
+def test_the_spans_of_groups_equal_brute_force_and_spell_their_text(spark, paths, plain_groups):
+    texts = [*ODD_TEXTS, "rare 🜁 bytes", " ".join(prose(1, 20_000))]
+    docs, expected = [*enumerate(texts), (None, "no id"), (3, "twice"), (3, "twice")], Counter()
+    a = Tokenizer.from_file(paths[0])
+    for doc_id, text in docs:
+        data, a_start, b_start, start = f" {text}".encode(), 0, 0, 0
+        for number, (a_ids, b_ids) in enumerate(plain_groups(text)):
+            spelled = data[start : start + sum(len(a.id_to_token(n)) for n in a_ids)]
+            expected[repr((doc_id, number, a_start, a_ids, b_start, b_ids, start, spelled))] += 1
+            a_start, b_start = a_start + len(a_ids), b_start + len(b_ids)
+            start += len(spelled)
+
+    def spans(listed, packed):
+        return rows(token_groups(align_tokens(documents(spark, listed), *paths, packed), paths[0]))
+
+    assert Counter(map(repr, spans(docs, packed=True))) == expected
+    assert spans([(1, None)], packed=False) == spans([], packed=False) == []
+
+
 def test_the_sides_can_be_swapped(spark, paths):
     docs = documents(spark, [(1, "Untranslatable 12345 漢字")])
     swapped = align_tokens(docs, *paths[::-1]).select("b_ids", "a_ids", "b_sizes", "a_sizes")
