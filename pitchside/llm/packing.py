@@ -1,7 +1,7 @@
 """Packing documents into training sequences without cutting any that would fit into one.
 
 This is best-fit packing (Ding et al., 2024). `cut_documents` makes the pieces, `pack_pieces` gives
-each its place, and `packed_sequences` joins their ids.
+each its place, `packed_sequences` joins their ids, and `padded_sequences` makes a trainer's arrays.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from pitchside.core.ordering import number_rows
 from pitchside.core.scratch import checkpointed
-from pitchside.llm.arrays import binaries, bounds_of, owners_of, slices
+from pitchside.llm.arrays import binaries, bounds_of, bytes_of, lists, owners_of, slices
 from pitchside.llm.byte_level import text_encoder
 from pitchside.llm.steps import broadcast_if_few, scratch, texts_of
 from pitchside.llm.word_cache import shared_model
 
+_IDS_PER_SLICE = 1 << 19
+
 
 class Placement(NamedTuple):
     """Of the pieces of one `length`, `count` from rank `first_rank` on go to consecutive sequences.
@@ -116,6 +118,31 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def padded_sequences(sequences: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """Each `sequence_id` of `packed_sequences` with three arrays of exactly `capacity` numbers.
+
+    `input_ids` are its ids and then `pad_id`. `position_ids` start from 0 with every piece, and
+    `segment_ids` number the pieces from 1, so that attention can be kept within each. Both are 0 in
+    the padding, which tells it apart even if `pad_id` is also a token.
+
+    Each row is padded on its own, whatever its id, and other columns are ignored. One with null ids
+    and segments is all padding, one longer than `capacity` is an error, and no rows give no rows.
+    """
+    step = _IDS_PER_SLICE // capacity + 1
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                yield _padded(batch.slice(start, step), capacity, pad_id)
+
+    arrays = ", ".join(f"{name}_ids array<int>" for name in ("input", "position", "segment"))
+    return sequences.selectExpr(
+        "bigint(sequence_id) AS sequence_id",
+        "coalesce(token_ids, X'') AS token_ids",
+        "coalesce(segments.length, array()) AS lengths",
+    ).mapInArrow(pad, f"sequence_id bigint, {arrays}")
+
+
 def best_fit_plan(counts: Mapping[int, int], capacity: int) -> list[Placement]:
     """Where best-fit decreasing puts pieces, given the `counts` of each length.
 
@@ -187,3 +214,29 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int
             "token_ids": binaries(ids, bounds_of(lengths)),
         }
     )
+
+
+def _padded(batch: pa.RecordBatch, capacity: int, pad_id: int) -> pa.RecordBatch:
+    data, bounds = bytes_of(batch["token_ids"])
+    sizes = np.diff(bounds) // 4
+    if sizes.max() > capacity:
+        raise ValueError(f"A sequence of {sizes.max()} ids does not fit into {capacity}.")
+    is_token = np.arange(capacity) < sizes[:, None]
+
+    def filled(values: np.ndarray, padding: int) -> pa.ListArray:
+        cells = np.full(is_token.shape, padding, np.int32)
+        cells[is_token] = values
+        return lists(cells.ravel(), capacity * np.arange(len(batch) + 1))
+
+    counts = batch["lengths"].value_lengths().to_numpy()
+    lengths = batch["lengths"].flatten().to_numpy()
+    pieces = owners_of(lengths)
+    numbers = 1 + np.arange(len(lengths)) - bounds_of(counts)[owners_of(counts)]
+    return pa.record_batch(
+        {
+            "sequence_id": batch["sequence_id"],
+            "input_ids": filled(data.view("<i4"), pad_id),
+            "position_ids": filled(np.arange(len(pieces)) - bounds_of(lengths)[pieces], 0),
+            "segment_ids": filled(numbers[pieces], 0),
+        }
+    )

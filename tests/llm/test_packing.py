@@ -9,7 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from pitchside.llm.packing import best_fit_plan, cut_documents, pack_pieces, packed_sequences
+from pitchside.llm.packing import (
+    best_fit_plan,
+    cut_documents,
+    pack_pieces,
+    packed_sequences,
+    padded_sequences,
+)
 from pitchside.llm.queries import BYTE_TOKENIZER, packed_pieces
 from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -110,6 +116,24 @@ def test_places_depend_on_the_seed_alone_and_other_columns_stay(spark):
         pack_pieces(pieces, 6)
 
 
+def test_padding_restarts_positions_with_each_piece(spark):
+    listed = [[5, 6, 7, 0], [8, 0], [9, 9, 0]]
+    packed = [(n, 0, len(ids), struct.pack(f"<{len(ids)}I", *ids)) for n, ids in enumerate(listed)]
+    pieces = table(spark, packed, doc_id="int64", piece="int32", length="int64", token_ids="binary")
+    sequences = packed_sequences(pack_pieces(pieces, 6))
+    nulls = spark.range(2).toDF("lengths")
+    assert rows(padded_sequences(sequences.unionByName(nulls, True), 6, pad_id=9)) == [
+        (0, [5, 6, 7, 0, 8, 0], [0, 1, 2, 3, 0, 1], [1, 1, 1, 1, 2, 2]),
+        (1, [9, 9, 0, 9, 9, 9], [0, 1, 2, 0, 0, 0], [1, 1, 1, 0, 0, 0]),
+        *[(None, [9] * 6, [0] * 6, [0] * 6)] * 2,
+    ]
+    long = padded_sequences(sequences.coalesce(1), 600_000, pad_id=1)
+    assert rows(long.selectExpr("size(input_ids)", "input_ids[3]")) == [(600_000, 0), (600_000, 1)]
+    with pytest.raises(Exception, match="6 ids does not fit into 5"):
+        rows(padded_sequences(sequences, 5, pad_id=0))
+
+
 def test_no_rows(spark, tokenizer_dir):
     pieces = cut_documents(documents(spark, []), str(tokenizer_dir / BYTE_TOKENIZER), 0, 8)
-    assert rows(packed_sequences(pack_pieces(pieces, 8))) == []
+    sequences = packed_sequences(pack_pieces(pieces, 8))
+    assert rows(sequences) == rows(padded_sequences(sequences, 8, pad_id=0)) == []
