@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 from typing import Literal
 
 import numpy as np
@@ -18,6 +20,7 @@ Normaliser = Callable[[Column], Column]
 Keep = Literal["smallest", "largest"]
 
 _SPLITTER_BYTES = 32
+_ROWS_AT_ONCE = 1 << 18
 
 
 def unchanged(text: Column) -> Column:
@@ -39,8 +42,9 @@ def exact_copies(
 
     Sampled splitters cut the texts into ranges, each range is sorted, and a row joins the group of
     its neighbour if all their bytes are equal. A splitter holds a text's first bytes, its digest
-    and an id. That keeps the sample small, and lets a large group fill several ranges. Groups that
-    touch the end of a range are joined afterwards, again by comparing all bytes.
+    and an id. That keeps the sample small, and lets a large group fill several ranges. A range is
+    read in stretches, so a task's memory does not grow with it. Groups that touch the end of a
+    stretch are joined afterwards, again by comparing all bytes.
     """
     groups = _groups(docs.select("doc_id", "text"), normalise, keep)
     return groups.selectExpr(
@@ -74,7 +78,8 @@ def _groups(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
         "kept boolean, border binary"
     )
     with scratch(docs.sparkSession):
-        runs, facts = measured(ordered.mapInArrow(_runs, schema), borders="count(border)")
+        found = ordered.mapInArrow(partial(_runs, _ROWS_AT_ONCE), schema)
+        runs, facts = measured(found, borders="count(border)")
 
     equal = Window.partitionBy("border")
     joined = runs.where("border IS NOT NULL").select(
@@ -92,8 +97,14 @@ def _groups(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
     )
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of equal neighbours in one sorted range. Only its first and last text are held."""
+def _runs(rows_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of equal neighbours in one sorted range, a stretch at a time."""
+    for batch in batches:
+        yield from _next_runs(rows_at_once, chain([batch], batches))
+
+
+def _next_runs(wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs in about the next `wanted` rows, of which only the first and last text are held."""
     narrow, heads, first, last = [], [], None, None
     for batch in batches:
         contents = batch["bytes"]
@@ -103,8 +114,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = contents[-1].as_py()
         # Taking rows copies them, so that the batch's texts can be freed.
         narrow.append(batch.drop_columns("bytes").take(np.arange(len(batch))))
-    if not narrow:
-        return
+        wanted -= len(batch)
+        if wanted <= 0:
+            break
 
     rows = pa.Table.from_batches(narrow)
     kept = np.concatenate(heads)

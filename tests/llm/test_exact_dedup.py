@@ -1,6 +1,8 @@
 from collections import Counter
 from hashlib import sha256
 
+import pytest
+
 from pitchside.llm.definitions import EXACT_COPY_GROUPS_SQL
 from pitchside.llm.exact_dedup import drop_exact_copies, exact_copies, ignoring_case_and_spacing
 from pitchside.llm.queries import exact_copy_groups
@@ -13,7 +15,11 @@ def test_groups_equal_their_definition(spark, data_root, many_partitions):
     assert_matches_sql(exact_copy_groups(spark, str(folder)), EXACT_COPY_GROUPS_SQL, folder)
 
 
-def test_a_group_that_fills_several_ranges_and_batches_is_one(spark, many_partitions, settings):
+@pytest.mark.parametrize("rows_at_once", [1, 10, 1 << 18])
+def test_a_group_that_fills_several_ranges_and_batches_is_one(
+    spark, many_partitions, settings, monkeypatch, rows_at_once
+):
+    monkeypatch.setattr("pitchside.llm.exact_dedup._ROWS_AT_ONCE", rows_at_once)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     long = "the same start " * 20_000
     texts = ["hot"] * 150 + ODD_TEXTS * 2 + [long + "a", long + "b", long + "a", "hot ", "Hot"]
