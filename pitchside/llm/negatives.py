@@ -51,7 +51,8 @@ def mine_hard_negatives(
     of it; higher ones are likely to be mislabelled. A positive that scores below zero has none.
     The result has `anchor_id`, `positive_id`, `rank` from 1, `negative_id` and both scores.
 
-    Every anchor meets every row, in tiles of at most about `tile_values` components a side. A tile
+    Every anchor meets every row, in tiles of at most about `tile_values` components a side. A first
+    pass finds the positives, and scores only rows of the anchor's label. In the second, a tile
     passes on only its own first negatives of each window, among which the overall first ones must
     be. One shuffle sorts them by anchor and falling score. They are then read as a stream in which
     each positive opens its window, so no anchor's rows are ever held at once.
@@ -69,13 +70,14 @@ def mine_hard_negatives(
         tiles, anchors = _Tiles.of(rows, tile_values), rows.where("is_anchor")
         place = "row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id)"
         best = stage(
-            tiles.scores(anchors.withColumn("tops", F.array()), partial(_best_alike, positives))
+            tiles.scores(anchors.withColumn("tops", F.array()), partial(_positives, positives))
             .withColumn("place", F.expr(place))
             .where(F.col("place") <= positives)
         )
         tops = best.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list("score"))
         windowed = anchors.join(tops.toDF("vec_id", "tops"), "vec_id")
-        close = tiles.scores(windowed, partial(_first_in_windows, negatives, floor_percent))
+        choose = partial(_first_in_windows, negatives, floor_percent)
+        close = tiles.scores(windowed, partial(_chosen_scores, choose))
         scores = best.selectExpr("anchor_id", "score", "false AS is_negative", "vec_id").union(
             stage(close).selectExpr("anchor_id", "score", "true", "vec_id")
         )
@@ -118,8 +120,8 @@ class _Tiles:
     def count(self) -> int:
         return self.anchor_blocks * self.row_blocks
 
-    def scores(self, anchors: DataFrame, choose: _Choice) -> DataFrame:
-        """The `anchor_id`, `score` and `vec_id` of the pairs that `choose` picks in each tile."""
+    def scores(self, anchors: DataFrame, pick: Callable[[pa.Table, int], pa.Table]) -> DataFrame:
+        """The `anchor_id`, `score` and `vec_id` that `pick` makes of each tile and the width."""
         down, across, width = self.anchor_blocks, self.row_blocks, self.width
         padded = f"concat(vector, array_repeat(0L, {width} - size(vector))) AS vector"
         first = f"pmod(hash(vec_id), {down}) * {across}"
@@ -130,10 +132,20 @@ class _Tiles:
         ).union(self.rows.selectExpr("vec_id", "label", padded, "NULL", below))
         tiles = dealt.repartitionById(self.count, "tile").groupBy("tile")
         schema = "anchor_id bigint, score bigint, vec_id bigint"
-        return tiles.applyInArrow(lambda tile: _chosen_scores(tile, width, choose), schema)
+        return tiles.applyInArrow(lambda tile: pick(tile, width), schema)
 
 
-def _chosen_scores(tile: pa.Table, width: int, choose: _Choice) -> pa.Table:
+def _positives(most: int, tile: pa.Table, width: int) -> pa.Table:
+    """The best rows of each anchor's label, found within that label's part of the tile."""
+    tile = tile.sort_by("label")
+    labels = tile["label"].to_numpy()
+    wanted = np.unique(labels[tile["tops"].is_valid().to_numpy()])
+    starts, stops = (np.searchsorted(labels, wanted, side) for side in ("left", "right"))
+    parts = [tile[start:stop] for start, stop in zip(starts, stops)] or [tile[:1]]
+    return pa.concat_tables(_chosen_scores(partial(_best_alike, most), p, width) for p in parts)
+
+
+def _chosen_scores(choose: _Choice, tile: pa.Table, width: int) -> pa.Table:
     anchors = tile.filter(tile["tops"].is_valid())
     rows = tile.filter(tile["tops"].is_null()).sort_by("vec_id")
     ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
