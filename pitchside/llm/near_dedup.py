@@ -17,12 +17,13 @@ from pitchside.core.graphs import components
 from pitchside.core.ordering import first_per_key
 from pitchside.core.scratch import checkpointed
 from pitchside.core.skew import join_summary
-from pitchside.llm.arrays import bounds_of, objects
+from pitchside.llm.arrays import bounds_of, objects, scrambled
 from pitchside.llm.blocks import BLOCK_BYTES
 from pitchside.llm.steps import Stage, kept_rows, scratch
-from pitchside.llm.weighted_shingles import Sampler, shingle_profiles
+from pitchside.llm.weighted_shingles import Sampler, can_reach, shingle_profiles
 
 _ROUNDING = 1e-9
+_SIZES = ("own", "shared", "n_own", "n_shared")
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,12 @@ class WeightedMinHash:
 def near_copies(docs: DataFrame, method: WeightedMinHash = WeightedMinHash()) -> DataFrame:
     """For every document: `doc_id`, `class_id`, `class_size` and whether it is `kept`.
 
-    Two documents are linked if they share a band of consistent weighted samples and the weighted
-    Jaccard similarity of their TF-IDF shingles reaches the threshold. Chains of links form a
-    class. Its id is its smallest `doc_id`, and that document is kept.
+    Two documents are linked if they share a band of samples and the Jaccard similarity of their
+    shingles reaches the threshold, either with TF-IDF weights or with equal ones. TF-IDF sees past
+    differing boilerplate, but the more often a text is copied, the less it weighs against an edit.
+    Equal weights link such copies however many there are. Each weighting has bands of its own.
+
+    Chains of links form a class. Its id is its smallest `doc_id`, and that document is kept.
 
     Case and the kind of white space are ignored. A text shorter than a shingle is one shingle, so
     all null and blank texts form one class. Null ids come last. Rows equal in id and text give one
@@ -91,26 +95,38 @@ def _classes(docs: DataFrame, method: WeightedMinHash) -> DataFrame:
 
 def _with_bands(profiles: DataFrame, method: WeightedMinHash) -> DataFrame:
     """Number distinct profiles as `node`, and add the `buckets` of their bands."""
-    sampler = Sampler(method.bands, method.rows)
+    sampler, threshold = Sampler(method.bands, method.rows), method.threshold - _ROUNDING
 
-    def buckets_of(content: bytes, own: float, shingles: bytes, weights: bytes) -> np.ndarray:
+    def weighted(content: bytes, own: float, shingles: bytes, weights: bytes) -> np.ndarray:
         # All shingles that no other document has may stand as one: they never match either way.
         if own:
             shingles, weights = shingles + content[:8], weights + np.float32(own).tobytes()
         profile = np.frombuffer(shingles, np.uint64), np.frombuffer(weights, np.float32)
         return sampler.band_keys(*profile)
 
+    def plain(content: bytes, n_own: int, shingles: bytes) -> np.ndarray:
+        own = scrambled(np.frombuffer(content[:8], np.uint64) + np.arange(n_own, dtype=np.uint64))
+        return sampler.plain_band_keys(np.append(np.frombuffer(shingles, np.uint64), own))
+
+    def buckets_of(content, own, shared, n_own, n_shared, shingles, weights) -> np.ndarray:
+        keys = []
+        if can_reach(threshold, shared, own):
+            keys.append(weighted(content, own, shingles, weights))
+        if can_reach(threshold, n_shared, n_own):
+            keys.append(plain(content, n_own, shingles))
+        return np.concatenate(keys)
+
     @F.arrow_udf("array<bigint>")
     def buckets(*columns):
         return pa.array(list(map(buckets_of, *map(objects, columns))), pa.list_(pa.int64()))
 
-    banded = profiles.withColumn("buckets", buckets("content", "own", "shingles", "weights"))
+    banded = profiles.withColumn("buckets", buckets("content", *_SIZES, "shingles", "weights"))
     return banded.withColumn("node", F.monotonically_increasing_id())
 
 
 def _labels(nodes: DataFrame, method: WeightedMinHash, threshold: float, stage: Stage) -> DataFrame:
     """The `label` of the class of each distinct `content`."""
-    entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "own", "shared")
+    entries = nodes.selectExpr("explode(buckets) AS bucket", "node", *_SIZES)
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.expr("min_by(node, own / shared) AS pivot")
     )
@@ -140,8 +156,11 @@ def _star_tiles(others: DataFrame, method: WeightedMinHash) -> DataFrame:
 def _still_possible(others: DataFrame, threshold: float) -> DataFrame:
     """Members that could resemble another, given that no one's own shingles ever match."""
     crowded = others.where("size > 2")
-    least = crowded.groupBy("bucket").agg(F.min("own").alias("least_own"))
-    possible = f"shared >= {threshold}D * (shared + own + least_own)"
+    least = crowded.groupBy("bucket").agg(
+        F.min("own").alias("least_own"), F.min("n_own").alias("fewest_own")
+    )
+    possible = f"""shared >= {threshold}D * (shared + own + least_own)
+        OR n_shared >= {threshold}D * (n_shared + n_own + fewest_own)"""
     return join_summary(crowded, least, ["bucket"]).where(possible).select("bucket", "node")
 
 
@@ -172,6 +191,8 @@ class _Member(NamedTuple):
     label: int
     own: float
     shared: float
+    n_own: int
+    n_shared: int
     shingles: bytes
     weights: bytes
 
@@ -207,8 +228,9 @@ class _Probes:
         self._vocabulary, self._terms = np.unique(shingles, return_inverse=True)
         self._weights = np.frombuffer(b"".join(member.weights for member in members), np.float32)
         self._starts = bounds_of([len(member.shingles) // 8 for member in members])[:-1]
-        self._shared = np.array([member.shared for member in members])
-        self._totals = self._shared + [member.own for member in members]
+        # Sizes and overlaps have two columns: by TF-IDF weights, and by equal ones.
+        self._shared = np.array([(member.shared, member.n_shared) for member in members])
+        self._totals = self._shared + [(member.own, member.n_own) for member in members]
         self._labels = np.array([member.label for member in members])
         self._merged: dict[int, int] = {}
         # The threshold is reached if the overlap is this share of both weights together.
@@ -219,11 +241,12 @@ class _Probes:
         label = target.label
         while label in self._merged:
             label = self._merged[label]
-        needed = self._share * (self._totals + target.shared + target.own)
-        possible = (self._labels != label) & (np.minimum(self._shared, target.shared) >= needed)
+        shared = np.array([target.shared, target.n_shared])
+        needed = self._share * (self._totals + (shared + (target.own, target.n_own)))
+        possible = (self._labels != label) & (np.minimum(self._shared, shared) >= needed).any(1)
         if not possible.any():
             return
-        similar = set(self._labels[possible & (self._overlaps(target) >= needed)].tolist())
+        similar = set(self._labels[possible & (self._overlaps(target) >= needed).any(1)].tolist())
         if similar:
             survivor = similar.pop()
             for other in (label, *similar):
@@ -238,4 +261,6 @@ class _Probes:
         weights = np.zeros(len(self._vocabulary), np.float32)
         weights[terms[known]] = np.frombuffer(target.weights, np.float32)[known]
         smaller = np.minimum(weights[self._terms], self._weights)
-        return np.add.reduceat(smaller, self._starts, dtype=np.float64)
+        weighted = np.add.reduceat(smaller, self._starts, dtype=np.float64)
+        plain = np.add.reduceat(smaller > 0, self._starts, dtype=np.int32)
+        return np.column_stack([weighted, plain])

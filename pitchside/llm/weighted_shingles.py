@@ -37,21 +37,26 @@ def shingle_profiles(docs: DataFrame, size: int, threshold: float, block_bytes:
 
     `own` is the weight of the shingles that no other row has, and `shared` that of the rest, which
     are listed in `shingles` (ascending 64-bit hashes) and `weights` (32-bit floats). `content` is a
-    digest of all shingles and their counts.
+    digest of all shingles and their counts. `n_own` and `n_shared` count the same shingles.
 
-    No similarity exceeds `shared / (shared + own)`. If that is below `threshold`, then `content` is
-    null and the lists are empty.
+    No weighted similarity exceeds `shared / (shared + own)`, and no plain one that ratio of the
+    counts. If both are below `threshold`, then `content` is null and the lists are empty.
     """
     blocks = Blocks.of(texts_of(docs, row_key(docs)), block_bytes)
     passes = _Passes(size, threshold, blocks.count, blocks.documents)
     frequencies = answered(blocks.each(passes.count, PARCELS), _FREQUENCY, _totals)
     schema = (
         f"key {KEY_TYPE}, copies bigint, content binary, own double, shared double, "
-        "shingles binary, weights binary"
+        "n_own bigint, n_shared bigint, shingles binary, weights binary"
     )
     return blocks.each_with(frequencies, np.float32, passes.profile, schema)
 
 
+def can_reach(threshold: float, shared: np.ndarray | float, own: np.ndarray | float):
+    """Whether a text could be that similar to another, given that its `own` part never matches."""
+    return shared >= threshold * (shared + own)
+
+
 class Sampler:
     """Improved consistent weighted sampling (Ioffe, 2010), in `bands` of `rows` samples.
 
@@ -82,7 +87,18 @@ class Sampler:
             sample = shingles[part][best].view(np.int64) + level[samples, best].astype(np.int64)
             drawn = np.where(cost[samples, best] < lowest, sample, drawn)
             lowest = np.minimum(cost[samples, best], lowest)
-        hashed = scrambled(drawn.view(np.uint64) ^ self._seeds)
+        return self._keys(drawn.view(np.uint64))
+
+    def plain_band_keys(self, shingles: np.ndarray) -> np.ndarray:
+        """The bands when all shingles weigh the same, so that a sample is the lowest hash."""
+        lowest = np.full(len(self._seeds), np.iinfo(np.uint64).max, np.uint64)
+        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            hashes = scrambled(self._seeds[:, None] + shingles[start : start + _SHINGLES_AT_ONCE])
+            lowest = np.minimum(hashes.min(axis=1), lowest)
+        return self._keys(lowest)
+
+    def _keys(self, samples: np.ndarray) -> np.ndarray:
+        hashed = scrambled(samples ^ self._seeds)
         return hashed.reshape(self._bands, -1).sum(axis=1).view(np.int64)
 
 
@@ -107,7 +123,10 @@ class _Passes:
         weights = ((1 + np.log(counts)) * rarity[terms]).astype(np.float32)
         shingles, common = shingles[terms], frequencies[terms] > 1
         shared, own = np.bincount(texts, weights * common), np.bincount(texts, weights * ~common)
-        hopeful = shared >= self.threshold * (shared + own)
+        n_shared = np.bincount(texts[common], minlength=len(block))
+        n_own = np.bincount(texts[~common], minlength=len(block))
+        hopeful = can_reach(self.threshold, shared, own)
+        hopeful |= can_reach(self.threshold, n_shared, n_own)
         contents = [
             xxhash.xxh3_128_digest(shingles[low:high].tobytes() + counts[low:high].tobytes())
             if wanted
@@ -123,6 +142,8 @@ class _Passes:
                 "content": pa.array(contents, pa.binary()),
                 "own": own,
                 "shared": shared,
+                "n_own": n_own,
+                "n_shared": n_shared,
                 "shingles": binaries(shingles[listed], bounds),
                 "weights": binaries(weights[listed], bounds),
             }

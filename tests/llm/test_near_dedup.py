@@ -23,7 +23,8 @@ def brute_force(texts):
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(enumerate(vectors), 2)
-        if not a.keys().isdisjoint(b) and (a & b).total() >= 0.8 * (a | b).total()
+        if not a.keys().isdisjoint(b)
+        and ((a & b).total() >= 0.8 * (a | b).total() or 5 * len(a & b) >= 4 * len(a | b))
     ]
     return classes(range(len(texts)), links)
 
@@ -61,6 +62,20 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     assert agree.mean() == pytest.approx(similarity, abs=0.02)
 
 
+def test_plain_samples_agree_as_often_as_the_jaccard_similarity():
+    shingles, sampler = scrambled(np.arange(300, dtype=np.uint64)), Sampler(bands=8000, rows=1)
+    agree = sampler.plain_band_keys(shingles[:280]) == sampler.plain_band_keys(shingles[40:])
+    assert agree.mean() == pytest.approx(0.8, abs=0.02)
+
+
+def test_near_copies_are_found_however_often_their_text_is_copied(spark):
+    base, other = prose(1, 80), prose(2, 80)
+    texts = [" ".join(base), *(edited(base, n, 1) for n in range(199))]
+    texts += [*[" ".join(other)] * 195, *(edited(other, n, 1) for n in range(5))]
+    found = near_copies(documents(spark, enumerate(texts)))
+    assert rows(found, "doc_id", "class_id") == [(n, n // 200 * 200) for n in range(400)]
+
+
 def test_dropping_keeps_one_whole_row_per_class(spark):
     base, other = prose(1, 300), " ".join(prose(2, 300))
     hot = [(n, edited(base, n, 1)) for n in range(10, 300)]
