@@ -56,6 +56,8 @@ _DAY_AND_BUCKET = """concat(
 MAX_NAMED_DAYS = 64
 MAX_NAMED_MATCHES = 4_096
 _SMALL_FILE_BYTES = 32 << 20
+# A task that reads a bucket sorts about this many stats rows, unless a single day has more.
+ROWS_PER_TASK = 1_000_000
 
 
 def match_days(store: Store) -> DataFrame:
@@ -155,6 +157,22 @@ class MatchFacts(Store):
         stats = self._current("match_minute_stats", bucketed=True)
         return self._select(stats.where("NOT surplus"))
 
+    def spans(self) -> list[MatchFacts]:
+        """This view cut into runs of whole days, each with few enough `timeline_stats` per bucket.
+
+        Spark reads a bucket of all days in one task, which would grow with the whole history.
+        """
+        sizes = self.timeline_stats().groupBy(F.expr(_DAY_NAME)).count()
+        runs, room = [], 0
+        # The calendar bounds these rows.
+        for day, size in sorted(sizes.collect()):
+            if size > room:
+                runs.append(set())
+                room = ROWS_PER_TASK * self.buckets
+            runs[-1].add(day)
+            room -= size
+        return [self._on_days(days) for days in runs] if len(runs) > 1 else [self]
+
     def absent(self, name: str, rows: DataFrame) -> DataFrame:
         """The `rows` whose id a fact table lacks. They come with their `match_day`."""
         if not folders.exists(self.spark, f"{self._root}/{name}"):

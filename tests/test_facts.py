@@ -136,6 +136,14 @@ def test_the_timeline_shuffles_no_stats_row_and_skips_the_bulk_of_a_hot_match(st
     assert rows(timeline) == rows(match_timeline(store))
 
 
+def test_a_timeline_task_reads_its_bucket_of_only_a_few_days(store, facts, monkeypatch):
+    monkeypatch.setattr("pitchside.sources.facts.ROWS_PER_TASK", 8)
+    placed = rows(bucketed_timeline(facts).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in placed] == rows(match_timeline(store))
+    days_of_tasks = {(row[-1], row[0] // 8) for row in placed if row[0] != UNDATED}
+    assert len(days_of_tasks) == len(dict(days_of_tasks)) > facts.buckets
+
+
 def test_a_hot_match_is_spread_over_tasks(store, tmp_path, settings, many_partitions):
     in_files = MatchStore(store.spark, str(tmp_path / "store"), base=store)
     in_files.table(STATS).rewrite(store[STATS].repartition(8))
