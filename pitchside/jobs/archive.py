@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.core.scratch import checkpointed, staged
+from pitchside.core.scratch import staged, tabled
 from pitchside.core.session import concurrently
 from pitchside.functions.packing import packed
 from pitchside.functions.times import utc_date
@@ -95,7 +95,7 @@ def _note(table: Table, rows: DataFrame) -> None:
 def replay_snapshots(spark: SparkSession, files: str, folder: str) -> DataFrame:
     """The snapshots in a folder of response `files`. Unreadable files are noted under `folder`."""
     responses = read_response_files(spark, files)
-    parsed = checkpointed(parse_recorded_responses(responses, *SNAPSHOT_LISTS))
+    parsed = tabled(parse_recorded_responses(responses, *SNAPSHOT_LISTS))
     problems = parsed.where("problem IS NOT NULL").groupBy("path")
     unreadable = problems.agg(F.min("problem").alias("reason"))
     unreadable_files(spark, folder).insert_absent(unreadable, ["path"])
