@@ -1,12 +1,14 @@
 import json
 
 from pitchside.jobs import route
+from pitchside.operators.polls import distinct_snapshots, parse_polls, parsed_once
 from pitchside.operators.type_map import describe_types
 from pitchside.plans import loading, polls
 from pitchside.sources.landing import read_type_sheet
 from tests import builders as b
 from tests.builders import MATCH, at, event, period, poll, snapshot, statistic
 from tests.compare import rows
+from tests.scans import scans
 
 
 def numbered(*snapshots):
@@ -143,3 +145,21 @@ def test_an_outage_counts_the_failures_strictly_inside_it(spark, make_data):
         (MATCH, at(3.5), at(6.1), 2, 1),
         (MATCH, at(7), at(20), 0, 0),
     ]
+
+
+def test_only_polls_that_landed_twice_are_shuffled(spark, make_data, monkeypatch, tmp_path):
+    monkeypatch.setattr("pitchside.operators.polls.FEW_POLLS", 0)
+    landed = numbered([snapshot(), snapshot(id=5)], None, snapshot(2), snapshot(3))
+    unnumbered = landed[2] | {"poll_id": None}
+    data = make_data(poll_response=[*landed, *landed[:2], unnumbered, unnumbered])
+    source = spark.read.parquet(f"{data.path}/poll_response.parquet")
+    parsed = parsed_once(source, parse_polls)
+    assert [scan.is_shuffled for scan in scans(parsed, "poll_response")] == [False, True]
+    assert rows(parsed) == rows(distinct_snapshots(parse_polls(source)))
+
+    outcomes = route.route_polls(source.dropna(subset="poll_id"), str(tmp_path))
+    assert rows(outcomes, "poll_id", "snapshots") == [(1, 2), (2, 0), (3, 1), (4, 1)]
+    assert route.payloads(spark, str(tmp_path)).read().count() == 4
+
+    monkeypatch.setattr("pitchside.sources.tables.MAX_BROADCAST_KEYS", -1)
+    assert rows(parsed_once(source, parse_polls)) == rows(parsed)
