@@ -12,6 +12,7 @@ from pitchside.operators.store_quality import (
     staying_rows,
 )
 from pitchside.sources.store import MatchStore
+from pitchside.sources.tables import Batch
 
 
 def compact_minute_stats(store: MatchStore) -> DataFrame:
@@ -21,7 +22,8 @@ def compact_minute_stats(store: MatchStore) -> DataFrame:
     """
     stats = store.with_lineage("match_minute_stats")
     folded = checkpointed(fold_copies(stats))
-    store.removed_stats.insert_absent(removed_rows(stats, folded), ["removed_id"])
+    doubled = Batch.of(folded.where("copies > 1").select("match_id").distinct(), "match_id")
+    store.removed_stats.insert_absent(removed_rows(doubled.touched(stats), folded), ["removed_id"])
     repointed = repoint_events(store.located_events(), store.removed_stats.read())
     store.table("match_event").rewrite(repointed)
     # In load order, files keep the narrow ranges of ids that let later jobs skip them.

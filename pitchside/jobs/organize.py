@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from pitchside.core.ordering import nulls_last
 from pitchside.core.session import concurrently
-from pitchside.core.skew import join_summary
 from pitchside.schemas import STATISTICS, STORE_TABLES
-from pitchside.sources.facts import DAY_NUMBER, FACT_ORDER, MatchFacts, laid_out_buckets, match_days
+from pitchside.sources.facts import (
+    DAY_NUMBER,
+    FACT_ORDER,
+    MatchFacts,
+    laid_out_buckets,
+    match_days,
+    narrowed,
+)
 from pitchside.sources.store import Store
+from pitchside.sources.tables import Batch
 
 MIN_BUCKETS = 4
 ROWS_PER_FILE = 4_000_000
@@ -32,7 +39,7 @@ def organize_facts(store: Store, folder: str, buckets: int | None = None) -> Mat
     """
     buckets = laid_out_buckets(store, folder) or buckets or _fitting_buckets(store)
     facts = MatchFacts(store, folder, buckets)
-    _lay_out(store, facts, only_absent=True)
+    _lay_out(store, facts)
     return facts
 
 
@@ -48,7 +55,7 @@ def revise_facts(store: Store, folder: str) -> list[dt.date | None]:
     if days:
         matches = match_days(store).where(F.expr(DAY_NUMBER).isin(*days))
         with facts.replacing(list(days)) as draft:
-            _lay_out(store.only_matches(matches), draft, only_absent=False)
+            _lay_out(store, draft, anew=matches)
     return [days[number] for number in sorted(days)]
 
 
@@ -114,12 +121,13 @@ def _fact_rows(store: Store) -> dict[str, DataFrame]:
     }
 
 
-def _lay_out(store: Store, facts: MatchFacts, only_absent: bool) -> None:
-    days = match_days(store)
+def _lay_out(store: Store, facts: MatchFacts, anew: DataFrame | None = None) -> None:
+    """Add the absent rows of `store` or, given some `match_days` to write `anew`, all of theirs."""
+    days = Batch.of(match_days(store) if anew is None else anew, "match_id").joinable()
 
     def add(name: str, rows: DataFrame) -> None:
-        rows = rows.join(days, "match_id", "left")
-        _append(facts, name, facts.absent(name, rows) if only_absent else rows)
+        rows = narrowed(rows).join(days, "match_id", "left" if anew is None else "inner")
+        _append(facts, name, facts.absent(name, rows) if anew is None else rows)
 
     concurrently(store.spark, *(partial(add, *table) for table in _fact_rows(store).items()))
 
@@ -155,5 +163,5 @@ def _with_surplus(stats: DataFrame) -> DataFrame:
         .where(F.col("rows") > ROWS_PER_MINUTE)
     )
     surplus = F.expr("coalesce(match_minute_stats_id <> first.match_minute_stats_id, false)")
-    marked = join_summary(stats, crowded, ["match_id", "minute"], "left")
-    return marked.withColumn("surplus", surplus)
+    marked = stats.join(Batch.of(crowded, "match_id").joinable(), ["match_id", "minute"], "left")
+    return marked.withColumn("surplus", surplus).drop("minute", "rows", "first")

@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.core import folders
+from pitchside.functions.packing import packed, unpacked
 from pitchside.functions.times import utc_date
-from pitchside.schemas import STORE_TABLES
+from pitchside.schemas import STATISTICS, STORE_TABLES
 from pitchside.sources.skipping import bloom_filters
 from pitchside.sources.store import Store
 from pitchside.sources.tables import Batch, Table, conform
@@ -64,6 +65,13 @@ def match_days(store: Store) -> DataFrame:
     return store["football_match"].select("match_id", utc_date("match_date").alias("match_day"))
 
 
+def narrowed(rows: DataFrame) -> DataFrame:
+    """Rows of a fact table with any statistics packed, as `MatchFacts.append` shuffles them."""
+    if not set(STATISTICS) <= set(rows.columns):
+        return rows
+    return rows.selectExpr("*", packed(STATISTICS)).drop(*STATISTICS)
+
+
 def laid_out_buckets(store: Store, folder: str) -> int | None:
     """The number of buckets of the facts under `folder`, if there are any."""
     names = [name for name in folders.children(store.spark, folder) if name.endswith(_BUCKETS)]
@@ -193,10 +201,15 @@ class MatchFacts(Store):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows`. A day's bucket gets one file, or several if it is large."""
         table = self._create(name, bucketed=True)
-        rows = rows.withColumn("revision", _revision_of_day(self._revisions))
-        rows = conform(rows, self.spark.table(table).schema)
-        dealt = rows.withColumn("bucket", self._bucket(F.col("match_id")))
-        dealt.hint("rebalance", *_partitions(name), "bucket").drop("bucket").write.insertInto(table)
+        dealt = (
+            narrowed(rows)
+            .withColumn("revision", _revision_of_day(self._revisions))
+            .withColumn("bucket", self._bucket(F.col("match_id").cast("bigint")))
+            .hint("rebalance", *_partitions(name), "bucket")
+        )
+        if "figures" in dealt.columns:
+            dealt = dealt.selectExpr("*", *unpacked(STATISTICS))
+        conform(dealt, self.spark.table(table).schema).write.insertInto(table)
         self._declared.pop(self._catalogue_name(name, bucketed=False), None)
 
     @contextmanager

@@ -250,3 +250,19 @@ def test_merging_keeps_all_rows_and_finds_minutes_that_filled_up(spark, make_dat
 def test_a_mistyped_folder_is_an_error(store, tmp_path):
     with pytest.raises(FileNotFoundError, match="no match facts"):
         MatchFacts(store, str(tmp_path))
+
+
+def test_stats_rows_get_their_day_and_mark_without_a_shuffle(
+    store, tmp_path, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    offered = {}
+    monkeypatch.setattr(MatchFacts, "append", lambda _, name, new: offered.update({name: new}))
+    organize_facts(store, str(tmp_path))
+    assert [scan.is_shuffled for scan in scans(offered[STATS], STATS)] == [False]
+    unshuffled = rows(offered[STATS])
+    assert len(unshuffled) == 3000 and "shots_home" not in offered[STATS].columns
+
+    monkeypatch.setattr("pitchside.sources.tables.MAX_BROADCAST_KEYS", -1)
+    organize_facts(store, str(tmp_path))
+    assert rows(offered[STATS]) == unshuffled
