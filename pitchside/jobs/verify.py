@@ -37,8 +37,12 @@ class ArchiveCheck:
 
     def run(self, archive: str, polls: DataFrame) -> DataFrame:
         """Check any folder of `archive` files, and return the findings. No input is changed."""
+        return self.against(archive, digests.landed_leaves(polls))
+
+    def against(self, archive: str, landed: DataFrame) -> DataFrame:
+        """`run` for the polls' `landed_leaves`, which several checks can share."""
         records = read_archive_files(self.spark, *current_paths(self.spark, archive))
-        with staged(self.spark, digests.document_leaves(polls, records), "fetch_date") as leaves:
+        with staged(self.spark, digests.document_leaves(landed, records), "fetch_date") as leaves:
             self.unreadable.rewrite(leaves.select("unread.*").dropna().distinct())
             self._compare(leaves.where("unread IS NULL"))
         return self.findings.read()

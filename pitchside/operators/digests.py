@@ -19,15 +19,19 @@ _DIFFERS = "landed_count <> archived_count OR landed_digest <> archived_digest A
 _READABLE = ("string(NULL) AS path", "string(NULL) AS problem")
 
 
-def document_leaves(polls: DataFrame, records: DataFrame) -> DataFrame:
-    """A narrow row with the `digest` of each archived record, and of the one that each poll gives.
+def landed_leaves(polls: DataFrame) -> DataFrame:
+    """A narrow row with the `digest` of the record that each poll gives."""
+    expected = archive_records(polls).selectExpr("*", *_READABLE)
+    return _leaves(expected, is_archived=False).distinct()
+
+
+def document_leaves(landed: DataFrame, records: DataFrame) -> DataFrame:
+    """A narrow row with the `digest` of each archived record, beside the `landed` leaves.
 
     The digest covers the record's header and its document exactly as written. For a line or file
     that could not be read, `unread` has the path and the reason instead.
     """
-    archived = _leaves(as_written(records), is_archived=True)
-    expected = archive_records(polls).selectExpr("*", *_READABLE)
-    return archived.union(_leaves(expected, is_archived=False).distinct())
+    return _leaves(as_written(records), is_archived=True).union(landed)
 
 
 def match_digests(leaves: DataFrame) -> DataFrame:

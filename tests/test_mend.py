@@ -1,10 +1,12 @@
 import datetime as dt
 import gzip
+from unittest.mock import Mock
 
 import pytest
 
 from pitchside.jobs.archive import archive_polls
 from pitchside.jobs.mend import ArchiveMender
+from pitchside.operators import digests
 from pitchside.sources.archive import ArchiveDay, PollArchive
 from tests.builders import MATCH, poll, snapshot
 from tests.compare import file_reasons, rows
@@ -73,3 +75,14 @@ def test_damaged_days_get_their_lines_back_also_after_a_stop(spark, make_data, t
     assert [len(files_of(tmp_path, day)) for day in DAYS] == [2, 2, 1]
     assert [lines_of(files_of(tmp_path, day)[-1]) for day in DAYS[:2]] == intact
     assert files_of(tmp_path, DAYS[2]) == [third]
+
+
+def test_the_polls_are_digested_once_for_both_checks(spark, make_data, tmp_path, monkeypatch):
+    polls = make_data(poll_response=LANDED[:3]).polls()
+    archive = PollArchive(spark, str(tmp_path / "archive"))
+    archive_polls(polls.where("poll_id <> 2"), archive)
+    monkeypatch.setattr(digests, "archive_records", Mock(wraps=digests.archive_records))
+    job = ArchiveMender(archive, str(tmp_path / "check"))
+    assert rows(job.run(polls)) == []
+    assert rows(job.mended.read(), "poll_id", "finding") == [(2, "missing")]
+    assert digests.archive_records.call_count == 1
