@@ -10,6 +10,7 @@ from pitchside.operators.polls import (
     all_snapshots,
     distinct_snapshots,
     live_snapshots,
+    parsed_once,
 )
 from pitchside.operators.revisions import event_versions
 from pitchside.operators.type_map import describe_types
@@ -29,8 +30,8 @@ def snapshot_states(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Every statistic of every live snapshot by name, whether or not the store keeps it."""
     data = DataFolder(spark, folder)
-    live = live_snapshots(data.polls(), "statistics")
-    return statistics.named_statistics(live, data.type_sheet())
+    live = parsed_once(data.polls(), lambda some: live_snapshots(some, "statistics"))
+    return statistics.named_statistics(live, data.type_sheet(), are_distinct=True)
 
 
 def snapshot_minute_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,3 +163,12 @@ def test_only_polls_that_landed_twice_are_shuffled(spark, make_data, monkeypatch
 
     monkeypatch.setattr("pitchside.sources.tables.MAX_BROADCAST_KEYS", -1)
     assert rows(parsed_once(source, parse_polls)) == rows(parsed)
+
+
+def test_statistics_of_a_poll_without_copies_are_not_shuffled(spark, make_data, monkeypatch):
+    monkeypatch.setattr("pitchside.operators.polls.FEW_POLLS", 0)
+    monkeypatch.setattr("pitchside.sources.landing.spread", lambda scan: scan)
+    landed = numbered(*(snapshot(n, statistics=[statistic(1, "home", n)]) for n in (1, 2)))
+    named = polls.snapshot_statistics(spark, make_data(poll_response=[*landed, landed[0]]).path)
+    assert [scan.is_shuffled for scan in scans(named, "poll_response")] == [False, True]
+    assert rows(named, "poll_id", "stat_value") == [(1, 1.0), (2, 2.0)]
