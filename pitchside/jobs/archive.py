@@ -12,9 +12,10 @@ from pitchside.core.scratch import staged, tabled
 from pitchside.core.session import concurrently
 from pitchside.functions.packing import packed
 from pitchside.functions.times import utc_date
-from pitchside.jobs.ingest import ingest_polls, load_snapshots
+from pitchside.jobs.ingest import ingest_prepared, load_snapshots
 from pitchside.operators.archiving import archive_records, parse_recorded_responses, restored_polls
-from pitchside.operators.polls import distinct_snapshots, only_live
+from pitchside.operators.condensing import condensed_polls
+from pitchside.operators.polls import distinct_snapshots, only_live, parsed_once
 from pitchside.operators.statistics import condense_statistics
 from pitchside.schemas import POLL_ORDER, SNAPSHOT_LISTS, STATISTICS
 from pitchside.sources.archive import ARCHIVE_ORDER, ArchiveDay, PollArchive, read_response_files
@@ -54,13 +55,14 @@ def restore_store(records: DataFrame, type_sheet: DataFrame, store: MatchStore)
     loaded before. Error records and unusable documents become dead letters, damaged lines are kept
     in `damaged_records`, and files that do not unpack are listed in `unreadable_files`.
     """
-    with staged(store.spark, records) as records:
-        text = "coalesce(damaged, document, '') AS text"
-        lost = records.selectExpr("path", text, "problem AS reason")
+    loss = "struct(path, coalesce(damaged, document, '') AS text, problem AS reason)"
+    noted = records.withColumn("loss", F.expr(f"if(problem IS NULL, NULL, {loss})"))
+    condensed = condensed_polls(spread(restored_polls(noted, "loss")), type_sheet, "loss")
+    with staged(store.spark, condensed) as parsed:
+        lost = parsed.where("loss IS NOT NULL").select("loss.*")
         _note(damaged_records(store), lost.where("reason = 'bad_record'"))
         _note(unreadable_files(store.spark, store.root), lost.where("reason <> 'bad_record'"))
-        polls = restored_polls(records.where("problem IS NULL"))
-        added = ingest_polls(spread(polls), type_sheet, store)
+        added = _ingest_once(parsed.where("loss IS NULL").drop("loss"), type_sheet, store)
     polled = store.only_matches(added)
     events = polled.located_events()
     held = {
@@ -77,6 +79,14 @@ def restore_store(records: DataFrame, type_sheet: DataFrame, store: MatchStore)
     return summary.fillna(0)
 
 
+def _ingest_once(parsed: DataFrame, type_sheet: DataFrame, store: MatchStore) -> DataFrame:
+    """Load staged polls. They have copies only where files of the archive were copied."""
+    if parsed.where("position = 1").groupBy("poll_id").count().where("count > 1").isEmpty():
+        return ingest_prepared(parsed, type_sheet, store)
+    with staged(store.spark, parsed_once(parsed, lambda some: some)) as prepared:
+        return ingest_prepared(prepared, type_sheet, store)
+
+
 def damaged_records(store: MatchStore) -> Table:
     """The lines of the archive that could not be restored."""
     schema = "path string, text string, reason string"

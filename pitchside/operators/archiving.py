@@ -81,7 +81,7 @@ def as_written(records: DataFrame) -> DataFrame:
     return records.withColumn("document", F.expr(written))
 
 
-def restored_polls(records: DataFrame) -> DataFrame:
+def restored_polls(records: DataFrame, *kept: str) -> DataFrame:
     """Archive records in the form of landed polls, which every job over polls takes."""
     error = "from_json(document, 'status int, reason string')"
     return records.selectExpr(
@@ -91,6 +91,7 @@ def restored_polls(records: DataFrame) -> DataFrame:
         f"if(kind = 'error', {error}.status, 200) AS status",
         f"if(kind = 'error', {error}.reason, 'OK') AS reason",
         "if(kind = 'error', NULL, document) AS body",
+        *kept,
     )
 
 
