@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core.scratch import staged, tabled
-from pitchside.core.session import concurrently
 from pitchside.functions.packing import packed
 from pitchside.functions.times import utc_date
 from pitchside.jobs.ingest import ingest_prepared, load_snapshots
@@ -18,7 +16,7 @@ from pitchside.operators.condensing import condensed_polls
 from pitchside.operators.polls import distinct_snapshots, only_live, parsed_once
 from pitchside.operators.statistics import condense_statistics
 from pitchside.schemas import POLL_ORDER, SNAPSHOT_LISTS, STATISTICS
-from pitchside.sources.archive import ARCHIVE_ORDER, ArchiveDay, PollArchive, read_response_files
+from pitchside.sources.archive import ARCHIVE_ORDER, PollArchive, read_response_files
 from pitchside.sources.landing import spread
 from pitchside.sources.store import MatchStore
 from pitchside.sources.tables import MIN_ROWS_PER_FILE, Batch, Table
@@ -29,23 +27,18 @@ def archive_polls(polls: DataFrame, archive: PollArchive) -> list[dt.date]:
 
     Files are ranges of the archive's order, so a much-polled match fills several in sequence.
     """
-    spark = archive.spark
-    with staged(spark, polls.withColumn("day", utc_date("fetched_at")), "day") as dated:
-        days = [day for (day,) in dated.select("day").distinct().collect()]
-        parts = {archive.day(day): dated.where(F.col("day") == day) for day in days}
-        concurrently(spark, *(partial(_record, rows, day) for day, rows in parts.items()))
-    return days
-
-
-def _record(polls: DataFrame, day: ArchiveDay) -> None:
-    ids = Batch.of(polls.select("poll_id"), "poll_id")
-    if day.writes.current():
-        ids = Batch.of(ids.rows.join(ids.touched(day.poll_ids()), "poll_id", "anti"), "poll_id")
-        polls = ids.touched(polls)
+    key = ["poll_id", "day"]
+    dated = polls.withColumn("day", utc_date("fetched_at")).where("day IS NOT NULL")
+    ids = Batch.of(dated.select(key), "poll_id")
+    days = [day for (day,) in ids.rows.select("day").distinct().collect()]
+    if begun := [day for day in days if archive.day(day).writes.current()]:
+        ids = Batch.of(ids.rows.join(ids.touched(archive.poll_ids(begun)), key, "anti"), "poll_id")
+        dated = ids.touched(dated)
     if ids:
-        ranged = polls.repartitionByRange(ids.size // MIN_ROWS_PER_FILE + 1, *ARCHIVE_ORDER)
-        records = archive_records(ranged.dropDuplicates(ARCHIVE_ORDER))
-        day.append(records.sortWithinPartitions(ARCHIVE_ORDER))
+        order = ["day", *ARCHIVE_ORDER]
+        ranged = dated.repartitionByRange(ids.size // MIN_ROWS_PER_FILE + 1, *order)
+        archive.append(archive_records(ranged.dropDuplicates(order)).sortWithinPartitions(order))
+    return days
 
 
 def restore_store(records: DataFrame, type_sheet: DataFrame, store: MatchStore) -> DataFrame:

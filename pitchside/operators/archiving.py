@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pitchside.core.ordering import number_rows
 from pitchside.core.scratch import checkpointed
 from pitchside.core.session import send_with_tasks
-from pitchside.functions.json_text import elements, members, object_of, on_one_line
+from pitchside.functions.json_text import (
+    elements,
+    members,
+    object_of,
+    on_one_line,
+    plain_object_end,
+)
 from pitchside.functions.strict_json import evaluated_once
 from pitchside.functions.times import epoch_seconds, utc_date
 from pitchside.operators.polls import parse_envelope, snapshot_fields, unnest_data
@@ -19,6 +25,7 @@ send_with_tasks(__name__)
 # Top-level keys that describe the account rather than the match.
 _STRIPPED_KEYS = ("subscription", "timezone")
 _STAMP = "request_timestamp"
+_DATA_FIRST = '{"data":'
 _IDS_PER_MILLISECOND = 1 << 20
 
 
@@ -31,8 +38,15 @@ def _payload(body: str, stamp: str) -> str:
     def data(value: str) -> str:
         return f"[{','.join(map(stamped, elements(value)))}]" if value[0] == "[" else stamped(value)
 
-    kept = [pair for pair in members(on_one_line(body)) if pair[0] not in _STRIPPED_KEYS]
-    return object_of([(key, data(value) if key == "data" else value) for key, value in kept])
+    text, edited, start = on_one_line(body), [], len(_DATA_FIRST)
+    # A leading snapshot that only lacks its stamp is passed over once, and not taken apart.
+    if text.startswith(_DATA_FIRST + '{"') and _STAMP not in text:
+        if end := plain_object_end(text, start):
+            edited = [("data", f'{text[start : end - 1]},"{_STAMP}":{stamp}}}')]
+            text = "{" + text[end:]
+    kept = [pair for pair in members(text) if pair[0] not in _STRIPPED_KEYS]
+    edited += [(key, data(value) if key == "data" else value) for key, value in kept]
+    return object_of(edited)
 
 
 def as_json_string(text: str) -> str:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.core import folders
-from pitchside.core.scratch import staged
+from pitchside.core.scratch import staged, temporary
+from pitchside.core.session import concurrently
 from pitchside.functions.strict_json import evaluated_once
 from pitchside.sources.files import damaged_files, json_values
 from pitchside.sources.skipping import bloom_filters
@@ -46,8 +48,15 @@ class ArchiveDay:
     def append(self, records: DataFrame) -> None:
         """Add records that are already sorted, keeping their order, and fold small writes."""
         self._save(_lines(records))
-        while self._merge(self.writes.foldable()):
-            pass
+        self._fold()
+
+    def adopt(self, folder: str) -> None:
+        """`append` for a `folder` of files that were just written, which is moved here."""
+        # Such lines are whole and begin with their id, so the documents need not be parsed.
+        head = "from_json(concat(substring_index(value, ',', 1), '}'), 'poll_id bigint')"
+        _save_ids(self.spark.read.text(folder).selectExpr(f"{head}.poll_id AS poll_id"), folder)
+        self._index(self.writes.adopt(folder))
+        self._fold()
 
     def rewrite(self, records: DataFrame) -> None:
         """Make `records` all that the day holds. Its earlier files are no longer read."""
@@ -62,6 +71,10 @@ class ArchiveDay:
         if writes and not writes[0].is_whole:
             self._merge([writes[0]._replace(first=0), *writes[1:]])
 
+    def _fold(self) -> None:
+        while self._merge(self.writes.foldable()):
+            pass
+
     def _merge(self, writes: Sequence[Write]) -> bool:
         """Replace the latest `writes` by one with the same lines. Tell if there were several.
 
@@ -90,8 +103,7 @@ class ArchiveDay:
     def _index(self, write: Write) -> str:
         folder = f"{write.path}/_ids"
         if not folders.exists(self.spark, f"{folder}/_SUCCESS"):
-            ids = self.spark.read.schema("poll_id bigint").json(write.path)
-            ids.write.options(**bloom_filters("poll_id")).parquet(folder, mode="append")
+            _save_ids(self.spark.read.schema("poll_id bigint").json(write.path), write.path)
         return f"{folder}/part-*"
 
     def _ids(self, writes: Sequence[Write]) -> DataFrame:
@@ -115,6 +127,24 @@ class PollArchive:
     def day(self, day: dt.date) -> ArchiveDay:
         return ArchiveDay(self.spark, f"{self.path}/{_DAY_FOLDER}{day}", self.compression)
 
+    def poll_ids(self, days: Sequence[dt.date]) -> DataFrame:
+        """The `poll_id` and `day` of all that one or more `days` hold."""
+        ids = (self.day(day).poll_ids().selectExpr("*", f"DATE '{day}' AS day") for day in days)
+        return reduce(DataFrame.union, ids)
+
+    def append(self, records: DataFrame) -> None:
+        """Add records that are sorted by `day` and then in the archive's order, in a single job.
+
+        Files are written to a folder that readers pass over, and each day's then become one write.
+        """
+        with temporary(self.spark, self.path) as incoming:
+            writer = _lines(records, "day").write.partitionBy("day")
+            writer.text(incoming, compression=self.compression)
+            names = (name for name in folders.children(self.spark, incoming) if "=" in name)
+            days = {name: self.day(dt.date.fromisoformat(name.partition("=")[2])) for name in names}
+            moves = (partial(day.adopt, f"{incoming}/{name}") for name, day in days.items())
+            concurrently(self.spark, *moves)
+
     def read(self, first_day: dt.date = dt.date.min, last_day: dt.date = dt.date.max) -> DataFrame:
         """`read_archive_files` for the given days. The folders of other days are not opened."""
         days = (self.day(day) for day in self.days() if first_day <= day <= last_day)
@@ -174,13 +204,17 @@ def day_of_file(path: str) -> Column:
     return day.try_cast("date")
 
 
-def _lines(records: DataFrame) -> DataFrame:
+def _lines(records: DataFrame, *kept: str) -> DataFrame:
     header = F.to_json(
         F.struct("poll_id", "match_id", "fetched_at", "kind"),
         {"timestampFormat": _TIME_FORMAT, "timeZone": "UTC"},
     )
     opened = F.regexp_replace(header, r"\}$", ',"document":')
-    return records.select(F.concat(opened, "document", F.lit("}")))
+    return records.select(F.concat(opened, "document", F.lit("}")).alias("value"), *kept)
+
+
+def _save_ids(ids: DataFrame, folder: str) -> None:
+    ids.write.options(**bloom_filters("poll_id")).parquet(f"{folder}/_ids", mode="append")
 
 
 def _is_day(name: str) -> bool:

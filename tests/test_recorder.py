@@ -1,17 +1,20 @@
 import datetime as dt
 import gzip
 import json
+import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from pitchside.core import folders
 from pitchside.jobs.archive import archive_polls
-from pitchside.operators.archiving import recordings
+from pitchside.operators.archiving import _payload, archive_records, recordings
 from pitchside.sources.archive import ArchiveDay, PollArchive
 from pitchside.streaming.recorder import LiveRecorder
 from tests.builders import at, poll, snapshot
 from tests.compare import rows
+from tests.test_json_text import made_up
 
 DAY, NEXT_DAY = dt.date(2025, 6, 7), dt.date(2025, 6, 8)
 
@@ -80,3 +83,44 @@ def test_recording_and_reading_a_day_look_at_no_other(spark, make_data, tmp_path
     archive_polls(polls.where("poll_id >= 300"), archive)
     assert rows(archive.read(NEXT_DAY, NEXT_DAY), "poll_id") == [(300,), (301,)]
     assert looks and not any(str(DAY) in path for path in looks)
+
+
+def test_all_days_are_written_in_one_job_and_in_order(spark, make_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchside.jobs.archive.MIN_ROWS_PER_FILE", 20)
+    monkeypatch.setattr("pitchside.jobs.archive.staged", Mock(side_effect=AssertionError))
+    edit = Mock(wraps=archive_records)
+    monkeypatch.setattr("pitchside.jobs.archive.archive_records", edit)
+    landed = [poll(n, snapshot(), match_id=n % 7) for n in range(3000, 0, -60)]
+    archive = PollArchive(spark, str(tmp_path))
+    days = archive_polls(make_data(poll_response=landed * 2).polls(), archive)
+    assert (len(days), edit.call_count) == (3, 1)
+    assert {path.name for path in tmp_path.iterdir()} == {f"fetch_date={day}" for day in days}
+    landed.sort(key=lambda row: (row["match_id"], row["poll_id"]))
+    for day in days:
+        ids = [row["poll_id"] for row in landed if row["fetched_at"].date() == day]
+        files = sorted(tmp_path.glob(f"fetch_date={day}/*/*/part-*"))
+        assert [json.loads(line)["poll_id"] for file in files for line in gzip.open(file)] == ids
+        assert sorted(n for (n,) in archive.day(day).poll_ids().collect()) == sorted(ids)
+
+
+def test_a_day_that_was_moved_but_not_marked_is_written_again(spark, make_data, tmp_path):
+    polls = make_data(poll_response=[poll(n, snapshot()) for n in (1, 300)]).polls()
+    archive = PollArchive(spark, str(tmp_path))
+    archive_polls(polls, archive)
+    Path(archive.day(DAY).writes.current()[0].path, "_ids", "_SUCCESS").unlink()
+    Path(archive.day(NEXT_DAY).writes.current()[0].path, "_SUCCESS").unlink()
+    assert rows(archive.read(), "poll_id") == [(1,)]
+    archive_polls(polls, archive)
+    assert rows(archive.read(), "poll_id") == [(1,), (300,)]
+
+
+def test_stamping_in_one_pass_gives_the_same_text(monkeypatch):
+    chance, bodies = random.Random(1), ['{"data":{"a":1},"data":{"request_timestamp":2}}']
+    for _ in range(3000):
+        data = {chance.choice(["id", "a", str(made_up(chance, 0))]): made_up(chance, 3)}
+        body = {"data": data | {"b": made_up(chance, 2)}, "timezone": "UTC", "c": [1]}
+        gaps = chance.choice([",:", ",:", (", ", ":"), (",\n", ":")])
+        bodies.append(json.dumps(body, separators=gaps, ensure_ascii=chance.random() < 0.5))
+    quick = [_payload(body, "1.5") for body in bodies]
+    monkeypatch.setattr("pitchside.operators.archiving.plain_object_end", lambda *_: None)
+    assert quick == [_payload(body, "1.5") for body in bodies]
