@@ -44,13 +44,14 @@ def run_match_day(
             partial(seed_master_data, responses, store),
         )
         ingest.ingest_prepared(prepared, type_sheet, store)
+    polled = store.only_matches(states)
     concurrently(
         spark,
         partial(signals.signal_stops, states, signals.stop_signals(spark, folder)),
-        partial(desk.write_briefs, store, states.where("state = 'finished'")),
+        partial(desk.write_briefs, polled, states.where("state = 'finished'")),
     )
 
-    polled, recorded = store.only_matches(states), uncounted.read()
+    recorded = uncounted.read()
     alerts = goals.join(recorded, "match_event_id", "left_semi")
     uncounted.rewrite(recorded.join(goals, "match_event_id", "left_anti"))
     return (
