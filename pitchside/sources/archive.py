@@ -55,7 +55,8 @@ class ArchiveDay:
         # Such lines are whole and begin with their id, so the documents need not be parsed.
         head = "from_json(concat(substring_index(value, ',', 1), '}'), 'poll_id bigint')"
         _save_ids(self.spark.read.text(folder).selectExpr(f"{head}.poll_id AS poll_id"), folder)
-        self._index(self.writes.adopt(folder))
+        self.writes.save(folder)
+        self._index(self.writes.current()[-1])
         self._fold()
 
     def rewrite(self, records: DataFrame) -> None:
